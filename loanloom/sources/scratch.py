@@ -1,0 +1,43 @@
+"""Intermediate data, kept in the cluster's shared checkpoint folder so that it outlives any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not is_single_process(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        folder = tempfile.mkdtemp(prefix="loanloom-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/loanloom/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and durably. Every later read sees the same partitions in the same order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def spool(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into Parquet. Unlike a checkpoint, this tells the planner their true size."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "spool")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
