@@ -1,6 +1,7 @@
 """Appending raw input to the six warehouse tables, exactly once."""
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from loanloom.schemas import (
 from loanloom.session import side_by_side
 from loanloom.sources.folder import Tables
 from loanloom.sources.scratch import checkpoint, spool
-from loanloom.sources.warehouse import Batch, PendingWrite, Warehouse
+from loanloom.sources.warehouse import Batch, PendingWrite, Table, Warehouse
 
 # The input that each table is filled from.
 SOURCES = {
@@ -54,6 +55,8 @@ CONTROL_COLUMNS = {
     INSTALLMENTS.name: "payment_amount",
 }
 
+_LAST_ID = "last_id"
+
 
 class Load:
     """One set of raw input on its way into a warehouse.
@@ -81,7 +84,7 @@ class Load:
         self.exact_cents = exact_cents
         # Table name -> the rows that this run offered to it, before stored ones were skipped.
         self.offered: dict[str, DataFrame] = {}
-        self._screened: dict[str, DataFrame] = {}
+        self._screened: dict[RawLayout, DataFrame] = {}
 
     def run(self, tables: Collection[str] = TABLES) -> "Load":
         """Load the named tables, by default all six. The parents of a table must not be left out.
@@ -91,13 +94,15 @@ class Load:
         """
         spark = self.warehouse.spark
         for generation in GENERATIONS:
-            specs = [s for s in generation if s.name in tables and not self._is_loaded(s)]
-            sources = dict.fromkeys(SOURCES[spec.name] for spec in specs)
-            unread = [layout for layout in sources if layout.name not in self._screened]
-            self._screened.update(zip((s.name for s in unread), side_by_side(spark, self._screen, unread)))
-            for write in side_by_side(spark, self._write, [*unread, *specs]):
-                if write:
-                    write.publish()
+            specs = [spec for spec in generation if spec.name in tables and self._is_due(spec.name)]
+            unread = list({SOURCES[spec.name] for spec in specs} - self._screened.keys())
+            self._screened.update(zip(unread, side_by_side(spark, self._screen, unread), strict=True))
+            writes = [
+                *(partial(self._write_quarantine, raw) for raw in unread if self._is_due(quarantine_name(raw))),
+                *(partial(self._write_table, spec) for spec in specs),
+            ]
+            for pending in side_by_side(spark, lambda write: write(), writes):
+                pending.publish()
         return self
 
     def added(self, table: str) -> DataFrame:
@@ -127,8 +132,8 @@ class Load:
 
         return stack({name: describe(spec) for name, spec in TABLES.items()}, "table_name")
 
-    def _is_loaded(self, spec: TableSpec) -> bool:
-        return self.warehouse.table(spec.name).has(self.batch)
+    def _is_due(self, table: str) -> bool:
+        return not self.warehouse.table(table).has(self.batch)
 
     def _screen(self, layout: RawLayout) -> DataFrame:
         """Clean and screen one input once. Its tables and its quarantine all read the checkpoint."""
@@ -145,26 +150,25 @@ class Load:
             screened = screening.screen_payments(cleaned, stored[PREVIOUS_LOANS.name], raw)
         return checkpoint(screened)
 
-    def _write(self, target: RawLayout | TableSpec) -> PendingWrite | None:
-        """Fill the quarantine of an input, or write a table's new rows without publishing them."""
-        if isinstance(target, RawLayout):
-            return quarantine(self.warehouse, target, self._screened[target.name], self.batch)
-        rows = self.offered[target.name] = self._rows_for(target)
-        if target.serial:
-            stored = self.warehouse[target.name]
-            if self.skip_stored_rows:
-                rows = _not_yet_stored(rows, stored, target)
-            rows = with_serial_ids(
-                rows,
-                target,
-                stored,
-                order=rows.columns if target is LOAN_APPLICATIONS else (),
-                checkpointed=target is not EMPLOYMENT and not self.skip_stored_rows,
-            )
-        return self.warehouse.table(target.name).write(guard(rows, target), self.batch)
+    def _write_quarantine(self, layout: RawLayout) -> PendingWrite:
+        rows = quarantine_rows(self._screened[layout], layout, self.batch)
+        return self.warehouse.table(quarantine_name(layout)).write(rows, self.batch)
+
+    def _write_table(self, spec: TableSpec) -> PendingWrite:
+        table = self.warehouse.table(spec.name)
+        rows = self.offered[spec.name] = self._rows_for(spec)
+        if not spec.serial:
+            return table.write(guard(rows, spec), self.batch)
+        if self.skip_stored_rows:
+            rows = _not_yet_stored(rows, table.read(), spec)
+        # Only application ids reach a report, where they break ties, so only they are worth sorting for.
+        order = rows.columns if spec is LOAN_APPLICATIONS else ()
+        is_checkpointed = spec is not EMPLOYMENT and not self.skip_stored_rows
+        rows, notes = with_serial_ids(rows, spec, table, order, is_checkpointed)
+        return table.write(guard(rows, spec), self.batch, notes=notes)
 
     def _rows_for(self, spec: TableSpec) -> DataFrame:
-        rows = screening.accepted(self._screened[SOURCES[spec.name].name])
+        rows = screening.accepted(self._screened[SOURCES[spec.name]])
         if spec is BORROWERS:
             return screening.new_borrowers(rows, self.warehouse[spec.name])
         if spec is EMPLOYMENT:
@@ -173,28 +177,30 @@ class Load:
 
 
 def with_serial_ids(
-    rows: DataFrame, spec: TableSpec, stored: DataFrame, order: Sequence[str] = (), checkpointed: bool = False
-) -> DataFrame:
-    """Give ``rows`` consecutive keys after the greatest stored one.
+    rows: DataFrame, spec: TableSpec, table: Table, order: Sequence[str] = (), is_checkpointed: bool = False
+) -> tuple[DataFrame, dict]:
+    """Give ``rows`` consecutive keys after the greatest stored one, in ``order`` or else as they lie.
 
-    Only application ids reach a report, where they break ties, so only they are worth sorting for. Without
-    an ``order`` the rows are numbered where they lie.
+    Also returns the notes to write with them, which save the next load from scanning for that key.
     """
-    start = (stored.agg(F.max(spec.key)).first()[0] or 0) + 1
+    last = table.notes.get(_LAST_ID)
+    if last is None:
+        last = table.read().agg(F.max(spec.key)).first()[0] or 0
     if order:
-        return number_rows(rows, spec.key, ascending(*order), start)
-    return number_checkpointed_rows(rows if checkpointed else checkpoint(rows), spec.key, start)
+        numbered = number_rows(rows, spec.key, ascending(*order), last + 1)
+    else:
+        numbered = number_checkpointed_rows(rows if is_checkpointed else checkpoint(rows), spec.key, last + 1)
+    return numbered.rows, {_LAST_ID: numbered.last}
 
 
 def quarantine_name(layout: RawLayout) -> str:
     return f"quarantine/{layout.name}"
 
 
-def quarantine(warehouse: Warehouse, layout: RawLayout, screened: DataFrame, batch: Batch) -> None:
-    """Keep the rows that break a constraint, with the ``reason`` and the ``load_id``, for inspection."""
-    rows = screening.quarantined(screened).withColumn("load_id", F.lit(batch.source))
-    columns = [*layout.stored_names.values(), screening.REASON, "load_id"]
-    warehouse.table(quarantine_name(layout)).append(rows.select(*columns), batch)
+def quarantine_rows(screened: DataFrame, layout: RawLayout, batch: Batch) -> DataFrame:
+    """The rows that break a constraint, with the ``reason`` and the ``load_id``, to keep for inspection."""
+    columns = [*layout.stored_names.values(), screening.REASON, F.lit(batch.source).alias("load_id")]
+    return screening.quarantined(screened).select(*columns)
 
 
 def _not_yet_stored(offered: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:

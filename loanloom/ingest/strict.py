@@ -51,16 +51,17 @@ def load_whole_deliveries(warehouse: Warehouse, raw_applications: DataFrame, bat
     id_order = [_DELIVERY, *screening.application_rows(valid).columns]
 
     def append(spec: TableSpec) -> None:
-        if warehouse.table(spec.name).has(batch):
+        table = warehouse.table(spec.name)
+        if table.has(batch):
             return
         if spec is BORROWERS:
-            rows = borrowers
+            rows, notes = borrowers, None
         elif spec is EMPLOYMENT:
-            rows = with_serial_ids(screening.employment_rows(valid, [_DELIVERY]), spec, warehouse[spec.name])
+            rows, notes = with_serial_ids(screening.employment_rows(valid, [_DELIVERY]), spec, table)
         else:
-            rows = with_serial_ids(valid.select(*id_order), spec, warehouse[spec.name], id_order)
+            rows, notes = with_serial_ids(valid.select(*id_order), spec, table, id_order)
         enforce_constraints(rows, spec, warehouse)
-        warehouse.table(spec.name).append(rows.drop(_DELIVERY), batch)
+        table.write(rows.drop(_DELIVERY), batch, notes=notes).publish()
 
     append(BORROWERS)
     list(side_by_side(warehouse.spark, append, [EMPLOYMENT, LOAN_APPLICATIONS]))

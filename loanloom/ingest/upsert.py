@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanloom.ingest import screening
 from loanloom.ingest.cleaning import clean_values
-from loanloom.ingest.loader import quarantine
+from loanloom.ingest.loader import quarantine_name, quarantine_rows
 from loanloom.operators.merge import CHANGE_TYPE, replace_keys, with_change_type
 from loanloom.operators.ranking import first_per_key
 from loanloom.schemas import BORROWERS, RAW_APPLICATIONS
@@ -33,7 +33,8 @@ def borrower_changes(applications: DataFrame, stored: DataFrame) -> DataFrame:
 def upsert_borrowers(warehouse: Warehouse, raw_applications: DataFrame, batch: Batch) -> DataFrame:
     """Insert new borrowers and update changed ones. Returns the merged table with a ``change_type``."""
     screened = screening.screen_applications(clean_values(raw_applications, RAW_APPLICATIONS, _RECENCY))
-    quarantine(warehouse, RAW_APPLICATIONS, screened, batch)
+    invalid = quarantine_rows(screened, RAW_APPLICATIONS, batch)
+    warehouse.table(quarantine_name(RAW_APPLICATIONS)).append(invalid, batch)
     table = warehouse.table(BORROWERS.name)
     stored = table.read()
     changes = spool(borrower_changes(screening.accepted(screened), stored))

@@ -7,8 +7,9 @@ from loanloom.marts.star import DIMENSIONS, FACT, MARTS, StarSchema
 from loanloom.operators.frames import stack
 from loanloom.schemas import TABLES
 from loanloom.session import side_by_side
-from loanloom.sources.folder import Tables
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.warehouse import Snapshot, Warehouse
+
+BUILT_FROM = "built_from"
 
 
 def view_name(table: str) -> str:
@@ -21,20 +22,30 @@ def register_staging_views(star: StarSchema) -> None:
         star.staged(table).createOrReplaceTempView(view_name(table))
 
 
-def build_marts(warehouse: Warehouse, tables: Tables | None = None) -> StarSchema:
+def build_mart(warehouse: Warehouse, name: str) -> DataFrame:
+    """Replace one mart, derived straight from the stored tables, and return it as written."""
+    tables = warehouse.snapshot()
+    return publish_mart(name, StarSchema(tables)[name], tables)
+
+
+def build_marts(warehouse: Warehouse) -> StarSchema:
     """Replace the four dimensions and then the fact, which is joined from the written dimensions.
 
-    They are built from the warehouse's own stored tables unless other ``tables`` are given. If the build
-    stops, every mart still shows its last complete version.
+    If the build stops, every mart still shows its last complete version.
     """
-    tables = warehouse if tables is None else tables
+    tables = warehouse.snapshot()
     derived = StarSchema(tables)
-    written = side_by_side(warehouse.spark, lambda name: warehouse.publish(name, derived[name]), DIMENSIONS)
+    written = side_by_side(warehouse.spark, lambda name: publish_mart(name, derived[name], tables), DIMENSIONS)
     built = dict(zip(DIMENSIONS, written, strict=True))
-    fact = warehouse.publish(FACT, StarSchema(tables, built)[FACT])
+    fact = publish_mart(FACT, StarSchema(tables, built)[FACT], tables)
     return StarSchema(tables, {**built, FACT: fact})
 
 
+def publish_mart(name: str, rows: DataFrame, built_from: Snapshot) -> DataFrame:
+    """Replace a mart and note the table versions it reflects, from which a later merge can continue."""
+    return built_from.warehouse.publish(name, rows, notes={BUILT_FROM: built_from.versions})
+
+
 def describe_models(star: StarSchema) -> DataFrame:
     """The size of each staging view and mart, with the number of distinct values in its first column."""
 

@@ -1,18 +1,21 @@
-"""Bringing built marts up to date after a load, at a cost that follows the load instead of the history."""
+"""Bringing built marts up to date after loads, without deriving them again from the whole history.
+
+A mart notes which versions of the stored tables it reflects, and a merge takes in what was appended since.
+So any number of loads can be merged at once, and merging twice or after a rebuild adds nothing. If a table
+was rewritten instead, as by a repair, the merge raises ``TableRewrittenError`` and the mart must be rebuilt.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.marts.build import BUILT_FROM, publish_mart
 from loanloom.marts.dimensions import BORROWER, credit_profile
-from loanloom.marts.star import CREDIT_MEASURES, DIM_CREDIT_PROFILE, DIMENSIONS, FACT, StarSchema
+from loanloom.marts.star import CREDIT_MEASURES, DIM_CREDIT_PROFILE, FACT, FACT_SOURCES, StarSchema
 from loanloom.operators.frames import union_all
 from loanloom.operators.joins import lookup_join
 from loanloom.operators.merge import CHANGE_TYPE, replace_keys, with_change_type
 from loanloom.sources.scratch import spool
-from loanloom.sources.warehouse import Batch, Warehouse
-
-# The stored tables that the fact is made from.
-FACT_SOURCES = ("loan_applications", *(dimension.source for dimension in DIMENSIONS.values()))
+from loanloom.sources.warehouse import Snapshot, Warehouse
 
 
 def credit_profile_changes(stored: DataFrame, new_records: DataFrame) -> DataFrame:
@@ -28,34 +31,34 @@ def credit_profile_changes(stored: DataFrame, new_records: DataFrame) -> DataFra
     return joined.select(BORROWER, *map(added_up, CREDIT_MEASURES), change.alias(CHANGE_TYPE))
 
 
-def merge_credit_profile(warehouse: Warehouse, batch: Batch) -> DataFrame:
-    """Fold the bureau records that ``batch`` loaded into the credit profile, unless that was done before.
-
-    The profile must have been built before the load. Returns it with each row's ``change_type``.
-    """
-    profile = warehouse.table(DIM_CREDIT_PROFILE)
-    stored = profile.read()
-    changes = credit_profile_changes(stored, warehouse.table("bureau_records").read(batch))
-    if profile.has(batch):
-        return with_change_type(stored, BORROWER, changes.limit(0))
-    changes = spool(changes)
-    profile.replace(replace_keys(stored, BORROWER, changes, changes), batch)
-    return with_change_type(profile.read(), BORROWER, changes)
+def merge_credit_profile(warehouse: Warehouse) -> DataFrame:
+    """Fold the new bureau records into the credit profile, and return it with each row's ``change_type``."""
+    tables, profile = warehouse.snapshot(), warehouse[DIM_CREDIT_PROFILE]
+    changes = spool(credit_profile_changes(profile, _new_rows(tables, "bureau_records", DIM_CREDIT_PROFILE)))
+    if not changes.isEmpty():
+        profile = publish_mart(DIM_CREDIT_PROFILE, replace_keys(profile, BORROWER, changes, changes), tables)
+    return with_change_type(profile, BORROWER, changes)
 
 
-def merge_fact_changes(warehouse: Warehouse, batch: Batch) -> DataFrame:
-    """Recompute the fact rows of the borrowers that ``batch`` touched, and return them as merged.
+def merge_fact_changes(warehouse: Warehouse) -> DataFrame:
+    """Recompute the fact rows of the borrowers who have new rows in any table, and return them as merged.
 
     The other rows are carried over as they are. While the touched ids are few enough to broadcast, only
     their own history is shuffled.
     """
-    loaded = (warehouse.table(name).read(batch).select(BORROWER) for name in FACT_SOURCES)
-    touched = spool(union_all(loaded).distinct())
+    tables, fact = warehouse.snapshot(), warehouse[FACT]
+    touched = spool(union_all(_new_rows(tables, name, FACT).select(BORROWER) for name in FACT_SOURCES).distinct())
 
     def of_touched(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, BORROWER, touched, how="left_semi").select(*rows.columns)
 
-    recomputed = StarSchema({name: of_touched(warehouse[name]) for name in FACT_SOURCES})[FACT]
-    fact = warehouse.table(FACT)
-    fact.replace(replace_keys(fact.read(), BORROWER, touched, recomputed), batch)
-    return of_touched(fact.read())
+    if not touched.isEmpty():
+        recomputed = StarSchema({name: of_touched(tables[name]) for name in FACT_SOURCES})[FACT]
+        fact = publish_mart(FACT, replace_keys(fact, BORROWER, touched, recomputed), tables)
+    return of_touched(fact)
+
+
+def _new_rows(tables: Snapshot, name: str, mart: str) -> DataFrame:
+    """The rows of a stored table that ``mart`` doesn't reflect yet."""
+    reflected = tables.warehouse.table(mart).notes[BUILT_FROM][name]
+    return tables.warehouse.table(name).appended_between(reflected, tables.versions[name])

@@ -12,6 +12,7 @@ from loanloom.marts.star import (
     DIM_EMPLOYMENT,
     DIM_PREVIOUS_LOAN_SUMMARY,
     FACT,
+    FACT_SOURCES,
     StarSchema,
 )
 from loanloom.sources.folder import TableFolder
@@ -102,17 +103,18 @@ def merge_credit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = TableFolder(spark, data_dir)
     tables = ["borrowers", "bureau_records"]
     warehouse = Warehouse.working_copy(folder, tables)
-    warehouse.publish(DIM_CREDIT_PROFILE, StarSchema(warehouse)[DIM_CREDIT_PROFILE])
-    return incremental.merge_credit_profile(warehouse, Load(warehouse, folder).run(tables).batch)
+    build.build_mart(warehouse, DIM_CREDIT_PROFILE)
+    Load(warehouse, folder).run(tables)
+    return incremental.merge_credit_profile(warehouse)
 
 
 def merge_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact, load the raw input, and return the rows refreshed for the borrowers it touched."""
     folder = TableFolder(spark, data_dir)
-    warehouse = Warehouse.working_copy(folder, incremental.FACT_SOURCES)
-    warehouse.publish(FACT, StarSchema(warehouse)[FACT])
-    load = Load(warehouse, folder).run(incremental.FACT_SOURCES)
-    return incremental.merge_fact_changes(warehouse, load.batch)
+    warehouse = Warehouse.working_copy(folder, FACT_SOURCES)
+    build.build_mart(warehouse, FACT)
+    Load(warehouse, folder).run(FACT_SOURCES)
+    return incremental.merge_fact_changes(warehouse)
 
 
 def clustered_payment_layout(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:

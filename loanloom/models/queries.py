@@ -3,8 +3,6 @@
 What they save goes to ``output``, or else to a new warehouse in the cluster's shared folder.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.marts.queries import open_star
@@ -24,9 +22,7 @@ def default_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_scores(spark: SparkSession, data_dir: str, output: Warehouse | None = None) -> DataFrame:
     """Every application's probability of default, from a model that is checked on held-out borrowers."""
-    output = output or Warehouse.scratch(spark)
-    model_folder = f"{output.location}/default_models/{uuid.uuid4().hex}"
-    return scoring.train_and_score(open_star(spark, data_dir), output, model_folder)
+    return scoring.train_and_score(open_star(spark, data_dir), output or Warehouse.scratch(spark))
 
 
 def borrower_segments(spark: SparkSession, data_dir: str, output: Warehouse | None = None) -> DataFrame:

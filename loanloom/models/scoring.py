@@ -1,5 +1,7 @@
 """A probability of default for every application."""
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
@@ -25,6 +27,9 @@ from loanloom.operators.separation import area_under_curve
 from loanloom.sources.scratch import spool
 from loanloom.sources.warehouse import Warehouse
 
+SCORES_TABLE = "default_scores"
+QUALITY_TABLE = "default_score_quality"
+
 # One borrower in this many is held out of training, with all of their applications.
 HOLDOUT_EVERY = 5
 
@@ -92,15 +97,16 @@ def holdout_quality(scores: DataFrame) -> DataFrame:
     return calibration.join(ranking.select("data_split", "auc"), "data_split", "left")
 
 
-def train_and_score(star: StarSchema, output: Warehouse, model_folder: str) -> DataFrame:
-    """Train a model, save it in the new ``model_folder``, and score all applications with the saved one.
+def train_and_score(star: StarSchema, output: Warehouse) -> DataFrame:
+    """Train a model, save it in ``output``, and score all applications with the saved one.
 
-    Publishes ``default_scores`` and ``default_score_quality`` in ``output``.
+    Publishes the scores, and the holdout quality together with the folder of the ``model`` that earned it.
     """
     inputs = spool(model_inputs(star))
+    model_folder = f"{output.location}/default_models/{uuid.uuid4().hex}"
     train(inputs).save(model_folder)
-    scores = output.publish("default_scores", score(PipelineModel.load(model_folder), inputs))
-    output.publish("default_score_quality", holdout_quality(scores).withColumn("model", F.lit(model_folder)))
+    scores = output.publish(SCORES_TABLE, score(PipelineModel.load(model_folder), inputs))
+    output.publish(QUALITY_TABLE, holdout_quality(scores).withColumn("model", F.lit(model_folder)))
     return scores.drop("target")
 
 

@@ -8,6 +8,7 @@ it ends. The rows are checkpointed first, so the numbers hold even if tasks are
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,22 +20,31 @@ _PARTITION = "_partition"
 _BEFORE = "_before"
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[Column], start: int = 1) -> DataFrame:
+class Numbered(NamedTuple):
+    """Numbered rows and the ``last`` number given out, which is one below the start if there are none."""
+
+    rows: DataFrame
+    last: int
+
+
+def number_rows(rows: DataFrame, name: str, order: Sequence[Column], start: int = 1) -> Numbered:
     """Add the column ``name``, which counts up from ``start`` in the given order."""
     return number_checkpointed_rows(_sorted_checkpoint(rows, order), name, start)
 
 
-def number_checkpointed_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+def number_checkpointed_rows(rows: DataFrame, name: str, start: int = 1) -> Numbered:
     """Number rows as they lie, without a shuffle. ``rows`` must be a checkpoint, or a filter of one."""
-    return rows.withColumn(name, _rows_before(_offsets(rows, F.lit(1))) + start)
+    offsets = _offsets(rows, F.lit(1))
+    # The low 33 bits of this id count the rows within a partition.
+    within_partition = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    number = _long_array(offsets)[F.spark_partition_id()] + within_partition + start
+    return Numbered(rows.withColumn(name, number), last=start + offsets[-1] - 1)
 
 
 def with_tile(rows: DataFrame, order: Sequence[Column], tiles: int, position: str, tile: str) -> DataFrame:
     """Add each row's ``position`` in the order and its ``tile``, as ``row_number`` and ``ntile`` would."""
-    ordered = _sorted_checkpoint(rows, order)
-    offsets = _offsets(ordered, F.lit(1))
-    numbered = ordered.withColumn(position, _rows_before(offsets) + 1)
-    return numbered.withColumn(tile, _Tiling(offsets[-1], tiles).tile_at(F.col(position) - 1))
+    numbered, count = number_rows(rows, position, order)
+    return numbered.withColumn(tile, _Tiling(count, tiles).tile_at(F.col(position) - 1))
 
 
 def split_into_tiles(rows: DataFrame, order: Sequence[Column], tiles: int, tile: str) -> DataFrame:
@@ -100,12 +110,6 @@ def _offsets(rows: DataFrame, weight: Column) -> list[int]:
     return list(accumulate((weights.get(n, 0) for n in range(max(weights, default=0) + 1)), initial=0))
 
 
-def _rows_before(offsets: Sequence[int]) -> Column:
-    """The low 33 bits of ``monotonically_increasing_id`` count the rows within a partition."""
-    within_partition = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    return _long_array(offsets)[F.spark_partition_id()] + within_partition
-
-
 def _long_array(values: Sequence[int]) -> Column:
     """An array constant that reaches the JVM in one call, however long it is."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")

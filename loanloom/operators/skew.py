@@ -11,7 +11,7 @@ HotKeys = dict[int | None, int]
 # A slice holds at most this share of an average shuffle partition.
 _SLICE_SHARE = 0.25
 # How much key data is sampled per slice, and how often the sample must show a key before it counts.
-_SAMPLE_BYTES_PER_SLICE = 32 * 1024
+_SAMPLE_BYTES_PER_SLICE = 4 * 1024
 _MIN_SIGHTINGS = 20
 
 
@@ -77,7 +77,7 @@ def slice_count(key: str, hot: HotKeys) -> Column:
 def scatter(rows: DataFrame, slices: Column | int) -> Column:
     """Assign each row to one of ``slices`` slices, numbered from 0.
 
-    The hash covers the row and the partition it is in, so even equal rows are spread. It doesn't depend
-    on row order, so a task that is retried after losing its executor makes the same choices.
+    The row's hash is shifted by the number of its partition, so even equal rows are spread. Row order
+    plays no part, so a task that is retried after losing its executor makes the same choices.
     """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices).cast("int")
+    return F.pmod(F.shiftright(F.xxhash64(*rows.columns), 1) + F.spark_partition_id(), slices).cast("int")

@@ -24,8 +24,8 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, cohort: Cohort = DEFAULT_COHORT, output: Warehouse | None = None
 ) -> DataFrame:
     """Build the marts once, publish the dashboard's eight result sets from them, and describe each."""
-    output = output or Warehouse.scratch(spark)
-    return dashboard.publish_dashboard(build_marts(output, TableFolder(spark, data_dir)), output, cohort)
+    warehouse = Warehouse.working_copy(TableFolder(spark, data_dir))
+    return dashboard.publish_dashboard(build_marts(warehouse), output or warehouse, cohort)
 
 
 def payment_page(

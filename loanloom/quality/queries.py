@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.marts.build import build_marts
-from loanloom.marts.star import StarSchema
+from loanloom.marts.star import FACT_SOURCES, StarSchema
 from loanloom.quality import audits, input_checks, mart_tests, repair
 from loanloom.sources.folder import TableFolder
 from loanloom.sources.warehouse import Warehouse
@@ -11,7 +11,8 @@ from loanloom.sources.warehouse import Warehouse
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the five marts and count the failures of each of their twelve data tests."""
-    return mart_tests.run_tests(build_marts(Warehouse.scratch(spark), TableFolder(spark, data_dir)))
+    warehouse = Warehouse.working_copy(TableFolder(spark, data_dir), FACT_SOURCES)
+    return mart_tests.run_tests(build_marts(warehouse))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def risk_by_occupation(star: StarSchema, more_rows_than: int = 100, k: int = 15)
 def education_options(star: StarSchema) -> DataFrame:
     """The choices of the education filter: ``All`` as option 0, then every level in byte order."""
     levels = star[DIM_BORROWERS].select("education").dropna().distinct()
-    numbered = number_rows(levels, "option_no", [F.asc("education")])
+    numbered = number_rows(levels, "option_no", [F.asc("education")]).rows
     options = numbered.select(F.col("option_no").cast("int"), "education")
     return literal_rows(options.sparkSession, [(0, ALL)], options.schema).unionByName(options)
 

@@ -6,9 +6,11 @@ files are scanned in groups of equal layout.
 """
 
 import csv
+import io
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +20,40 @@ from loanloom.functions.parsing import null_if_missing
 from loanloom.operators.frames import union_all
 from loanloom.schemas import TEXT, struct
 from loanloom.session import side_by_side
+from loanloom.sources import csv_records
+from loanloom.sources.csv_lines import split_fields, unquote
 from loanloom.sources.filesystem import FileSystem
 
+# Up to this size a file is read by one task. Splitting a larger one is worth an extra look at its lines.
+SPLIT_ABOVE_BYTES = 256 * 1024**2
+
 # Quotes are doubled inside quoted fields, backslashes are ordinary and blanks belong to the value.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+_FIRST_RECORD = re.compile(r'(?:"[^"]*"|[^"\r\n])*(?P<line_end>\r\n|\n|\r(?=.))')
 
 
 class MissingColumnsError(ValueError):
     """A file's header lacks columns that were asked for."""
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+@dataclass(frozen=True)
+class _Layout:
+    """What files must have in common to share a scan."""
+
+    header: tuple[str, ...]
+    line_end: str
+    is_large: bool
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, split_above: int = SPLIT_ABOVE_BYTES
+) -> DataFrame:
     """Read the columns of ``schema`` from a CSV file, or from all files in a folder.
 
     Header names match in any case, and other columns are ignored. Missing-value placeholders become
@@ -39,15 +64,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if not sizes:
         raise FileNotFoundError(f"There is no CSV data in {path}.")
 
-    by_header = defaultdict(list)
+    groups = defaultdict(list)
     headers = side_by_side(spark, lambda file: _read_header(files, file), sizes, threads=32)
-    for file, header in zip(sizes, headers, strict=True):
+    for file, (header, line_end) in zip(sizes, headers, strict=True):
         absent = [name for name in schema.names if name.lower() not in header]
         if absent:
             raise MissingColumnsError(f"{file} lacks the columns {absent}.")
-        by_header[header].append(file)
+        without_wildcards = re.sub(r"([\\{}\[\]*?])", r"\\\1", file)
+        groups[_Layout(header, line_end, sizes[file] > split_above)].append(without_wildcards)
 
-    texts = union_all(_scan(spark, group, header, schema.names) for header, group in by_header.items())
+    texts = union_all(_scan(spark, group, layout, schema.names) for layout, group in groups.items())
     return texts.select(*(_convert(field) for field in schema))
 
 
@@ -56,17 +82,27 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.toDF(*(name.upper() for name in rows.columns)).write.options(**_DIALECT).csv(path)
 
 
-def _read_header(files: FileSystem, file: str) -> tuple[str, ...]:
-    with files.lines(file) as lines:
-        records = csv.reader(line.removeprefix("﻿") for line in lines)
-        return tuple(name.lower() for name in next(filter(None, records), ()))
-
-
-def _scan(spark: SparkSession, files: Sequence[str], header: Sequence[str], names: Sequence[str]) -> DataFrame:
-    by_position = struct(**{f"field_{n}": TEXT for n in range(len(header))})
-    paths = [re.sub(r"([\\{}\[\]*?])", r"\\\1", file) for file in files]
-    fields = spark.read.schema(by_position).options(**_DIALECT, multiLine=True).csv(paths)
-    return fields.select(*(F.col(f"field_{header.index(name.lower())}").alias(name) for name in names))
+def _read_header(files: FileSystem, file: str) -> tuple[tuple[str, ...], str]:
+    """The lower-case names in a file's first record, and the line end after it."""
+    for size in (4 * 1024, 1024**2):
+        start = files.read_start(file, size).decode("utf-8-sig", errors="replace")
+        record = _FIRST_RECORD.match(start)
+        if record:
+            break
+    names = next(csv.reader(io.StringIO(start, newline="")), ())
+    return tuple(name.lower() for name in names), record["line_end"] if record else "\n"
+
+
+def _scan(spark: SparkSession, files: list[str], layout: _Layout, names: Sequence[str]) -> DataFrame:
+    """The text of the named columns in files of one layout."""
+    positions = [layout.header.index(name.lower()) for name in names]
+    if layout.is_large and csv_records.has_multiline_records(spark, files):
+        records = csv_records.read_records(spark, files).select(split_fields(F.col("record")).alias("fields"))
+        return records.select(*(unquote(F.get("fields", n)) for n in positions)).toDF(*names)
+    by_position = struct(**{f"field_{n}": TEXT for n in range(len(layout.header))})
+    lines = {} if layout.is_large else {"multiLine": True, "lineSep": layout.line_end}
+    fields = spark.read.schema(by_position).options(**_DIALECT, **lines).csv(files)
+    return fields.select(*(f"field_{n}" for n in positions)).toDF(*names)
 
 
 def _convert(field: StructField) -> Column:

@@ -1,9 +1,10 @@
 """Small file operations on any storage that Spark can reach (local, HDFS or an object store)."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -40,15 +41,12 @@ class FileSystem:
                 sizes |= self.data_files(entry) if status.isDirectory() else {entry: status.getLen()}
         return sizes
 
-    @contextmanager
-    def lines(self, path: str) -> Iterator[Iterator[str]]:
-        """Open a UTF-8 text file, decompressing it if its name says so, and read lines on demand."""
+    def read_start(self, path: str, size: int) -> bytes:
+        """The first ``size`` bytes of a file, which is decompressed if its name says so."""
         file = self._path(path)
-        codec = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf).getCodec(file)
-        stream = codec.createInputStream(self._fs.open(file)) if codec else self._fs.open(file)
-        io = self._jvm.java.io
-        with closing(io.BufferedReader(io.InputStreamReader(stream, "UTF-8"))) as reader:
-            yield iter(reader.readLine, None)
+        codec = self._codecs.getCodec(file)
+        with closing(codec.createInputStream(self._fs.open(file)) if codec else self._fs.open(file)) as stream:
+            return bytes(stream.readNBytes(size))
 
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:
@@ -62,3 +60,7 @@ class FileSystem:
             stream.write(text.encode())
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
             raise FileExistsError(path)
+
+    @cached_property
+    def _codecs(self) -> JavaObject:
+        return self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf)

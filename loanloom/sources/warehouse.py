@@ -31,6 +31,10 @@ class TableNotFoundError(LookupError):
     """The table has no published version."""
 
 
+class TableRewrittenError(RuntimeError):
+    """The table has changed by more than appends."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another writer published a version of the table first."""
 
@@ -64,6 +68,7 @@ class _Manifest:
     folders: dict[str, str | None] = field(default_factory=dict)
     # Source -> the number of its last applied batch.
     applied: dict[str, int] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -118,17 +123,23 @@ class Table:
         """Whether ``batch`` has been applied to this table."""
         return batch is not None and self._manifest().applied.get(batch.source, -1) >= batch.number
 
-    def read(self, batch: Batch | None = None) -> DataFrame:
-        """The current rows, or only those that ``batch`` wrote and no later replacement has absorbed."""
-        manifest = self._manifest()
-        if manifest.schema is None:
-            raise TableNotFoundError(self.location)
-        paths = [
-            folder if "/" in folder else f"{self.location}/data/{folder}"
-            for folder, written_by in manifest.folders.items()
-            if batch is None or written_by == str(batch)
-        ]
-        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
+    @property
+    def notes(self) -> dict:
+        """What the last writer recorded about the table. Every write replaces the notes."""
+        return self._manifest().notes
+
+    def read(self, batch: Batch | None = None, version: int | None = None) -> DataFrame:
+        """The rows of the current or an earlier ``version``, or only those among them that ``batch`` wrote."""
+        manifest = self._manifest(version)
+        wanted = (name for name, writer in manifest.folders.items() if batch is None or writer == str(batch))
+        return self._scan(manifest, wanted)
+
+    def appended_between(self, earlier: int, later: int) -> DataFrame:
+        """The rows that the ``later`` version has gained over the ``earlier`` one."""
+        before, after = self._manifest(earlier), self._manifest(later)
+        if not before.folders.keys() <= after.folders.keys():
+            raise TableRewrittenError(f"{self.location} was rewritten after version {earlier}.")
+        return self._scan(after, (name for name in after.folders if name not in before.folders))
 
     def create(self, schema: StructType, initial_data: str | None = None) -> None:
         """Drop whatever the table holds and start again: empty, or from Parquet data left where it is."""
@@ -147,7 +158,9 @@ class Table:
         if not self.has(batch):
             self.write(rows, batch, replace=True).publish()
 
-    def write(self, rows: DataFrame, batch: Batch | None = None, replace: bool = False) -> PendingWrite:
+    def write(
+        self, rows: DataFrame, batch: Batch | None = None, replace: bool = False, notes: dict | None = None
+    ) -> PendingWrite:
         """The first half of an append or replacement, for jobs that publish several tables in order."""
         current = self._manifest()
         if replace or current.schema is None:
@@ -159,7 +172,7 @@ class Table:
         rows.write.parquet(f"{self.location}/data/{folder}")
         folders = {**kept, folder: str(batch) if batch else None}
         applied = {**current.applied, batch.source: batch.number} if batch else current.applied
-        return PendingWrite(self, _Manifest(current.version + 1, schema, folders, applied))
+        return PendingWrite(self, _Manifest(current.version + 1, schema, folders, applied, notes or {}))
 
     def unused_folders(self) -> list[str]:
         """The data of earlier versions and unfinished writes, for a retention job to clear."""
@@ -167,11 +180,17 @@ class Table:
         data = f"{self.location}/data"
         return [f"{data}/{name}" for name in self._files.names_in(data) if name not in used]
 
+    def _scan(self, manifest: _Manifest, folders: Iterable[str]) -> DataFrame:
+        if manifest.schema is None:
+            raise TableNotFoundError(self.location)
+        paths = (folder if "/" in folder else f"{self.location}/data/{folder}" for folder in folders)
+        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.location}/versions/{version:010d}.json"
 
-    def _manifest(self) -> _Manifest:
-        version = self.version
+    def _manifest(self, version: int | None = None) -> _Manifest:
+        version = self.version if version is None else version
         if version == 0:
             return _Manifest()
         return _Manifest(**json.loads(self._files.read_text(self._manifest_path(version))))
@@ -218,11 +237,26 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, self._files, f"{self.location}/{name}")
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, notes: dict | None = None) -> DataFrame:
         """Replace a table with ``rows`` and return it as written."""
         table = self.table(name)
-        table.replace(rows)
+        table.write(rows, replace=True, notes=notes).publish()
         return table.read()
 
+    def snapshot(self) -> "Snapshot":
+        """The six loaded tables as they are now."""
+        return Snapshot(self, {name: self.table(name).version for name in TABLES})
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Tables at fixed ``versions``, so that a long job isn't affected by loads that happen meanwhile."""
+
+    warehouse: Warehouse
+    versions: dict[str, int]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.warehouse.table(name).read(version=self.versions[name])
