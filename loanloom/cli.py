@@ -1,159 +1,95 @@
 """The command line: ``python -m loanloom WAREHOUSE COMMAND ...``."""
 
-import argparse
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-
-from loanloom.ingest import subset
-from loanloom.ingest.files import ingest_folder
-from loanloom.marts.star import StarSchema
-from loanloom.models import risk_factors, scoring
+from loanloom import commands
 from loanloom.operators.sampling import DEFAULT_SEED
-from loanloom.plans import dashboard
-from loanloom.plans.refresh import build_and_test
-from loanloom.quality.repair import repair_double_load
-from loanloom.reports import income, payments, portfolio, watch_lists
-from loanloom.reports.cohort import DEFAULT_COHORT, Cohort
+from loanloom.reports.cohort import DEFAULT_COHORT
 from loanloom.session import create_session
-from loanloom.sources.folder import TableFolder
+from loanloom.sources.scratch import checkpoint
 from loanloom.sources.warehouse import Warehouse
 
-# Reports on the whole portfolio.
-REPORTS: dict[str, Callable[[StarSchema], DataFrame]] = {
-    "portfolio_kpis": portfolio.kpis,
-    "risk_by_education": portfolio.risk_by_education,
-    "risk_by_occupation": portfolio.risk_by_occupation,
-    "education_options": portfolio.education_options,
-    "credit_exposure_by_type": portfolio.credit_exposure_by_type,
-    "income_quartile_risk": income.quartile_risk,
-    "income_segments": income.segments,
-    "risk_ranking": watch_lists.risk_ranking,
-    "top_risky_borrowers": watch_lists.watch_lists,
-    "payment_behavior": payments.behavior,
-    "default_rate_by_lateness": payments.default_rate_by_lateness,
-    "measure_separation": risk_factors.measure_separation,
-    "default_logistic_fit": risk_factors.odds_ratios,
-}
-
-# Reports that the cohort options apply to.
-COHORT_REPORTS: dict[str, Callable[[StarSchema, Cohort], DataFrame]] = {
-    "loan_distribution": portfolio.loan_distribution,
-    "loan_amount_histogram": portfolio.loan_amount_histogram,
-    "cohort_payment_behavior": payments.cohort_behavior,
-    "late_payer_leaderboard": payments.cohort_leaderboard,
-}
-
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and show its result. The exit status is 1 if ``build`` finds failing data tests."""
+    """Run one command and show its result. The exit status is 1 if that lists a test that has failed."""
     args = _parser().parse_args(argv)
     result = args.run(Warehouse(create_session(args.master), args.warehouse), args)
+    lists_tests = "passed" in result.columns
+    if lists_tests:
+        result = checkpoint(result)
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show(args.rows, truncate=60)
-    return int(args.run is _build and not result.where("NOT passed").isEmpty())
-
-
-def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Load a folder of raw CSV files."""
-    load = ingest_folder(
-        args.input_dir,
-        warehouse,
-        args.fraction,
-        args.seed,
-        reset=args.reset,
-        load_id=args.load_id,
-        skip_stored_rows=args.skip_stored_rows,
-        exact_cents=args.exact_cents,
-    )
-    return load.receipt()
-
-
-def _adopt(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Start the six tables from existing Parquet tables, without copying them."""
-    warehouse.adopt(TableFolder(warehouse.spark, args.data_dir))
-    return portfolio.kpis(StarSchema(warehouse))
+    return int(lists_tests and not result.where("NOT passed").isEmpty())
 
 
-def _build(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Rebuild the marts and run their data tests."""
-    return build_and_test(warehouse).test_results.orderBy("model_name", "column_name", "test_name")
-
-
-def _report(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Run one report on the built marts."""
-    star = StarSchema.published(warehouse)
-    if args.name in COHORT_REPORTS:
-        return COHORT_REPORTS[args.name](star, _cohort(args))
-    return REPORTS[args.name](star)
-
-
-def _dashboard(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Publish the dashboard's result sets, its payment page and its watch lists."""
-    star = StarSchema.published(warehouse)
-    dashboard.publish_payment_page(star, warehouse, _cohort(args))
-    dashboard.publish_watch_lists(star, warehouse)
-    return dashboard.publish_dashboard(star, warehouse, _cohort(args))
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="loanloom", description="A lending-risk warehouse on Spark.")
+    parser.add_argument("warehouse", help="the warehouse's folder or URI")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
+    def command(name: str, run: Callable, *positionals: str) -> ArgumentParser:
+        options = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options.set_defaults(run=run)
+        for positional in positionals:
+            options.add_argument(positional)
+        options.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        options.add_argument("--rows", type=int, default=50, help="how many result rows to show")
+        options.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder")
+        return options
 
-def _score(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Train a default model, score all applications and show the quality on the holdout."""
-    scoring.train_and_score(StarSchema.published(warehouse), warehouse)
-    return warehouse[scoring.QUALITY_TABLE]
+    command("audit", commands.audit, "input_dir").add_argument("name", choices=commands.AUDITS)
+    _add_load_options(command("ingest", commands.ingest, "input_dir"))
+    command("adopt", commands.adopt, "data_dir")
+    _add_database_options(command("import-db", commands.import_db, "url"))
+    _add_database_options(command("export-db", commands.export_db, "url"))
+    command("verify", commands.verify)
+    command("build", commands.build)
+    _add_load_id(command("refresh", commands.load_and_build, "input_dir"))
+    command("merge", commands.merge)
+
+    report = command("report", commands.report)
+    report.add_argument("name", choices=[*commands.REPORTS, *commands.COHORT_REPORTS])
+    _add_cohort_options(report)
+    command("sql", commands.sql, "query")
+    _add_cohort_options(command("dashboard", commands.publish_dashboard))
+    command("score", commands.score)
+    command("segment", commands.segment)
+
+    stream = command("stream", commands.stream, "inbox")
+    stream.add_argument("name", choices=commands.STREAMS)
+    stream.add_argument("--every", metavar="INTERVAL", help='keep running, for example every "5 minutes"')
+    stream.add_argument("--max-files", type=int, help="the most files to take in one batch")
+
+    command("repair", commands.repair)
+    _add_sample_options(command("subset", commands.cut_subset, "target"), default_fraction=0.1)
+    return parser
 
 
-def _repair(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Remove the rows that a repeated load stored twice."""
-    return repair_double_load(warehouse).groupBy("table_name").count()
+def _add_load_options(options: ArgumentParser) -> None:
+    _add_sample_options(options, default_fraction=1.0)
+    _add_load_id(options)
+    options.add_argument("--reset", action="store_true", help="empty the six tables first")
+    options.add_argument("--skip-stored-rows", action="store_true", help="don't store equal rows again")
+    options.add_argument("--exact-cents", action="store_true", help="don't narrow amounts to 32-bit floats")
 
 
-def _subset(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Copy a share of the borrowers, with their whole history, to another warehouse."""
-    target = Warehouse(warehouse.spark, args.target)
-    subset.sample_borrowers(warehouse, target, args.fraction, args.seed)
-    return subset.history_sizes(target)
+def _add_load_id(options: ArgumentParser) -> None:
+    options.add_argument("--load-id", help="name the load, so that running it again only finishes it")
 
 
-def _cohort(args: argparse.Namespace) -> Cohort:
-    return Cohort(args.gender, args.education, args.income_min, args.income_max)
+def _add_sample_options(options: ArgumentParser, default_fraction: float) -> None:
+    options.add_argument("--fraction", type=float, default=default_fraction, help="the share to keep")
+    options.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="loanloom", description="A lending-risk warehouse on Spark.")
-    parser.add_argument("warehouse", help="the warehouse's folder or URI")
-    commands = parser.add_subparsers(required=True, metavar="command")
+def _add_database_options(options: ArgumentParser) -> None:
+    options.add_argument("--properties", metavar="FILE", help="JDBC properties such as the login, as JSON")
+    options.add_argument("--connections", type=int, default=8, help="the most connections to open at once")
 
-    def command(name: str, run: Callable) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
-        options.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        options.add_argument("--rows", type=int, default=50, help="how many result rows to show")
-        options.add_argument("--save", metavar="FOLDER", help="write the whole result to a new folder instead")
-        return options
 
-    ingest = command("ingest", _ingest)
-    ingest.add_argument("input_dir")
-    ingest.add_argument("--fraction", type=float, default=1.0, help="load only this share of each file")
-    ingest.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    ingest.add_argument("--reset", action="store_true", help="empty the six tables first")
-    ingest.add_argument("--load-id", help="name the load, so that running it again only finishes it")
-    ingest.add_argument("--skip-stored-rows", action="store_true", help="don't store equal rows again")
-    ingest.add_argument("--exact-cents", action="store_true", help="don't narrow amounts to 32-bit floats")
-
-    command("adopt", _adopt).add_argument("data_dir")
-    command("build", _build)
-    report = command("report", _report)
-    report.add_argument("name", choices=[*REPORTS, *COHORT_REPORTS])
-    for options in (report, command("dashboard", _dashboard)):
-        for setting, default in vars(DEFAULT_COHORT).items():
-            options.add_argument(f"--{setting.replace('_', '-')}", type=type(default), default=default)
-    command("score", _score)
-    command("repair", _repair)
-
-    smaller = command("subset", _subset)
-    smaller.add_argument("target")
-    smaller.add_argument("--fraction", type=float, default=0.1)
-    smaller.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    return parser
+def _add_cohort_options(options: ArgumentParser) -> None:
+    for setting, default in vars(DEFAULT_COHORT).items():
+        options.add_argument(f"--{setting.replace('_', '-')}", type=type(default), default=default)

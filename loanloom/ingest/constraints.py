@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.checks import breaks, count_failures, duplicate_keys, key_counts, orphan_keys
+from loanloom.operators import checks
+from loanloom.operators.joins import narrowed
 from loanloom.schemas import TableSpec
 from loanloom.sources.folder import Tables
 
@@ -23,7 +24,7 @@ def row_rules(spec: TableSpec) -> dict[str, Column]:
     required = ([] if spec.serial else [spec.key]) + ([spec.parent.key] if spec.parent else [])
     return {
         **{f"{name}_not_null": F.col(name).isNull() for name in required},
-        **{check.name: breaks(check) for check in spec.checks},
+        **{check.name: checks.breaks(check) for check in spec.checks},
     }
 
 
@@ -39,17 +40,25 @@ def guard(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.where(F.assert_true(broken.isNull(), complaint).isNull())
 
 
+def offences(rows: DataFrame, spec: TableSpec, stored: Tables) -> dict[str, DataFrame]:
+    """For each constraint of a table, what breaks it among ``rows``. Parents are sought in ``stored``."""
+    found = {name: rows.where(broken) for name, broken in row_rules(spec).items()}
+    if spec.key in rows.columns:
+        found[f"{spec.key}_not_null"] = checks.null_rows(rows, spec.key)
+        found[f"{spec.key}_unique"] = checks.duplicate_keys(rows, spec.key)
+    if spec.parent:
+        parent_key = spec.parent.key
+        orphans = checks.orphan_keys(rows, parent_key, stored[spec.parent.name].select(parent_key))
+        found[f"{parent_key}_has_parent"] = orphans.withColumnRenamed("occurrences", "failures")
+    return found
+
+
 def enforce_constraints(batch: DataFrame, spec: TableSpec, stored: Tables) -> None:
     """Raise ``ConstraintError`` if appending ``batch`` would break a primary key, parent or value check."""
-    offenders = {name: batch.where(broken) for name, broken in row_rules(spec).items()}
+    found = offences(batch, spec, stored)
     if spec.key in batch.columns:
-        stored_keys = stored[spec.name].select(F.col(spec.key).alias("key_value"))
-        offenders[f"{spec.key}_not_null"] = batch.where(F.col(spec.key).isNull())
-        offenders[f"{spec.key}_unique"] = duplicate_keys(batch, spec.key)
-        offenders[f"{spec.key}_not_stored"] = key_counts(batch, spec.key).join(stored_keys, "key_value")
-    if spec.parent:
-        parent_keys = stored[spec.parent.name].select(spec.parent.key)
-        offenders[f"{spec.parent.key}_has_parent"] = orphan_keys(batch, spec.parent.key, parent_keys)
-    failures = dict(count_failures(offenders).where(F.col("failures") > 0).collect())
+        stored_keys = narrowed(stored[spec.name].select(spec.key), spec.key, to=batch).toDF("key_value")
+        found[f"{spec.key}_not_stored"] = checks.key_counts(batch, spec.key).join(stored_keys, "key_value")
+    failures = dict(checks.count_failures(found).where(F.col("failures") > 0).collect())
     if failures:
         raise ConstraintError(spec.name, failures)

@@ -6,7 +6,7 @@ from loanloom.ingest.loader import SOURCES, Load
 from loanloom.operators.frames import row_counts, stack
 from loanloom.operators.sampling import DEFAULT_SEED, sample_fraction
 from loanloom.schemas import BUREAU_RECORDS, INSTALLMENTS, LOAN_APPLICATIONS, PREVIOUS_LOANS, RAW_LAYOUTS
-from loanloom.session import side_by_side
+from loanloom.session import by_name
 from loanloom.sources.csv_files import read_csv
 from loanloom.sources.folder import Tables
 from loanloom.sources.warehouse import Warehouse
@@ -42,14 +42,13 @@ def ingest_folder(
     """
     spark = warehouse.spark
     files = read_raw_files(spark, input_dir)
-    samples = side_by_side(spark, lambda rows: sample_fraction(rows, fraction, seed), files.values())
-    raw = dict(zip(files, samples, strict=True))
+    raw = by_name(spark, lambda name: sample_fraction(files[name], fraction, seed), files)
     warehouse.create_tables(drop_existing=reset)
     return Load(warehouse, raw, load_id, skip_stored_rows, exact_cents).run()
 
 
 def sampling_report(files: Tables, load: Load) -> DataFrame:
-    """Per ``source_table``: the ``rows_read`` from the files, the ``rows_sampled`` and the ``rows_loaded``."""
+    """Per ``source_table``: the ``rows_read`` from the files, ``rows_sampled`` and ``rows_loaded``."""
     reports = {}
     for spec in (LOAN_APPLICATIONS, BUREAU_RECORDS, PREVIOUS_LOANS, INSTALLMENTS):
         source = SOURCES[spec.name].name

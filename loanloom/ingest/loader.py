@@ -10,10 +10,11 @@ from loanloom.functions.aggregates import money_total
 from loanloom.ingest import screening
 from loanloom.ingest.cleaning import clean
 from loanloom.ingest.constraints import guard
+from loanloom.operators.copies import subtract
 from loanloom.operators.frames import stack
+from loanloom.operators.joins import narrowed
 from loanloom.operators.numbering import number_checkpointed_rows, number_rows
 from loanloom.operators.ranking import ascending
-from loanloom.operators.skew import is_small
 from loanloom.schemas import (
     BORROWERS,
     BUREAU_RECORDS,
@@ -32,7 +33,7 @@ from loanloom.schemas import (
 )
 from loanloom.session import side_by_side
 from loanloom.sources.folder import Tables
-from loanloom.sources.scratch import checkpoint, spool
+from loanloom.sources.scratch import checkpoint
 from loanloom.sources.warehouse import Batch, PendingWrite, Table, Warehouse
 
 # The input that each table is filled from.
@@ -97,8 +98,9 @@ class Load:
             specs = [spec for spec in generation if spec.name in tables and self._is_due(spec.name)]
             unread = list({SOURCES[spec.name] for spec in specs} - self._screened.keys())
             self._screened.update(zip(unread, side_by_side(spark, self._screen, unread), strict=True))
+            quarantines = [layout for layout in unread if self._is_due(quarantine_name(layout))]
             writes = [
-                *(partial(self._write_quarantine, raw) for raw in unread if self._is_due(quarantine_name(raw))),
+                *(partial(self._write_quarantine, layout) for layout in quarantines),
                 *(partial(self._write_table, spec) for spec in specs),
             ]
             for pending in side_by_side(spark, lambda write: write(), writes):
@@ -111,11 +113,12 @@ class Load:
 
     def receipt(self) -> DataFrame:
         """Per ``table_name``: the ``rows_added`` and their ``control_total``."""
-        totals = {
-            name: self.added(name).agg(F.count("*").alias("rows_added"), money_total(c).alias("control_total"))
-            for name, c in CONTROL_COLUMNS.items()
-        }
-        return stack(totals, "table_name")
+
+        def describe(table: str) -> DataFrame:
+            control_total = money_total(CONTROL_COLUMNS[table]).alias("control_total")
+            return self.added(table).agg(F.count("*").alias("rows_added"), control_total)
+
+        return stack({table: describe(table) for table in TABLES}, "table_name")
 
     def growth(self) -> DataFrame:
         """Per ``table_name``: ``rows_before``, ``rows_added``, ``rows_after`` and the greatest key."""
@@ -160,7 +163,7 @@ class Load:
         if not spec.serial:
             return table.write(guard(rows, spec), self.batch)
         if self.skip_stored_rows:
-            rows = _not_yet_stored(rows, table.read(), spec)
+            rows = self._not_yet_stored(rows, spec)
         # Only application ids reach a report, where they break ties, so only they are worth sorting for.
         order = rows.columns if spec is LOAN_APPLICATIONS else ()
         is_checkpointed = spec is not EMPLOYMENT and not self.skip_stored_rows
@@ -175,6 +178,15 @@ class Load:
             return screening.employment_rows(rows)
         return screening.application_rows(rows) if spec is LOAN_APPLICATIONS else rows
 
+    def _not_yet_stored(self, offered: DataFrame, spec: TableSpec) -> DataFrame:
+        """A row that is offered k times and stored m times remains k - m times."""
+        layout = SOURCES[spec.name]
+        delivered = self.raw[layout.name].withColumnsRenamed(layout.stored_names)
+        stored = narrowed(self.warehouse[spec.name], spec.parent.key, to=delivered)
+        for unsupplied in set(spec.content_columns) - set(offered.columns):
+            stored = stored.where(F.col(unsupplied).isNull())
+        return subtract(offered, stored.select(*offered.columns))
+
 
 def with_serial_ids(
     rows: DataFrame, spec: TableSpec, table: Table, order: Sequence[str] = (), is_checkpointed: bool = False
@@ -201,16 +213,3 @@ def quarantine_rows(screened: DataFrame, layout: RawLayout, batch: Batch) -> Dat
     """The rows that break a constraint, with the ``reason`` and the ``load_id``, to keep for inspection."""
     columns = [*layout.stored_names.values(), screening.REASON, F.lit(batch.source).alias("load_id")]
     return screening.quarantined(screened).select(*columns)
-
-
-def _not_yet_stored(offered: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
-    """A row that is offered k times and stored m times remains k - m times."""
-    for unsupplied in set(spec.content_columns) - set(offered.columns):
-        stored = stored.where(F.col(unsupplied).isNull())
-    stored = stored.select(*offered.columns)
-    if not is_small(stored):
-        # A delivery usually concerns few parents. If so, the rest of the table stays out of the shuffle.
-        parents = spool(offered.select(spec.parent.key).distinct())
-        if is_small(parents):
-            stored = stored.join(parents, spec.parent.key, "left_semi").select(*offered.columns)
-    return offered.exceptAll(stored)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.parsing import clamp_non_negative
 from loanloom.ingest.constraints import broken_rule_names, row_rules
 from loanloom.operators.checks import duplicate_keys
-from loanloom.operators.joins import lookup_join
+from loanloom.operators.joins import lookup_join, narrowed
 from loanloom.operators.ranking import first_per_key
 from loanloom.schemas import (
     BORROWERS,
@@ -69,7 +69,7 @@ def screen_applications(cleaned: DataFrame) -> DataFrame:
 def screen_bureau(cleaned: DataFrame, borrowers: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Drop the records of unknown borrowers and quarantine oversize amounts.
 
-    Here and below, hot keys are looked for in ``raw`` if it is given, which saves cleaning it twice.
+    Here and below, joins are planned from the ids in ``raw`` if it is given, which saves cleaning it twice.
     """
     return _screen_children(cleaned, RAW_BUREAU, _BORROWER, borrowers, raw)
 
@@ -89,9 +89,9 @@ def screen_previous_loans(
 
     If several of the remaining rows claim one loan id, nothing says which is right, so all are quarantined.
     """
-    keys_like = (cleaned if raw is None else raw).withColumnsRenamed(RAW_PREVIOUS.stored_names)
+    keys_from = (cleaned if raw is None else raw).withColumnsRenamed(RAW_PREVIOUS.stored_names)
     rows = cleaned.withColumnsRenamed(RAW_PREVIOUS.stored_names)
-    rows = lookup_join(rows, _BORROWER, _flag(borrowers, _BORROWER, "_parent"), keys_like=keys_like)
+    rows = lookup_join(rows, _BORROWER, _flag(borrowers, _BORROWER, "_parent"), keys_from=keys_from)
     contested = duplicate_keys(rows.where("_parent"), _LOAN).withColumnRenamed("key_value", _LOAN)
     flags = _flag(stored_loans, _LOAN, "_stored"), _flag(contested, _LOAN, "_contested")
     rules = {
@@ -100,7 +100,7 @@ def screen_previous_loans(
         **_size_rules(RAW_PREVIOUS),
     }
     skips = {ALREADY_STORED: F.col("_stored").isNotNull(), ORPHAN: F.col("_parent").isNull()}
-    screened = _decide(lookup_join(rows, _LOAN, *flags, keys_like=keys_like), rules, skips)
+    screened = _decide(lookup_join(rows, _LOAN, *flags, keys_from=keys_from), rules, skips)
     return screened.drop("_parent", "_stored", "_contested")
 
 
@@ -120,7 +120,7 @@ def new_borrowers(applications: DataFrame, stored: DataFrame, earliest: Sequence
     """
     candidates = applications.select(*BORROWERS.content_columns, *earliest)
     winners = first_per_key(candidates, [_BORROWER], [F.asc(name) for name in earliest])
-    return winners.join(stored, _BORROWER, "left_anti")
+    return winners.join(narrowed(stored.select(_BORROWER), _BORROWER, to=candidates), _BORROWER, "left_anti")
 
 
 def employment_rows(applications: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -136,9 +136,9 @@ def application_rows(applications: DataFrame) -> DataFrame:
 def _screen_children(
     cleaned: DataFrame, layout: RawLayout, key: str, parents: DataFrame, raw: DataFrame | None
 ) -> DataFrame:
-    keys_like = (cleaned if raw is None else raw).withColumnsRenamed(layout.stored_names)
+    keys_from = (cleaned if raw is None else raw).withColumnsRenamed(layout.stored_names)
     rows = cleaned.withColumnsRenamed(layout.stored_names)
-    rows = lookup_join(rows, key, _flag(parents, key, "_parent"), keys_like=keys_like)
+    rows = lookup_join(rows, key, _flag(parents, key, "_parent"), keys_from=keys_from)
     return _decide(rows, _size_rules(layout), {ORPHAN: F.col("_parent").isNull()}).drop("_parent")
 
 

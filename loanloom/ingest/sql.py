@@ -15,9 +15,9 @@ COMPARABLE_BUREAU = f"""
 """
 COMPARABLE_PAYMENT = f"""sk_id_prev, {_parsed("amt_instalment", "amt_payment", "days_entry_payment")}"""
 
-IS_VALID_APPLICATION = (
-    "(sk_id_curr IS NOT NULL AND code_gender IN ('M', 'F', 'XNA') AND amt_income_total >= 0 AND target IN (0, 1))"
-)
+IS_VALID_APPLICATION = """
+(sk_id_curr IS NOT NULL AND code_gender IN ('M', 'F', 'XNA') AND amt_income_total >= 0 AND target IN (0, 1))
+"""
 
 
 def _clean_application(*apart_by: str) -> str:
@@ -64,12 +64,15 @@ SELECT sk_id_curr AS borrower_id, code_gender AS gender, amt_income_total AS inc
 FROM ({_clean_application("recorded_at", "delivery_no")}) WHERE {IS_VALID_APPLICATION}
 """
 
-LOAD_BORROWERS = f"""
+APPLYING_BORROWERS = f"""
 SELECT * EXCLUDE (recorded_at, delivery_no) FROM ({BORROWER_SIGHTINGS})
-WHERE borrower_id NOT IN (SELECT borrower_id FROM borrowers)
 QUALIFY row_number() OVER (PARTITION BY borrower_id ORDER BY gender, income, education, family_status) = 1
 """
 
+LOAD_BORROWERS = f"""
+SELECT * FROM ({APPLYING_BORROWERS}) WHERE borrower_id NOT IN (SELECT borrower_id FROM borrowers)
+"""
+
 LOAD_APPLICATIONS = f"""
 SELECT (SELECT coalesce(max(application_id), 0) FROM loan_applications)
            + row_number() OVER (ORDER BY sk_id_curr, amt_income_total, target) AS application_id,
@@ -79,7 +82,8 @@ FROM ({CLEAN_APPLICATION}) WHERE {IS_VALID_APPLICATION}
 """
 
 IS_KNOWN_BORROWER = f"""
-coalesce(sk_id_curr IN (SELECT borrower_id FROM borrowers UNION SELECT borrower_id FROM ({LOAD_BORROWERS})), false)
+coalesce(sk_id_curr IN (SELECT borrower_id FROM borrowers UNION SELECT borrower_id FROM ({LOAD_BORROWERS})),
+         false)
 """
 IS_STORED_LOAN = "coalesce(sk_id_prev IN (SELECT previous_loan_id FROM previous_loans), false)"
 
@@ -99,7 +103,8 @@ LOADED_JOBS = f"""
 SELECT sk_id_curr AS borrower_id, if(days_employed < 0, 0, days_employed) AS years_employed,
        coalesce(occupation_type, 'UNKNOWN') AS occupation_type
 FROM ({CLEAN_APPLICATION}) WHERE {IS_VALID_APPLICATION}
-QUALIFY row_number() OVER (PARTITION BY sk_id_curr ORDER BY years_employed, coalesce(occupation_type, 'UNKNOWN')) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY sk_id_curr ORDER BY years_employed, coalesce(occupation_type, 'UNKNOWN')) = 1
 """
 
 LOADED_BUREAU_RECORDS = f"""
@@ -161,9 +166,11 @@ WITH winners AS (
     SELECT * EXCLUDE (recorded_at, delivery_no) FROM ({BORROWER_SIGHTINGS})
     QUALIFY row_number() OVER (
         PARTITION BY borrower_id
-        ORDER BY recorded_at DESC NULLS LAST, delivery_no DESC, gender, income, education, family_status) = 1),
+        ORDER BY recorded_at DESC NULLS LAST, delivery_no DESC, gender, income, education, family_status
+    ) = 1),
 changed AS (FROM winners EXCEPT FROM borrowers)
-SELECT *, if(borrower_id IN (SELECT borrower_id FROM borrowers), 'updated', 'inserted') AS change_type FROM changed
+SELECT *, if(borrower_id IN (SELECT borrower_id FROM borrowers), 'updated', 'inserted') AS change_type
+FROM changed
 UNION ALL
 SELECT *, 'unchanged' FROM borrowers WHERE borrower_id NOT IN (SELECT borrower_id FROM changed)
 """

@@ -39,7 +39,8 @@ def load_whole_deliveries(warehouse: Warehouse, raw_applications: DataFrame, bat
     depends on another, all are judged and loaded together, at the same cost for any number of deliveries.
     Returns the verdicts with the ``borrowers_added`` by each delivery; they are also kept in the warehouse.
     """
-    screened = checkpoint(screening.screen_applications(clean(raw_applications, RAW_APPLICATIONS, [_DELIVERY])))
+    cleaned = clean(raw_applications, RAW_APPLICATIONS, apart_by=[_DELIVERY])
+    screened = checkpoint(screening.screen_applications(cleaned))
     verdicts = spool(judge_deliveries(screened))
     valid = lookup_join(screened, _DELIVERY, verdicts.where("accepted").select(_DELIVERY), how="left_semi")
     borrowers = checkpoint(screening.new_borrowers(valid, warehouse[BORROWERS.name], earliest=[_DELIVERY]))

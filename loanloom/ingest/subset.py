@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.aggregates import count_where
 from loanloom.operators.frames import stack
 from loanloom.operators.joins import lookup_join
 from loanloom.operators.sampling import DEFAULT_SEED, is_drawn
@@ -48,5 +49,5 @@ def history_sizes(tables: Tables) -> DataFrame:
             BORROWERS.key, "count"
         ),
     }
-    sizes = (F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(kind) for kind in counted)
+    sizes = (count_where(F.col("kind") == kind, "count").alias(kind) for kind in counted)
     return stack({"borrowers": one_each("borrowers"), **counted}, "kind").groupBy(BORROWERS.key).agg(*sizes)

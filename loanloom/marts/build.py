@@ -1,12 +1,12 @@
 """Rebuilding the star schema in full."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.marts.star import DIMENSIONS, FACT, MARTS, StarSchema
 from loanloom.operators.frames import stack
 from loanloom.schemas import TABLES
-from loanloom.session import side_by_side
+from loanloom.session import by_name
 from loanloom.sources.warehouse import Snapshot, Warehouse
 
 BUILT_FROM = "built_from"
@@ -22,6 +22,12 @@ def register_staging_views(star: StarSchema) -> None:
         star.staged(table).createOrReplaceTempView(view_name(table))
 
 
+def register_marts(star: StarSchema) -> None:
+    """Make the five marts available to ``spark.sql`` in this session."""
+    for mart in MARTS:
+        star[mart].createOrReplaceTempView(mart)
+
+
 def build_mart(warehouse: Warehouse, name: str) -> DataFrame:
     """Replace one mart, derived straight from the stored tables, and return it as written."""
     tables = warehouse.snapshot()
@@ -35,8 +41,7 @@ def build_marts(warehouse: Warehouse) -> StarSchema:
     """
     tables = warehouse.snapshot()
     derived = StarSchema(tables)
-    written = side_by_side(warehouse.spark, lambda name: publish_mart(name, derived[name], tables), DIMENSIONS)
-    built = dict(zip(DIMENSIONS, written, strict=True))
+    built = by_name(warehouse.spark, lambda name: publish_mart(name, derived[name], tables), DIMENSIONS)
     fact = publish_mart(FACT, StarSchema(tables, built)[FACT], tables)
     return StarSchema(tables, {**built, FACT: fact})
 
@@ -46,8 +51,8 @@ def publish_mart(name: str, rows: DataFrame, built_from: Snapshot) -> DataFrame:
     return built_from.warehouse.publish(name, rows, notes={BUILT_FROM: built_from.versions})
 
 
-def describe_models(star: StarSchema) -> DataFrame:
-    """The size of each staging view and mart, with the number of distinct values in its first column."""
+def describe_models(spark: SparkSession, star: StarSchema) -> DataFrame:
+    """The size of each registered view and each mart, with the distinct values in its first column."""
 
     def describe(model: DataFrame, kind: str) -> DataFrame:
         return model.agg(
@@ -57,5 +62,5 @@ def describe_models(star: StarSchema) -> DataFrame:
             F.count_distinct(model.columns[0]).alias("distinct_keys"),
         )
 
-    views = {view_name(table): describe(star.staged(table), "view") for table in TABLES}
+    views = {name: describe(spark.table(name), "view") for name in map(view_name, TABLES)}
     return stack(views | {name: describe(star[name], "table") for name in MARTS}, "model_name")

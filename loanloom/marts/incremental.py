@@ -10,52 +10,79 @@ from pyspark.sql import functions as F
 
 from loanloom.marts.build import BUILT_FROM, publish_mart
 from loanloom.marts.dimensions import BORROWER, credit_profile
-from loanloom.marts.star import CREDIT_MEASURES, DIM_CREDIT_PROFILE, FACT, FACT_SOURCES, StarSchema
+from loanloom.marts.star import (
+    CREDIT_MEASURES,
+    DIM_CREDIT_PROFILE,
+    DIMENSIONS,
+    FACT,
+    FACT_SOURCES,
+    MARTS,
+    StarSchema,
+)
 from loanloom.operators.frames import union_all
-from loanloom.operators.joins import lookup_join
+from loanloom.operators.joins import lookup_join, narrowed
 from loanloom.operators.merge import CHANGE_TYPE, replace_keys, with_change_type
+from loanloom.operators.sizing import is_small
+from loanloom.session import by_name
 from loanloom.sources.scratch import spool
 from loanloom.sources.warehouse import Snapshot, Warehouse
 
 
-def credit_profile_changes(stored: DataFrame, new_records: DataFrame) -> DataFrame:
-    """The new profile of each borrower in ``new_records``. All measures add up, so no old record is read."""
+def merge_marts(warehouse: Warehouse) -> StarSchema:
+    """Merge what has been loaded into all five marts."""
 
-    def added_up(name: str) -> Column:
-        before, extra = F.col("before")[name], F.col(name)
-        return F.coalesce(before + extra, before, extra).cast(stored.schema[name].dataType).alias(name)
+    def merge(mart: str) -> DataFrame:
+        if mart == DIM_CREDIT_PROFILE:
+            return merge_credit_profile(warehouse)
+        return merge_touched_borrowers(warehouse, mart)
 
-    before = stored.select(BORROWER, F.struct(*CREDIT_MEASURES).alias("before"))
-    change = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
-    joined = credit_profile(new_records).join(before, BORROWER, "left")
-    return joined.select(BORROWER, *map(added_up, CREDIT_MEASURES), change.alias(CHANGE_TYPE))
+    by_name(warehouse.spark, merge, MARTS)
+    return StarSchema.published(warehouse)
 
 
 def merge_credit_profile(warehouse: Warehouse) -> DataFrame:
     """Fold the new bureau records into the credit profile, and return it with each row's ``change_type``."""
     tables, profile = warehouse.snapshot(), warehouse[DIM_CREDIT_PROFILE]
-    changes = spool(credit_profile_changes(profile, _new_rows(tables, "bureau_records", DIM_CREDIT_PROFILE)))
+    changes = spool(_credit_profile_changes(profile, _new_rows(tables, "bureau_records", DIM_CREDIT_PROFILE)))
     if not changes.isEmpty():
         profile = publish_mart(DIM_CREDIT_PROFILE, replace_keys(profile, BORROWER, changes, changes), tables)
     return with_change_type(profile, BORROWER, changes)
 
 
-def merge_fact_changes(warehouse: Warehouse) -> DataFrame:
-    """Recompute the fact rows of the borrowers who have new rows in any table, and return them as merged.
+def merge_touched_borrowers(warehouse: Warehouse, mart: str) -> DataFrame:
+    """Recompute a mart's rows of the borrowers who have new rows in its sources, and return them as merged.
 
     The other rows are carried over as they are. While the touched ids are few enough to broadcast, only
     their own history is shuffled.
     """
-    tables, fact = warehouse.snapshot(), warehouse[FACT]
-    touched = spool(union_all(_new_rows(tables, name, FACT).select(BORROWER) for name in FACT_SOURCES).distinct())
+    tables, rows = warehouse.snapshot(), warehouse[mart]
+    names = FACT_SOURCES if mart == FACT else [DIMENSIONS[mart].source]
+    touched = spool(union_all(_new_rows(tables, name, mart).select(BORROWER) for name in names).distinct())
 
-    def of_touched(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, BORROWER, touched, how="left_semi").select(*rows.columns)
+    def of_touched(table: DataFrame) -> DataFrame:
+        return lookup_join(table, BORROWER, touched, how="left_semi").select(*table.columns)
 
     if not touched.isEmpty():
-        recomputed = StarSchema({name: of_touched(tables[name]) for name in FACT_SOURCES})[FACT]
-        fact = publish_mart(FACT, replace_keys(fact, BORROWER, touched, recomputed), tables)
-    return of_touched(fact)
+        # The first source decides whose rows the mart has. Without a broadcast, summing up the others
+        # whole costs less than picking the touched borrowers out of them first.
+        cut_down = names if is_small(touched) else names[:1]
+        sources = {name: of_touched(tables[name]) if name in cut_down else tables[name] for name in names}
+        rows = publish_mart(mart, replace_keys(rows, BORROWER, touched, StarSchema(sources)[mart]), tables)
+    return of_touched(rows)
+
+
+def _credit_profile_changes(stored: DataFrame, new_records: DataFrame) -> DataFrame:
+    """The new profile of each borrower in ``new_records``. All measures add up, so no old record is read."""
+
+    def added_up(name: str) -> Column:
+        before, extra = F.col("before")[name], F.col(name)
+        return F.coalesce(before + extra, before, extra).cast(stored.schema[name].dataType).alias(name)
+
+    affected = narrowed(stored, BORROWER, to=new_records)
+    before = affected.select(BORROWER, F.struct(*CREDIT_MEASURES).alias("before"))
+    change = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
+    joined = credit_profile(new_records).join(before, BORROWER, "left")
+    return joined.select(BORROWER, *map(added_up, CREDIT_MEASURES), change.alias(CHANGE_TYPE))
 
 
 def _new_rows(tables: Snapshot, name: str, mart: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.aggregates import or_zero
 from loanloom.marts.dimensions import BORROWER, LOAN
-from loanloom.operators.skew import estimated_bytes, hot_keys, is_hot
+from loanloom.operators.sizing import estimated_bytes, shuffle_partitions
+from loanloom.operators.skew import hot_keys, is_hot
 from loanloom.schemas import MONEY_TOTAL
 
 BUCKET_BYTES = 256 * 1024**2
@@ -35,16 +36,16 @@ class PaymentLayout:
     ) -> "PaymentLayout":
         """Create ``<prefix>_previous_loans`` and ``<prefix>_installments`` in the new folder ``location``.
 
-        By default the number of buckets follows the size of the payments.
+        By default there are as many buckets as shuffle partitions, or more if the payments need them.
         """
         spark = loans.sparkSession
         if buckets is None:
-            wanted = max(math.ceil(estimated_bytes(payments) / BUCKET_BYTES), spark.sparkContext.defaultParallelism)
+            wanted = max(math.ceil(estimated_bytes(payments) / BUCKET_BYTES), shuffle_partitions(payments))
             buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
         def save(rows: DataFrame, name: str, *partitions: str) -> DataFrame:
-            writer = rows.write.format("parquet").option("path", f"{location}/{name}")
-            writer.partitionBy(*partitions).bucketBy(buckets, LOAN).sortBy(LOAN).saveAsTable(f"{prefix}_{name}")
+            writer = rows.write.partitionBy(*partitions).bucketBy(buckets, LOAN).sortBy(LOAN)
+            writer.saveAsTable(f"{prefix}_{name}", format="parquet", path=f"{location}/{name}")
             return spark.table(f"{prefix}_{name}")
 
         # Partitioning like the buckets gives one file per bucket. Overflow rows are written where they lie.

@@ -95,7 +95,7 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the five marts, register the six staging views, and describe all eleven."""
     star = build.build_marts(Warehouse.working_copy(TableFolder(spark, data_dir)))
     build.register_staging_views(star)
-    return build.describe_models(star)
+    return build.describe_models(spark, star)
 
 
 def merge_credit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def merge_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.working_copy(folder, FACT_SOURCES)
     build.build_mart(warehouse, FACT)
     Load(warehouse, folder).run(FACT_SOURCES)
-    return incremental.merge_fact_changes(warehouse)
+    return incremental.merge_touched_borrowers(warehouse, FACT)
 
 
 def clustered_payment_layout(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from loanloom.functions.sql import total, union_all
 from loanloom.ingest.sql import LOAD_APPLICATIONS, LOADED_BUREAU_RECORDS, OFFERED_ROWS
+from loanloom.marts.star import FACT_COLUMNS, MEASURES
 
 STG_BORROWERS = "SELECT * FROM borrowers"
 STG_EMPLOYMENT = "SELECT * EXCLUDE (employment_id) FROM employment"
@@ -10,11 +11,11 @@ STG_BUREAU_RECORDS = "SELECT * FROM bureau_records"
 STG_PREVIOUS_LOANS = "SELECT * FROM previous_loans"
 STG_INSTALLMENTS = "SELECT * FROM installments"
 
-DIM_BORROWERS = "SELECT * EXCLUDE (income), income FROM borrowers"
-DIM_EMPLOYMENT = "SELECT * EXCLUDE (employment_id, years_employed), years_employed FROM employment"
+DIM_BORROWERS = "SELECT borrower_id, gender, education, family_status, income FROM borrowers"
+DIM_EMPLOYMENT = "SELECT borrower_id, occupation_type, years_employed FROM employment"
 
 DIM_CREDIT_PROFILE = """
-SELECT borrower_id, count(borrower_id) AS total_bureau_records,
+SELECT borrower_id, count(*) AS total_bureau_records,
        CAST(sum(credit_amount) AS DECIMAL(25,2)) AS total_credit_amount,
        CAST(sum(overdue_amount) AS DECIMAL(25,2)) AS total_overdue_amount,
        count(*) FILTER (credit_active = 'Active') AS active_credit_count
@@ -22,15 +23,18 @@ FROM bureau_records GROUP BY ALL
 """
 
 DIM_PREVIOUS_LOAN_SUMMARY = """
-SELECT borrower_id, count(borrower_id) AS previous_loan_count,
+SELECT borrower_id, count(*) AS previous_loan_count,
        sum(loan_amount) / count(loan_amount) AS avg_previous_loan_amount,
        CAST(sum(loan_amount) AS DECIMAL(25,2)) AS total_previous_loan_amount
 FROM previous_loans GROUP BY ALL
 """
 
+_FACT_COLUMNS = ", ".join(
+    f"coalesce({name}, 0) AS {name}" if name in MEASURES else name for name in FACT_COLUMNS
+)
+
 FACT_LOAN_APPLICATIONS = f"""
-SELECT application_id, borrower_id, loan_amount, target, income, education, family_status, occupation_type,
-       years_employed, coalesce(COLUMNS('^(total_.*|avg_.*|.*_count)$'), 0) AS '\\1'
+SELECT {_FACT_COLUMNS}
 FROM loan_applications
 LEFT JOIN borrowers USING (borrower_id)
 LEFT JOIN employment USING (borrower_id)

@@ -27,9 +27,15 @@ FACT = "fact_loan_applications"
 APPLICATION_COLUMNS = ("application_id", BORROWER, "loan_amount", "target")
 BORROWER_COLUMNS = ("income", "education", "family_status")
 JOB_COLUMNS = ("occupation_type", "years_employed")
-CREDIT_MEASURES = ("total_bureau_records", "total_credit_amount", "total_overdue_amount", "active_credit_count")
+CREDIT_MEASURES = (
+    "total_bureau_records",
+    "total_credit_amount",
+    "total_overdue_amount",
+    "active_credit_count",
+)
 LOAN_MEASURES = ("previous_loan_count", "avg_previous_loan_amount", "total_previous_loan_amount")
-FACT_COLUMNS = (*APPLICATION_COLUMNS, *BORROWER_COLUMNS, *JOB_COLUMNS, *CREDIT_MEASURES, *LOAN_MEASURES)
+MEASURES = (*CREDIT_MEASURES, *LOAN_MEASURES)
+FACT_COLUMNS = (*APPLICATION_COLUMNS, *BORROWER_COLUMNS, *JOB_COLUMNS, *MEASURES)
 
 # The stored columns that no mart or report uses.
 _UNSTAGED_COLUMNS = ("employment_id", "annuity", "credit_term")
@@ -147,5 +153,4 @@ def _among(wanted: Sequence[str], offered: Sequence[str]) -> list[str]:
 
 def _filled(columns: Sequence[str]) -> list[Column]:
     """A borrower without history has measures of 0, while unknown attributes stay null."""
-    measures = (*CREDIT_MEASURES, *LOAN_MEASURES)
-    return [or_zero(name).alias(name) if name in measures else F.col(name) for name in columns]
+    return [or_zero(name).alias(name) if name in MEASURES else F.col(name) for name in columns]

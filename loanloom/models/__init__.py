@@ -1 +1 @@
-"""Statistical views of default risk: single measures, a joint fit, scoring and segmentation."""
+"""Statistical views of default risk: single factors, a joint fit, scoring, drift and segmentation."""

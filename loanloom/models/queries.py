@@ -6,7 +6,8 @@ What they save goes to ``output``, or else to a new warehouse in the cluster's s
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.marts.queries import open_star
-from loanloom.models import risk_factors, scoring, segments
+from loanloom.models import drift, risk_factors, scoring, segments
+from loanloom.sources.folder import TableFolder
 from loanloom.sources.warehouse import Warehouse
 
 
@@ -15,6 +16,11 @@ def measure_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_factors.measure_separation(open_star(spark, data_dir))
 
 
+def attribute_information(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much gender, education, family status and occupation each say about default."""
+    return risk_factors.attribute_information(open_star(spark, data_dir))
+
+
 def default_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each fact measure changes the odds of default when all are fitted together."""
     return risk_factors.odds_ratios(open_star(spark, data_dir))
@@ -25,6 +31,19 @@ def default_scores(spark: SparkSession, data_dir: str, output: Warehouse | None
     return scoring.train_and_score(open_star(spark, data_dir), output or Warehouse.scratch(spark))
 
 
+def default_score_deciles(spark: SparkSession, data_dir: str, output: Warehouse | None = None) -> DataFrame:
+    """Predicted against observed default in each tenth of the held-out applications."""
+    output = output or Warehouse.scratch(spark)
+    default_scores(spark, data_dir, output)
+    return scoring.holdout_deciles(output[scoring.SCORES_TABLE])
+
+
+def population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the people in the raw applications differ from the stored borrowers, per attribute."""
+    folder = TableFolder(spark, data_dir)
+    return drift.population_stability(folder["borrowers"], folder["raw_applications"])
+
+
 def borrower_segments(spark: SparkSession, data_dir: str, output: Warehouse | None = None) -> DataFrame:
     """Four segments of applicants by income, exposure, overdue amount and loan history."""
     return segments.segment_borrowers(open_star(spark, data_dir), output or Warehouse.scratch(spark))

@@ -1,6 +1,6 @@
-"""Which of the fact's measures go with default: each on its own, and all together.
+"""Which of the fact's measures and attributes go with default: each on its own, and all together.
 
-An application with a known outcome counts once here, however many jobs its borrower has.
+For the measures, an application with a known outcome counts once, however many jobs its borrower has.
 """
 
 import math
@@ -13,12 +13,14 @@ from pyspark.sql.types import DoubleType
 
 from loanloom.marts.star import CREDIT_MEASURES, StarSchema
 from loanloom.models.scaling import Scaling
+from loanloom.operators.divergence import divergence
 from loanloom.operators.frames import literal_rows
 from loanloom.operators.separation import area_under_curve
 from loanloom.schemas import MONEY_TOTAL, TEXT, struct
 from loanloom.sources.scratch import checkpoint
 
 MEASURES = ("income", "loan_amount", *CREDIT_MEASURES, "previous_loan_count", "total_previous_loan_amount")
+ATTRIBUTES = ("gender", "education", "family_status", "occupation_type")
 
 
 def measure_separation(star: StarSchema) -> DataFrame:
@@ -38,6 +40,15 @@ def measure_separation(star: StarSchema) -> DataFrame:
     )
 
 
+def attribute_information(star: StarSchema) -> DataFrame:
+    """The ``information_value`` of each label for telling defaulted fact rows from repaid ones.
+
+    As a rule of thumb, an attribute below 0.02 is of no use to a scorecard and one above 0.3 is strong.
+    """
+    known = star.fact("target", *ATTRIBUTES).where(F.col("target").isin(0, 1))
+    return divergence(known, ATTRIBUTES, F.col("target") == 1, "information_value")
+
+
 def odds_ratios(star: StarSchema, penalty: float = 0.005) -> DataFrame:
     """How one standard deviation of each measure multiplies the odds of default, the others held equal.
 

@@ -11,18 +11,12 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.aggregates import mean
 from loanloom.marts.dimensions import BORROWER
-from loanloom.marts.star import (
-    APPLICATION_COLUMNS,
-    BORROWER_COLUMNS,
-    CREDIT_MEASURES,
-    DIM_EMPLOYMENT,
-    LOAN_MEASURES,
-    StarSchema,
-)
+from loanloom.marts.star import APPLICATION_COLUMNS, BORROWER_COLUMNS, DIM_EMPLOYMENT, MEASURES, StarSchema
 from loanloom.models.scaling import compressed
 from loanloom.operators.frames import literal_rows
 from loanloom.operators.joins import lookup_join
-from loanloom.operators.ranking import first_per_key
+from loanloom.operators.numbering import with_tile
+from loanloom.operators.ranking import ascending, first_per_key
 from loanloom.operators.separation import area_under_curve
 from loanloom.sources.scratch import spool
 from loanloom.sources.warehouse import Warehouse
@@ -45,7 +39,7 @@ def model_inputs(star: StarSchema) -> DataFrame:
 
     Of a borrower's jobs, the one held for the shortest time counts, as that is the current one.
     """
-    applications = star.applications(*APPLICATION_COLUMNS, *BORROWER_COLUMNS, *CREDIT_MEASURES, *LOAN_MEASURES)
+    applications = star.applications(*APPLICATION_COLUMNS, *BORROWER_COLUMNS, *MEASURES)
     current_jobs = first_per_key(star[DIM_EMPLOYMENT], [BORROWER])
     data_split = (
         F.when(~F.coalesce(F.col("target").isin(0, 1), F.lit(False)), "unlabeled")
@@ -54,7 +48,7 @@ def model_inputs(star: StarSchema) -> DataFrame:
     )
     numbers = (F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in _numbers().items())
     return (
-        lookup_join(applications, BORROWER, current_jobs, keys_like=star.staged("loan_applications"))
+        lookup_join(applications, BORROWER, current_jobs, keys_from=star.staged("loan_applications"))
         .withColumn("data_split", data_split)
         .select(*_KEYS, *_LABELS, *numbers)
     )
@@ -97,6 +91,26 @@ def holdout_quality(scores: DataFrame) -> DataFrame:
     return calibration.join(ranking.select("data_split", "auc"), "data_split", "left")
 
 
+def holdout_deciles(scores: DataFrame) -> DataFrame:
+    """Predicted against observed default in ten equally large groups of the holdout, safest first.
+
+    This is the table from which a cut-off for accepting applications is chosen.
+    """
+    holdout = scores.where(F.col("data_split") == "holdout")
+    order = ascending("default_probability", "application_id")
+    return (
+        with_tile(holdout, order, 10, position="position", tile="decile")
+        .groupBy("decile")
+        .agg(
+            F.count("*").alias("applications"),
+            F.max("default_probability").alias("max_probability"),
+            F.avg("default_probability").alias("mean_probability"),
+            mean("target").alias("default_rate"),
+        )
+        .orderBy("decile")
+    )
+
+
 def train_and_score(star: StarSchema, output: Warehouse) -> DataFrame:
     """Train a model, save it in ``output``, and score all applications with the saved one.
 
@@ -113,7 +127,7 @@ def train_and_score(star: StarSchema, output: Warehouse) -> DataFrame:
 def _numbers() -> dict[str, Column]:
     income, years = F.col("income"), F.col("years_employed")
     return {
-        **{f"log_{name}": compressed(name) for name in ("loan_amount", *CREDIT_MEASURES, *LOAN_MEASURES)},
+        **{f"log_{name}": compressed(name) for name in ("loan_amount", *MEASURES)},
         # Most incomes lie within a narrow band; counted in tens of thousands, the unknown ones stay near it.
         "log_income": compressed(income / 10_000),
         "no_income": F.coalesce(income <= 0, F.lit(True)),

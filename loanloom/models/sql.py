@@ -1,24 +1,58 @@
 """What the exact model queries return, in plain DuckDB SQL."""
 
+from collections.abc import Sequence
+
 from loanloom.functions.sql import union_all
+from loanloom.ingest.sql import APPLYING_BORROWERS
 from loanloom.marts.sql import FACT_LOAN_APPLICATIONS
-from loanloom.models.risk_factors import MEASURES
+from loanloom.models.risk_factors import ATTRIBUTES, MEASURES
+from loanloom.reports.sql import FACT_WITH_GENDER
 
 LABELLED_APPLICATIONS = f"""
-SELECT DISTINCT * EXCLUDE (occupation_type, years_employed) FROM ({FACT_LOAN_APPLICATIONS}) WHERE target IN (0, 1)
+SELECT DISTINCT * EXCLUDE (occupation_type, years_employed)
+FROM ({FACT_LOAN_APPLICATIONS}) WHERE target IN (0, 1)
 """
 
-# The Mann-Whitney statistic, from the sum of the defaults' mid-ranks.
-MEASURE_SEPARATION = union_all(
-    *(
-        f"""
-        SELECT '{name}' AS measure_name, count(*) FILTER (target = 1) AS defaults,
-               count(*) FILTER (target = 0) AS non_defaults,
-               (sum(mid_rank * target) - defaults * (defaults + 1) / 2) / nullif(defaults * non_defaults, 0) AS auc
-        FROM (SELECT target, rank() OVER (ORDER BY {name}) + (count(*) OVER (PARTITION BY {name}) - 1) / 2
-                             AS mid_rank
-              FROM ({LABELLED_APPLICATIONS}) WHERE {name} IS NOT NULL)
+
+def _separation(measure: str) -> str:
+    """The Mann-Whitney statistic, from the sum of the defaults' mid-ranks."""
+    mid_rank = f"rank() OVER (ORDER BY {measure}) + (count(*) OVER (PARTITION BY {measure}) - 1) / 2"
+    return f"""
+    SELECT '{measure}' AS measure_name, count(*) FILTER (target = 1) AS defaults,
+           count(*) FILTER (target = 0) AS non_defaults,
+           (sum(mid_rank * target) - defaults * (defaults + 1) / 2) / nullif(defaults * non_defaults, 0)
+               AS auc
+    FROM (SELECT target, {mid_rank} AS mid_rank FROM ({LABELLED_APPLICATIONS}) WHERE {measure} IS NOT NULL)
+    """
+
+
+MEASURE_SEPARATION = union_all(*map(_separation, MEASURES))
+
+
+def _divergence(rows: str, attributes: Sequence[str], in_first: str, name: str) -> str:
+    def of_attribute(attribute: str) -> str:
+        return f"""
+        WITH counts AS (SELECT count(*) FILTER ({in_first}) AS a, count(*) FILTER (NOT ({in_first})) AS b
+                        FROM ({rows}) GROUP BY {attribute}),
+             shares AS (SELECT *, (a + 0.5) / sum(a + 0.5) OVER () AS p, (b + 0.5) / sum(b + 0.5) OVER () AS q
+                        FROM counts)
+        SELECT '{attribute}' AS attribute, count(*) AS levels,
+               if(sum(a) > 0 AND sum(b) > 0, sum((p - q) * ln(p / q)), NULL) AS {name}
+        FROM shares HAVING count(*) > 0
         """
-        for name in MEASURES
-    )
+
+    return union_all(*map(of_attribute, attributes))
+
+
+ATTRIBUTE_INFORMATION = _divergence(
+    f"FROM ({FACT_WITH_GENDER}) WHERE target IN (0, 1)", ATTRIBUTES, "target = 1", "information_value"
+)
+
+_STORED_AND_APPLYING = f"""
+SELECT * REPLACE (if(income >= 500000, 10, floor(income / 50000)) AS income)
+FROM (SELECT *, true AS is_stored FROM borrowers UNION ALL SELECT *, false FROM ({APPLYING_BORROWERS}))
+"""
+
+POPULATION_DRIFT = _divergence(
+    _STORED_AND_APPLYING, ("gender", "income", "education", "family_status"), "is_stored", "stability_index"
 )

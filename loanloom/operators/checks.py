@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.frames import literal_rows, stack
+from loanloom.operators.joins import narrowed
 from loanloom.schemas import ID, TEXT, Check, struct
 
 
@@ -29,7 +30,8 @@ def orphan_keys(children: DataFrame, column: str, parent_keys: DataFrame) -> Dat
 
     Both sides shrink to one row per key before they meet, so no key can overload the join.
     """
-    return key_counts(children, column).join(parent_keys.toDF("key_value").distinct(), "key_value", "anti")
+    parents = narrowed(parent_keys.toDF(column), column, to=children).toDF("key_value").distinct()
+    return key_counts(children, column).join(parents, "key_value", "left_anti")
 
 
 def breaks(check: Check) -> Column:

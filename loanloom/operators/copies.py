@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.aggregates import COPIES
-from loanloom.operators.skew import shuffle_partitions
+from loanloom.operators.sizing import shuffle_partitions
+from loanloom.sources.scratch import checkpoint
 
 COPY_NO = "copy_no"
 
@@ -34,3 +35,12 @@ def expand(rows: DataFrame, chunk: int = 10_000) -> DataFrame:
     )
     in_place = numbered(rows.where(copies <= chunk), F.lit(1))
     return in_place.unionByName(numbered(chunks, F.col(COPY_NO))).drop(COPIES)
+
+
+def subtract(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """A row that is k times in ``rows`` and m times in ``others`` remains k - m times.
+
+    This is ``exceptAll``, which would build all remaining copies of a row in the memory of one task.
+    """
+    signed = rows.withColumn(COPIES, F.lit(1)).unionByName(others.withColumn(COPIES, F.lit(-1)))
+    return expand(checkpoint(collapse(signed).where(F.col(COPIES) > 0))).drop(COPY_NO)

@@ -1,10 +1,14 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Equi-joins on an id that stay cheap when one side is far smaller, and balanced when one id is hot.
 
-No broadcast is ever forced. Where Spark will broadcast by its own size check, or no key is hot, these are
-plain joins. Otherwise the rows of each hot key are cut into slices, their partners are copied to every
-slice, and the join runs on key and slice. Adaptive execution has its own remedy for skew, but it doesn't
-apply next to an aggregate, within a chain of joins or on the right of a left join, which is where the
-joins of a star schema are.
+On data that Spark broadcasts by itself these are plain joins. Beyond that size, two things can happen:
+
+* A table that is far larger than the rows joined to it, such as a stored table against one delivery, is
+  cut down to their ids while it is scanned. Spark cannot broadcast the outer side of a join, and would
+  shuffle the whole table.
+* The rows of each hot id are cut into slices, their partners are copied to every slice, and the join runs
+  on id and slice. Adaptive execution has its own remedy for skew, but it doesn't apply next to an
+  aggregate, within a chain of joins or on the right of a left join, which is where the joins of a star
+  schema are.
 """
 
 from collections.abc import Sequence
@@ -13,24 +17,33 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.skew import HotKeys, hot_keys, is_hot, is_small, scatter, slice_count
+from loanloom.operators.sizing import broadcast_limit, estimated_bytes, is_small
+from loanloom.operators.skew import HotKeys, hot_keys, is_hot, scatter, slice_count
 
 _SLICE = "_slice"
 _MATCHED = "_matched"
 _LOOKUP_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
+_ID_BYTES = 8
+# From this many times the size of the rows joined to it, a table is worth a count of their ids.
+_FAR_LARGER = 8
+
 
 def lookup_join(
-    rows: DataFrame, key: str, *lookups: DataFrame, how: str = "left", keys_like: DataFrame | None = None
+    rows: DataFrame, key: str, *lookups: DataFrame, how: str = "left", keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Join ``rows`` to each of ``lookups`` in turn. A lookup holds only a few rows per key.
 
-    ``rows`` is shuffled at most once, however many lookups there are. If it is costly to compute, pass
-    as ``keys_like`` a cheaper frame with about the same keys, in which to look for the hot ones.
+    ``rows`` is shuffled at most once, however many lookups there are. If it is costly to compute, pass as
+    ``keys_from`` the frame it derives from, to be looked at instead. That must hold all of its keys.
     """
     if how not in _LOOKUP_JOIN_TYPES:
         raise ValueError(f"how must be one of {_LOOKUP_JOIN_TYPES}, not {how!r}.")
-    hot = _hot_keys_if_shuffled(rows if keys_like is None else keys_like, key, lookups)
+    if all(map(is_small, lookups)):
+        return _chain(rows, lookups, [key], how)
+
+    source = rows if keys_from is None else keys_from
+    lookups, hot = _narrow_all(lookups, key, source), hot_keys(source, key)
     if not hot:
         return _chain(rows, lookups, [key], how)
     sliced = _with_slice(rows, key, hot, to_every_slice=F.lit(False))
@@ -40,9 +53,12 @@ def lookup_join(
 
 def star_join(rows: DataFrame, key: str, lookups: Sequence[DataFrame], details: DataFrame) -> DataFrame:
     """Left-join ``rows`` to ``lookups`` and to ``details``, which may hold any number of rows per key."""
-    details = details.where(F.col(key).isNotNull())
-    hot_in_details = hot_keys(details, key)
-    hot_in_rows = _hot_keys_if_shuffled(rows, key, [*lookups, details])
+    partners = [*lookups, details.where(F.col(key).isNotNull())]
+    if all(map(is_small, partners)):
+        return _chain(rows, partners, [key], "left")
+
+    *lookups, details = _narrow_all(partners, key, rows)
+    hot_in_rows, hot_in_details = hot_keys(rows, key), hot_keys(details, key)
     hot = hot_in_rows | {value: max(n, hot_in_rows.get(value, 1)) for value, n in hot_in_details.items()}
     if not hot:
         return _chain(rows, [*lookups, details], [key], "left")
@@ -58,10 +74,30 @@ def star_join(rows: DataFrame, key: str, lookups: Sequence[DataFrame], details:
     return joined.where(~swapped | F.col(_MATCHED).isNotNull()).drop(_SLICE, _MATCHED)
 
 
-def _hot_keys_if_shuffled(rows: DataFrame, key: str, partners: Sequence[DataFrame]) -> HotKeys:
-    if not partners or is_small(rows) or all(is_small(partner) for partner in partners):
-        return {}
-    return hot_keys(rows, key)
+def narrowed(table: DataFrame, key: str, to: DataFrame) -> DataFrame:
+    """``table`` without the rows whose key isn't in ``to``, if that is cheap; otherwise all of it.
+
+    It is cheap if the distinct keys are counted and found to fit within the session's broadcast limit.
+    """
+    return _narrow_all([table], key, to)[0]
+
+
+def _narrow_all(tables: Sequence[DataFrame], key: str, to: DataFrame) -> Sequence[DataFrame]:
+    def is_far_larger(table: DataFrame) -> bool:
+        if is_small(table):
+            return False
+        return estimated_bytes(table.select(key)) > _FAR_LARGER * estimated_bytes(to.select(key))
+
+    worthwhile = list(map(is_far_larger, tables))
+    if not any(worthwhile):
+        return tables
+    keys = to.select(key).distinct()
+    if keys.count() * _ID_BYTES > broadcast_limit(keys):
+        return tables
+    return [
+        table.join(F.broadcast(keys), key, "left_semi").select(*table.columns) if is_worthwhile else table
+        for table, is_worthwhile in zip(tables, worthwhile, strict=True)
+    ]
 
 
 def _with_slice(rows: DataFrame, key: str, hot: HotKeys, to_every_slice: Column) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.aggregates import COPIES
-from loanloom.operators.skew import scatter, shuffle_partitions
+from loanloom.operators.sizing import shuffle_partitions
+from loanloom.operators.skew import scatter
 from loanloom.sources.scratch import checkpoint
 
 _RANK = "_rank"

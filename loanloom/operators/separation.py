@@ -20,7 +20,10 @@ def area_under_curve(rows: DataFrame, group: str, score: str, label: str) -> Dat
     per_score = (
         rows.where(F.col(score).isNotNull())
         .groupBy(group, score)
-        .agg(F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives"))
+        .agg(
+            F.count_if(F.col(label) == 1).alias("positives"),
+            F.count_if(F.col(label) == 0).alias("negatives"),
+        )
         .repartitionByRange(group, score)
         .withColumn(_RANGE, F.spark_partition_id())
     )

@@ -1,37 +1,24 @@
-"""Judging the size of a DataFrame and finding the keys that would overload a task."""
+"""Finding the keys that would overload a task, and cutting their rows into slices."""
 
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.operators.sizing import estimated_bytes, is_small, shuffle_partitions
+
 # Key -> the number of slices to cut its rows into. Null can be a hot key too.
 HotKeys = dict[int | None, int]
 
-# A slice holds at most this share of an average shuffle partition.
-_SLICE_SHARE = 0.25
+# A slice holds at most a quarter of an average shuffle partition.
+_SLICES_PER_PARTITION = 4
 # How much key data is sampled per slice, and how often the sample must show a key before it counts.
 _SAMPLE_BYTES_PER_SLICE = 4 * 1024
 _MIN_SIGHTINGS = 20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate, which it derives from file sizes without reading any rows."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the size up to which the session broadcasts a join side by itself."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
-
-
 def hot_keys(rows: DataFrame, key: str, partitions: int | None = None) -> HotKeys:
-    """The keys that would unbalance a shuffle into ``partitions`` (by default the session's), hottest first.
+    """The keys that would unbalance a shuffle into ``partitions``, which by default is the session's number.
 
     They are counted in a sample of the key column. No more than four keys per shuffle partition can hold
     such a share, which bounds what is collected. A missed key costs time but never changes a result.
@@ -40,7 +27,7 @@ def hot_keys(rows: DataFrame, key: str, partitions: int | None = None) -> HotKey
     if is_small(rows):
         return {}
     keys = rows.select(key)
-    slices = math.ceil((partitions or shuffle_partitions(rows)) / _SLICE_SHARE)
+    slices = (partitions or shuffle_partitions(rows)) * _SLICES_PER_PARTITION
     fraction = min(1.0, max(1e-4, slices * _SAMPLE_BYTES_PER_SLICE / max(1, estimated_bytes(keys))))
     counts = (
         keys.sample(fraction=fraction, seed=0)
@@ -51,27 +38,28 @@ def hot_keys(rows: DataFrame, key: str, partitions: int | None = None) -> HotKey
         .collect()
     )
     needed = {
-        row[key]: math.ceil(slices * row.sightings / counts[0].sightings)
+        row[key]: slices * row.sightings / counts[0].sightings
         for row in counts[1:]
         if row.sightings >= _MIN_SIGHTINGS
     }
-    return {value: count for value, count in needed.items() if count > 1}
+    # With powers of two, ``slice_count`` needs only a few branches, however many keys are hot.
+    return {value: 2 ** math.ceil(math.log2(count)) for value, count in needed.items() if count > 1}
 
 
 def is_hot(key: str, hot: HotKeys) -> Column:
     """Whether a row's key is among ``hot``; never null."""
-    return F.coalesce(F.col(key).isin([value for value in hot if value is not None]), F.lit(False)) | (
-        F.col(key).isNull() & F.lit(None in hot)
-    )
+    among_values = F.col(key).isin([value for value in hot if value is not None])
+    return F.when(F.col(key).isNull(), None in hot).otherwise(among_values)
 
 
 def slice_count(key: str, hot: HotKeys) -> Column:
     """The number of slices for a row's key, which is 1 for all but the hot keys."""
-    count = F.when(F.col(key).isNull(), hot.get(None, 1))
-    entries = [F.lit(part) for entry in hot.items() if entry[0] is not None for part in entry]
-    if entries:
-        count = count.when(is_hot(key, hot), F.try_element_at(F.create_map(*entries), F.col(key)))
-    return count.otherwise(1)
+
+    def keys_with(count: int) -> HotKeys:
+        return {value: slices for value, slices in hot.items() if slices == count}
+
+    branches = (F.when(is_hot(key, keys_with(count)), count) for count in sorted(set(hot.values())))
+    return F.coalesce(*branches, F.lit(1))
 
 
 def scatter(rows: DataFrame, slices: Column | int) -> Column:

@@ -12,7 +12,7 @@ from loanloom.operators.frames import stack, union_all
 from loanloom.reports import income, payments, portfolio, watch_lists
 from loanloom.reports.cohort import DEFAULT_COHORT, Cohort
 from loanloom.schemas import MONEY_TOTAL
-from loanloom.session import side_by_side
+from loanloom.session import by_name, side_by_side
 from loanloom.sources.scratch import checkpoint
 from loanloom.sources.warehouse import Warehouse
 
@@ -82,7 +82,4 @@ def publish_watch_lists(star: StarSchema, output: Warehouse) -> DataFrame:
 def _publish_all(
     output: Warehouse, folder: str, reports: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
-    def publish(name: str) -> DataFrame:
-        return output.publish(f"{folder}/{name}", reports[name]())
-
-    return dict(zip(reports, side_by_side(output.spark, publish, reports), strict=True))
+    return by_name(output.spark, lambda name: output.publish(f"{folder}/{name}", reports[name]()), reports)

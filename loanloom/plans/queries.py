@@ -32,7 +32,8 @@ def payment_page(
     spark: SparkSession, data_dir: str, cohort: Cohort = DEFAULT_COHORT, output: Warehouse | None = None
 ) -> DataFrame:
     """Publish the payment page, and return the twenty latest payers among its 500 records."""
-    return dashboard.publish_payment_page(open_star(spark, data_dir), output or Warehouse.scratch(spark), cohort)
+    output = output or Warehouse.scratch(spark)
+    return dashboard.publish_payment_page(open_star(spark, data_dir), output, cohort)
 
 
 def top_risky_borrowers(spark: SparkSession, data_dir: str, output: Warehouse | None = None) -> DataFrame:
@@ -44,3 +45,9 @@ def cohort_cube(spark: SparkSession, data_dir: str, output: Warehouse | None = N
     """Publish and return the totals by gender, education and income step."""
     output = output or Warehouse.scratch(spark)
     return output.publish("cohort_cube", saved_cohorts.cube(open_star(spark, data_dir)))
+
+
+def cohort_cube_lookup(spark: SparkSession, data_dir: str, output: Warehouse | None = None) -> DataFrame:
+    """Publish the cube, and answer every saved dashboard setting from it alone."""
+    settings = TableFolder(spark, data_dir)["cohort_filters"]
+    return saved_cohorts.look_up(cohort_cube(spark, data_dir, output), settings)

@@ -1,6 +1,6 @@
 """What the whole jobs return, in plain DuckDB SQL."""
 
-from loanloom.functions.sql import total, union_all
+from loanloom.functions.sql import rounded_ratio, total, union_all
 from loanloom.marts.sql import after_load
 from loanloom.quality.sql import QUALITY_REPORT
 from loanloom.reports import sql as reports
@@ -25,7 +25,8 @@ FROM ({reports.RISK_RANKING}) WHERE target IN (0, 1)
 
 def _result_set(name: str, rows: str, summed: str | None = None) -> str:
     control_total = total(summed) if summed else "CAST(NULL AS DECIMAL(25,2))"
-    return f"SELECT '{name}' AS dataset, count(*) AS row_count, {control_total} AS control_total FROM ({rows})"
+    figures = f"count(*) AS row_count, {control_total} AS control_total"
+    return f"SELECT '{name}' AS dataset, {figures} FROM ({rows})"
 
 
 DASHBOARD_REFRESH = union_all(
@@ -52,3 +53,15 @@ FROM (SELECT *, CAST(floor(income / 10000) AS BIGINT) * 10000 AS income_low,
       FROM ({reports.FACT_WITH_GENDER}) WHERE income IS NOT NULL)
 GROUP BY income_low, income_high, CUBE (gender, education)
 """
+
+COHORT_CUBE_LOOKUP = f"""
+WITH answers AS (
+    SELECT cohort_id, count(application_id) AS total_applications,
+           count(*) FILTER (target = 1) AS total_defaults,
+           {rounded_ratio("100 * total_defaults", "count(target)")} AS default_rate_pct,
+           {total("loan_amount")} AS total_loan_amount
+    FROM cohort_filters c LEFT JOIN ({reports.FACT_WITH_GENDER}) r ON {reports.IS_IN_COHORT}
+    WHERE income_min % 10000 = 0 AND income_max % 10000 = 0
+    GROUP BY cohort_id)
+SELECT cohort_id, answers.* EXCLUDE (cohort_id) FROM cohort_filters LEFT JOIN answers USING (cohort_id)
+"""

@@ -9,8 +9,10 @@ from loanloom.ingest import cleaning, screening
 from loanloom.operators.copies import collapse
 from loanloom.operators.frames import literal_rows, stack, union_all
 from loanloom.schemas import (
+    BORROWERS,
     INT,
     MONEY,
+    PREVIOUS_LOANS,
     RAW_APPLICATIONS,
     RAW_BUREAU,
     RAW_LAYOUTS,
@@ -19,6 +21,7 @@ from loanloom.schemas import (
     TEXT,
     Kind,
     RawColumn,
+    TableSpec,
     struct,
 )
 from loanloom.sources.folder import Tables
@@ -90,16 +93,16 @@ def reconcile_load(raw: Tables, stored: Tables) -> DataFrame:
     """Account for every raw row that a load into ``stored`` would read, by its fate."""
     cleaned = {name: cleaning.clean(raw[name], layout) for name, layout in RAW_LAYOUTS.items()}
 
-    def loaded_ids(screened: DataFrame, key: str) -> DataFrame:
-        return screening.accepted(screened).select(key)
+    def ids_afterwards(spec: TableSpec, screened: DataFrame) -> DataFrame:
+        return stored[spec.name].select(spec.key).union(screening.accepted(screened).select(spec.key))
 
     applications = screening.screen_applications(cleaned[RAW_APPLICATIONS.name])
-    borrowers = stored["borrowers"].select("borrower_id").union(loaded_ids(applications, "borrower_id")).distinct()
+    borrowers = ids_afterwards(BORROWERS, applications).distinct()
     bureau = screening.screen_bureau(cleaned[RAW_BUREAU.name], borrowers, raw[RAW_BUREAU.name])
     previous = screening.screen_previous_loans(
-        cleaned[RAW_PREVIOUS.name], borrowers, stored["previous_loans"], raw[RAW_PREVIOUS.name]
+        cleaned[RAW_PREVIOUS.name], borrowers, stored[PREVIOUS_LOANS.name], raw[RAW_PREVIOUS.name]
     )
-    loans = stored["previous_loans"].select("previous_loan_id").union(loaded_ids(previous, "previous_loan_id"))
+    loans = ids_afterwards(PREVIOUS_LOANS, previous)
     payments = screening.screen_payments(cleaned[RAW_PAYMENTS.name], loans, raw[RAW_PAYMENTS.name])
 
     screened = zip(RAW_LAYOUTS, (applications, bureau, previous, payments), strict=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.marts.build import build_marts
 from loanloom.marts.star import FACT_SOURCES, StarSchema
-from loanloom.quality import audits, input_checks, mart_tests, repair
+from loanloom.quality import audits, input_checks, integrity, mart_tests, repair
 from loanloom.sources.folder import TableFolder
 from loanloom.sources.warehouse import Warehouse
 
@@ -15,6 +15,11 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_tests.run_tests(build_marts(warehouse))
 
 
+def warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the failures of every key, parent and value constraint in the six stored tables."""
+    return integrity.check_constraints(TableFolder(spark, data_dir))
+
+
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that occur more than once in a mart, the raw applications or the raw earlier loans."""
     folder = TableFolder(spark, data_dir)
@@ -24,7 +29,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str, output: Warehouse | None = None) -> DataFrame:
     """One row per id that the raw input lacks. The complete rows are written to ``output``."""
-    return input_checks.set_aside_keyless_rows(TableFolder(spark, data_dir), output or Warehouse.scratch(spark))
+    output = output or Warehouse.scratch(spark)
+    return input_checks.set_aside_keyless_rows(TableFolder(spark, data_dir), output)
 
 
 def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:

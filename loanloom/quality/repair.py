@@ -54,7 +54,8 @@ def surplus_copies(rows: DataFrame, spec: TableSpec) -> DataFrame:
         .where(F.col(COPIES) > 1)
     )
     is_copy = (F.col("content") == F.col("kept_content")) & (F.col("removed_id") > F.col("kept_id"))
-    return lookup_join(rows, "fingerprint", originals, how="inner").where(is_copy).select("removed_id", "kept_id")
+    candidates = lookup_join(rows, "fingerprint", originals, how="inner")
+    return candidates.where(is_copy).select("removed_id", "kept_id")
 
 
 def repair_double_load(warehouse: Warehouse) -> DataFrame:

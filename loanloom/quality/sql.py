@@ -3,7 +3,7 @@
 from loanloom.functions.sql import exact_money, junk, label, money, number, total, union_all
 from loanloom.ingest import sql as ingest
 from loanloom.marts.sql import FACT_LOAN_APPLICATIONS, MARTS
-from loanloom.schemas import RAW_LAYOUTS, TABLES, Kind, RawColumn
+from loanloom.schemas import RAW_LAYOUTS, TABLES, Kind, RawColumn, TableSpec
 
 
 def _repeated(table: str, rows: str, key: str) -> str:
@@ -13,6 +13,10 @@ def _repeated(table: str, rows: str, key: str) -> str:
     """
 
 
+def _nulls(rows: str, column: str) -> str:
+    return f"FROM ({rows}) WHERE {column} IS NULL"
+
+
 def _test(model: str, column: str, kind: str, offenders: str) -> str:
     return f"""
     SELECT '{model}' AS model_name, '{column}' AS column_name, '{kind}' AS test_name,
@@ -21,20 +25,46 @@ def _test(model: str, column: str, kind: str, offenders: str) -> str:
     """
 
 
-_FACT_WHERE = f"FROM ({FACT_LOAN_APPLICATIONS}) WHERE"
-
 QUALITY_REPORT = union_all(
     *(_test(name, key, "unique", _repeated(name, sql, key)) for name, (sql, key) in MARTS.items()),
-    *(_test(name, key, "not_null", f"FROM ({sql}) WHERE {key} IS NULL") for name, (sql, key) in MARTS.items()),
-    _test("fact_loan_applications", "borrower_id", "not_null", f"{_FACT_WHERE} borrower_id IS NULL"),
+    *(_test(name, key, "not_null", _nulls(sql, key)) for name, (sql, key) in MARTS.items()),
+    _test("fact_loan_applications", "borrower_id", "not_null", _nulls(FACT_LOAN_APPLICATIONS, "borrower_id")),
     _test(
         "fact_loan_applications",
         "borrower_id",
         "relationships",
-        f"{_FACT_WHERE} borrower_id NOT IN (SELECT borrower_id FROM borrowers)",
+        f"FROM ({FACT_LOAN_APPLICATIONS}) WHERE borrower_id NOT IN (SELECT borrower_id FROM borrowers)",
     ),
 )
 
+
+def _constraints(spec: TableSpec) -> dict[str, str]:
+    """Constraint name -> what breaks it."""
+    rows = f"FROM {spec.name}"
+    offenders = {
+        f"{spec.key}_not_null": _nulls(rows, spec.key),
+        f"{spec.key}_unique": _repeated(spec.name, rows, spec.key),
+        **{check.name: f"{rows} WHERE NOT ({check.predicate})" for check in spec.checks},
+    }
+    if spec.parent:
+        key = spec.parent.key
+        orphans = f"{rows} ANTI JOIN {spec.parent.name} USING ({key}) WHERE {key} IS NOT NULL"
+        offenders |= {f"{key}_not_null": _nulls(rows, key), f"{key}_has_parent": orphans}
+    return offenders
+
+
+WAREHOUSE_CONSTRAINTS = union_all(
+    *(
+        f"""
+        SELECT '{table}' AS table_name, '{constraint}' AS constraint_name, count(*) AS failures,
+               count(*) = 0 AS passed
+        FROM ({offenders})
+        """
+        for table, spec in TABLES.items()
+        for constraint, offenders in _constraints(spec).items()
+    )
+)
+
 CHECK_UNIQUE = union_all(
     *(_repeated(name, sql, key) for name, (sql, key) in MARTS.items()),
     _repeated("raw_applications", "FROM raw_applications", "sk_id_curr"),
@@ -64,7 +94,8 @@ _ALL_LOAN_IDS = "SELECT previous_loan_id AS id FROM previous_loans UNION SELECT
 CHECK_RELATIONSHIP = union_all(
     *(
         f"""
-        SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS key_value, count(*) AS child_rows
+        SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS key_value,
+               count(*) AS child_rows
         FROM {table} ANTI JOIN ({parents}) ON id = {column} WHERE {column} IS NOT NULL GROUP BY {column}
         """
         for table, column, parents in (
@@ -150,12 +181,14 @@ COLLAPSED_RECORDS_AUDIT = f"""
 SELECT sk_id_curr AS borrower_id, CAST(sum(lost) AS BIGINT) AS lost_records,
        {total("lost * " + money("amt_credit_sum_value"))} AS lost_credit_amount,
        {total("lost * " + money("amt_credit_sum_overdue_value"))} AS lost_overdue_amount
-FROM (SELECT {ingest.COMPARABLE_BUREAU}, count(DISTINCT sk_id_bureau) - 1 AS lost FROM raw_bureau GROUP BY ALL)
+FROM (SELECT {ingest.COMPARABLE_BUREAU}, count(DISTINCT sk_id_bureau) - 1 AS lost
+      FROM raw_bureau GROUP BY ALL)
 WHERE sk_id_curr IS NOT NULL AND lost > 0 GROUP BY sk_id_curr
 """
 
 _OF_BORROWERS_LOADED_TWICE = """borrower_id IN (
-    SELECT borrower_id FROM employment GROUP BY borrower_id, years_employed, occupation_type HAVING count(*) > 1)
+    SELECT borrower_id FROM employment
+    GROUP BY borrower_id, years_employed, occupation_type HAVING count(*) > 1)
 """
 _OF_THEIR_LOANS = (
     f"previous_loan_id IN (SELECT previous_loan_id FROM previous_loans WHERE {_OF_BORROWERS_LOADED_TWICE})"

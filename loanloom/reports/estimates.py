@@ -1,6 +1,6 @@
 """Quick answers with a known error, from sketches of fixed size instead of sorts and distinct counts."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ PERCENTILE_ACCURACY = 10_000
 # A distinct-count sketch has 2^15 registers, for a standard error of about 0.6 %.
 DISTINCT_SKETCH_BITS = 15
 
+# The sketches of the input partitions are first merged in this many lots, and then into one.
+_MERGE_LOTS = 1024
+
 
 def default_rates_from_sample(star: StarSchema, fraction: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
     """The default rate per education level in a repeatable sample of the fact rows with a known outcome.
@@ -35,12 +38,13 @@ def default_rates_from_sample(star: StarSchema, fraction: float = 0.1, seed: int
 def income_cutpoints(star: StarSchema) -> DataFrame:
     """The income quartile boundaries of the fact, overall and per education level."""
     scopes = F.array(F.lit("overall"), F.when(F.col("education").isNotNull(), "education"))
+    education = F.when(F.col("scope_name") == "education", F.col("education"))
     return (
         star.fact("education", "income")
         .withColumn("scope_name", F.explode(scopes))
         .dropna(subset=["scope_name", "income"])
-        .groupBy("scope_name", F.when(F.col("scope_name") == "education", F.col("education")).alias("education"))
-        .agg(F.count("*").alias("incomes"), *_percentiles("income", {"p25": 0.25, "p50": 0.5, "p75": 0.75}))
+        .groupBy("scope_name", education.alias("education"))
+        .agg(F.count("*").alias("incomes"), *_percentiles("income", [25, 50, 75]))
     )
 
 
@@ -51,7 +55,7 @@ def lateness_percentiles(star: StarSchema) -> DataFrame:
     return (
         lookup_join(payments, LOAN, loans, how="inner")
         .groupBy("loan_type")
-        .agg(F.count("*").alias("payments"), *_percentiles("days_late", {"p50": 0.5, "p90": 0.9, "p99": 0.99}))
+        .agg(F.count("*").alias("payments"), *_percentiles("days_late", [50, 90, 99]))
     )
 
 
@@ -60,16 +64,13 @@ def distinct_loans(raw_payments: DataFrame) -> DataFrame:
 
     The running figure merges sketches, so its window sees one small row per delivery.
     """
-    per_delivery = raw_payments.groupBy("delivery_no").agg(
-        F.count("*").alias("rows_received"),
-        F.hll_sketch_agg("sk_id_prev", DISTINCT_SKETCH_BITS).alias("sketch"),
-    )
-    so_far = F.hll_union_agg("sketch").over(Window.orderBy("delivery_no"))
-    return per_delivery.select(
+    sketch = F.hll_sketch_agg("sk_id_prev", DISTINCT_SKETCH_BITS)
+    merged = F.hll_union_agg("sketch")
+    return _sketches(raw_payments, ["delivery_no"], sketch, merged).select(
         "delivery_no",
-        "rows_received",
+        F.col("rows").alias("rows_received"),
         F.hll_sketch_estimate("sketch").alias("loans"),
-        F.hll_sketch_estimate(so_far).alias("loans_so_far"),
+        F.hll_sketch_estimate(merged.over(Window.orderBy("delivery_no"))).alias("loans_so_far"),
     )
 
 
@@ -79,16 +80,31 @@ def heavy_keys(rows: DataFrame, key: str, share: float = 0.002) -> DataFrame:
     One pass fills a frequent-items sketch, whose ``estimated_rows`` are off by less than a quarter of the
     share. Cutting at three quarters therefore keeps both promises.
     """
-    top = F.call_function("approx_top_k", F.col(key), F.lit(round(2 / share)), F.lit(round(20 / share)))
-    summary = rows.where(F.col(key).isNotNull()).agg(F.count("*").alias("total"), top.alias("top"))
+    tracked = F.lit(round(20 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(key), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(round(2 / share)))
+    keyed = rows.where(F.col(key).isNotNull()).withColumn("column_name", F.lit(key))
     return (
-        summary.select("total", F.inline("top"))
-        .where(F.col("count") >= 0.75 * share * F.col("total"))
+        _sketches(keyed, ["column_name"], sketch, merged)
+        .select("rows", F.inline(top))
+        .where(F.col("count") >= 0.75 * share * F.col("rows"))
         .select(F.col("item").alias("key_value"), F.col("count").alias("estimated_rows"))
     )
 
 
-def _percentiles(column: str, fractions: Mapping[str, float]) -> list[Column]:
-    """One column per fraction, all read from the same sketch."""
-    values = F.percentile_approx(column, list(fractions.values()), PERCENTILE_ACCURACY)
-    return [values[n].alias(name) for n, name in enumerate(fractions)]
+def _sketches(rows: DataFrame, group: Sequence[str], sketch: Column, merged: Column) -> DataFrame:
+    """Per ``group``: the number of ``rows`` and their ``sketch``.
+
+    A large table has hundreds of thousands of partitions, each with a sketch of its own. Merging them in
+    two steps keeps one task from receiving them all.
+    """
+    lots = rows.withColumn("lot", F.spark_partition_id() % _MERGE_LOTS)
+    per_lot = lots.groupBy(*group, "lot").agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+    return per_lot.groupBy(*group).agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
+
+
+def _percentiles(column: str, percents: Sequence[int]) -> list[Column]:
+    """One column per percentile, named like ``p50``, all read from the same sketch."""
+    values = F.percentile_approx(column, [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
+    return [values[n].alias(f"p{percent}") for n, percent in enumerate(percents)]

@@ -16,7 +16,7 @@ from loanloom.operators.histogram import histogram
 from loanloom.operators.joins import lookup_join
 from loanloom.operators.ranking import ascending, top_k, top_k_per_group
 from loanloom.operators.sampling import DEFAULT_SEED, sample_n
-from loanloom.operators.skew import is_small
+from loanloom.operators.sizing import is_small
 from loanloom.reports.cohort import DEFAULT_COHORT, Cohort
 
 PAYMENT_COLUMNS = (LOAN, "installment_amount", "payment_amount", "days_late")
@@ -31,16 +31,11 @@ def lateness_order() -> list[Column]:
     return [F.desc_nulls_first("days_late"), *ascending(LOAN, "installment_amount", "payment_amount")]
 
 
-def with_borrower(payments: DataFrame, loans: DataFrame) -> DataFrame:
-    """Every payment of a known loan, with that loan's borrower."""
-    return lookup_join(payments, LOAN, loans.select(LOAN, BORROWER), how="inner")
-
-
 def most_delayed(payments: DataFrame, loans: DataFrame, k: int) -> DataFrame:
     """Each borrower's ``k`` most delayed payments, numbered in ``lateness_rank``."""
     owners, candidates = loans.select(LOAN, BORROWER), payments.select(*PAYMENT_COLUMNS)
     if not is_small(owners):
-        # The join needs a shuffle, so send only what can matter: a borrower's top k are in their loans' top k.
+        # The join needs a shuffle, so send only what matters: a borrower's top k are in their loans' top k.
         candidates = top_k_per_group(candidates, [LOAN], lateness_order(), k)
     ranked = top_k_per_group(candidates.join(owners, LOAN), [BORROWER], lateness_order(), k, RANK)
     return ranked.select(BORROWER, *PAYMENT_COLUMNS, RANK)
@@ -52,24 +47,30 @@ def lateness_totals(payments: DataFrame, loans: DataFrame) -> DataFrame:
     totals = [F.sum("days_late").alias("total_days"), F.count("days_late").alias("known_days")]
     if is_small(owners):
         return payments.join(owners, LOAN).groupBy(BORROWER).agg(*totals)
-    per_loan = payments.groupBy(LOAN).agg(*totals).join(owners, LOAN)
-    return per_loan.groupBy(BORROWER).agg(*(F.sum(name).alias(name) for name in ("total_days", "known_days")))
+    return add_up_totals(payments.groupBy(LOAN).agg(*totals).join(owners, LOAN))
+
+
+def add_up_totals(totals: DataFrame) -> DataFrame:
+    """Combine any number of ``lateness_totals`` per borrower into one."""
+    return totals.groupBy(BORROWER).agg(*(F.sum(name).alias(name) for name in ("total_days", "known_days")))
+
+
+def borrower_mean() -> Column:
+    """The unrounded mean lateness in a row of ``lateness_totals``."""
+    return ratio("total_days", "known_days").alias("avg_days_late_per_borrower")
 
 
 def behavior(star: StarSchema, k: int = 5) -> DataFrame:
     """Each borrower's ``k`` most delayed payments beside their mean lateness over all payments."""
     history = _history(star)
-    mean = ratio("total_days", "known_days").alias("avg_days_late_per_borrower")
     joined = most_delayed(*history, k).join(lateness_totals(*history), BORROWER)
-    return joined.select(BORROWER, *PAYMENT_COLUMNS, mean, RANK).orderBy(BORROWER, RANK)
+    return joined.select(BORROWER, *PAYMENT_COLUMNS, borrower_mean(), RANK).orderBy(BORROWER, RANK)
 
 
 def beside_borrower_mean(star: StarSchema) -> DataFrame:
     """Every payment beside its borrower's mean lateness, to show which payments are out of character."""
     payments, loans = _history(star)
-    means = lateness_totals(payments, loans).select(
-        BORROWER, ratio("total_days", "known_days").alias("avg_days_late_per_borrower")
-    )
+    means = lateness_totals(payments, loans).select(BORROWER, borrower_mean())
     # The means are attached to the loans first, so that the payments go through one join instead of two.
     loan_means = lookup_join(loans.select(LOAN, BORROWER), BORROWER, means, how="inner")
     joined = lookup_join(payments, LOAN, loan_means, how="inner")
@@ -88,7 +89,8 @@ def cohort_most_delayed(star: StarSchema, cohort: Cohort = DEFAULT_COHORT, k: in
     The dashboard counts a payment once per fact row of its borrower, so with two applications the worst
     payment takes ranks 1 and 2. Those ranks are calculated; the payments are never multiplied.
     """
-    members = collapse(star.weighted_fact(BORROWER, *cohort.columns).where(cohort.matches()).select(BORROWER, COPIES))
+    fact = star.weighted_fact(BORROWER, *cohort.columns)
+    members = collapse(fact.where(cohort.matches()).select(BORROWER, COPIES))
     first_rank = (F.col(RANK) - 1) * F.col(COPIES) + 1
     last_rank = F.least(F.col(RANK) * F.col(COPIES), F.lit(k))
     return (
@@ -123,7 +125,7 @@ def leaderboard_order() -> list[Column]:
 
 
 def leaderboard(means: DataFrame, k: int = 20) -> DataFrame:
-    """Of one row per borrower, the ``k`` with the highest ``avg_days_late``. Ids are text, as chart labels."""
+    """Of one row per borrower, the ``k`` with the highest ``avg_days_late``. Ids become chart labels."""
     top = top_k(means, leaderboard_order(), k, "place")
     return top.select("place", F.col(BORROWER).cast("string"), "avg_days_late")
 

@@ -95,7 +95,7 @@ def credit_exposure_by_type(star: StarSchema) -> DataFrame:
     defaults = star.staged("loan_applications").where(F.col("target") == 1)
     defaulters = defaults.select(BORROWER).distinct().withColumn("has_defaulted", F.lit(True))
     return (
-        lookup_join(per_borrower, BORROWER, defaulters, keys_like=records)
+        lookup_join(per_borrower, BORROWER, defaulters, keys_from=records)
         .groupBy(*labels)
         .agg(
             F.sum("records").alias("records"),

@@ -86,14 +86,20 @@ def days_late_histogram(
     spark: SparkSession, data_dir: str, cohort: Cohort = DEFAULT_COHORT, bins: int = 50
 ) -> DataFrame:
     """The three most delayed payments of every cohort borrower, counted in bins of lateness."""
-    return payments.days_late_histogram(payments.cohort_most_delayed(open_star(spark, data_dir), cohort), bins)
+    most_delayed = payments.cohort_most_delayed(open_star(spark, data_dir), cohort)
+    return payments.days_late_histogram(most_delayed, bins)
 
 
 def due_vs_paid_sample(
-    spark: SparkSession, data_dir: str, cohort: Cohort = DEFAULT_COHORT, n: int = 300, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    cohort: Cohort = DEFAULT_COHORT,
+    n: int = 300,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """A random ``n`` among the three most delayed payments of every cohort borrower."""
-    return payments.due_vs_paid_sample(payments.cohort_most_delayed(open_star(spark, data_dir), cohort), n, seed)
+    most_delayed = payments.cohort_most_delayed(open_star(spark, data_dir), cohort)
+    return payments.due_vs_paid_sample(most_delayed, n, seed)
 
 
 def late_payer_leaderboard(spark: SparkSession, data_dir: str, cohort: Cohort = DEFAULT_COHORT) -> DataFrame:
@@ -108,12 +114,14 @@ def default_rate_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures for every saved dashboard setting."""
-    return saved_cohorts.kpis(open_star(spark, data_dir), TableFolder(spark, data_dir)["cohort_filters"])
+    settings = TableFolder(spark, data_dir)["cohort_filters"]
+    return saved_cohorts.kpis(open_star(spark, data_dir), settings)
 
 
 def cohort_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty latest payers for every saved dashboard setting."""
-    return saved_cohorts.leaderboards(open_star(spark, data_dir), TableFolder(spark, data_dir)["cohort_filters"])
+    settings = TableFolder(spark, data_dir)["cohort_filters"]
+    return saved_cohorts.leaderboards(open_star(spark, data_dir), settings)
 
 
 def true_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

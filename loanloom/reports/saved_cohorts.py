@@ -9,6 +9,7 @@ from loanloom.marts.star import StarSchema
 from loanloom.operators.ranking import top_k_per_group
 from loanloom.reports.cohort import ALL, INCOME_STEP
 from loanloom.reports.payments import leaderboard_order, mean_lateness
+from loanloom.schemas import MONEY_TOTAL
 
 # Borrowers who agree in these columns are in the same cohorts.
 _PROFILE = ("gender", "education", "income")
@@ -48,8 +49,8 @@ def leaderboards(star: StarSchema, settings: DataFrame, k: int = 20) -> DataFram
     so the others are dropped before anyone is matched with cohorts.
     """
     payers = star.applicants(*_PROFILE).join(mean_lateness(star), BORROWER)
-    contenders = top_k_per_group(payers, _PROFILE, leaderboard_order(), k)
-    placed = top_k_per_group(_in_each_cohort(contenders, settings), ["cohort_id"], leaderboard_order(), k, "place")
+    contenders = _in_each_cohort(top_k_per_group(payers, _PROFILE, leaderboard_order(), k), settings)
+    placed = top_k_per_group(contenders, ["cohort_id"], leaderboard_order(), k, "place")
     return placed.select("cohort_id", "place", BORROWER, "avg_days_late")
 
 
@@ -87,21 +88,51 @@ def cube(star: StarSchema) -> DataFrame:
     )
 
 
+def look_up(cells: DataFrame, settings: DataFrame) -> DataFrame:
+    """The totals for every ``cohort_id`` in ``settings``, from the ``cells`` of the cube alone.
+
+    A setting whose income bounds aren't slider steps would cut through cells, so its figures are null.
+    """
+    for label, is_for_all in (("gender", "all_genders"), ("education", "all_educations")):
+        cells = cells.withColumn(label, F.when(F.col(is_for_all), ALL).otherwise(F.nullif(label, F.lit(ALL))))
+    totals = ("applications", "known_targets", "defaults", "total_loan_amount")
+    per_cohort = (
+        cells.withColumn("step", _step("income_high"))
+        .join(_by_step(settings), ["gender", "education", "step"])
+        .where(F.col("income_low") >= F.col("income_min"))
+        .groupBy("cohort_id")
+        .agg(*(F.sum(name).alias(name) for name in totals))
+    )
+    figures = {
+        "total_applications": or_zero("applications"),
+        "total_defaults": or_zero("defaults"),
+        "default_rate_pct": rounded_ratio(F.col("defaults") * 100, "known_targets"),
+        "total_loan_amount": or_zero("total_loan_amount").cast(MONEY_TOTAL),
+    }
+    is_on_steps = (F.col("income_min") % INCOME_STEP == 0) & (F.col("income_max") % INCOME_STEP == 0)
+    return settings.join(per_cohort, "cohort_id", "left").select(
+        "cohort_id", *(F.when(is_on_steps, figure).alias(name) for name, figure in figures.items())
+    )
+
+
 def _in_each_cohort(rows: DataFrame, settings: DataFrame) -> DataFrame:
     """Repeat each row for every cohort it belongs to, with the ``cohort_id``.
 
     Wildcards and ranges would make this a comparison of every row with every setting. It becomes an
     equi-join when each row also appears under ``All``, and each setting under every income step it covers.
     """
-
-    def step(income: str) -> Column:
-        return F.floor(F.col(income) / INCOME_STEP).cast("long")
-
-    covered = settings.where(F.col("income_min") <= F.col("income_max")).withColumn(
-        "step", F.explode(F.sequence(step("income_min"), step("income_max")))
-    )
-    rows = rows.withColumn("step", step("income"))
+    rows = rows.withColumn("step", _step("income"))
     for label in ("gender", "education"):
         rows = rows.withColumn(label, F.explode(F.array_distinct(F.array(label, F.lit(ALL)))))
-    matched = rows.join(covered, ["gender", "education", "step"])
+    matched = rows.join(_by_step(settings), ["gender", "education", "step"])
     return matched.where(F.col("income").between(F.col("income_min"), F.col("income_max")))
+
+
+def _by_step(settings: DataFrame) -> DataFrame:
+    """Each setting once for every income ``step`` that it covers."""
+    steps = F.sequence(_step("income_min"), _step("income_max"))
+    return settings.where(F.col("income_min") <= F.col("income_max")).withColumn("step", F.explode(steps))
+
+
+def _step(income: str) -> Column:
+    return F.floor(F.col(income) / INCOME_STEP).cast("long")

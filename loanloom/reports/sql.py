@@ -50,13 +50,14 @@ def _histogram(rows: str, value: str, bins: int, count: str, series: str = "") -
         cents = f"sign({scaled}) * ((2 * abs({scaled}) + {bins}) // {2 * bins})"
         return f"CAST(CAST({cents} AS DECIMAL(30,0)) * 0.01 AS DECIMAL(15,2))"
 
+    bin_no = f"if(lo = hi, 1, least({bins}, 1 + {bins} * (x - lo) // (hi - lo)))"
     return f"""
     WITH cents AS (SELECT {series} CAST(CAST({value} AS DECIMAL(30,2)) * 100 AS HUGEINT) AS x
                    FROM ({rows}) WHERE {value} IS NOT NULL),
          bounds AS (SELECT *, min(x) OVER () AS lo, max(x) OVER () AS hi FROM cents),
-         binned AS (SELECT *, CAST(if(lo = hi, 1, least({bins}, 1 + {bins} * (x - lo) // (hi - lo))) AS INTEGER)
-                              AS bin_no FROM bounds)
-    SELECT {series} bin_no, {edge("(bin_no - 1)")} AS bin_low, {edge("bin_no")} AS bin_high, count(*) AS {count}
+         binned AS (SELECT *, CAST({bin_no} AS INTEGER) AS bin_no FROM bounds)
+    SELECT {series} bin_no, {edge("(bin_no - 1)")} AS bin_low, {edge("bin_no")} AS bin_high,
+           count(*) AS {count}
     FROM binned GROUP BY ALL
     """
 
@@ -77,10 +78,13 @@ SELECT *, row_number() OVER by_income AS income_position, CAST(ntile(4) OVER by_
 FROM {_FACT} WINDOW by_income AS (ORDER BY income, application_id))
 """
 
-INCOME_NTILE = f"SELECT income_position, application_id, income, quartile AS income_quartile FROM {_TILED_FACT}"
+INCOME_NTILE = f"""
+SELECT income_position, application_id, income, quartile AS income_quartile FROM {_TILED_FACT}
+"""
 
 INCOME_QUARTILE_RISK = f"""
-SELECT quartile AS income_quartile, count(*) AS total_applications, sum(target) / count(target) AS default_rate,
+SELECT quartile AS income_quartile, count(*) AS total_applications,
+       sum(target) / count(target) AS default_rate,
        sum(total_credit_amount) / count(*) AS avg_credit_exposure,
        sum(total_overdue_amount) / count(*) AS avg_overdue_amount,
        sum(previous_loan_count) / count(*) AS avg_previous_loans
@@ -96,10 +100,10 @@ FROM {_TILED_FACT} GROUP BY quartile
 """
 
 RISK_RANKING = f"""
-SELECT borrower_id, application_id, loan_amount, income, target, COLUMNS('total_(credit|overdue)_amount'),
+SELECT borrower_id, application_id, loan_amount, income, target, total_credit_amount, total_overdue_amount,
        CAST(rank() OVER by_arrears AS INTEGER) AS risk_rank
 FROM {_FACT}
-WINDOW by_arrears AS (PARTITION BY target ORDER BY (total_overdue_amount, total_credit_amount) DESC)
+WINDOW by_arrears AS (PARTITION BY target ORDER BY total_overdue_amount DESC, total_credit_amount DESC)
 QUALIFY risk_rank <= 10
 """
 
@@ -114,7 +118,8 @@ FROM {_PAYMENTS} GROUP BY ALL)
 """
 
 BORROWER_INSTALLMENTS = f"""
-SELECT installment_id, * EXCLUDE (installment_id, avg_days_late) FROM {_PAYMENTS} JOIN {_MEANS} USING (borrower_id)
+SELECT installment_id, * EXCLUDE (installment_id, avg_days_late)
+FROM {_PAYMENTS} JOIN {_MEANS} USING (borrower_id)
 """
 
 PAYMENT_BEHAVIOR = f"""
@@ -123,13 +128,15 @@ FROM ({BORROWER_INSTALLMENTS}) WINDOW {_BY_LATENESS} QUALIFY lateness_rank <= 5
 """
 
 COHORT_MOST_DELAYED = f"""
-SELECT p.* EXCLUDE (installment_id), avg_days_late, CAST(row_number() OVER by_lateness AS INTEGER) AS lateness_rank
+SELECT p.* EXCLUDE (installment_id), avg_days_late,
+       CAST(row_number() OVER by_lateness AS INTEGER) AS lateness_rank
 FROM {_PAYMENTS} p JOIN {_COHORT_FACT} USING (borrower_id) JOIN {_MEANS} USING (borrower_id)
 WINDOW {_BY_LATENESS} QUALIFY lateness_rank <= 3
 """
 
 COHORT_PAYMENT_BEHAVIOR = f"""
-SELECT * FROM ({COHORT_MOST_DELAYED}) ORDER BY days_late DESC NULLS FIRST, borrower_id, lateness_rank LIMIT 500
+SELECT * FROM ({COHORT_MOST_DELAYED})
+ORDER BY days_late DESC NULLS FIRST, borrower_id, lateness_rank LIMIT 500
 """
 
 DAYS_LATE_HISTOGRAM = _histogram(COHORT_MOST_DELAYED, "days_late", 50, "payments")
@@ -144,34 +151,38 @@ def leaderboard(means: str) -> str:
 
 
 _PAYING_APPLICANTS = f"""(
-FROM {_MEANS} JOIN borrowers USING (borrower_id) WHERE borrower_id IN (SELECT borrower_id FROM loan_applications))
+FROM {_MEANS} JOIN borrowers USING (borrower_id)
+WHERE borrower_id IN (SELECT borrower_id FROM loan_applications))
 """
 
 LATE_PAYER_LEADERBOARD = leaderboard(f"FROM {_PAYING_APPLICANTS} WHERE income BETWEEN 0 AND 300000")
 
 DEFAULT_RATE_BY_LATENESS = f"""
 SELECT CASE WHEN worst IS NULL THEN 'no_history' WHEN worst <= 0 THEN 'never_late'
-            WHEN worst <= 30 THEN '1_to_30' WHEN worst <= 90 THEN '31_to_90' ELSE 'over_90' END AS lateness_band,
+            WHEN worst <= 30 THEN '1_to_30' WHEN worst <= 90 THEN '31_to_90' ELSE 'over_90'
+       END AS lateness_band,
        count(*) AS total_applications, count(*) FILTER (target = 1) AS total_defaults, {_RATE}
 FROM loan_applications
 LEFT JOIN (SELECT borrower_id, max(days_late) AS worst FROM {_PAYMENTS} GROUP BY ALL) USING (borrower_id)
 GROUP BY ALL
 """
 
-_IN_COHORT = """
+# Whether the row r belongs to the saved setting c.
+IS_IN_COHORT = """
 r.income BETWEEN c.income_min AND c.income_max AND c.gender IN ('All', r.gender)
 AND c.education IN ('All', r.education)
 """
 
 COHORT_KPIS = f"""
-SELECT cohort_id, count(application_id) AS total_applications, {_RATE}, {rounded_mean("income")} AS avg_income,
-       {rounded_mean("loan_amount")} AS avg_loan_amount, count(*) FILTER (target = 1) AS total_defaults
-FROM cohort_filters c LEFT JOIN ({FACT_WITH_GENDER}) r ON {_IN_COHORT} GROUP BY ALL
+SELECT cohort_id, count(application_id) AS total_applications, {_RATE},
+       {rounded_mean("income")} AS avg_income, {rounded_mean("loan_amount")} AS avg_loan_amount,
+       count(*) FILTER (target = 1) AS total_defaults
+FROM cohort_filters c LEFT JOIN ({FACT_WITH_GENDER}) r ON {IS_IN_COHORT} GROUP BY ALL
 """
 
 COHORT_LEADERBOARDS = f"""
 SELECT cohort_id, CAST(row_number() OVER by_mean AS INTEGER) AS place, borrower_id, avg_days_late
-FROM cohort_filters c JOIN {_PAYING_APPLICANTS} r ON {_IN_COHORT}
+FROM cohort_filters c JOIN {_PAYING_APPLICANTS} r ON {IS_IN_COHORT}
 WINDOW by_mean AS (PARTITION BY cohort_id ORDER BY avg_days_late DESC, borrower_id) QUALIFY place <= 20
 """
 

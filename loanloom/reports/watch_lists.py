@@ -10,6 +10,7 @@ from loanloom.operators.ranking import top_ranks
 # Outcome -> the name of its watch list.
 LIST_NAMES = {1: "defaulted", 0: "non_defaulted"}
 
+_SCORES = ("total_overdue_amount", "total_credit_amount")
 _COLUMNS = (
     "borrower_id", "application_id", "loan_amount", "income", "target",
     "total_credit_amount", "total_overdue_amount",
@@ -33,4 +34,4 @@ def watch_lists(star: StarSchema, k: int = 10) -> DataFrame:
 
 
 def _top_ranked(rows: DataFrame, k: int) -> DataFrame:
-    return expand(top_ranks(rows, ["target"], ["total_overdue_amount", "total_credit_amount"], k, "risk_rank"))
+    return expand(top_ranks(rows, ["target"], _SCORES, k, "risk_rank"))

@@ -1,6 +1,6 @@
 """Starting a Spark session and keeping it busy."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -40,3 +40,10 @@ def side_by_side(
     with ThreadPoolExecutor(threads) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return (future.result() for future in futures)
+
+
+def by_name(
+    spark: SparkSession, action: Callable[[str], Result], names: Collection[str]
+) -> dict[str, Result]:
+    """Run ``action`` for all names side by side, and give each name's result."""
+    return dict(zip(names, side_by_side(spark, action, names), strict=True))

@@ -56,7 +56,7 @@ def read_records(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -
     """
     accepted = headers.where(F.size("missing_columns") == 0).select("file_id", "positions")
     data = lines.where((F.col("line_no") > 1) & (F.trim("line_text") != ""))
-    split = lookup_join(data, "file_id", accepted, how="inner", keys_like=lines).select(
+    split = lookup_join(data, "file_id", accepted, how="inner", keys_from=lines).select(
         "file_id", "positions", split_fields(F.col("line_text")).alias("fields")
     )
     fields = (F.try_element_at("fields", F.col("positions")[n]) for n in range(len(columns)))

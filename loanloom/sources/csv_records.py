@@ -42,10 +42,10 @@ def read_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     lines = spool(_accumulate(lines, in_split).withColumns(record_ends))
 
     in_file = Window.partitionBy("file").orderBy("split")
-    splits = lines.groupBy(*_SPLIT).agg(*(F.max_by(c, "line_no").alias(c) for c in (*_OUTCOMES, *record_ends)))
+    at_last_line = (F.max_by(name, "line_no").alias(name) for name in (*_OUTCOMES, *record_ends))
     ends = _actual(*record_ends)
     splits = (
-        _accumulate(splits, in_file)
+        _accumulate(lines.groupBy(*_SPLIT).agg(*at_last_line), in_file)
         .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_file))
         .select(*_SPLIT, "starts_inside", (F.sum(ends).over(in_file) - ends).alias("records_before"))
     )

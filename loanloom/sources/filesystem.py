@@ -44,8 +44,8 @@ class FileSystem:
     def read_start(self, path: str, size: int) -> bytes:
         """The first ``size`` bytes of a file, which is decompressed if its name says so."""
         file = self._path(path)
-        codec = self._codecs.getCodec(file)
-        with closing(codec.createInputStream(self._fs.open(file)) if codec else self._fs.open(file)) as stream:
+        codec, stored = self._codecs.getCodec(file), self._fs.open(file)
+        with closing(codec.createInputStream(stored) if codec else stored) as stream:
             return bytes(stream.readNBytes(size))
 
     def read_text(self, path: str) -> str:

@@ -129,7 +129,7 @@ class Table:
         return self._manifest().notes
 
     def read(self, batch: Batch | None = None, version: int | None = None) -> DataFrame:
-        """The rows of the current or an earlier ``version``, or only those among them that ``batch`` wrote."""
+        """The rows of the current or an earlier ``version``, or only those that ``batch`` wrote."""
         manifest = self._manifest(version)
         wanted = (name for name, writer in manifest.folders.items() if batch is None or writer == str(batch))
         return self._scan(manifest, wanted)

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanloom.operators.frames import literal_rows
 from loanloom.schemas import SCHEMAS
 from loanloom.sources.filesystem import FileSystem
-from loanloom.sources.scratch import spool
+from loanloom.sources.scratch import cached
 from loanloom.sources.warehouse import Batch, Table, Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -76,7 +76,8 @@ class StreamingJob(ABC):
 
         def write_batch(rows: DataFrame, number: int) -> None:
             # State advances by computing the batch, which must happen once whether it is read twice or never.
-            self.write(spool(rows) if self.keeps_state else rows, Batch(self.name, number))
+            with cached(rows) if self.keeps_state else nullcontext():
+                self.write(rows, Batch(self.name, number))
 
         writer = (
             stream.writeStream.outputMode(self.output_mode)

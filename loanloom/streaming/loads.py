@@ -9,7 +9,6 @@ from loanloom.ingest.cleaning import clean, clean_values
 from loanloom.marts.dimensions import BORROWER, LOAN
 from loanloom.operators.joins import lookup_join
 from loanloom.schemas import RAW_APPLICATIONS, RAW_PAYMENTS
-from loanloom.sources.scratch import checkpoint
 from loanloom.sources.warehouse import Batch
 from loanloom.streaming.job import StreamingJob
 
@@ -72,29 +71,39 @@ class PaymentMatcher(StreamingJob):
         return both.withColumnsRenamed(RAW_PAYMENTS.stored_names)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        arrived, released, waiting = self.table("arrived_loans"), self.table(), self.table("waiting")
+        arrived, matched, waiting = map(self.table, ("arrived_loans", "matched_loans", "waiting"))
+        if waiting.has(batch):
+            return
         new_loans = rows.where("is_loan").select(LOAN).distinct()
         payments = rows.where("NOT is_loan").drop("is_loan").dropna()
         if waiting.exists():
-            new_loans = new_loans.join(arrived.read(), LOAN, "left_anti")
+            new_loans = lookup_join(new_loans, LOAN, arrived.read(), how="left_anti")
             payments = payments.unionByName(waiting.read())
         arrived.append(new_loans, batch)
 
-        known = {"stored": self.warehouse["previous_loans"], "arrived": arrived.read()}
-        states = [loans.select(LOAN, F.lit(state).alias(state)) for state, loans in known.items()]
-        matched = checkpoint(
-            lookup_join(payments, LOAN, *states).withColumn("loan_state", F.coalesce(*known)).drop(*known)
-        )
-        # The waiting list changes last: a batch that is delivered again must find it as it was.
-        released.append(matched.where("loan_state IS NOT NULL"), batch)
-        waiting.replace(matched.where("loan_state IS NULL").drop("loan_state"), batch)
+        # The match is written down first and the waiting list changes last. So a batch that is delivered
+        # again splits the same payments in the same way, even if more loans have been stored meanwhile.
+        matched.replace(self._known_loans(payments, arrived.read()), batch)
+        self.table().append(lookup_join(payments, LOAN, matched.read(), how="inner"), batch)
+        waiting.replace(lookup_join(payments, LOAN, matched.read(), how="left_anti"), batch)
 
     def read(self) -> DataFrame:
         """Per loan with payments: its ``loan_state``, the number of ``payments`` and the ``total_paid``."""
-        released = self.table().read()
         waiting = self.table("waiting").read().withColumn("loan_state", F.lit("waiting"))
         return (
-            released.unionByName(waiting)
-            .groupBy(LOAN, "loan_state")
-            .agg(F.count("*").alias("payments"), money_total("payment_amount").alias("total_paid"))
+            waiting.unionByName(self.table().read())
+            .groupBy(LOAN)
+            .agg(
+                # A loan that arrived first and was stored later counts as stored.
+                F.max("loan_state").alias("loan_state"),
+                F.count("*").alias("payments"),
+                money_total("payment_amount").alias("total_paid"),
+            )
         )
+
+    def _known_loans(self, payments: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The loans of ``payments`` that are stored or have arrived, with that ``loan_state``."""
+        known = {"stored": self.warehouse["previous_loans"], "arrived": arrived}
+        states = [loans.select(LOAN, F.lit(state).alias(state)) for state, loans in known.items()]
+        found = lookup_join(payments.select(LOAN).distinct(), LOAN, *states)
+        return found.select(LOAN, F.coalesce(*known).alias("loan_state")).dropna()

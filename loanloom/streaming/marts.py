@@ -3,11 +3,10 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loanloom.marts.dimensions import BORROWER, credit_profile
 from loanloom.marts.star import APPLICATION_COLUMNS, DIMENSIONS, StarSchema
-from loanloom.session import side_by_side
+from loanloom.session import by_name
 from loanloom.sources.warehouse import Batch
 from loanloom.streaming.job import StreamingJob
 from loanloom.streaming.upserts import KeyedTable
@@ -56,5 +55,4 @@ class FactEnrichment(StreamingJob):
                 table.replace(StarSchema(self.warehouse)[name])
             return table.read()
 
-        built = zip(DIMENSIONS, side_by_side(self.spark, stored, DIMENSIONS), strict=True)
-        return StarSchema(self.warehouse, dict(built))
+        return StarSchema(self.warehouse, by_name(self.spark, stored, DIMENSIONS))

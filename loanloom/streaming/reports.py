@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions import parsing
-from loanloom.functions.aggregates import money_total, percentage, ratio, rounded_mean
+from loanloom.functions.aggregates import money_total, percentage, rounded_mean
 from loanloom.ingest import screening
 from loanloom.ingest.cleaning import clean
 from loanloom.marts.dimensions import BORROWER
@@ -15,7 +15,7 @@ from loanloom.operators.ranking import top_k_per_group
 from loanloom.reports import payments
 from loanloom.reports.payments import PAYMENT_COLUMNS, RANK
 from loanloom.schemas import RAW_APPLICATIONS, RAW_BUREAU, RAW_PAYMENTS, Kind
-from loanloom.sources.scratch import spool
+from loanloom.sources.scratch import cached, spool
 from loanloom.sources.warehouse import Batch, Warehouse
 from loanloom.streaming.job import Inbox, StreamingJob
 from loanloom.streaming.upserts import KeyedTable
@@ -80,7 +80,8 @@ class BureauDeliveryQuality(StreamingJob):
 
     def __init__(self, warehouse: Warehouse, inbox: Inbox, borrower_ids: DataFrame, first_week: date):
         super().__init__(warehouse, inbox)
-        self._known = spool(borrower_ids.toDF("sk_id_curr").dropna().distinct()).withColumn("known", F.lit(True))
+        distinct_ids = spool(borrower_ids.toDF("sk_id_curr").dropna().distinct())
+        self._known = distinct_ids.withColumn("known", F.lit(True))
         self._first_week = first_week
 
     def transform(self, raw: DataFrame) -> DataFrame:
@@ -133,19 +134,21 @@ class PaymentBehavior(StreamingJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         summaries, loans = KeyedTable(self.table(), BORROWER), self.warehouse["previous_loans"]
-        totals = spool(payments.lateness_totals(rows, loans))
-        worst = payments.most_delayed(rows, loans, self.k)
-        if self.table().exists():
-            before = summaries.read(keys=totals)
-            totals = totals.unionByName(before.drop("worst")).groupBy(BORROWER).agg(
-                F.sum("total_days").alias("total_days"), F.sum("known_days").alias("known_days")
-            )
-            contenders = worst.unionByName(before.select(BORROWER, F.inline("worst"))).drop(RANK)
-            worst = top_k_per_group(contenders, [BORROWER], payments.lateness_order(), self.k, RANK)
-        at_most_k = worst.groupBy(BORROWER).agg(F.collect_list(F.struct(*PAYMENT_COLUMNS, RANK)).alias("worst"))
-        summaries.upsert(totals.join(at_most_k, BORROWER), batch)
+        with cached(payments.lateness_totals(rows, loans)) as totals:
+            worst = payments.most_delayed(rows, loans, self.k)
+            if self.table().exists():
+                totals, worst = self._merged(summaries.read(keys=totals), totals, worst)
+            at_most_k = F.collect_list(F.struct(*PAYMENT_COLUMNS, RANK)).alias("worst")
+            summaries.upsert(totals.join(worst.groupBy(BORROWER).agg(at_most_k), BORROWER), batch)
 
     def read(self) -> DataFrame:
-        mean = ratio("total_days", "known_days").alias("avg_days_late_per_borrower")
         rows = KeyedTable(self.table(), BORROWER).read().select("*", F.inline("worst"))
-        return rows.select(BORROWER, *PAYMENT_COLUMNS, mean, RANK)
+        return rows.select(BORROWER, *PAYMENT_COLUMNS, payments.borrower_mean(), RANK)
+
+    def _merged(self, before: DataFrame, totals: DataFrame, worst: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A batch's totals and worst payments, combined with its borrowers' summaries from ``before``."""
+        contenders = worst.unionByName(before.select(BORROWER, F.inline("worst"))).drop(RANK)
+        return (
+            payments.add_up_totals(totals.unionByName(before.drop("worst"))),
+            top_k_per_group(contenders, [BORROWER], payments.lateness_order(), self.k, RANK),
+        )
