@@ -72,10 +72,12 @@ class PaymentLayout:
             )
             return payments.groupBy(LOAN).agg(figures.alias(name))
 
+        # Fewer than four loans per bucket can be hot, which bounds what is broadcast.
+        overflow = F.broadcast(totals(self.overflow_payments, "in_overflow"))
         found = F.coalesce("in_bucket", "in_overflow")
         return (
             self.loans.join(totals(self.bucketed_payments, "in_bucket"), LOAN, "left")
-            .join(totals(self.overflow_payments, "in_overflow"), LOAN, "left")
+            .join(overflow, LOAN, "left")
             .select(
                 LOAN,
                 BORROWER,

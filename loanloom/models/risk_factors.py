@@ -5,19 +5,18 @@ For the measures, an application with a known outcome counts once, however many
 
 import math
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from loanloom.marts.star import CREDIT_MEASURES, StarSchema
+from loanloom.models import logistic
 from loanloom.models.scaling import Scaling
 from loanloom.operators.divergence import divergence
 from loanloom.operators.frames import literal_rows
 from loanloom.operators.separation import area_under_curve
 from loanloom.schemas import MONEY_TOTAL, TEXT, struct
-from loanloom.sources.scratch import checkpoint
+from loanloom.sources.scratch import cached, checkpoint
 
 MEASURES = ("income", "loan_amount", *CREDIT_MEASURES, "previous_loan_count", "total_previous_loan_amount")
 ATTRIBUTES = ("gender", "education", "family_status", "occupation_type")
@@ -56,15 +55,14 @@ def odds_ratios(star: StarSchema, penalty: float = 0.005) -> DataFrame:
     The ``intercept`` row gives the odds of an average application. Without both outcomes there are no rows.
     """
     labelled = checkpoint(_labelled(star))
-    coefficients = {}
-    if labelled.select("target").distinct().count() == 2:
-        features = array_to_vector(Scaling.fit(labelled, MEASURES).standardized())
-        regression = LogisticRegression(
-            labelCol="target", regParam=2 * penalty, standardization=False, tol=1e-14, maxIter=200
-        )
-        model = regression.fit(labelled.select("target", features.alias("features")))
-        coefficients = {"intercept": model.intercept, **dict(zip(MEASURES, model.coefficients.toArray()))}
-    rows = ((term, math.exp(value)) for term, value in coefficients.items())
+    (default_rate,) = labelled.agg(F.avg("target")).first()
+    rows = []
+    if default_rate is not None and 0 < default_rate < 1:
+        inputs = Scaling.fit(labelled, MEASURES).standardized()
+        examples = labelled.select("target", *(inputs[n].alias(name) for n, name in enumerate(MEASURES)))
+        with cached(examples):
+            weights = logistic.fit(examples, default_rate, penalty)
+        rows = zip(("intercept", *MEASURES), map(math.exp, weights), strict=True)
     return literal_rows(labelled.sparkSession, rows, struct(term=TEXT, odds_ratio=DoubleType()))
 
 

@@ -50,11 +50,13 @@ def _clusters(points: DataFrame, k: int, seed: int) -> list[tuple[int, Point, Po
     """The size, centre and mean of up to ``k`` clusters of distinct weighted points, largest first.
 
     k-means can leave a cluster empty. The worst-fitting point then becomes a centre of its own, until
-    there are ``k`` clusters or every point is a centre.
+    there are ``k`` clusters.
     """
-    if points.isEmpty():
-        return []
-    k_means = KMeans(k=k, seed=seed, weightCol=COPIES, maxIter=100)
+    few = points.take(k + 1)
+    if len(few) <= k:
+        return sorted(((size, point, point) for point, size in few), reverse=True)
+    # An outlier can leave a step of the initialization with one new centre, and fewer than k fail the fit.
+    k_means = KMeans(k=k, initSteps=k, seed=seed, weightCol=COPIES, maxIter=100)
     model = k_means.fit(points.withColumn("features", array_to_vector(F.col(_POINT))))
     clusters = _describe(points, [centre.tolist() for centre in model.clusterCenters()])
     for _ in range(k):

@@ -14,7 +14,7 @@ On data that Spark broadcasts by itself these are plain joins. Beyond that size,
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.sizing import broadcast_limit, estimated_bytes, is_small
@@ -46,9 +46,8 @@ def lookup_join(
     lookups, hot = _narrow_all(lookups, key, source), hot_keys(source, key)
     if not hot:
         return _chain(rows, lookups, [key], how)
-    sliced = _with_slice(rows, key, hot, to_every_slice=F.lit(False))
-    copied = [_with_slice(lookup, key, hot, to_every_slice=F.lit(True)) for lookup in lookups]
-    return _chain(sliced, copied, [key, _SLICE], how).drop(_SLICE)
+    copied = [_with_slice(lookup, key, hot, cut={}) for lookup in lookups]
+    return _chain(_with_slice(rows, key, hot, cut=hot), copied, [key, _SLICE], how).drop(_SLICE)
 
 
 def star_join(rows: DataFrame, key: str, lookups: Sequence[DataFrame], details: DataFrame) -> DataFrame:
@@ -64,14 +63,14 @@ def star_join(rows: DataFrame, key: str, lookups: Sequence[DataFrame], details:
         return _chain(rows, [*lookups, details], [key], "left")
 
     # For a key that is hot in the details, the roles swap: the details are sliced and the rows copied.
-    swapped = is_hot(key, hot_in_details)
+    cut_in_rows = {value: count for value, count in hot.items() if value not in hot_in_details}
     partners = [
-        *(_with_slice(lookup, key, hot, to_every_slice=F.lit(True)) for lookup in lookups),
-        _with_slice(details, key, hot, to_every_slice=~swapped).withColumn(_MATCHED, F.lit(True)),
+        *(_with_slice(lookup, key, hot, cut={}) for lookup in lookups),
+        _with_slice(details, key, hot, cut=hot_in_details).withColumn(_MATCHED, F.lit(True)),
     ]
-    joined = _chain(_with_slice(rows, key, hot, to_every_slice=swapped), partners, [key, _SLICE], "left")
+    joined = _chain(_with_slice(rows, key, hot, cut=cut_in_rows), partners, [key, _SLICE], "left")
     # Such a key is known to have details, so a copy that met an empty slice is no unmatched row.
-    return joined.where(~swapped | F.col(_MATCHED).isNotNull()).drop(_SLICE, _MATCHED)
+    return joined.where(~is_hot(key, hot_in_details) | F.col(_MATCHED).isNotNull()).drop(_SLICE, _MATCHED)
 
 
 def narrowed(table: DataFrame, key: str, to: DataFrame) -> DataFrame:
@@ -100,11 +99,17 @@ def _narrow_all(tables: Sequence[DataFrame], key: str, to: DataFrame) -> Sequenc
     ]
 
 
-def _with_slice(rows: DataFrame, key: str, hot: HotKeys, to_every_slice: Column) -> DataFrame:
-    """Put each row in one slice of its key, or in all of them where ``to_every_slice`` holds."""
+def _with_slice(rows: DataFrame, key: str, hot: HotKeys, cut: HotKeys) -> DataFrame:
+    """Put each row of the keys in ``cut`` in one slice of its key, and every other row in all of them."""
     count = slice_count(key, hot)
-    slices = F.when(to_every_slice, F.sequence(F.lit(0), count - 1)).otherwise(F.array(_SLICE))
-    return rows.withColumn(_SLICE, scatter(rows, count)).withColumn(_SLICE, F.explode(slices))
+    in_one_slice, every_slice = rows.withColumn(_SLICE, scatter(rows, count)), F.sequence(F.lit(0), count - 1)
+    if cut.keys() == hot.keys():
+        return in_one_slice
+    if not cut:
+        # Spark pushes no filter below ``scatter``, so a side that is only copied does without it.
+        return rows.withColumn(_SLICE, F.explode(every_slice))
+    slices = F.when(is_hot(key, cut), F.array(_SLICE)).otherwise(every_slice)
+    return in_one_slice.withColumn(_SLICE, F.explode(slices))
 
 
 def _chain(rows: DataFrame, partners: Sequence[DataFrame], on: list[str], how: str) -> DataFrame:

@@ -4,120 +4,164 @@ They hold nulls, ties, copies, orphans, hot keys, extreme amounts and every spel
 """
 
 import random
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
+from loanloom.schemas import RAW_APPLICATIONS
+
 BORROWER_IDS = [-5, 0, *range(1, 70), 2**40, 2**40 + 5]
 LOAN_IDS = [-1, *range(100, 190), 2**41]
+NEW_BORROWER_IDS = [None, *range(500, 540)]
+NEW_LOAN_IDS = [None, *range(900, 1100)]
 
-LABELS = [None, "All", "", " ", "NA", "na", "a,b", 'say "hi"', "two\nlines", "back\\slash", "É", "É", "😀", "ｚ"]
-INCOMES = [None, 0, 0, 0, 9999.99, 10_000, 150_000, 150_000, 150_000, 300_000, 300_000.01, "9999999999999.99"]
-AMOUNTS = [None, 0, 0, 0.01, -0.01, 100, 100, 2500.55, -730.25, "9999999999999.99"]
+LARGEST_AMOUNT = "9999999999999.99"
+LABELS = [
+    *(None, "All", "", " ", "NA", "na", "a,b", 'say "hi"', "two\nlines", "back\\slash"),
+    *("\N{LATIN CAPITAL LETTER E WITH ACUTE}", "E\N{COMBINING ACUTE ACCENT}", "😀", "ｚ"),
+]
+INCOMES = [None, 0, 0, 0, 9999.99, 10_000, 150_000, 150_000, 150_000, 300_000, 300_000.01, LARGEST_AMOUNT]
+AMOUNTS = [None, 0, 0, 0.01, -0.01, 100, 100, 2500.55, -730.25, LARGEST_AMOUNT]
 DAYS = [None, 0, 1, 30, 31, 90, 91, -1, -3, -2900, 2**31 - 1, -(2**31)]
+TIMES = [None, *(datetime(2025, 3, 3) + timedelta(hours=84 * n) for n in range(-1, 12))]
 NUMBER_TEXTS = [
     *("1250", "1250.0", "+1250.", " 12500e-1 ", "1234567.89", "16777217", "0.125", "-0.125", ".005", "-3.9"),
     *("0", "-0", "0.0", "-0.001", "1e-30", "2147483647.9", "-2147483648", "9999999999999.996", "1e13"),
-    *("inf", "-Infinity", "4e40", None, "", "NA", "nan", "NAN", "12d", "1,250.00", " ", "1250\n", "\t7", "１２"),
+    *("inf", "-Infinity", "4e40", None, "", "NA", "nan"),
+    *("NAN", "12d", "1,250.00", " ", "1250\n", "\t7", "１２"),
 ]
 
-_HEADER = (
-    "SK_ID_CURR,CODE_GENDER,AMT_INCOME_TOTAL,TARGET,DAYS_EMPLOYED,OCCUPATION_TYPE,NAME_EDUCATION_TYPE,"
-    "NAME_FAMILY_STATUS"
-)
-_LINES = ["", "  ", "\t", ",", "#NA,M", '1,"F"," 12 ","NA",,"a,""b""",c\\,"",x,y', '2,M,1,0,-5,"""",null,None ']
+COHORT_FILTERS = [
+    (1, "All", "All", 0, 300_000),
+    (2, "All", "All", 0, 300_000),
+    (3, "F", "All", 150_000, 150_000),
+    (4, "All", "Degree", 0, 0),
+    (5, "M", "School", 9_999, 10_001),
+    (6, "All", "Nobody's", 0, 500_000),
+    (7, "All", "All", 300_000, 0),
+    (8, "All", "All", -(2**31), 2**31 - 1),
+]
+
+_HEADER = ",".join(RAW_APPLICATIONS.loaded_schema.names).upper()
+_LINES = [
+    *("", "  ", "\t", ",", "#NA,M"),
+    '1,"F"," 12 ","NA",,"a,""b""",c\\,"",x,y',
+    '2,M,1,0,-5,"""",null,None ',
+]
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows for every known table."""
-    rng = random.Random(seed)
-    pick = rng.choice
+    draw = _Draw(seed)
+    return {
+        **_stored_tables(draw),
+        **_raw_tables(draw),
+        "application_lines": _application_lines(),
+        "cohort_filters": COHORT_FILTERS,
+    }
 
-    def key(ids: list, hot: int, *others: int | None) -> int | None:
-        return hot if rng.random() < 1 / 3 else pick([*ids, *others])
 
-    def amount() -> object:
-        return pick(AMOUNTS) if rng.random() < 0.7 else rng.randrange(10**7) / 100
+class _Draw(random.Random):
+    def key(self, ids: list, hot: int) -> int | None:
+        """One of ``ids``, except that a third of all draws give ``hot``."""
+        return hot if self.random() < 1 / 3 else self.choice(ids)
 
-    def number() -> str | None:
-        return pick(NUMBER_TEXTS) if rng.random() < 0.6 else pick(["1250", "90000.5", "0"])
+    def amount(self) -> object:
+        return self.choice(AMOUNTS) if self.random() < 0.7 else self.randrange(10**7) / 100
 
-    def label(*common: str) -> str | None:
-        return pick(common) if rng.random() < 0.75 else pick(LABELS)
+    def number(self) -> str | None:
+        return self.choice(NUMBER_TEXTS if self.random() < 0.6 else ["1250", "90000.5", "0"])
 
-    def with_copies(rows: list[tuple]) -> list[tuple]:
-        return rows + rng.choices(rows, k=len(rows) // 5)
+    def label(self, *common: str) -> str | None:
+        return self.choice(common if self.random() < 0.75 else LABELS)
 
-    def numbered(rows: list[tuple]) -> list[tuple]:
-        ids = rng.sample(range(2**33, 2**33 + 3 * len(rows)), len(rows))
+    def with_copies(self, rows: list[tuple]) -> list[tuple]:
+        return rows + self.choices(rows, k=len(rows) // 5)
+
+    def stored(self, count: int, make_row: Callable[[], tuple]) -> list[tuple]:
+        """Rows and some copies of them, each under a serial id of its own."""
+        rows = self.with_copies([make_row() for _ in range(count)])
+        ids = self.sample(range(2**33, 2**33 + 3 * len(rows)), len(rows))
         return [(row_id, *row) for row_id, row in zip(ids, rows)]
 
-    def delivered(rows: list[tuple]) -> list[tuple]:
-        times = [None, *(datetime(2025, 3, 3) + timedelta(hours=84 * n) for n in range(-1, 12))]
-        return with_copies([(*row, rng.randint(1, 8), pick(times)) for row in with_copies(rows)])
+    def delivered(self, rows: list[tuple]) -> list[tuple]:
+        """Rows with their arrival. Some come again within their delivery, and some in another."""
+        arrived = [(*row, self.randint(1, 8), self.choice(TIMES)) for row in self.with_copies(rows)]
+        return self.with_copies(arrived)
 
-    new_borrowers, new_loans = [None, *range(500, 540)], [None, *range(900, 1100)]
-    applications = [
-        (key(BORROWER_IDS, 501, *new_borrowers), pick(["M", "F", "M", "F", None, "NA", "m"]), number())
-        + (pick([0, 0, 1, None, 2]), pick(DAYS), label("Baker"), label("Degree"), label("Single"), number(), label("-"))
-        for _ in range(250)
-    ]
-    faultless = [
+
+def _stored_tables(draw: _Draw) -> dict[str, list[tuple]]:
+    def borrower(borrower_id: int) -> tuple:
+        gender = draw.choice(["M", "F", "XNA", None, "All"])
+        return borrower_id, gender, draw.choice(INCOMES), draw.label("Degree", "School"), draw.label("Single")
+
+    def job() -> tuple:
+        borrower_id = draw.key(BORROWER_IDS[::2], draw.choice([2, 2, 3]))
+        return borrower_id, draw.choice([None, 0, 3]), draw.label("Baker", "UNKNOWN")
+
+    def application() -> tuple:
+        borrower_id = draw.key(BORROWER_IDS, draw.choice([2, 3]))
+        return borrower_id, draw.amount(), None, draw.choice([None, 12]), draw.choice([0, 0, 1, None])
+
+    def bureau_record() -> tuple:
+        labels = draw.label("Active", "active"), draw.label("Card")
+        return draw.key(BORROWER_IDS[:12], 3), *labels, draw.amount(), draw.amount()
+
+    def loan(loan_id: int) -> tuple:
+        return loan_id, draw.key(BORROWER_IDS, 3), draw.amount(), draw.label("Approved"), draw.label("Cash")
+
+    def payment() -> tuple:
+        return draw.key([*LOAN_IDS, 777], 100), draw.amount(), draw.amount(), draw.choice(DAYS)
+
+    return {
+        "borrowers": [borrower(n) for n in BORROWER_IDS if n not in (8, 9)],
+        "employment": draw.stored(100, job),
+        "loan_applications": draw.stored(160, application),
+        "bureau_records": draw.stored(60, bureau_record),
+        "previous_loans": [loan(n) for n in LOAN_IDS],
+        "installments": draw.stored(300, payment),
+    }
+
+
+def _raw_tables(draw: _Draw) -> dict[str, list[tuple]]:
+    borrower_ids = BORROWER_IDS + NEW_BORROWER_IDS
+
+    def application() -> tuple:
+        gender, target = draw.choice(["M", "F", "M", "F", None, "NA", "m"]), draw.choice([0, 0, 1, None, 2])
+        labels = draw.label("Baker"), draw.label("Degree"), draw.label("Single")
+        extras = draw.number(), draw.label("-")
+        return draw.key(borrower_ids, 501), gender, draw.number(), target, draw.choice(DAYS), *labels, *extras
+
+    def bureau_values() -> tuple:
+        labels = draw.label("Active"), draw.label("Card")
+        return draw.key(borrower_ids, 3), *labels, draw.number(), draw.number()
+
+    def loan() -> tuple:
+        ids = draw.key(LOAN_IDS[:9] + NEW_LOAN_IDS, 900), draw.key(borrower_ids, 3)
+        return *ids, draw.number(), draw.label("Approved"), draw.label("Cash")
+
+    def payment() -> tuple:
+        extras = draw.choice([None, 1, 2]), draw.choice(DAYS)
+        return draw.key(LOAN_IDS + NEW_LOAN_IDS, 100), draw.number(), draw.number(), draw.number(), *extras
+
+    faultless_deliveries = [
         (borrower, "F", str(1000 * delivery), 0, -400, None, "Degree", None, "5", None, delivery, None)
         for delivery in (9, 10)
         for borrower in (1, 600, 600 + delivery)
     ]
-    jobs = [(key(BORROWER_IDS[::2], 2), pick([None, 0, 3]), label("Baker", "UNKNOWN")) for _ in range(70)]
-    headers = {1: _HEADER, 2: '"TARGET",X,' + _HEADER, 3: _HEADER.lower(), 4: _HEADER[11:], 5: ""}
+    bureau_rows = draw.with_copies([bureau_values() for _ in range(250)])
     return {
-        "borrowers": [
-            (borrower, pick(["M", "F", "XNA", None, "All"]), pick(INCOMES), label("Degree", "School"), label("Single"))
-            for borrower in BORROWER_IDS
-            if borrower not in (8, 9)
-        ],
-        "employment": numbered(with_copies(jobs)),
-        "loan_applications": numbered(
-            with_copies(
-                [(key(BORROWER_IDS, pick([2, 3])), amount(), None, pick([None, 12]), pick([0, 0, 1, None])) for _ in range(160)]
-            )
-        ),
-        "bureau_records": numbered(
-            with_copies(
-                [(key(BORROWER_IDS[:12], 3), label("Active", "active"), label("Card"), amount(), amount()) for _ in range(60)]
-            )
-        ),
-        "previous_loans": [(loan, key(BORROWER_IDS, 3), amount(), label("Approved"), label("Cash")) for loan in LOAN_IDS],
-        "installments": numbered(
-            with_copies([(key(LOAN_IDS, 100, 777), amount(), amount(), pick(DAYS)) for _ in range(300)])
-        ),
-        "raw_applications": delivered(applications) + faultless,
-        "raw_bureau": delivered(
-            [
-                (*record, pick([None, 1, 2, 3]))
-                for record in with_copies(
-                    [(key(BORROWER_IDS, 3, *new_borrowers), label("Active"), label("Card"), number(), number()) for _ in range(250)]
-                )
-            ]
-        ),
-        "raw_previous": delivered(
-            [
-                (key(LOAN_IDS[:9], 900, *new_loans), key(BORROWER_IDS, 3, *new_borrowers), number(), label("Approved"), label("Cash"))
-                for _ in range(250)
-            ]
-        ),
-        "raw_payments": delivered(
-            [(key(LOAN_IDS, 100, *new_loans), number(), number(), number(), pick([None, 1, 2]), pick(DAYS)) for _ in range(500)]
-        ),
-        "application_lines": [
-            *((file, 1, header) for file, header in headers.items()),
-            *((file, n, line) for file in range(1, 7) for n, line in enumerate(_LINES * (9 if file == 2 else 2), 2)),
-        ],
-        "cohort_filters": [
-            (1, "All", "All", 0, 300_000),
-            (2, "All", "All", 0, 300_000),
-            (3, "F", "All", 150_000, 150_000),
-            (4, "All", "Degree", 0, 0),
-            (5, "M", "School", 9_999, 10_001),
-            (6, "All", "Nobody's", 0, 500_000),
-            (7, "All", "All", 300_000, 0),
-            (8, "All", "All", -(2**31), 2**31 - 1),
-        ],
+        "raw_applications": draw.delivered([application() for _ in range(250)]) + faultless_deliveries,
+        "raw_bureau": draw.delivered([(*row, draw.choice([None, 1, 2, 3])) for row in bureau_rows]),
+        "raw_previous": draw.delivered([loan() for _ in range(250)]),
+        "raw_payments": draw.delivered([payment() for _ in range(500)]),
     }
+
+
+def _application_lines() -> list[tuple]:
+    """Two readable files, three with a faulty header and one without any."""
+    headers = [_HEADER, f'"TARGET",X,{_HEADER}', _HEADER.lower(), _HEADER.partition(",")[2], ""]
+    bodies = {file_id: _LINES * (9 if file_id == 2 else 2) for file_id in range(1, 7)}
+    return [
+        *((file_id, 1, header) for file_id, header in enumerate(headers, start=1)),
+        *((file_id, n, line) for file_id, lines in bodies.items() for n, line in enumerate(lines, start=2)),
+    ]

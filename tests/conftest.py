@@ -8,6 +8,7 @@ from hypothesis import settings as hypothesis_settings
 from pyspark.sql import SparkSession
 
 from loanloom.session import create_session
+from loanloom.sources.folder import TableFolder
 from loanloom.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.support import AS_IF_LARGE, settings, write_tables
@@ -25,9 +26,10 @@ hypothesis_settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
+    """A local session that gives each task a second attempt, as a cluster would."""
     folder = tmp_path_factory.mktemp("spark")
     session = create_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
@@ -63,6 +65,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, awkward_dir) -> TableFolder:
+    return TableFolder(spark, awkward_dir)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -5,15 +5,21 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
+from loanloom.marts.star import StarSchema
 from loanloom.schemas import SCHEMAS
+from loanloom.sources.folder import TableFolder
+from loanloom.sources.warehouse import PendingWrite
 
 # Makes small inputs take the paths of large ones: nothing is broadcast and partitions are never merged.
 AS_IF_LARGE = {
@@ -64,6 +70,10 @@ def write_tables(folder: Path, **tables: Iterable[Sequence | Mapping]) -> str:
     return str(folder)
 
 
+def star_of(spark: SparkSession, folder: Path, **tables: Iterable[Sequence | Mapping]) -> StarSchema:
+    return StarSchema(TableFolder(spark, write_tables(folder, **tables)))
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
@@ -72,12 +82,18 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    with duck(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows as sorted tuples, nulls last. Floats sort after the other values, which are exact."""
 
     def key(row: tuple) -> list:
-        exact = [(value is None or isinstance(value, float), None if isinstance(value, float) else value) for value in row]
-        return [exact, [value for value in row if isinstance(value, float)]]
+        exact = [None if isinstance(value, float) else value for value in row]
+        floats = [value for value in row if isinstance(value, float)]
+        return [[(value is None, value) for value in exact], floats]
 
     return sorted(map(tuple, rows), key=key)
 
@@ -109,6 +125,41 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = dict(rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect())
+    return max(sizes.values()) / sum(sizes.values())
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails after it has handed all of them on."""
+
+    def fail_at_the_end(batches: Iterator) -> Iterator:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("The executor was lost.")
+
+    return rows.mapInArrow(fail_at_the_end, rows.schema)
+
+
+class Crash(Exception):
+    """Stands for the loss of the process that runs a job."""
+
+
+@contextmanager
+def crashing_at(table: str) -> Iterator[None]:
+    """Stop the enclosed job when it has written the files for ``table`` but not yet made them visible."""
+    publish = PendingWrite.publish
+
+    def publish_or_crash(write: PendingWrite) -> None:
+        if write.table.location.endswith(f"/{table}"):
+            raise Crash(table)
+        publish(write)
+
+    with patch.object(PendingWrite, "publish", publish_or_crash):
+        yield
+
+
 def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-12, abs_tol=1e-12)
