@@ -21,7 +21,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.show(args.rows, truncate=60)
+        result.show(args.rows, truncate=200)
     return int(lists_tests and not result.where("NOT passed").isEmpty())
 
 
@@ -65,6 +65,7 @@ def _parser() -> ArgumentParser:
 
     command("repair", commands.repair)
     _add_sample_options(command("subset", commands.cut_subset, "target"), default_fraction=0.1)
+    command("unused", commands.unused_folders, "table")
     return parser
 
 

@@ -13,13 +13,13 @@ from loanloom.marts import incremental
 from loanloom.marts.build import register_marts, register_staging_views
 from loanloom.marts.star import StarSchema
 from loanloom.models import drift, risk_factors, scoring, segments
-from loanloom.operators.frames import row_counts
+from loanloom.operators.frames import literal_rows, row_counts
 from loanloom.plans import dashboard, refresh
 from loanloom.quality import audits, input_checks, integrity
 from loanloom.quality.repair import repair_double_load
 from loanloom.reports import estimates, income, payments, portfolio, watch_lists
 from loanloom.reports.cohort import Cohort
-from loanloom.schemas import TABLES
+from loanloom.schemas import TABLES, TEXT, struct
 from loanloom.sources import database
 from loanloom.sources.folder import TableFolder, Tables
 from loanloom.sources.warehouse import Warehouse
@@ -200,6 +200,12 @@ def cut_subset(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return _table_sizes(target)
 
 
+def unused_folders(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """List the folders of a table's earlier versions and unfinished writes."""
+    folders = warehouse.table(args.table).unused_folders()
+    return literal_rows(warehouse.spark, zip(folders), struct(folder=TEXT))
+
+
 def _cohort(args: Namespace) -> Cohort:
     return Cohort(args.gender, args.education, args.income_min, args.income_max)
 

@@ -25,6 +25,11 @@ def or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def one_if(condition: Column) -> Column:
+    """1 where ``condition`` holds and 0 elsewhere, for counting by adding up."""
+    return F.when(condition, 1).otherwise(0).cast("long")
+
+
 def count_where(condition: Column, weight: ColumnOrName) -> Column:
     """The total weight of the rows that meet ``condition``; null only if there are no rows at all."""
     return F.sum(F.when(condition, _column(weight)).otherwise(0))

@@ -1,7 +1,7 @@
 """Cleaning raw rows: remove repeats, then fill gaps and convert text to money and days.
 
 The order matters. Rows that differ only as missing, junk or 0 are different records, so they all survive,
-even though they look equal once they are filled. Everything here also works on a stream.
+even though they look equal once they are filled.
 """
 
 from collections.abc import Sequence

@@ -17,10 +17,12 @@ def read_raw_files(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
 
     All headers are checked here, so a file that lacks a column stops a load before anything is written.
     """
-    return {
-        name: read_csv(spark, f"{input_dir}/{layout.file_name}", layout.loaded_schema)
-        for name, layout in RAW_LAYOUTS.items()
-    }
+
+    def read(name: str) -> DataFrame:
+        layout = RAW_LAYOUTS[name]
+        return read_csv(spark, f"{input_dir}/{layout.file_name}", layout.loaded_schema)
+
+    return by_name(spark, read, RAW_LAYOUTS)
 
 
 def ingest_folder(

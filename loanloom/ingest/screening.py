@@ -1,8 +1,8 @@
 """Deciding what a load does with each input row.
 
 A ``screen_`` function takes cleaned rows, gives them their warehouse column names and adds a ``fate`` and,
-for a quarantined row, the ``reason``. Nothing is written or filtered out, so the loader, the streaming
-jobs and the reconciliation report all apply the very same rules.
+for a quarantined row, the ``reason``. No table is changed and no row removed, so the loader, the
+streaming jobs and the reconciliation report all apply the very same rules.
 """
 
 from collections.abc import Mapping, Sequence
@@ -26,6 +26,7 @@ from loanloom.schemas import (
     RAW_PREVIOUS,
     RawLayout,
 )
+from loanloom.sources.scratch import spool
 
 FATE = "fate"
 REASON = "reason"
@@ -91,7 +92,8 @@ def screen_previous_loans(
     """
     keys_from = (cleaned if raw is None else raw).withColumnsRenamed(RAW_PREVIOUS.stored_names)
     rows = cleaned.withColumnsRenamed(RAW_PREVIOUS.stored_names)
-    rows = lookup_join(rows, _BORROWER, _flag(borrowers, _BORROWER, "_parent"), keys_from=keys_from)
+    parents = _flag(borrowers, _BORROWER, "_parent")
+    rows = spool(lookup_join(rows, _BORROWER, parents, keys_from=keys_from))
     contested = duplicate_keys(rows.where("_parent"), _LOAN).withColumnRenamed("key_value", _LOAN)
     flags = _flag(stored_loans, _LOAN, "_stored"), _flag(contested, _LOAN, "_contested")
     rules = {
@@ -100,7 +102,7 @@ def screen_previous_loans(
         **_size_rules(RAW_PREVIOUS),
     }
     skips = {ALREADY_STORED: F.col("_stored").isNotNull(), ORPHAN: F.col("_parent").isNull()}
-    screened = _decide(lookup_join(rows, _LOAN, *flags, keys_from=keys_from), rules, skips)
+    screened = _decide(lookup_join(rows, _LOAN, *flags), rules, skips)
     return screened.drop("_parent", "_stored", "_contested")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.aggregates import or_zero
 from loanloom.marts.dimensions import BORROWER, LOAN
-from loanloom.operators.sizing import estimated_bytes, shuffle_partitions
+from loanloom.operators.sizing import estimated_bytes
 from loanloom.operators.skew import hot_keys, is_hot
 from loanloom.schemas import MONEY_TOTAL
 
@@ -36,12 +36,13 @@ class PaymentLayout:
     ) -> "PaymentLayout":
         """Create ``<prefix>_previous_loans`` and ``<prefix>_installments`` in the new folder ``location``.
 
-        By default there are as many buckets as shuffle partitions, or more if the payments need them.
+        By default there are as many buckets as cores, or more if the payments need them.
         """
         spark = loans.sparkSession
         if buckets is None:
-            wanted = max(math.ceil(estimated_bytes(payments) / BUCKET_BYTES), shuffle_partitions(payments))
-            buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+            needed = math.ceil(estimated_bytes(payments) / BUCKET_BYTES)
+            allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+            buckets = min(max(needed, spark.sparkContext.defaultParallelism), allowed)
 
         def save(rows: DataFrame, name: str, *partitions: str) -> DataFrame:
             writer = rows.write.partitionBy(*partitions).bucketBy(buckets, LOAN).sortBy(LOAN)

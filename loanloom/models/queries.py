@@ -41,7 +41,7 @@ def default_score_deciles(spark: SparkSession, data_dir: str, output: Warehouse
 def population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the people in the raw applications differ from the stored borrowers, per attribute."""
     folder = TableFolder(spark, data_dir)
-    return drift.population_stability(folder["borrowers"], folder["raw_applications"])
+    return drift.population_stability(raw=folder, stored=folder)
 
 
 def borrower_segments(spark: SparkSession, data_dir: str, output: Warehouse | None = None) -> DataFrame:

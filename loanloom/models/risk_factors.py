@@ -44,7 +44,7 @@ def attribute_information(star: StarSchema) -> DataFrame:
 
     As a rule of thumb, an attribute below 0.02 is of no use to a scorecard and one above 0.3 is strong.
     """
-    known = star.fact("target", *ATTRIBUTES).where(F.col("target").isin(0, 1))
+    known = star.weighted_fact("target", *ATTRIBUTES).where(F.col("target").isin(0, 1))
     return divergence(known, ATTRIBUTES, F.col("target") == 1, "information_value")
 
 

@@ -5,15 +5,15 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.operators.copies import collapse, weight_of
 from loanloom.operators.frames import literal_rows, stack
 from loanloom.operators.joins import narrowed
 from loanloom.schemas import ID, TEXT, Check, struct
 
 
 def key_counts(rows: DataFrame, column: str) -> DataFrame:
-    """Each non-null ``key_value`` of a column with its number of ``occurrences``."""
-    keys = rows.select(F.col(column).alias("key_value")).dropna()
-    return keys.groupBy("key_value").agg(F.count("*").alias("occurrences"))
+    """Each non-null ``key_value`` of a column with its number of ``occurrences``. Rows may be weighted."""
+    return collapse(rows.select(column, weight_of(rows)).dropna()).toDF("key_value", "occurrences")
 
 
 def duplicate_keys(rows: DataFrame, column: str) -> DataFrame:

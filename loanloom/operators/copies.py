@@ -10,11 +10,14 @@ from loanloom.sources.scratch import checkpoint
 COPY_NO = "copy_no"
 
 
+def weight_of(rows: DataFrame) -> Column:
+    """The ``copies`` that each row stands for, which is 1 unless the rows are weighted."""
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1).alias(COPIES)
+
+
 def collapse(rows: DataFrame) -> DataFrame:
     """One row per set of equal rows, with their number in ``copies``. Existing weights are added up."""
-    if COPIES in rows.columns:
-        return rows.groupBy(*rows.drop(COPIES).columns).agg(F.sum(COPIES).alias(COPIES))
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+    return rows.groupBy(*rows.drop(COPIES).columns).agg(F.sum(weight_of(rows)).alias(COPIES))
 
 
 def expand(rows: DataFrame, chunk: int = 10_000) -> DataFrame:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.aggregates import COPIES, count_where
+from loanloom.operators.copies import weight_of
+
 # Added to every count, so that a level found in only one group has a finite effect.
 _SMOOTHING = 0.5
 
@@ -14,15 +17,20 @@ def divergence(rows: DataFrame, attributes: Sequence[str], in_first: Column, nam
 
     p is a level's share of the rows that meet ``in_first``, and q its share of those that don't. Null is a
     level of its own. If either group is empty the sum is null, and without any rows there is no result.
+    Rows may be weighted by ``copies``.
 
     Since both kinds of share add up to 1, the logarithm can be taken of the counts instead. So the totals
     needn't be joined back to the levels, of which there may be any number.
     """
-    levels = rows.select(in_first.alias("in_first"), *(F.col(each).cast("string") for each in attributes))
+    levels = (F.col(attribute).cast("string") for attribute in attributes)
     counts = (
-        levels.unpivot("in_first", list(attributes), "attribute", "level")
+        rows.select(in_first.alias("in_first"), weight_of(rows), *levels)
+        .unpivot(["in_first", COPIES], list(attributes), "attribute", "level")
         .groupBy("attribute", "level")
-        .agg(F.count_if("in_first").alias("first"), F.count_if(~F.col("in_first")).alias("second"))
+        .agg(
+            count_where(F.col("in_first"), COPIES).alias("first"),
+            count_where(~F.col("in_first"), COPIES).alias("second"),
+        )
     )
     first, second = F.col("first") + _SMOOTHING, F.col("second") + _SMOOTHING
     log_ratio = F.log(first / second)

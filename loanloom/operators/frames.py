@@ -19,6 +19,12 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def add_up(rows: DataFrame, *key: str) -> DataFrame:
+    """Per ``key``, the sum of every other column, under its own name and type."""
+    totals = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in rows.drop(*key).schema)
+    return rows.groupBy(*key).agg(*totals)
+
+
 def row_counts(**frames: DataFrame) -> DataFrame:
     """One row that holds the number of rows of each frame, in a column named by its keyword."""
     tagged = stack({name: frame.select() for name, frame in frames.items()}, "frame")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.aggregates import COPIES, rounded_ratio
-from loanloom.operators.copies import collapse
+from loanloom.operators.copies import collapse, weight_of
 from loanloom.schemas import MONEY
 from loanloom.sources.scratch import checkpoint
 
@@ -22,8 +22,7 @@ def histogram(rows: DataFrame, value: str, bins: int, count: str, series: Sequen
     """
     if bins < 1:
         raise ValueError("A histogram needs at least one bin.")
-    kept = [name for name in (*series, value, COPIES) if name in rows.columns]
-    frequencies = checkpoint(collapse(rows.select(*kept).where(F.col(value).isNotNull())))
+    frequencies = checkpoint(collapse(rows.select(*series, value, weight_of(rows)).dropna(subset=value)))
     low, high = (F.lit(bound).cast(MONEY) for bound in frequencies.agg(F.min(value), F.max(value)).first())
 
     def edge(bins_before: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Audits of what cleaning and loading do to the raw input. None of them writes anything."""
+"""Audits of what cleaning and loading do to the raw input. None of them changes a table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.marts.build import build_marts
-from loanloom.marts.star import FACT_SOURCES, StarSchema
+from loanloom.marts.star import DIMENSIONS, FACT, FACT_SOURCES, StarSchema
 from loanloom.quality import audits, input_checks, integrity, mart_tests, repair
 from loanloom.sources.folder import TableFolder
 from loanloom.sources.warehouse import Warehouse
@@ -23,7 +23,9 @@ def warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that occur more than once in a mart, the raw applications or the raw earlier loans."""
     folder = TableFolder(spark, data_dir)
-    in_marts = input_checks.repeated_keys(StarSchema(folder), mart_tests.MART_KEYS)
+    star = StarSchema(folder)
+    marts = {name: star[name] for name in DIMENSIONS} | {FACT: star.weighted_fact(mart_tests.MART_KEYS[FACT])}
+    in_marts = input_checks.repeated_keys(marts, mart_tests.MART_KEYS)
     return in_marts.unionByName(input_checks.repeated_keys(folder, input_checks.RAW_KEYS))
 
 

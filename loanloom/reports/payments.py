@@ -12,12 +12,14 @@ from loanloom.functions.aggregates import COPIES, percentage, ratio, rounded_rat
 from loanloom.marts.dimensions import BORROWER, LOAN, payment_profile
 from loanloom.marts.star import StarSchema
 from loanloom.operators.copies import collapse
+from loanloom.operators.frames import add_up
 from loanloom.operators.histogram import histogram
 from loanloom.operators.joins import lookup_join
 from loanloom.operators.ranking import ascending, top_k, top_k_per_group
 from loanloom.operators.sampling import DEFAULT_SEED, sample_n
 from loanloom.operators.sizing import is_small
 from loanloom.reports.cohort import DEFAULT_COHORT, Cohort
+from loanloom.sources.scratch import spool
 
 PAYMENT_COLUMNS = (LOAN, "installment_amount", "payment_amount", "days_late")
 RANK = "lateness_rank"
@@ -47,12 +49,7 @@ def lateness_totals(payments: DataFrame, loans: DataFrame) -> DataFrame:
     totals = [F.sum("days_late").alias("total_days"), F.count("days_late").alias("known_days")]
     if is_small(owners):
         return payments.join(owners, LOAN).groupBy(BORROWER).agg(*totals)
-    return add_up_totals(payments.groupBy(LOAN).agg(*totals).join(owners, LOAN))
-
-
-def add_up_totals(totals: DataFrame) -> DataFrame:
-    """Combine any number of ``lateness_totals`` per borrower into one."""
-    return totals.groupBy(BORROWER).agg(*(F.sum(name).alias(name) for name in ("total_days", "known_days")))
+    return add_up(payments.groupBy(LOAN).agg(*totals).join(owners, LOAN).drop(LOAN), BORROWER)
 
 
 def borrower_mean() -> Column:
@@ -77,9 +74,10 @@ def beside_borrower_mean(star: StarSchema) -> DataFrame:
     return joined.select("installment_id", BORROWER, *PAYMENT_COLUMNS, "avg_days_late_per_borrower")
 
 
-def mean_lateness(star: StarSchema) -> DataFrame:
-    """``avg_days_late``, to two places, for each borrower with payments."""
-    totals = lateness_totals(*_history(star))
+def mean_lateness(star: StarSchema, loans: DataFrame | None = None) -> DataFrame:
+    """``avg_days_late``, to two places, for each borrower with payments on ``loans``, or on any loan."""
+    payments, all_loans = _history(star)
+    totals = lateness_totals(payments, all_loans if loans is None else loans)
     return totals.select(BORROWER, rounded_ratio("total_days", "known_days").alias("avg_days_late"))
 
 
@@ -105,7 +103,13 @@ def cohort_most_delayed(star: StarSchema, cohort: Cohort = DEFAULT_COHORT, k: in
 def cohort_behavior(star: StarSchema, cohort: Cohort = DEFAULT_COHORT, limit: int = 500) -> DataFrame:
     """The cohort's ``limit`` most delayed payments, at most three per borrower, with the borrower's mean."""
     order = [F.desc_nulls_first("days_late"), BORROWER, RANK]
-    joined = cohort_most_delayed(star, cohort).join(mean_lateness(star), BORROWER)
+    contenders = cohort_most_delayed(star, cohort)
+    loans = star.staged("previous_loans").select(LOAN, BORROWER)
+    if not is_small(loans):
+        # Everyone's means would take a second shuffle of the history, so work out only those that are shown.
+        contenders = spool(contenders.orderBy(*order).limit(limit))
+        loans = spool(lookup_join(loans, BORROWER, contenders.select(BORROWER), how="left_semi"))
+    joined = contenders.join(mean_lateness(star, loans), BORROWER)
     return joined.select(BORROWER, *PAYMENT_COLUMNS, "avg_days_late", RANK).orderBy(*order).limit(limit)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.aggregates import COPIES, count_where, money_total, or_zero, rounded_ratio
 from loanloom.marts.dimensions import BORROWER
 from loanloom.marts.star import StarSchema
+from loanloom.operators.frames import add_up
 from loanloom.operators.ranking import top_k_per_group
 from loanloom.reports.cohort import ALL, INCOME_STEP
 from loanloom.reports.payments import leaderboard_order, mean_lateness
@@ -29,9 +30,7 @@ def kpis(star: StarSchema, settings: DataFrame) -> DataFrame:
     }
     fact = star.weighted_fact(*_PROFILE, "target", "loan_amount")
     per_profile = fact.groupBy(*_PROFILE).agg(*(total.alias(name) for name, total in sums.items()))
-    per_cohort = (
-        _in_each_cohort(per_profile, settings).groupBy("cohort_id").agg(*(F.sum(n).alias(n) for n in sums))
-    )
+    per_cohort = add_up(_in_each_cohort(per_profile, settings).select("cohort_id", *sums), "cohort_id")
     return settings.join(per_cohort, "cohort_id", "left").select(
         "cohort_id",
         or_zero("applications").alias("total_applications"),
@@ -95,13 +94,11 @@ def look_up(cells: DataFrame, settings: DataFrame) -> DataFrame:
     """
     for label, is_for_all in (("gender", "all_genders"), ("education", "all_educations")):
         cells = cells.withColumn(label, F.when(F.col(is_for_all), ALL).otherwise(F.nullif(label, F.lit(ALL))))
-    totals = ("applications", "known_targets", "defaults", "total_loan_amount")
-    per_cohort = (
+    within_range = (
         cells.withColumn("step", _step("income_high"))
         .join(_by_step(settings), ["gender", "education", "step"])
         .where(F.col("income_low") >= F.col("income_min"))
-        .groupBy("cohort_id")
-        .agg(*(F.sum(name).alias(name) for name in totals))
+        .select("cohort_id", "applications", "known_targets", "defaults", "total_loan_amount")
     )
     figures = {
         "total_applications": or_zero("applications"),
@@ -110,7 +107,7 @@ def look_up(cells: DataFrame, settings: DataFrame) -> DataFrame:
         "total_loan_amount": or_zero("total_loan_amount").cast(MONEY_TOTAL),
     }
     is_on_steps = (F.col("income_min") % INCOME_STEP == 0) & (F.col("income_max") % INCOME_STEP == 0)
-    return settings.join(per_cohort, "cohort_id", "left").select(
+    return settings.join(add_up(within_range, "cohort_id"), "cohort_id", "left").select(
         "cohort_id", *(F.when(is_on_steps, figure).alias(name) for name, figure in figures.items())
     )
 

@@ -29,12 +29,13 @@ def read_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     Gives per file the ``positions`` of the columns, counted from 1, and its ``missing_columns``. A file
     without a header misses them all. Of a name that occurs twice, the first counts.
     """
-    header = F.max(F.when(F.col("line_no") == 1, F.col("line_text")))
-    names = F.transform(split_fields(F.coalesce(header, F.lit(""))), unquote)
+    names = F.transform(split_fields(F.coalesce("line_text", F.lit(""))), unquote)
     wanted = F.lit([name.upper() for name in columns])
     return (
-        lines.groupBy("file_id")
-        .agg(names.alias("names"))
+        lines.select("file_id")
+        .distinct()
+        .join(lines.where(F.col("line_no") == 1), "file_id", "left")
+        .withColumn("names", names)
         .select(
             "file_id",
             F.transform(wanted, lambda name: F.array_position("names", name).cast("int")).alias("positions"),

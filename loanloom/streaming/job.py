@@ -47,7 +47,7 @@ class StreamingJob(ABC):
     name: str
     # The tables that the job reads from the inbox.
     inputs: tuple[str, ...]
-    output_mode = "append"
+    # Whether ``transform`` aggregates. A batch then holds the groups that have changed.
     keeps_state = False
 
     def __init__(self, warehouse: Warehouse, inbox: Inbox):
@@ -80,7 +80,7 @@ class StreamingJob(ABC):
                 self.write(rows, Batch(self.name, number))
 
         writer = (
-            stream.writeStream.outputMode(self.output_mode)
+            stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.warehouse.location}/streams/{self.name}/progress")
             .foreachBatch(write_batch)
         )

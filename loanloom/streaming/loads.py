@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.aggregates import money_total
 from loanloom.ingest import screening
-from loanloom.ingest.cleaning import clean, clean_values
+from loanloom.ingest.cleaning import clean_values
 from loanloom.marts.dimensions import BORROWER, LOAN
 from loanloom.operators.joins import lookup_join
 from loanloom.schemas import RAW_APPLICATIONS, RAW_PAYMENTS
 from loanloom.sources.warehouse import Batch
+from loanloom.streaming.cleaning import clean_stream
 from loanloom.streaming.job import StreamingJob
 
 
@@ -21,7 +22,7 @@ class PaymentLoad(StreamingJob):
     keeps_state = True
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return clean(raw, RAW_PAYMENTS)
+        return clean_stream(raw, RAW_PAYMENTS)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         screened = screening.screen_payments(rows, self.warehouse["previous_loans"])
@@ -63,7 +64,7 @@ class PaymentMatcher(StreamingJob):
     keeps_state = True
 
     def transform(self, raw_payments: DataFrame, raw_previous: DataFrame) -> DataFrame:
-        payments = clean(raw_payments.dropna(subset="sk_id_prev"), RAW_PAYMENTS)
+        payments = clean_stream(raw_payments.dropna(subset="sk_id_prev"), RAW_PAYMENTS)
         loans = raw_previous.select("sk_id_prev").dropna()
         both = payments.withColumn("is_loan", F.lit(False)).unionByName(
             loans.withColumn("is_loan", F.lit(True)), allowMissingColumns=True

@@ -17,7 +17,6 @@ class CreditProfile(StreamingJob):
 
     name = "credit_profile"
     inputs = ("bureau_records",)
-    output_mode = "update"
     keeps_state = True
 
     def transform(self, bureau_records: DataFrame) -> DataFrame:

@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions import parsing
-from loanloom.functions.aggregates import money_total, percentage, rounded_mean
+from loanloom.functions.aggregates import one_if, or_zero, rounded_ratio
 from loanloom.ingest import screening
-from loanloom.ingest.cleaning import clean
 from loanloom.marts.dimensions import BORROWER
+from loanloom.operators.frames import add_up
 from loanloom.operators.joins import lookup_join
 from loanloom.operators.ranking import top_k_per_group
 from loanloom.reports import payments
 from loanloom.reports.payments import PAYMENT_COLUMNS, RANK
-from loanloom.schemas import RAW_APPLICATIONS, RAW_BUREAU, RAW_PAYMENTS, Kind
+from loanloom.schemas import MONEY_TOTAL, RAW_APPLICATIONS, RAW_BUREAU, RAW_PAYMENTS, Kind
 from loanloom.sources.scratch import cached, spool
 from loanloom.sources.warehouse import Batch, Warehouse
+from loanloom.streaming.cleaning import clean_stream
 from loanloom.streaming.job import Inbox, StreamingJob
 from loanloom.streaming.upserts import KeyedTable
 
@@ -26,19 +27,30 @@ class IncomingKpis(StreamingJob):
 
     name = "incoming_kpis"
     inputs = ("raw_applications",)
-    output_mode = "complete"
     keeps_state = True
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return screening.accepted(screening.screen_applications(clean(raw, RAW_APPLICATIONS))).agg(
-            F.count("*").alias("total_applications"),
-            percentage("target").alias("default_rate_pct"),
-            rounded_mean("income").alias("avg_income"),
-            F.sum("target").alias("total_defaults"),
+        return screening.accepted(screening.screen_applications(clean_stream(raw, RAW_APPLICATIONS))).select(
+            F.lit(1).cast("long").alias("total_applications"),
+            F.col("income").cast(MONEY_TOTAL).alias("total_income"),
+            F.col("target").cast("long").alias("total_defaults"),
         )
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.table().replace(rows, batch)
+        table = self.table()
+        if table.exists():
+            rows = rows.unionByName(table.read().select(*rows.columns))
+        figures = add_up(rows).select(
+            or_zero("total_applications").alias("total_applications"),
+            rounded_ratio(F.col("total_defaults") * 100, "total_applications").alias("default_rate_pct"),
+            rounded_ratio("total_income", "total_applications").alias("avg_income"),
+            "total_defaults",
+            "total_income",
+        )
+        table.replace(figures, batch)
+
+    def read(self) -> DataFrame:
+        return self.table().read().drop("total_income")
 
 
 class DailyPayments(StreamingJob):
@@ -46,23 +58,19 @@ class DailyPayments(StreamingJob):
 
     name = "daily_payments"
     inputs = ("raw_payments",)
-    output_mode = "update"
     keeps_state = True
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return (
-            clean(raw.dropna(subset="recorded_at"), RAW_PAYMENTS, apart_by=["recorded_at"])
-            .groupBy(F.to_date("recorded_at").alias("recorded_on"))
-            .agg(
-                F.count("*").alias("payments"),
-                F.count_if(F.col("amt_payment") < F.col("amt_instalment")).alias("short_payments"),
-                money_total("amt_instalment").alias("total_due"),
-                money_total("amt_payment").alias("total_paid"),
-            )
+        return clean_stream(raw.dropna(subset="recorded_at"), RAW_PAYMENTS, apart_by=["recorded_at"]).select(
+            F.to_date("recorded_at").alias("recorded_on"),
+            F.lit(1).cast("long").alias("payments"),
+            one_if(F.col("amt_payment") < F.col("amt_instalment")).alias("short_payments"),
+            or_zero("amt_instalment").cast(MONEY_TOTAL).alias("total_due"),
+            or_zero("amt_payment").cast(MONEY_TOTAL).alias("total_paid"),
         )
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        KeyedTable(self.table(), "recorded_on").upsert(rows, batch)
+        KeyedTable(self.table(), "recorded_on").add(rows, batch)
 
     def read(self) -> DataFrame:
         return KeyedTable(self.table(), "recorded_on").read()
@@ -86,7 +94,8 @@ class BureauDeliveryQuality(StreamingJob):
 
     def transform(self, raw: DataFrame) -> DataFrame:
         credit, overdue = map(F.col, RAW_BUREAU.amounts)
-        week = F.date_add(F.lit(self._first_week), (F.col("delivery_no") - 1) * 7)
+        day_recorded = F.datediff("recorded_at", F.lit(self._first_week))
+        first_day_of_week = (F.col("delivery_no").cast("long") - 1) * 7
 
         def is_bad(text: Column) -> Column:
             is_usable = F.coalesce(parsing.fits(parsing.parse_number(text), Kind.AMOUNT), F.lit(False))
@@ -97,7 +106,7 @@ class BureauDeliveryQuality(StreamingJob):
             "sk_id_curr",
             (parsing.is_missing(credit) | parsing.is_missing(overdue)).alias("has_missing_amount"),
             (is_bad(credit) | is_bad(overdue)).alias("has_bad_amount"),
-            (F.to_date("recorded_at") < week).alias("is_late"),
+            (day_recorded < first_day_of_week).alias("is_late"),
         )
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
@@ -111,11 +120,11 @@ class BureauDeliveryQuality(StreamingJob):
             "late_rows": F.col("is_late"),
         }
         tally = lookup_join(rows, "sk_id_curr", self._known).select(
-            "delivery_no", *(F.when(applies, 1).otherwise(0).alias(name) for name, applies in counted.items())
+            "delivery_no", *(one_if(applies).alias(name) for name, applies in counted.items())
         )
         if self.table().exists():
             tally = tally.unionByName(self.read())
-        self.table().replace(tally.groupBy("delivery_no").agg(*(F.sum(n).alias(n) for n in counted)), batch)
+        self.table().replace(add_up(tally, "delivery_no"), batch)
 
 
 class PaymentBehavior(StreamingJob):
@@ -149,6 +158,6 @@ class PaymentBehavior(StreamingJob):
         """A batch's totals and worst payments, combined with its borrowers' summaries from ``before``."""
         contenders = worst.unionByName(before.select(BORROWER, F.inline("worst"))).drop(RANK)
         return (
-            payments.add_up_totals(totals.unionByName(before.drop("worst"))),
+            add_up(totals.unionByName(before.drop("worst")), BORROWER),
             top_k_per_group(contenders, [BORROWER], payments.lateness_order(), self.k, RANK),
         )

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.operators.frames import add_up
 from loanloom.operators.ranking import top_k_per_group
+from loanloom.sources.scratch import cached
 from loanloom.sources.warehouse import Batch, Table
 
 _BATCH_NO = "batch_no"
@@ -29,6 +31,13 @@ class KeyedTable:
         else:
             self.table.append(changed, batch)
 
+    def add(self, increments: DataFrame, batch: Batch) -> None:
+        """Add any number of rows per key to a table whose other columns are all running totals."""
+        with cached(add_up(increments, self.key)) as totals:
+            if self.table.exists():
+                totals = add_up(totals.unionByName(self.read(keys=totals)), self.key)
+            self.upsert(totals, batch)
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key is in ``keys``."""
         rows = self.table.read()

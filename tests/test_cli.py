@@ -103,3 +103,10 @@ def test_a_stream_catches_up_and_stops(spark, warehouse, tmp_path, capsys):
     records.write.parquet(str(tmp_path / "inbox" / "bureau_records" / "monday"))
     run(warehouse, "stream", tmp_path / "inbox", "credit_profile")
     assert "12.50" in capsys.readouterr().out
+
+
+def test_the_folders_of_replaced_versions_are_listed(spark, warehouse, capsys):
+    for _ in range(3):
+        warehouse.publish("numbers", spark.range(1))
+    run(warehouse, "unused", "numbers")
+    assert capsys.readouterr().out.count("/numbers/data/") == 2

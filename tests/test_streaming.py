@@ -81,6 +81,17 @@ def test_a_stream_with_a_replayed_batch_equals_the_batch_job(awkward, tmp_path,
     assert_same_rows(result_of(job(warehouse, inbox)), BATCH_EQUIVALENTS[job](awkward).collect())
 
 
+def test_copies_are_combined_before_the_shuffle_and_remembered_on_disk(warehouse, inbox, capsys):
+    deliver(inbox, "raw_payments", [(1, "5", "5", "0")] * 100)
+    running = PaymentLoad(warehouse, inbox).start()
+    running.awaitTermination()
+    running.explain()
+    assert "partial_min" in capsys.readouterr().out.partition("Exchange")[2]
+    (state,) = running.lastProgress.stateOperators
+    assert state.numRowsTotal == 1
+    assert "rocksdbSstFileSize" in state.customMetrics
+
+
 def test_oversize_payments_are_quarantined_once(spark, warehouse, inbox):
     warehouse.table("previous_loans").append(frame(spark, "previous_loans", [(1, 1)]))
     for spelling in ("1e13", "10e12"):
