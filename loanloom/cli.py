@@ -6,8 +6,8 @@ from collections.abc import Callable, Sequence
 from loanloom import commands
 from loanloom.operators.sampling import DEFAULT_SEED
 from loanloom.reports.cohort import DEFAULT_COHORT
+from loanloom.scratch import checkpoint
 from loanloom.session import create_session
-from loanloom.sources.scratch import checkpoint
 from loanloom.sources.warehouse import Warehouse
 
 
@@ -65,6 +65,7 @@ def _parser() -> ArgumentParser:
 
     command("repair", commands.repair)
     _add_sample_options(command("subset", commands.cut_subset, "target"), default_fraction=0.1)
+    command("compact", commands.compact, "table")
     command("unused", commands.unused_folders, "table")
     return parser
 

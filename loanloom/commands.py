@@ -200,6 +200,12 @@ def cut_subset(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return _table_sizes(target)
 
 
+def compact(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Rewrite a table of many small files, and list the folders that it no longer needs."""
+    warehouse.table(args.table).compact()
+    return unused_folders(warehouse, args)
+
+
 def unused_folders(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """List the folders of a table's earlier versions and unfinished writes."""
     folders = warehouse.table(args.table).unused_folders()

@@ -31,9 +31,9 @@ from loanloom.schemas import (
     RawLayout,
     TableSpec,
 )
+from loanloom.scratch import checkpoint
 from loanloom.session import side_by_side
 from loanloom.sources.folder import Tables
-from loanloom.sources.scratch import checkpoint
 from loanloom.sources.warehouse import Batch, PendingWrite, Table, Warehouse
 
 # The input that each table is filled from.

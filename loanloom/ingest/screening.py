@@ -26,7 +26,7 @@ from loanloom.schemas import (
     RAW_PREVIOUS,
     RawLayout,
 )
-from loanloom.sources.scratch import spool
+from loanloom.scratch import spool
 
 FATE = "fate"
 REASON = "reason"

@@ -10,8 +10,8 @@ from loanloom.ingest.constraints import enforce_constraints
 from loanloom.ingest.loader import with_serial_ids
 from loanloom.operators.joins import lookup_join
 from loanloom.schemas import BORROWERS, EMPLOYMENT, LOAN_APPLICATIONS, RAW_APPLICATIONS, TableSpec
+from loanloom.scratch import checkpoint, spool
 from loanloom.session import side_by_side
-from loanloom.sources.scratch import checkpoint, spool
 from loanloom.sources.warehouse import Batch, Warehouse
 
 VERDICTS = "delivery_verdicts"

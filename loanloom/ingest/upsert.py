@@ -10,7 +10,7 @@ from loanloom.operators.joins import narrowed
 from loanloom.operators.merge import CHANGE_TYPE, replace_keys, with_change_type
 from loanloom.operators.ranking import first_per_key
 from loanloom.schemas import BORROWERS, RAW_APPLICATIONS
-from loanloom.sources.scratch import spool
+from loanloom.scratch import spool
 from loanloom.sources.warehouse import Batch, Warehouse
 
 # The source's own time decides first, so a row that merely arrives late never beats a newer one.

@@ -23,8 +23,8 @@ from loanloom.operators.frames import union_all
 from loanloom.operators.joins import lookup_join, narrowed
 from loanloom.operators.merge import CHANGE_TYPE, replace_keys, with_change_type
 from loanloom.operators.sizing import is_small
+from loanloom.scratch import spool
 from loanloom.session import by_name
-from loanloom.sources.scratch import spool
 from loanloom.sources.warehouse import Snapshot, Warehouse
 
 

@@ -13,18 +13,13 @@ from loanloom.marts.star import (
     DIM_PREVIOUS_LOAN_SUMMARY,
     FACT,
     FACT_SOURCES,
-    StarSchema,
+    open_star,
 )
+from loanloom.scratch import new_folder
 from loanloom.sources.folder import TableFolder
-from loanloom.sources.scratch import new_folder
 from loanloom.sources.warehouse import Warehouse
 
 
-def open_star(spark: SparkSession, data_dir: str) -> StarSchema:
-    """The star schema over a folder's stored tables, derived on demand."""
-    return StarSchema(TableFolder(spark, data_dir))
-
-
 def stg_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging view of the borrowers."""
     return open_star(spark, data_dir).staged("borrowers")

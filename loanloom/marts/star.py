@@ -7,7 +7,7 @@ stored tables or on the published marts.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.aggregates import COPIES, or_zero
@@ -16,7 +16,7 @@ from loanloom.marts.dimensions import BORROWER
 from loanloom.operators.copies import collapse
 from loanloom.operators.joins import lookup_join, star_join
 from loanloom.schemas import TABLES
-from loanloom.sources.folder import Tables
+from loanloom.sources.folder import TableFolder, Tables
 
 DIM_BORROWERS = "dim_borrowers"
 DIM_EMPLOYMENT = "dim_employment"
@@ -109,13 +109,13 @@ class StarSchema:
         if FACT in self.built:
             return self.fact(*columns).withColumn(COPIES, F.lit(1).cast("long"))
         applications = self.staged("loan_applications").select(*_among(columns, APPLICATION_COLUMNS))
-        job_columns = _among(columns, JOB_COLUMNS)
-        jobs = collapse(self[DIM_EMPLOYMENT].select(*job_columns)).withColumnRenamed(COPIES, "jobs")
+        jobs = self[DIM_EMPLOYMENT].select(*_among(columns, JOB_COLUMNS))
+        job_counts, lookups = collapse(jobs).withColumnRenamed(COPIES, "jobs"), self._lookups(columns)
         copies = F.coalesce("jobs", F.lit(1))
-        if job_columns == [BORROWER]:
-            joined = lookup_join(applications, BORROWER, *self._lookups(columns), jobs)
+        if jobs.columns == [BORROWER]:
+            joined = lookup_join(applications, BORROWER, *lookups, job_counts)
         else:
-            joined = star_join(collapse(applications), BORROWER, self._lookups(columns), jobs)
+            joined = star_join(collapse(applications), BORROWER, lookups, job_counts, (applications, jobs))
             copies *= F.col(COPIES)
         return joined.select(*_filled(columns), copies.alias(COPIES))
 
@@ -146,6 +146,11 @@ class StarSchema:
         ]
 
 
+def open_star(spark: SparkSession, data_dir: str) -> StarSchema:
+    """The star schema over a folder's stored tables, derived on demand."""
+    return StarSchema(TableFolder(spark, data_dir))
+
+
 def _among(wanted: Sequence[str], offered: Sequence[str]) -> list[str]:
     """The join key, and those of the offered columns that are wanted."""
     return [BORROWER, *(name for name in offered if name in wanted and name != BORROWER)]

@@ -5,7 +5,7 @@ What they save goes to ``output``, or else to a new warehouse in the cluster's s
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.marts.queries import open_star
+from loanloom.marts.star import open_star
 from loanloom.models import drift, risk_factors, scoring, segments
 from loanloom.sources.folder import TableFolder
 from loanloom.sources.warehouse import Warehouse

@@ -16,7 +16,7 @@ from loanloom.operators.divergence import divergence
 from loanloom.operators.frames import literal_rows
 from loanloom.operators.separation import area_under_curve
 from loanloom.schemas import MONEY_TOTAL, TEXT, struct
-from loanloom.sources.scratch import cached, checkpoint
+from loanloom.scratch import cached, checkpoint
 
 MEASURES = ("income", "loan_amount", *CREDIT_MEASURES, "previous_loan_count", "total_previous_loan_amount")
 ATTRIBUTES = ("gender", "education", "family_status", "occupation_type")

@@ -18,7 +18,7 @@ from loanloom.operators.joins import lookup_join
 from loanloom.operators.numbering import with_tile
 from loanloom.operators.ranking import ascending, first_per_key
 from loanloom.operators.separation import area_under_curve
-from loanloom.sources.scratch import spool
+from loanloom.scratch import spool
 from loanloom.sources.warehouse import Warehouse
 
 SCORES_TABLE = "default_scores"

@@ -14,7 +14,7 @@ from loanloom.operators.copies import collapse
 from loanloom.operators.frames import literal_rows
 from loanloom.operators.sampling import DEFAULT_SEED
 from loanloom.schemas import ID, INT, struct
-from loanloom.sources.scratch import checkpoint
+from loanloom.scratch import checkpoint
 from loanloom.sources.warehouse import Warehouse
 
 MEASURES = ("income", "total_credit_amount", "total_overdue_amount", "previous_loan_count")

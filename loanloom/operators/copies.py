@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.aggregates import COPIES
 from loanloom.operators.sizing import shuffle_partitions
-from loanloom.sources.scratch import checkpoint
+from loanloom.scratch import checkpoint
 
 COPY_NO = "copy_no"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.aggregates import COPIES, rounded_ratio
 from loanloom.operators.copies import collapse, weight_of
 from loanloom.schemas import MONEY
-from loanloom.sources.scratch import checkpoint
+from loanloom.scratch import checkpoint
 
 
 def histogram(rows: DataFrame, value: str, bins: int, count: str, series: Sequence[str] = ()) -> DataFrame:

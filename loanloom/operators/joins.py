@@ -50,14 +50,24 @@ def lookup_join(
     return _chain(_with_slice(rows, key, hot, cut=hot), copied, [key, _SLICE], how).drop(_SLICE)
 
 
-def star_join(rows: DataFrame, key: str, lookups: Sequence[DataFrame], details: DataFrame) -> DataFrame:
-    """Left-join ``rows`` to ``lookups`` and to ``details``, which may hold any number of rows per key."""
+def star_join(
+    rows: DataFrame,
+    key: str,
+    lookups: Sequence[DataFrame],
+    details: DataFrame,
+    keys_from: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """Left-join ``rows`` to ``lookups`` and to ``details``, which may hold any number of rows per key.
+
+    ``keys_from`` can name two cheaper frames with exactly the keys of ``rows`` and of ``details``.
+    """
     partners = [*lookups, details.where(F.col(key).isNotNull())]
     if all(map(is_small, partners)):
         return _chain(rows, partners, [key], "left")
 
-    *lookups, details = _narrow_all(partners, key, rows)
-    hot_in_rows, hot_in_details = hot_keys(rows, key), hot_keys(details, key)
+    row_keys, detail_keys = keys_from or (rows, details)
+    hot_in_rows, hot_in_details = hot_keys(row_keys, key), hot_keys(detail_keys.dropna(subset=key), key)
+    *lookups, details = _narrow_all(partners, key, row_keys)
     hot = hot_in_rows | {value: max(n, hot_in_rows.get(value, 1)) for value, n in hot_in_details.items()}
     if not hot:
         return _chain(rows, [*lookups, details], [key], "left")

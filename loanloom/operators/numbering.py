@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.aggregates import COPIES
-from loanloom.sources.scratch import checkpoint
+from loanloom.scratch import checkpoint
 
 _PARTITION = "_partition"
 _BEFORE = "_before"

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.copies import COPY_NO, collapse, expand
-from loanloom.sources.scratch import checkpoint
+from loanloom.scratch import checkpoint
 
 DEFAULT_SEED = 42
 

@@ -12,8 +12,8 @@ from loanloom.operators.frames import stack, union_all
 from loanloom.reports import income, payments, portfolio, watch_lists
 from loanloom.reports.cohort import DEFAULT_COHORT, Cohort
 from loanloom.schemas import MONEY_TOTAL
+from loanloom.scratch import checkpoint
 from loanloom.session import by_name, side_by_side
-from loanloom.sources.scratch import checkpoint
 from loanloom.sources.warehouse import Warehouse
 
 # How many applications the dashboard's explorer shows.

@@ -6,7 +6,7 @@ They write to ``output``, or else to a new warehouse in the cluster's shared fol
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.marts.build import build_marts
-from loanloom.marts.queries import open_star
+from loanloom.marts.star import open_star
 from loanloom.plans import dashboard, refresh
 from loanloom.reports import saved_cohorts
 from loanloom.reports.cohort import DEFAULT_COHORT, Cohort

@@ -21,8 +21,8 @@ from loanloom.schemas import (
     PREVIOUS_LOANS,
     TableSpec,
 )
+from loanloom.scratch import checkpoint, spool
 from loanloom.session import side_by_side
-from loanloom.sources.scratch import checkpoint, spool
 from loanloom.sources.warehouse import Batch, PendingWrite, Warehouse
 
 _OTHER_TABLES = (LOAN_APPLICATIONS, BUREAU_RECORDS, INSTALLMENTS)

@@ -19,7 +19,7 @@ from loanloom.operators.ranking import ascending, top_k, top_k_per_group
 from loanloom.operators.sampling import DEFAULT_SEED, sample_n
 from loanloom.operators.sizing import is_small
 from loanloom.reports.cohort import DEFAULT_COHORT, Cohort
-from loanloom.sources.scratch import spool
+from loanloom.scratch import spool
 
 PAYMENT_COLUMNS = (LOAN, "installment_amount", "payment_amount", "days_late")
 RANK = "lateness_rank"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.marts.queries import open_star
+from loanloom.marts.star import open_star
 from loanloom.operators.frames import stack
 from loanloom.operators.sampling import DEFAULT_SEED
 from loanloom.reports import estimates, income, lateness, payments, portfolio, saved_cohorts, watch_lists

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loanloom.sources.scratch import spool
+from loanloom.scratch import spool
 
 # Any number of complete fields, then a quoted one that isn't closed. Only a field's first quote opens it.
 _ENDS_IN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]++|"")*+\z'

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.schemas import LOAN_APPLICATIONS, RAW_APPLICATIONS
+from loanloom.scratch import checkpoint
 from loanloom.sources import csv_lines
 from loanloom.sources.database import Database, embedded_database
 from loanloom.sources.folder import TableFolder
-from loanloom.sources.scratch import checkpoint
 from loanloom.sources.warehouse import Warehouse
 
 

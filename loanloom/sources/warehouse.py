@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanloom.schemas import TABLES
+from loanloom.scratch import new_folder
 from loanloom.sources.filesystem import FileSystem
 from loanloom.sources.folder import TableFolder
-from loanloom.sources.scratch import new_folder
 
 
 class TableNotFoundError(LookupError):
@@ -174,6 +174,10 @@ class Table:
         applied = {**current.applied, batch.source: batch.number} if batch else current.applied
         return PendingWrite(self, _Manifest(current.version + 1, schema, folders, applied, notes or {}))
 
+    def compact(self) -> None:
+        """Rewrite the small files of many appends, such as a stream's, as one folder of large ones."""
+        self.write(self.read(), replace=True, notes=self.notes).publish()
+
     def unused_folders(self) -> list[str]:
         """The data of earlier versions and unfinished writes, for a retention job to clear."""
         used = self._manifest().folders

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.operators.frames import literal_rows
 from loanloom.schemas import SCHEMAS
+from loanloom.scratch import cached
 from loanloom.sources.filesystem import FileSystem
-from loanloom.sources.scratch import cached
 from loanloom.sources.warehouse import Batch, Table, Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"

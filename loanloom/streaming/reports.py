@@ -15,7 +15,7 @@ from loanloom.operators.ranking import top_k_per_group
 from loanloom.reports import payments
 from loanloom.reports.payments import PAYMENT_COLUMNS, RANK
 from loanloom.schemas import MONEY_TOTAL, RAW_APPLICATIONS, RAW_BUREAU, RAW_PAYMENTS, Kind
-from loanloom.sources.scratch import cached, spool
+from loanloom.scratch import cached, spool
 from loanloom.sources.warehouse import Batch, Warehouse
 from loanloom.streaming.cleaning import clean_stream
 from loanloom.streaming.job import Inbox, StreamingJob

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.frames import add_up
 from loanloom.operators.ranking import top_k_per_group
-from loanloom.sources.scratch import cached
+from loanloom.scratch import cached
 from loanloom.sources.warehouse import Batch, Table
 
 _BATCH_NO = "batch_no"

@@ -110,3 +110,5 @@ def test_the_folders_of_replaced_versions_are_listed(spark, warehouse, capsys):
         warehouse.publish("numbers", spark.range(1))
     run(warehouse, "unused", "numbers")
     assert capsys.readouterr().out.count("/numbers/data/") == 2
+    run(warehouse, "compact", "numbers")
+    assert capsys.readouterr().out.count("/numbers/data/") == 3

@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from loanloom.marts.sql import FACT_LOAN_APPLICATIONS
-from loanloom.marts.star import StarSchema
+from loanloom.marts.star import StarSchema, open_star
 from loanloom.models import queries, risk_factors, scoring, segments
 from loanloom.models.sql import LABELLED_APPLICATIONS
 from loanloom.schemas import TABLES
@@ -80,7 +80,7 @@ def test_every_application_is_scored_by_the_saved_model(spark, data_dir, warehou
     assert all(0 <= row[3] <= 1 for row in scores)
 
     model = PipelineModel.load(warehouse[scoring.QUALITY_TABLE].first().model)
-    inputs = scoring.model_inputs(queries.open_star(spark, data_dir))
+    inputs = scoring.model_inputs(open_star(spark, data_dir))
     assert_same_rows(scoring.score(model, inputs).drop("target").collect(), scores)
 
 

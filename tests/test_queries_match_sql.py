@@ -1,6 +1,7 @@
 """Every query with a fully determined result returns exactly what its plain SQL statement does."""
 
 import inspect
+from collections.abc import Callable
 from importlib import import_module
 
 import pytest
@@ -9,18 +10,32 @@ from tests.support import assert_matches_sql
 
 PACKAGES = ("sources", "ingest", "marts", "quality", "reports", "models", "plans")
 
+# Queries whose rows are partly open. Each has a test of its own against brute force or held-out rows.
+WITHOUT_SQL = {
+    *("load_employment", "load_bureau", "load_installments"),
+    *("sample_fraction", "sample_by_borrower", "due_vs_paid_sample"),
+    *("approx_sample_rates", "approx_income_cutpoints", "approx_lateness_percentiles"),
+    *("approx_distinct_loans", "approx_heavy_keys"),
+    *("default_logistic_fit", "default_scores", "default_score_deciles", "borrower_segments"),
+}
 
-def queries_with_sql() -> list:
-    """Pair each function in a ``queries`` module with the constant of its name in the ``sql`` module."""
-    pairs = []
+
+def all_queries() -> dict[str, tuple[Callable, str | None]]:
+    """Each function of a ``queries`` module, with the constant of its name in the ``sql`` module."""
+    found = {}
     for package in PACKAGES:
         queries, statements = (import_module(f"loanloom.{package}.{name}") for name in ("queries", "sql"))
         for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and hasattr(statements, name.upper()):
-                pairs.append(pytest.param(query, getattr(statements, name.upper()), id=name))
-    return pairs
+            if query.__module__ == queries.__name__ and not name.startswith("_"):
+                found[name] = query, getattr(statements, name.upper(), None)
+    return found
+
+
+QUERIES = all_queries()
 
 
-@pytest.mark.parametrize(("query", "sql"), queries_with_sql())
-def test_query_matches_sql(spark, data_dir, query, sql):
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
+def test_query_matches_sql(spark, data_dir, name):
+    query, sql = QUERIES[name]
+    assert sql, "A query needs either SQL or a test of its own."
     assert_matches_sql(query(spark, data_dir), sql, data_dir)

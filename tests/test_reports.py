@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanloom.marts.build import build_marts
-from loanloom.marts.star import StarSchema
+from loanloom.marts.star import StarSchema, open_star
 from loanloom.plans import dashboard
 from loanloom.plans import sql as plans_sql
 from loanloom.reports import income, payments, portfolio, queries, saved_cohorts, sql, watch_lists
@@ -96,7 +96,7 @@ def test_the_dashboards_result_sets_replace_the_last_ones(built, awkward_dir, wa
 
 
 def test_the_payment_pages_charts_summarize_its_records(spark, sample_data, warehouse):
-    dashboard.publish_payment_page(queries.open_star(spark, str(sample_data / "sf0.01")), warehouse)
+    dashboard.publish_payment_page(open_star(spark, str(sample_data / "sf0.01")), warehouse)
     records, sample = warehouse["payment_page/records"], warehouse["payment_page/sample"]
     assert (records.count(), sample.distinct().count()) == (500, 300)
     assert sample.exceptAll(records.select(*sample.columns)).isEmpty()

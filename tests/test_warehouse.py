@@ -5,9 +5,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from loanloom import scratch
 from loanloom.schemas import TABLES
 from loanloom.session import side_by_side
-from loanloom.sources import scratch
 from loanloom.sources.folder import TableFolder
 from loanloom.sources.warehouse import (
     Batch,
@@ -106,6 +106,14 @@ def test_appended_rows_are_known_until_the_table_is_rewritten(spark, table):
         table.appended_between(3, table.version)
 
 
+def test_compacting_keeps_the_rows_and_the_applied_batches(spark, table):
+    table.append(spark.range(2, 3), Batch("stream", 0))
+    table.compact()
+    table.append(spark.range(2, 3), Batch("stream", 0))
+    assert ids(table.read()) == [0, 1, 2]
+    assert len(table.unused_folders()) == 2
+
+
 def test_a_snapshot_ignores_later_loads(spark, warehouse):
     snapshot = warehouse.snapshot()
     warehouse.table("borrowers").append(frame(spark, "borrowers", [(1,)]))
