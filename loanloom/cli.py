@@ -1,6 +1,7 @@
 """The command line: ``python -m loanloom WAREHOUSE COMMAND ...``."""
 
-from argparse import ArgumentParser
+import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from loanloom import commands
@@ -8,12 +9,28 @@ from loanloom.operators.sampling import DEFAULT_SEED
 from loanloom.reports.cohort import DEFAULT_COHORT
 from loanloom.scratch import checkpoint
 from loanloom.session import create_session
-from loanloom.sources.warehouse import Warehouse
+from loanloom.sources.csv_files import MissingColumnsError
+from loanloom.sources.warehouse import TableNotFoundError, TableRewrittenError, Warehouse
+
+_log = logging.getLogger("loanloom")
+
+# Problems that the user can put right, and for which a stack trace would tell them nothing.
+_USER_ERRORS = (FileNotFoundError, MissingColumnsError, TableNotFoundError, TableRewrittenError)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and show its result. The exit status is 1 if that lists a test that has failed."""
+    """Run one command. The exit status is 1 if a data test fails, and 2 if the command cannot run."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    _log.setLevel(logging.INFO)
+    try:
+        return _run(args)
+    except _USER_ERRORS as error:
+        _log.error("%s", error)
+        return 2
+
+
+def _run(args: Namespace) -> int:
     result = args.run(Warehouse(create_session(args.master), args.warehouse), args)
     lists_tests = "passed" in result.columns
     if lists_tests:

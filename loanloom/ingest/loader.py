@@ -158,6 +158,8 @@ class Load:
         return self.warehouse.table(quarantine_name(layout)).write(rows, self.batch)
 
     def _write_table(self, spec: TableSpec) -> PendingWrite:
+        """Write a table's new rows. Screening has checked their keys, parents and values against the stored
+        tables; ``guard`` checks each row once more in its final shape."""
         table = self.warehouse.table(spec.name)
         rows = self.offered[spec.name] = self._rows_for(spec)
         if not spec.serial:

@@ -27,6 +27,8 @@ _LOOKUP_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _ID_BYTES = 8
 # From this many times the size of the rows joined to it, a table is worth a count of their ids.
 _FAR_LARGER = 8
+# Ids aren't counted if they could only be broadcast by repeating more often than this on average.
+_PLAUSIBLE_REPEATS = 100
 
 
 def lookup_join(
@@ -92,10 +94,12 @@ def narrowed(table: DataFrame, key: str, to: DataFrame) -> DataFrame:
 
 
 def _narrow_all(tables: Sequence[DataFrame], key: str, to: DataFrame) -> Sequence[DataFrame]:
+    key_bytes = estimated_bytes(to.select(key))
+    if key_bytes > _PLAUSIBLE_REPEATS * broadcast_limit(to):
+        return tables
+
     def is_far_larger(table: DataFrame) -> bool:
-        if is_small(table):
-            return False
-        return estimated_bytes(table.select(key)) > _FAR_LARGER * estimated_bytes(to.select(key))
+        return not is_small(table) and estimated_bytes(table.select(key)) > _FAR_LARGER * key_bytes
 
     worthwhile = list(map(is_far_larger, tables))
     if not any(worthwhile):

@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.aggregates import COPIES
-from loanloom.operators.sizing import shuffle_partitions
-from loanloom.operators.skew import scatter
 from loanloom.scratch import checkpoint
 
 _RANK = "_rank"
-_SLICE = "_slice"
+_PARTITION = "_partition"
 _LEVEL = "_level"
 
 
@@ -32,7 +30,7 @@ def top_k_per_group(
 
     Spark turns this filter into a group limit before the shuffle, so each input partition sends at most
     ``k`` rows per group, however large the group is. It does so only up to a threshold on ``k``; beyond
-    that, groups are first thinned out in slices.
+    that, each partition's share of a group is thinned out first.
     """
     if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         rows = _thin_out(rows, group, order, F.row_number(), k)
@@ -75,6 +73,6 @@ def _up_to(rows: DataFrame, group: Sequence[str], order: Sequence[Column], rank:
 def _thin_out(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], rank: Column, k: int
 ) -> DataFrame:
-    """Drop the rows that miss the top ``k`` of their own slice, and so that of their whole group."""
-    sliced = rows.withColumn(_SLICE, scatter(rows, shuffle_partitions(rows)))
-    return _up_to(sliced, [*group, _SLICE], order, rank, k).drop(_SLICE, _RANK)
+    """Drop the rows that miss their group's top ``k`` even within their own input partition."""
+    tagged = rows.withColumn(_PARTITION, F.spark_partition_id())
+    return _up_to(tagged, [*group, _PARTITION], order, rank, k).drop(_PARTITION, _RANK)

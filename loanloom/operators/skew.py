@@ -1,5 +1,6 @@
 """Finding the keys that would overload a task, and cutting their rows into slices."""
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.sizing import estimated_bytes, is_small, shuffle_partitions
 
+_log = logging.getLogger(__name__)
+
 # Key -> the number of slices to cut its rows into. Null can be a hot key too.
 HotKeys = dict[int | None, int]
 
@@ -29,21 +32,22 @@ def hot_keys(rows: DataFrame, key: str, partitions: int | None = None) -> HotKey
     keys = rows.select(key)
     slices = (partitions or shuffle_partitions(rows)) * _SLICES_PER_PARTITION
     fraction = min(1.0, max(1e-4, slices * _SAMPLE_BYTES_PER_SLICE / max(1, estimated_bytes(keys))))
+    # The rollup's total comes first, then the keys.
     counts = (
         keys.sample(fraction=fraction, seed=0)
         .rollup(key)
         .agg(F.grouping(key).alias("is_total"), F.count("*").alias("sightings"))
+        .where(F.col("sightings") >= _MIN_SIGHTINGS)
         .orderBy(F.desc("is_total"), F.desc("sightings"))
         .limit(1 + slices)
         .collect()
     )
-    needed = {
-        row[key]: slices * row.sightings / counts[0].sightings
-        for row in counts[1:]
-        if row.sightings >= _MIN_SIGHTINGS
-    }
+    needed = {row[key]: slices * row.sightings / counts[0].sightings for row in counts[1:]}
     # With powers of two, ``slice_count`` needs only a few branches, however many keys are hot.
-    return {value: 2 ** math.ceil(math.log2(count)) for value, count in needed.items() if count > 1}
+    hot = {value: 2 ** math.ceil(math.log2(count)) for value, count in needed.items() if count > 1}
+    if hot:
+        _log.info("%s has %d hot values, in up to %d slices each.", key, len(hot), max(hot.values()))
+    return hot
 
 
 def is_hot(key: str, hot: HotKeys) -> Column:

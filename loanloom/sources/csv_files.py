@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from loanloom.functions.parsing import null_if_missing
 from loanloom.operators.frames import union_all
-from loanloom.schemas import TEXT, struct
+from loanloom.schemas import TEXT
 from loanloom.session import side_by_side
 from loanloom.sources import csv_records
 from loanloom.sources.csv_lines import split_fields, unquote
@@ -50,6 +50,12 @@ class _Layout:
     line_end: str
     is_large: bool
 
+    @property
+    def schema(self) -> StructType:
+        """Every column as text. A name that comes again is told apart by its position."""
+        names = (f"{name} {n}" if name in self.header[:n] else name for n, name in enumerate(self.header))
+        return StructType([StructField(name, TEXT) for name in names])
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, split_above: int = SPLIT_ABOVE_BYTES
@@ -99,10 +105,9 @@ def _scan(spark: SparkSession, files: list[str], layout: _Layout, names: Sequenc
     if layout.is_large and csv_records.has_multiline_records(spark, files):
         records = csv_records.read_records(spark, files).select(split_fields(F.col("record")).alias("fields"))
         return records.select(*(unquote(F.get("fields", n)) for n in positions)).toDF(*names)
-    by_position = struct(**{f"field_{n}": TEXT for n in range(len(layout.header))})
     lines = {} if layout.is_large else {"multiLine": True, "lineSep": layout.line_end}
-    fields = spark.read.schema(by_position).options(**_DIALECT, **lines).csv(files)
-    return fields.select(*(f"field_{n}" for n in positions)).toDF(*names)
+    fields = spark.read.schema(layout.schema).options(**_DIALECT, **lines).csv(files)
+    return fields.select(*(fields[n] for n in positions)).toDF(*names)
 
 
 def _convert(field: StructField) -> Column:

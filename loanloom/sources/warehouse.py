@@ -13,6 +13,7 @@ version it was opened on, even while that table is being rewritten from it. Noth
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
@@ -26,6 +27,8 @@ from loanloom.scratch import new_folder
 from loanloom.sources.filesystem import FileSystem
 from loanloom.sources.folder import TableFolder
 
+_log = logging.getLogger(__name__)
+
 
 class TableNotFoundError(LookupError):
     """The table has no published version."""
@@ -186,7 +189,7 @@ class Table:
 
     def _scan(self, manifest: _Manifest, folders: Iterable[str]) -> DataFrame:
         if manifest.schema is None:
-            raise TableNotFoundError(self.location)
+            raise TableNotFoundError(f"The table {self.location} has not been written yet.")
         paths = (folder if "/" in folder else f"{self.location}/data/{folder}" for folder in folders)
         return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
 
@@ -204,6 +207,7 @@ class Table:
             self._files.publish_text(self._manifest_path(manifest.version), json.dumps(asdict(manifest)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.location} changed while it was being written.") from error
+        _log.info("Published version %d of %s.", manifest.version, self.location)
 
 
 class Warehouse:

@@ -112,3 +112,10 @@ def test_the_folders_of_replaced_versions_are_listed(spark, warehouse, capsys):
     assert capsys.readouterr().out.count("/numbers/data/") == 2
     run(warehouse, "compact", "numbers")
     assert capsys.readouterr().out.count("/numbers/data/") == 3
+
+
+def test_a_command_that_cannot_run_says_why(warehouse, tmp_path, caplog):
+    assert run(warehouse, "report", "portfolio_kpis") == 2
+    assert "dim_borrowers has not been written yet" in caplog.text
+    assert run(warehouse, "ingest", tmp_path / "nowhere") == 2
+    assert "There is no CSV data" in caplog.text

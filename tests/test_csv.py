@@ -35,6 +35,12 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, split_above):
     assert read(spark, tmp_path, split_above) == [(1, "one"), (2, None), (3, "two"), (4, None), (5, "a\nb")]
 
 
+@either_size
+def test_other_columns_may_have_any_names(spark, tmp_path, split_above):
+    (tmp_path / "a.csv").write_text(',ID,a.b,`,label,,LABEL,"two\nlines"\n0,1,2,3,first,5,second,7\n')
+    assert read(spark, tmp_path, split_above) == [(1, "first")]
+
+
 @either_size
 def test_written_text_comes_back_unchanged(spark, tmp_path, split_above):
     labels = ["a,b", '"', '""', 'x "y', " padded ", "\\", '\\"', "#1", "É😀"]
