@@ -1,6 +1,6 @@
 """Appending raw input to the six warehouse tables, exactly once."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,11 +10,10 @@ from loanloom.functions.aggregates import money_total
 from loanloom.ingest import screening
 from loanloom.ingest.cleaning import clean
 from loanloom.ingest.constraints import guard
+from loanloom.ingest.serial_ids import with_serial_ids
 from loanloom.operators.copies import subtract
 from loanloom.operators.frames import stack
 from loanloom.operators.joins import narrowed
-from loanloom.operators.numbering import number_checkpointed_rows, number_rows
-from loanloom.operators.ranking import ascending
 from loanloom.schemas import (
     BORROWERS,
     BUREAU_RECORDS,
@@ -34,7 +33,7 @@ from loanloom.schemas import (
 from loanloom.scratch import checkpoint
 from loanloom.session import side_by_side
 from loanloom.sources.folder import Tables
-from loanloom.sources.warehouse import Batch, PendingWrite, Table, Warehouse
+from loanloom.sources.warehouse import Batch, PendingWrite, Warehouse
 
 # The input that each table is filled from.
 SOURCES = {
@@ -56,8 +55,6 @@ CONTROL_COLUMNS = {
     INSTALLMENTS.name: "payment_amount",
 }
 
-_LAST_ID = "last_id"
-
 
 class Load:
     """One set of raw input on its way into a warehouse.
@@ -88,7 +85,7 @@ class Load:
         self._screened: dict[RawLayout, DataFrame] = {}
 
     def run(self, tables: Collection[str] = TABLES) -> "Load":
-        """Load the named tables, by default all six. The parents of a table must not be left out.
+        """Load the named tables, by default all six. Leaving out a parent table is for trial runs only.
 
         Independent tables are written side by side, but they always become visible in order, parents
         first, so at no moment does the warehouse hold a child without its parent.
@@ -158,26 +155,27 @@ class Load:
         return self.warehouse.table(quarantine_name(layout)).write(rows, self.batch)
 
     def _write_table(self, spec: TableSpec) -> PendingWrite:
-        """Write a table's new rows. Screening has checked their keys, parents and values against the stored
-        tables; ``guard`` checks each row once more in its final shape."""
-        table = self.warehouse.table(spec.name)
+        """Write a table's new rows.
+
+        Screening has checked their keys, parents and values. ``guard`` checks them again as they are written.
+        """
+        table, notes = self.warehouse.table(spec.name), None
         rows = self.offered[spec.name] = self._rows_for(spec)
-        if not spec.serial:
-            return table.write(guard(rows, spec), self.batch)
-        if self.skip_stored_rows:
-            rows = self._not_yet_stored(rows, spec)
-        # Only application ids reach a report, where they break ties, so only they are worth sorting for.
-        order = rows.columns if spec is LOAN_APPLICATIONS else ()
-        is_checkpointed = spec is not EMPLOYMENT and not self.skip_stored_rows
-        rows, notes = with_serial_ids(rows, spec, table, order, is_checkpointed)
+        if spec.serial:
+            if self.skip_stored_rows:
+                rows = self._not_yet_stored(rows, spec)
+            # Only application ids reach a report, where they break ties, so only they are worth sorting for.
+            order = rows.columns if spec is LOAN_APPLICATIONS else ()
+            rows, notes = with_serial_ids(rows, spec.key, table, order)
         return table.write(guard(rows, spec), self.batch, notes=notes)
 
     def _rows_for(self, spec: TableSpec) -> DataFrame:
+        """What the input offers to a table. Rows that will get serial ids come straight from a checkpoint."""
         rows = screening.accepted(self._screened[SOURCES[spec.name]])
         if spec is BORROWERS:
             return screening.new_borrowers(rows, self.warehouse[spec.name])
         if spec is EMPLOYMENT:
-            return screening.employment_rows(rows)
+            return checkpoint(screening.employment_rows(rows))
         return screening.application_rows(rows) if spec is LOAN_APPLICATIONS else rows
 
     def _not_yet_stored(self, offered: DataFrame, spec: TableSpec) -> DataFrame:
@@ -187,24 +185,7 @@ class Load:
         stored = narrowed(self.warehouse[spec.name], spec.parent.key, to=delivered)
         for unsupplied in set(spec.content_columns) - set(offered.columns):
             stored = stored.where(F.col(unsupplied).isNull())
-        return subtract(offered, stored.select(*offered.columns))
-
-
-def with_serial_ids(
-    rows: DataFrame, spec: TableSpec, table: Table, order: Sequence[str] = (), is_checkpointed: bool = False
-) -> tuple[DataFrame, dict]:
-    """Give ``rows`` consecutive keys after the greatest stored one, in ``order`` or else as they lie.
-
-    Also returns the notes to write with them, which save the next load from scanning for that key.
-    """
-    last = table.notes.get(_LAST_ID)
-    if last is None:
-        last = table.read().agg(F.max(spec.key)).first()[0] or 0
-    if order:
-        numbered = number_rows(rows, spec.key, ascending(*order), last + 1)
-    else:
-        numbered = number_checkpointed_rows(rows if is_checkpointed else checkpoint(rows), spec.key, last + 1)
-    return numbered.rows, {_LAST_ID: numbered.last}
+        return checkpoint(subtract(offered, stored.select(*offered.columns)))
 
 
 def quarantine_name(layout: RawLayout) -> str:

@@ -7,7 +7,7 @@ from loanloom.functions.aggregates import or_zero
 from loanloom.ingest import screening
 from loanloom.ingest.cleaning import clean
 from loanloom.ingest.constraints import enforce_constraints
-from loanloom.ingest.loader import with_serial_ids
+from loanloom.ingest.serial_ids import with_serial_ids
 from loanloom.operators.joins import lookup_join
 from loanloom.schemas import BORROWERS, EMPLOYMENT, LOAN_APPLICATIONS, RAW_APPLICATIONS, TableSpec
 from loanloom.scratch import checkpoint, spool
@@ -58,9 +58,10 @@ def load_whole_deliveries(warehouse: Warehouse, raw_applications: DataFrame, bat
         if spec is BORROWERS:
             rows, notes = borrowers, None
         elif spec is EMPLOYMENT:
-            rows, notes = with_serial_ids(screening.employment_rows(valid, [_DELIVERY]), spec, table)
+            jobs = checkpoint(screening.employment_rows(valid, per=[_DELIVERY]))
+            rows, notes = with_serial_ids(jobs, spec.key, table)
         else:
-            rows, notes = with_serial_ids(valid.select(*id_order), spec, table, id_order)
+            rows, notes = with_serial_ids(valid.select(*id_order), spec.key, table, id_order)
         enforce_constraints(rows, spec, warehouse)
         table.write(rows.drop(_DELIVERY), batch, notes=notes).publish()
 

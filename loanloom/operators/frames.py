@@ -35,3 +35,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
     """A few constant rows. Unlike ``createDataFrame``, reading them starts no Python worker."""
     text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the planner knows to be empty, so that joins with it cost nothing."""
+    return literal_rows(spark, [], schema).limit(0)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanloom.operators.frames import no_rows
 from loanloom.schemas import TABLES
 from loanloom.scratch import new_folder
 from loanloom.sources.filesystem import FileSystem
@@ -190,8 +191,9 @@ class Table:
     def _scan(self, manifest: _Manifest, folders: Iterable[str]) -> DataFrame:
         if manifest.schema is None:
             raise TableNotFoundError(f"The table {self.location} has not been written yet.")
-        paths = (folder if "/" in folder else f"{self.location}/data/{folder}" for folder in folders)
-        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*paths)
+        schema = StructType.fromJson(manifest.schema)
+        paths = [folder if "/" in folder else f"{self.location}/data/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.location}/versions/{version:010d}.json"

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from loanloom.operators.frames import literal_rows
+from loanloom.operators.frames import no_rows
 from loanloom.schemas import SCHEMAS
 from loanloom.scratch import cached
 from loanloom.sources.filesystem import FileSystem
@@ -31,6 +31,8 @@ class Inbox:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         FileSystem(spark, self.location).make_folder(self.folder(table))
         reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+        # By default, Spark skips a file that was written more than a week before the newest one.
+        reader = reader.option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(self.folder(table))
@@ -92,7 +94,7 @@ class StreamingJob(ABC):
         """Process the files that have arrived, then stop. If none ever has, publish the empty result."""
         self.start().awaitTermination()
         if not self.table().exists():
-            nothing = (literal_rows(self.spark, [], SCHEMAS[table]) for table in self.inputs)
+            nothing = (no_rows(self.spark, SCHEMAS[table]) for table in self.inputs)
             self.write(self.transform(*nothing), Batch(f"{self.name}-empty"))
 
 

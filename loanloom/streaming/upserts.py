@@ -1,4 +1,4 @@
-"""Upserts whose cost follows the batch and not the table."""
+"""Upserts that write only the changed rows, not the whole table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,5 +1,9 @@
-"""Each stream ends with what the batch code gives, however its input is split and wherever it stops."""
+"""Each stream ends with what the batch code gives, however its input is split and wherever it stops.
 
+The rows, corrupted numbers included, are made up for the tests.
+"""
+
+import os
 from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
@@ -170,6 +174,15 @@ def test_delivery_problems_add_up_across_batches(spark, warehouse, inbox):
     assert result_of(job()) == [(1, 1, 0, 0, 0, 0, 0), (2, 3, 1, 1, 1, 2, 1)]
 
 
+def test_a_file_counts_however_long_ago_it_was_written(warehouse, inbox):
+    deliver(inbox, "bureau_records", [(1, 7)])
+    CreditProfile(warehouse, inbox).catch_up()
+    deliver(inbox, "bureau_records", [(2, 7)])
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(Path(inbox.folder("bureau_records"), "1.parquet"), (long_ago, long_ago))
+    assert result_of(CreditProfile(warehouse, inbox)) == [(7, 2, None, None, 0)]
+
+
 def test_a_running_stream_publishes_after_every_batch(warehouse, inbox):
     job = CreditProfile(warehouse, inbox)
     running = job.start(interval="100 milliseconds")
