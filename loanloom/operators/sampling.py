@@ -7,6 +7,7 @@ promise.
 
 from collections.abc import Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,26 +56,41 @@ def sample_fraction(
     share = _exact(fraction)
     if share == 1:
         return rows
-    numbered = expand(checkpoint(collapse(rows)))
-    tickets = numbered.withColumn(_TICKET, ticket(numbered.columns, seed))
+    numbered = expand(collapse(rows))
+    tickets = checkpoint(numbered.withColumn(_TICKET, ticket(numbered.columns, seed)))
+    cut_off = _find_cut_off(tickets, share, sort_limit)
+    in_doubt = tickets.where(cut_off.contains_ticket())
+    last_winners = checkpoint(in_doubt.orderBy(_TICKET, *numbered.columns).limit(cut_off.winners))
+    return tickets.where(F.col(_TICKET) < cut_off.low).unionByName(last_winners).drop(_TICKET, COPY_NO)
+
+
+class _CutOff(NamedTuple):
+    """The range of 2^``bits`` tickets in which a sample ends. All below it win, and ``winners`` within it."""
+
+    low: int
+    bits: int
+    winners: int
+
+    def contains_ticket(self) -> Column:
+        return F.col(_TICKET).between(self.low, self.low + 2**self.bits - 1)
+
 
-    low, in_doubt, wanted = 0, tickets, None
+def _find_cut_off(tickets: DataFrame, share: Fraction, sort_limit: int) -> _CutOff:
+    cut_off, in_doubt = None, tickets
     for bits in range(_TICKET_BITS - _BITS_PER_PASS, -1, -_BITS_PER_PASS):
-        counts = sorted(in_doubt.groupBy(F.shiftright(F.col(_TICKET) - low, bits)).count().collect())
-        if wanted is None:
-            wanted = round(share * sum(count for _, count in counts))
-        if wanted == 0:
-            return rows.limit(0)
-        for last_range, count in counts:
-            if count >= wanted:
+        counts = sorted(in_doubt.groupBy(F.shiftright(_TICKET, bits)).count().collect())
+        winners = cut_off.winners if cut_off else round(share * sum(count for _, count in counts))
+        if winners == 0:
+            return _CutOff(0, 0, 0)
+        for range_no, count in counts:
+            if count >= winners:
                 break
-            wanted -= count
-        low += last_range << bits
-        in_doubt = tickets.where(F.col(_TICKET).between(low, low + (1 << bits) - 1))
+            winners -= count
+        cut_off = _CutOff(range_no << bits, bits, winners)
         if count <= sort_limit:
             break
-    last_winners = in_doubt.orderBy(_TICKET, *numbered.columns).limit(wanted)
-    return tickets.where(F.col(_TICKET) < low).unionByName(last_winners).drop(_TICKET, COPY_NO)
+        in_doubt = tickets.where(cut_off.contains_ticket())
+    return cut_off
 
 
 def _exact(fraction: float) -> Fraction:
