@@ -7,8 +7,9 @@ from loanloom.functions.aggregates import money_total
 from loanloom.ingest import screening
 from loanloom.ingest.cleaning import clean_values
 from loanloom.marts.dimensions import BORROWER, LOAN
-from loanloom.operators.joins import lookup_join
+from loanloom.operators.joins import lookup_join, narrowed
 from loanloom.schemas import RAW_APPLICATIONS, RAW_PAYMENTS
+from loanloom.scratch import cached
 from loanloom.sources.warehouse import Batch
 from loanloom.streaming.cleaning import clean_stream
 from loanloom.streaming.job import StreamingJob
@@ -78,15 +79,16 @@ class PaymentMatcher(StreamingJob):
         new_loans = rows.where("is_loan").select(LOAN).distinct()
         payments = rows.where("NOT is_loan").drop("is_loan").dropna()
         if waiting.exists():
-            new_loans = lookup_join(new_loans, LOAN, arrived.read(), how="left_anti")
+            new_loans = new_loans.join(narrowed(arrived.read(), LOAN, to=new_loans), LOAN, "left_anti")
             payments = payments.unionByName(waiting.read())
         arrived.append(new_loans, batch)
 
         # The match is written down first and the waiting list changes last. So a batch that is delivered
         # again splits the same payments in the same way, even if more loans have been stored meanwhile.
         matched.replace(self._known_loans(payments, arrived.read()), batch)
-        self.table().append(lookup_join(payments, LOAN, matched.read(), how="inner"), batch)
-        waiting.replace(lookup_join(payments, LOAN, matched.read(), how="left_anti"), batch)
+        with cached(lookup_join(payments, LOAN, matched.read())) as labelled:
+            self.table().append(labelled.where("loan_state IS NOT NULL"), batch)
+            waiting.replace(labelled.where("loan_state IS NULL").drop("loan_state"), batch)
 
     def read(self) -> DataFrame:
         """Per loan with payments: its ``loan_state``, the number of ``payments`` and the ``total_paid``."""
@@ -105,6 +107,8 @@ class PaymentMatcher(StreamingJob):
     def _known_loans(self, payments: DataFrame, arrived: DataFrame) -> DataFrame:
         """The loans of ``payments`` that are stored or have arrived, with that ``loan_state``."""
         known = {"stored": self.warehouse["previous_loans"], "arrived": arrived}
-        states = [loans.select(LOAN, F.lit(state).alias(state)) for state, loans in known.items()]
-        found = lookup_join(payments.select(LOAN).distinct(), LOAN, *states)
+        found = payments.select(LOAN).distinct()
+        for state, loans in known.items():
+            marked = narrowed(loans.select(LOAN), LOAN, to=payments).withColumn(state, F.lit(state))
+            found = found.join(marked, LOAN, "left")
         return found.select(LOAN, F.coalesce(*known).alias("loan_state")).dropna()
