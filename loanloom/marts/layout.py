@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.aggregates import or_zero
@@ -44,21 +44,26 @@ class PaymentLayout:
             allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
             buckets = min(max(needed, spark.sparkContext.defaultParallelism), allowed)
 
-        def save(rows: DataFrame, name: str, *partitions: str) -> DataFrame:
+        def save(rows: DataFrame, name: str, *partitions: str) -> None:
             writer = rows.write.partitionBy(*partitions).bucketBy(buckets, LOAN).sortBy(LOAN)
             writer.saveAsTable(f"{prefix}_{name}", format="parquet", path=f"{location}/{name}")
-            return spark.table(f"{prefix}_{name}")
 
         # Partitioning like the buckets gives one file per bucket. Overflow rows are written where they lie.
         marked = payments.withColumn(_OVERFLOW, is_hot(LOAN, hot_keys(payments, LOAN, buckets)))
         overflows = F.col(_OVERFLOW)
         arranged = marked.where(~overflows).repartition(buckets, LOAN).unionByName(marked.where(overflows))
-        written_loans = save(loans.repartition(buckets, LOAN), "previous_loans")
-        written_payments = save(arranged, "installments", _OVERFLOW)
-        as_plain_files = spark.read.schema(marked.schema).parquet(f"{location}/installments")
+        save(loans.repartition(buckets, LOAN), "previous_loans")
+        save(arranged, "installments", _OVERFLOW)
+        return cls.open(spark, location, prefix)
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str, prefix: str) -> "PaymentLayout":
+        """A layout that was written earlier, by any session that shares this one's catalog."""
+        payments, overflows = spark.table(f"{prefix}_installments"), F.col(_OVERFLOW)
+        as_plain_files = spark.read.schema(payments.schema).parquet(f"{location}/installments")
         return cls(
-            written_loans,
-            written_payments.where(~overflows).drop(_OVERFLOW),
+            spark.table(f"{prefix}_previous_loans"),
+            payments.where(~overflows).drop(_OVERFLOW),
             as_plain_files.where(overflows).drop(_OVERFLOW),
         )
 

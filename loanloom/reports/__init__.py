@@ -1 +1 @@
-"""Reports on default risk, exposure and payment behavior. Each returns a DataFrame and writes nothing."""
+"""Reports on default risk, exposure and payment behavior. Each returns a DataFrame and changes no table."""

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loanloom.functions.aggregates import COPIES, mean, rounded_mean
-from loanloom.marts.star import StarSchema
+from loanloom.marts.star import FACT, StarSchema
 from loanloom.operators.numbering import split_into_tiles, with_tile
 from loanloom.operators.ranking import ascending
 from loanloom.reports.portfolio import default_rate_pct
 from loanloom.schemas import MONEY_TOTAL
+from loanloom.scratch import checkpoint
 
 # The names that the dashboard shows for quartiles 1 to 4.
 QUARTILE_LABELS = ("Q1 — Low Income", "Q2 — Mid-Low Income", "Q3 — Mid-High Income", "Q4 — High Income")
@@ -23,7 +24,8 @@ _ORDER = ("income", "application_id")
 
 def positions(star: StarSchema) -> DataFrame:
     """Every fact row's exact position by income and its quartile, for drilling into the reports below."""
-    tiled = with_tile(star.fact(*_ORDER), ascending(*_ORDER), 4, position="income_position", tile=_QUARTILE)
+    rows = _joined_once(star, star.fact(*_ORDER))
+    tiled = with_tile(rows, ascending(*_ORDER), 4, position="income_position", tile=_QUARTILE)
     return tiled.select("income_position", "application_id", "income", _QUARTILE)
 
 
@@ -54,10 +56,15 @@ def segments(star: StarSchema) -> DataFrame:
 
 def _by_quartile(star: StarSchema) -> GroupedData:
     measures = ("target", "total_credit_amount", "total_overdue_amount", "previous_loan_count")
-    rows = star.weighted_fact(*_ORDER, *measures)
+    rows = _joined_once(star, star.weighted_fact(*_ORDER, *measures))
     return split_into_tiles(rows, ascending(*_ORDER), 4, _QUARTILE).groupBy(_QUARTILE)
 
 
+def _joined_once(star: StarSchema, fact_rows: DataFrame) -> DataFrame:
+    """Sorting into ranges reads its input twice, which would repeat the joins of a fact that isn't built."""
+    return fact_rows if FACT in star.built else checkpoint(fact_rows)
+
+
 def _in_order(quartiles: DataFrame) -> DataFrame:
     """Four rows need no distributed sort."""
     return quartiles.coalesce(1).sortWithinPartitions(_QUARTILE)
