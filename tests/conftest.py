@@ -11,7 +11,7 @@ from loanloom.session import create_session
 from loanloom.sources.folder import TableFolder
 from loanloom.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
-from tests.support import AS_IF_LARGE, settings, write_tables
+from tests.support import AS_IF_LARGE, DATA_SETS, settings, write_tables
 
 hypothesis_settings.register_profile(
     "spark",
@@ -71,15 +71,13 @@ def awkward(spark, awkward_dir) -> TableFolder:
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request) -> str:
-    """Three data sets in turn. The awkward one is run with the plans meant for large data."""
-    if request.param == "sample":
-        return str(request.getfixturevalue("sample_data") / "sf0.01")
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_dir")
+def data_dirs(sample_data, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": str(sample_data / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(params=DATA_SETS)
+def data_dir(request, spark, data_dirs) -> Iterator[str]:
+    """Each of the data sets in turn."""
+    with settings(spark, DATA_SETS[request.param]):
+        yield data_dirs[request.param]

@@ -27,6 +27,9 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# The data sets that every query is run on, each with its session settings.
+DATA_SETS = {"sample": {}, "awkward": AS_IF_LARGE, "empty": {}}
+
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
 
 

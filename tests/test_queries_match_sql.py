@@ -1,12 +1,13 @@
 """Every query with a fully determined result returns exactly what its plain SQL statement does."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import DATA_SETS, assert_matches_sql, settings
 
 PACKAGES = ("sources", "ingest", "marts", "quality", "reports", "models", "plans")
 
@@ -34,8 +35,23 @@ def all_queries() -> dict[str, tuple[Callable, str | None]]:
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dirs) -> Iterator[dict[str, Future]]:
+    """The selected comparisons, run several at a time since one alone leaves most cores idle."""
+
+    def compare(data_set: str, name: str) -> None:
+        (query, sql), session = QUERIES[name], spark.newSession()
+        assert sql, "A query needs either SQL or a test of its own."
+        with settings(session, DATA_SETS[data_set]):
+            assert_matches_sql(query(session, data_dirs[data_set]), sql, data_dirs[data_set])
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_query_matches_sql(spark, data_dir, name):
-    query, sql = QUERIES[name]
-    assert sql, "A query needs either SQL or a test of its own."
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.mark.parametrize("data_set", DATA_SETS)
+def test_query_matches_sql(request, comparisons, data_set, name):
+    comparisons[request.node.name].result()
