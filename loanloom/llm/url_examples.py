@@ -37,9 +37,11 @@ _PARTNERS_PER_WORD = 5
 
 
 def starter_examples(spark: SparkSession) -> DataFrame:
-    """About 300 rows of ``url`` and ``blocked``."""
+    """About 350 rows of ``url`` and ``blocked``."""
     classes = {True: _UNWANTED_WORDS, False: _ORDINARY_WORDS}
     rows = [(url, blocked) for blocked, words in classes.items() for url in _urls(words.split())]
+    # A URL without a telling word is no reason to block a page.
+    rows += [(f"https://{sub}{domain}/", False) for sub, domain in product(_SUBDOMAINS, _DOMAINS)]
     return literal_rows(spark, rows, StructType.fromDDL("url string, blocked boolean"))
 
 

@@ -49,8 +49,12 @@ class UrlModel:
         """The log-odds of blocking. Features are scaled so that long and short URLs weigh alike."""
         *weights, intercept = self.weights.tolist()
         table = F.split(F.lit(",".join(f"{weight:.9g}" for weight in weights)), ",").cast("array<double>")
-        total = F.aggregate(slots, F.lit(0.0), lambda so_far, slot: so_far + table[slot])
-        return intercept + total * _feature_value(slots)
+
+        def total(bound_table: Column) -> Column:
+            return F.aggregate(slots, F.lit(0.0), lambda so_far, slot: so_far + bound_table[slot])
+
+        # Spark folds no constants for local rows, so inside the loop the table would be parsed once per slot.
+        return intercept + F.transform(F.array(table), total)[0] * _feature_value(slots)
 
     def slots(self, host: Column, path: Column) -> Column:
         def hashed(part: Column, label: str, length: int) -> Column:
