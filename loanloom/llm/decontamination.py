@@ -123,7 +123,7 @@ def _add_matches(rows: DataFrame, benchmark: list[Row], limits: MatchLimits, tex
         spans, ids, longest = old_spans.to_pylist(), old_ids.to_pylist(), old_longest.to_pylist()
         for row, start, tokens in _known_runs(texts, vocabulary, narrowest):
             found = automaton.scan(tokens, start)
-            spans[row] += found.spans
+            spans[row] += ({"start": first, "end": end} for first, end in found.spans)
             ids[row] += found.names
             longest[row] = max(longest[row], found.longest)
         cut = cut_spans(texts, pa.array(spans, old_spans.type), ALPHANUMERIC_LOWERED)

@@ -4,7 +4,7 @@ A state stands for the substrings that end at the same places. They are the suff
 to one token more than the longest substring of the state that its suffix link leads to.
 """
 
-from collections.abc import Hashable, Iterable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Sequence
 from typing import NamedTuple
 
 _ROOT = 0
