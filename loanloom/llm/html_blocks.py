@@ -50,8 +50,10 @@ _FURNITURE_WORDS = _names(
 )
 _ARTICLE_WORDS = _names("article content entry main post story")
 _HEADER_WORDS = _names("head header")
-# A class such as "has-sidebar" or "tag-social" describes the content, and doesn't name the element.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<![^\s_-])(?:category|has|no|tag|with|without)[-_]\S*")
+# A class such as "has-comments" or "content-sidebar" describes what is inside, and doesn't name the element.
+_DESCRIPTIVE_CLASS = re.compile(
+    r"(?<![^\s_-])(?:(?:category|has|no|tag|with|without)[-_]|(?:content|layout|page)[-_]sidebar)\S*"
+)
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -143,6 +145,10 @@ class _BlockReader(HTMLParser):
             if self._open[-1].is_link:
                 self._linked += len(" ".join(data.split()))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Like browsers, read ``<![...>`` as a comment. The base class fails on unknown keywords."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             at = self._open[-1]
