@@ -138,6 +138,6 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The windows of all texts, and each text's bounds among them. A margin keeps the texts apart."""
     contents = [_MARGIN + content for content in texts.cast(pa.large_binary()).to_pylist()]
     counts = [-(-len(content) // _STRIDE) for content in contents]
-    joined = b"".join([*(content.ljust(count * _STRIDE) for content, count in zip(contents, counts)), _MARGIN])
+    joined = b"".join(content.ljust(count * _STRIDE) for content, count in zip(contents, counts)) + _MARGIN
     data = np.frombuffer(joined.translate(NON_BLANK_LOWERED), np.uint8)
     return sliding_window_view(data, _WINDOW)[::_STRIDE], bounds_of(np.array(counts))
