@@ -13,9 +13,9 @@ from loanloom.sources.warehouse import Warehouse
 
 
 def read_raw_files(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
-    """Open the four inputs, each a CSV file or a folder of them named like its layout's ``file_name``.
+    """Parse the four inputs, each a CSV file or a folder of them named like its layout's ``file_name``.
 
-    All headers are checked here, so a file that lacks a column stops a load before anything is written.
+    This is the only pass over the files, and one that cannot be read stops a load before anything is written.
     """
 
     def read(name: str) -> DataFrame:
@@ -36,7 +36,7 @@ def ingest_folder(
     skip_stored_rows: bool = False,
     exact_cents: bool = False,
 ) -> Load:
-    """Load the CSV files in ``input_dir``, after emptying the six tables if ``reset`` is set.
+    """Load the CSV files in ``input_dir``. ``reset`` first empties the six tables and their quarantine.
 
     With a ``fraction`` below 1, each file is sampled on its own before it is cleaned. Children whose
     parents weren't drawn are then dropped, so per-borrower totals come out too low; for a small warehouse

@@ -5,8 +5,8 @@ columns in another order would silently fill the wrong columns. Here each file's
 files are scanned in groups of equal layout.
 """
 
+import codecs
 import csv
-import io
 import re
 from collections import defaultdict
 from collections.abc import Sequence
@@ -20,22 +20,17 @@ from loanloom.functions.parsing import null_if_missing
 from loanloom.operators.frames import union_all
 from loanloom.schemas import TEXT
 from loanloom.session import side_by_side
-from loanloom.sources import csv_records
-from loanloom.sources.csv_lines import split_fields, unquote
+from loanloom.sources.csv_records import RECORD, MalformedCsvError, parse_records
 from loanloom.sources.filesystem import FileSystem
 
-# Up to this size a file is read by one task. Splitting a larger one is worth an extra look at its lines.
-SPLIT_ABOVE_BYTES = 256 * 1024**2
-
 # Quotes are doubled inside quoted fields, backslashes are ordinary and blanks belong to the value.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# Spark's parser of single records takes this non-character for the end of the record.
+_RECORD_END = "\uffff"
 
-_FIRST_RECORD = re.compile(r'(?:"[^"]*"|[^"\r\n])*(?P<line_end>\r\n|\n|\r(?=.))')
+_HEADER = re.compile(rf"[\r\n]*+(?P<header>{RECORD})(?P<line_end>\r\n|\n|\r(?=[^\n]))".encode())
+_HEADER_BYTES = (4 * 1024, 1024**2)
 
 
 class MissingColumnsError(ValueError):
@@ -46,68 +41,74 @@ class MissingColumnsError(ValueError):
 class _Layout:
     """What files must have in common to share a scan."""
 
-    header: tuple[str, ...]
+    header: bytes
     line_end: str
-    is_large: bool
 
     @property
-    def schema(self) -> StructType:
-        """Every column as text. A name that comes again is told apart by its position."""
-        names = (f"{name} {n}" if name in self.header[:n] else name for n, name in enumerate(self.header))
-        return StructType([StructField(name, TEXT) for name in names])
+    def names(self) -> list[str]:
+        return [name.lower() for name in next(csv.reader([self.header.decode(errors="replace")]))]
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, split_above: int = SPLIT_ABOVE_BYTES
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read the columns of ``schema`` from a CSV file, or from all files in a folder.
 
-    Header names match in any case, and other columns are ignored. Missing-value placeholders become
-    null. ``schema`` may hold text and integer columns; other text in an integer column fails the job.
+    The files are parsed now, once, and the result is kept in the shared folder. Header names match in any
+    case, and other columns are ignored. Lines may end in LF, CRLF or CR, also within one file. Blank lines
+    and repetitions of the header are skipped, and a quote that is never closed is an error.
+
+    Missing-value placeholders become null. ``schema`` may hold text and integer columns; other text in an
+    integer column fails the job.
     """
     files = FileSystem(spark, path)
-    sizes = {file: size for file, size in files.data_files(path).items() if size > 0}
-    if not sizes:
+    filled = [file for file, size in files.data_files(path).items() if size > 0]
+    if not filled:
         raise FileNotFoundError(f"There is no CSV data in {path}.")
 
     groups = defaultdict(list)
-    headers = side_by_side(spark, lambda file: _read_header(files, file), sizes, threads=32)
-    for file, (header, line_end) in zip(sizes, headers, strict=True):
-        absent = [name for name in schema.names if name.lower() not in header]
+    layouts = side_by_side(spark, lambda file: _read_layout(files, file), filled, threads=32)
+    for file, layout in zip(filled, layouts, strict=True):
+        absent = [name for name in schema.names if name.lower() not in layout.names]
         if absent:
             raise MissingColumnsError(f"{file} lacks the columns {absent}.")
         without_wildcards = re.sub(r"([\\{}\[\]*?])", r"\\\1", file)
-        groups[_Layout(header, line_end, sizes[file] > split_above)].append(without_wildcards)
+        groups[layout].append(without_wildcards)
 
-    texts = union_all(_scan(spark, group, layout, schema.names) for layout, group in groups.items())
-    return texts.select(*(_convert(field) for field in schema))
+    scans = side_by_side(spark, lambda layout: _scan(spark, groups[layout], layout, schema.names), groups)
+    return union_all(scans).select(*(_convert(field) for field in schema))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files with upper-case headers, such that ``read_csv`` loses nothing."""
-    rows.toDF(*(name.upper() for name in rows.columns)).write.options(**_DIALECT).csv(path)
+    rows.toDF(*(name.upper() for name in rows.columns)).write.options(header=True, **_DIALECT).csv(path)
 
 
-def _read_header(files: FileSystem, file: str) -> tuple[tuple[str, ...], str]:
-    """The lower-case names in a file's first record, and the line end after it."""
-    for size in (4 * 1024, 1024**2):
-        start = files.read_start(file, size).decode("utf-8-sig", errors="replace")
-        record = _FIRST_RECORD.match(start)
-        if record:
-            break
-    names = next(csv.reader(io.StringIO(start, newline="")), ())
-    return tuple(name.lower() for name in names), record["line_end"] if record else "\n"
+def _read_layout(files: FileSystem, file: str) -> _Layout:
+    for size in _HEADER_BYTES:
+        start = files.read_start(file, size)
+        end_of_file = b"\n" if len(start) < size else b""
+        if found := _HEADER.match(start.removeprefix(codecs.BOM_UTF8) + end_of_file):
+            return _Layout(found["header"], found["line_end"][-1:].decode())
+    raise MalformedCsvError(f"{file} has no complete header within its first {_HEADER_BYTES[-1]} bytes.")
 
 
 def _scan(spark: SparkSession, files: list[str], layout: _Layout, names: Sequence[str]) -> DataFrame:
     """The text of the named columns in files of one layout."""
-    positions = [layout.header.index(name.lower()) for name in names]
-    if layout.is_large and csv_records.has_multiline_records(spark, files):
-        records = csv_records.read_records(spark, files).select(split_fields(F.col("record")).alias("fields"))
-        return records.select(*(unquote(F.get("fields", n)) for n in positions)).toDF(*names)
-    lines = {} if layout.is_large else {"multiLine": True, "lineSep": layout.line_end}
-    fields = spark.read.schema(layout.schema).options(**_DIALECT, **lines).csv(files)
-    return fields.select(*(fields[n] for n in positions)).toDF(*names)
+    all_fields = ", ".join(f"field_{n} string" for n in range(len(layout.names)))
+    wanted = [f"field_{layout.names.index(name.lower())}" for name in names]
+
+    def holds_data(record: Column) -> Column:
+        return (F.trim(record) != "") & (record.cast("binary") != F.lit(layout.header))
+
+    def fields_of(record: Column) -> Column:
+        complaint = F.raise_error("A CSV record holds the non-character U+FFFF.")
+        checked = F.when(record.contains(_RECORD_END), complaint).otherwise(record)
+        return F.from_csv(checked, all_fields, _DIALECT)
+
+    def parse(records: Column) -> Column:
+        rows = F.transform(F.filter(records, holds_data), fields_of)
+        return F.transform(rows, lambda row: F.struct(*(row[field].alias(field) for field in wanted)))
+
+    return parse_records(spark, files, layout.line_end, parse).toDF(*names)
 
 
 def _convert(field: StructField) -> Column:

@@ -1,19 +1,23 @@
-"""Reading a large CSV file in parallel although its quoted fields contain line breaks.
+"""Finding where the records of CSV files end, in parallel, although quoted fields may contain line breaks.
 
-Spark gives such a file to a single task, because a task that starts in the middle cannot know whether it
-is inside a quoted field. Here each split is worked through for both possibilities. One row per split then
-settles which one holds, and the lines are put together into records.
+Spark gives such a file to a single task, because a task that starts in the middle cannot know whether it is
+inside a quoted field, and it allows only one kind of line end per file. Here every file is read once, in
+splits, and each line is parsed as if it began outside quotes. The few lines for which that turns out to be
+wrong are then put together and parsed again. Splitting a record into fields is left to Spark's parser.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanloom.scratch import spool
 
-# Any number of complete fields, then a quoted one that isn't closed. Only a field's first quote opens it.
-_ENDS_IN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]++|"")*+\z'
+# Only a field's first quote opens it. Outside quotes, CR, LF and CRLF all end a record.
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_QUOTE}"[^,\r\n]*+|[^",\r\n][^,\r\n]*+|)'
+RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_ENDS_IN_QUOTES = rf"\A(?:{_FIELD}[,\r\n])*+{_OPEN_QUOTE}\z"
 
 _SPLIT = ("file", "split")
 
@@ -21,44 +25,78 @@ _SPLIT = ("file", "split")
 _OUTCOMES = ("from_outside", "from_inside")
 
 
-def has_multiline_records(spark: SparkSession, files: Sequence[str]) -> bool:
-    """Whether any quoted field spans lines. The scan runs in parallel and stops at the first find."""
-    return not spark.read.text(list(files)).where(_ends_in_quotes(F.col("value"))).isEmpty()
+class MalformedCsvError(ValueError):
+    """A file cannot be divided into records."""
 
 
-def read_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """The text of every non-blank ``record`` after each file's first, which is its header."""
-    line = F.col("value")
-    lines = spark.read.text(list(files), lineSep="\n").select(
+def parse_records(
+    spark: SparkSession, files: Sequence[str], line_end: str, parse: Callable[[Column], Column]
+) -> DataFrame:
+    """The rows of all files, where ``parse`` turns an array of records' texts into an array of rows.
+
+    Tasks divide a file at ``line_end``. Lines that end otherwise give the same rows, with less parallelism.
+    """
+
+    def rows_in(text: Column) -> Column:
+        text = F.btrim(text, F.lit("\r\n"))
+        has_breaks = text.contains("\r") | text.contains("\n")
+        records = F.when(has_breaks, F.regexp_extract_all(text, F.lit(RECORD), 0)).otherwise(F.array(text))
+        return parse(records).alias("rows")
+
+    line, seen = F.col("value"), Observation()
+    lines = spark.read.text(list(files), lineSep=line_end).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line_no"),
-        line,
         _ends_in_quotes(line).alias("from_outside"),
-        _ends_in_quotes(F.concat(F.lit('"'), line)).alias("from_inside"),
+        (~line.contains('"') | _ends_in_quotes(F.concat(F.lit('"'), line))).alias("from_inside"),
+        line,
+        rows_in(line),
+    )
+    lines = spool(lines.observe(seen, F.count_if("from_outside").alias("open_lines")))
+    if not seen.get["open_lines"]:
+        return lines.select(F.inline("rows"))
+
+    spanning = spool(_spanning_lines(lines.drop("value", "rows")))
+    pieces = F.sort_array(F.collect_list(F.struct("split", "line_no", "value")))
+    joined_up = (
+        lines.join(spanning, "line_no")
+        .groupBy("file", "record_no")
+        .agg(F.array_join(pieces["value"], line_end).alias("value"))
+        .select(rows_in(line))
     )
+    whole = lines.join(spanning, "line_no", "left_anti").select("rows")
+    return spool(whole.union(joined_up).select(F.inline("rows")))
+
+
+def _spanning_lines(lines: DataFrame) -> DataFrame:
+    """The ``line_no`` and ``record_no`` of the lines that begin or end inside quotes.
+
+    Each split is worked through for both ways in which it may begin. One row per split then settles which
+    one holds. Only positions and flags are shuffled for this.
+    """
     in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
     record_ends = {f"ends_{case}": F.count_if(~F.col(case)).over(in_split) for case in _OUTCOMES}
-    lines = spool(_accumulate(lines, in_split).withColumns(record_ends))
+    before = {f"was_{case}": F.lag(case, default=case == "from_inside").over(in_split) for case in _OUTCOMES}
+    lines = spool(_accumulate(lines, in_split).withColumns(record_ends | before))
 
     in_file = Window.partitionBy("file").orderBy("split")
     at_last_line = (F.max_by(name, "line_no").alias(name) for name in (*_OUTCOMES, *record_ends))
     ends = _actual(*record_ends)
-    splits = (
+    splits = spool(
         _accumulate(lines.groupBy(*_SPLIT).agg(*at_last_line), in_file)
         .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_file))
-        .select(*_SPLIT, "starts_inside", (F.sum(ends).over(in_file) - ends).alias("records_before"))
+        .withColumn("never_closes", F.col("from_outside") & F.lead("split").over(in_file).isNull())
+        .select(*_SPLIT, "starts_inside", "never_closes", (F.sum(ends).over(in_file) - ends).alias("earlier"))
     )
+    if unclosed := splits.where("never_closes").first():
+        raise MalformedCsvError(f"{unclosed.file} ends inside a quoted field.")
 
-    record_no = F.col("records_before") + ends - F.when(_actual(*_OUTCOMES), 0).otherwise(1)
-    pieces = F.sort_array(F.collect_list(F.struct("split", "line_no", "value")))
+    record_no = F.col("earlier") + ends - F.when(_actual(*_OUTCOMES), 0).otherwise(1)
     return (
-        lines.join(spool(splits), list(_SPLIT))
-        .where(record_no > 0)
-        .groupBy("file", record_no)
-        .agg(F.regexp_replace(F.array_join(pieces["value"], "\n"), r"\r\z", "").alias("record"))
-        .where(F.trim("record") != "")
-        .select("record")
+        lines.join(splits, list(_SPLIT))
+        .where(_actual(*before) | _actual(*_OUTCOMES))
+        .select("line_no", record_no.alias("record_no"))
     )
 
 

@@ -11,45 +11,54 @@ from pyspark.errors import PySparkException
 
 from loanloom.schemas import ID, TEXT, struct
 from loanloom.sources import queries
-from loanloom.sources.csv_files import SPLIT_ABOVE_BYTES, MissingColumnsError, read_csv, write_csv
+from loanloom.sources.csv_files import MissingColumnsError, read_csv, write_csv
+from loanloom.sources.csv_records import MalformedCsvError
 from tests.support import frame, largest_partition_share, rows_of, settings
 
 SCHEMA = struct(id=ID, label=TEXT)
-TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "24", "spark.sql.files.openCostInBytes": "1"}
+LINE_ENDS = ["\n", "\r\n", "\r"]
+# Cuts even the smallest file into sixteen splits.
+TINY_SPLITS = {"spark.sql.files.minPartitionNum": "16", "spark.sql.files.openCostInBytes": "1"}
 
-either_size = pytest.mark.parametrize("split_above", [SPLIT_ABOVE_BYTES, 0], ids=["small", "large"])
+either_size = pytest.mark.usefixtures("in_one_split_or_many")
 
 
-def read(spark, path, split_above=SPLIT_ABOVE_BYTES):
-    return rows_of(read_csv(spark, str(path), SCHEMA, split_above))
+@pytest.fixture(params=[{}, TINY_SPLITS], ids=["small", "large"])
+def in_one_split_or_many(request, spark):
+    with settings(spark, request.param):
+        yield
+
+
+def read(spark, path):
+    return rows_of(read_csv(spark, str(path), SCHEMA))
 
 
 @either_size
-def test_each_file_is_read_by_its_own_header(spark, tmp_path, split_above):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("ID,LABEL\n1,one\n\n2\n")
     (tmp_path / "b [2].csv").write_bytes('\ufeff"Label",extra,id\r\ntwo,x,3,surplus\r\nNA,,4.0'.encode())
     (tmp_path / "later").mkdir()
     (tmp_path / "later" / "c.csv.gz").write_bytes(gzip.compress(b'label,id\n"a\nb",5\n'))
     (tmp_path / "header_only.csv").write_text("id,label")
     (tmp_path / "_SUCCESS").write_text("not data")
-    assert read(spark, tmp_path, split_above) == [(1, "one"), (2, None), (3, "two"), (4, None), (5, "a\nb")]
+    assert read(spark, tmp_path) == [(1, "one"), (2, None), (3, "two"), (4, None), (5, "a\nb")]
 
 
 @either_size
-def test_other_columns_may_have_any_names(spark, tmp_path, split_above):
+def test_other_columns_may_have_any_names(spark, tmp_path):
     (tmp_path / "a.csv").write_text(',ID,a.b,`,label,,LABEL,"two\nlines"\n0,1,2,3,first,5,second,7\n')
-    assert read(spark, tmp_path, split_above) == [(1, "first")]
+    assert read(spark, tmp_path) == [(1, "first")]
 
 
 @either_size
-def test_written_text_comes_back_unchanged(spark, tmp_path, split_above):
+def test_written_text_comes_back_unchanged(spark, tmp_path):
     labels = ["a,b", '"', '""', 'x "y', " padded ", "\\", '\\"', "#1", "É😀"]
     labels += ["\t", "a\nb", "a\r\nb", "\r", "\0"]
     write_csv(frame(spark, "id bigint, label string", enumerate(labels)), str(tmp_path / "files"))
-    assert read(spark, tmp_path / "files", split_above) == list(enumerate(labels))
+    assert read(spark, tmp_path / "files") == list(enumerate(labels))
 
 
-@given(st.lists(st.text('a,"\n ', min_size=1, max_size=40), max_size=12), st.sampled_from(["\n", "\r\n"]))
+@given(st.lists(st.text('a,"\n\r ', min_size=1, max_size=40), max_size=12), st.sampled_from(LINE_ENDS))
 @example(['"\n' * 30, "\n" * 60, 'a\n2,"b"\n3,c'], "\n")
 def test_records_with_line_breaks_may_cross_any_split(spark, tmp_path_factory, labels, line_end):
     text = io.StringIO()
@@ -57,20 +66,53 @@ def test_records_with_line_breaks_may_cross_any_split(spark, tmp_path_factory, l
     path = tmp_path_factory.mktemp("csv") / "large.csv"
     path.write_bytes(text.getvalue().encode())
     with settings(spark, TINY_SPLITS):
-        assert read(spark, path, split_above=0) == list(enumerate(labels))
+        assert read(spark, path) == list(enumerate(labels))
 
 
 @either_size
-def test_a_quote_within_a_field_opens_nothing(spark, tmp_path, split_above):
+def test_a_quote_within_a_field_opens_nothing(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,label\n1,5" disk\n2,"two\nlines"\n3,last\n')
-    assert read(spark, tmp_path, split_above) == [(1, '5" disk'), (2, "two\nlines"), (3, "last")]
+    assert read(spark, tmp_path) == [(1, '5" disk'), (2, "two\nlines"), (3, "last")]
 
 
 @pytest.mark.parametrize("label", ["plain", '"two\nlines"'])
 def test_a_large_file_is_shared_among_tasks(spark, tmp_path, as_if_large, label):
     (tmp_path / "a.csv").write_text("id,label\n" + "".join(f"{n},{label}\n" for n in range(2000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3k"}):
-        assert largest_partition_share(read_csv(spark, str(tmp_path), SCHEMA, split_above=0)) < 0.25
+        assert largest_partition_share(read_csv(spark, str(tmp_path), SCHEMA)) < 0.25
+
+
+@either_size
+def test_line_ends_may_be_mixed_within_a_file(spark, tmp_path):
+    files = [
+        b"id,label\r\n1,-3\n2,-4\n3,-5\n",
+        b"id,label\n4,-3\r\n5,-4\r6,-5\r\n",
+        b'id,label\r7,"two\nlines"\r8,"and\r\ntwo\r"\r9,last\n10,x',
+        b'id,label\n11,"10"5\n12,"a\nb"\r13,"c\nd"\nid,label\n',
+    ]
+    for n, content in enumerate(files):
+        (tmp_path / f"{n}.csv").write_bytes(content)
+    labels = [*["-3", "-4", "-5"] * 2, "two\nlines", "and\r\ntwo\r", "last", "x", '"10"5', "a\nb", "c\nd"]
+    assert read(spark, tmp_path) == list(enumerate(labels, 1))
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [('id,label\n1,"open\n2,lost\n', "ends inside"), ("id,label," + "x," * 2**20, "no complete header")],
+    ids=["unclosed quote", "endless header"],
+)
+def test_a_file_that_cannot_be_divided_into_records_is_an_error(spark, tmp_path, content, complaint):
+    (tmp_path / "a.csv").write_text(content)
+    with pytest.raises(MalformedCsvError, match=complaint):
+        read(spark, tmp_path)
+
+
+@pytest.mark.parametrize("label", ["plain", "two\nlines"])
+def test_a_file_is_not_read_again_once_it_is_parsed(spark, tmp_path, label):
+    (tmp_path / "a.csv").write_text(f'id,label\n1,"{label}"\n')
+    rows = read_csv(spark, str(tmp_path), SCHEMA)
+    (tmp_path / "a.csv").write_text("Deliberately made unreadable for the test.")
+    assert rows_of(rows) == [(1, label)]
 
 
 def test_an_absent_column_is_an_error(spark, tmp_path):
