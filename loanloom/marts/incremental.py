@@ -1,8 +1,9 @@
 """Bringing built marts up to date after loads, without deriving them again from the whole history.
 
 A mart notes which versions of the stored tables it reflects, and a merge takes in what was appended since.
-So any number of loads can be merged at once, and merging twice or after a rebuild adds nothing. If a table
-was rewritten instead, as by a repair, the merge raises ``TableRewrittenError`` and the mart must be rebuilt.
+So any number of loads can be merged at once, and merging twice or after a rebuild adds nothing. A merge
+may follow a compaction. If a table was rewritten instead, as by a repair, the merge raises
+``TableRewrittenError`` and the mart must be rebuilt.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,6 @@ from loanloom.marts.star import (
 from loanloom.operators.frames import union_all
 from loanloom.operators.joins import lookup_join, narrowed
 from loanloom.operators.merge import CHANGE_TYPE, replace_keys, with_change_type
-from loanloom.operators.sizing import is_small
 from loanloom.scratch import spool
 from loanloom.session import by_name
 from loanloom.sources.warehouse import Snapshot, Warehouse
@@ -52,8 +52,8 @@ def merge_credit_profile(warehouse: Warehouse) -> DataFrame:
 def merge_touched_borrowers(warehouse: Warehouse, mart: str) -> DataFrame:
     """Recompute a mart's rows of the borrowers who have new rows in its sources, and return them as merged.
 
-    The other rows are carried over as they are. While the touched ids are few enough to broadcast, only
-    their own history is shuffled.
+    Every source is cut down to those borrowers before anything is summed up or joined, however many they
+    are. The other borrowers' rows are carried over as they are.
     """
     tables, rows = warehouse.snapshot(), warehouse[mart]
     names = FACT_SOURCES if mart == FACT else [DIMENSIONS[mart].source]
@@ -63,10 +63,8 @@ def merge_touched_borrowers(warehouse: Warehouse, mart: str) -> DataFrame:
         return lookup_join(table, BORROWER, touched, how="left_semi").select(*table.columns)
 
     if not touched.isEmpty():
-        # The first source decides whose rows the mart has. Without a broadcast, summing up the others
-        # whole costs less than picking the touched borrowers out of them first.
-        cut_down = names if is_small(touched) else names[:1]
-        sources = {name: of_touched(tables[name]) if name in cut_down else tables[name] for name in names}
+        # Once stored, the touched histories are joined by a plan that suits their own size.
+        sources = by_name(warehouse.spark, lambda name: spool(of_touched(tables[name])), names)
         rows = publish_mart(mart, replace_keys(rows, BORROWER, touched, StarSchema(sources)[mart]), tables)
     return of_touched(rows)
 

@@ -16,7 +16,7 @@ import json
 import logging
 import uuid
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,9 @@ from loanloom.sources.folder import TableFolder
 
 _log = logging.getLogger(__name__)
 
+# The folder of the tables that hold rejected rows.
+QUARANTINE = "quarantine"
+
 
 class TableNotFoundError(LookupError):
     """The table has no published version."""
@@ -73,6 +76,8 @@ class _Manifest:
     # Source -> the number of its last applied batch.
     applied: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    # The last version that only rearranged the rows, unless they have been replaced since.
+    compacted_at: int = 0
 
 
 @dataclass(frozen=True)
@@ -139,11 +144,19 @@ class Table:
         return self._scan(manifest, wanted)
 
     def appended_between(self, earlier: int, later: int) -> DataFrame:
-        """The rows that the ``later`` version has gained over the ``earlier`` one."""
+        """The rows that the ``later`` version has gained over the ``earlier`` one.
+
+        Rows that were compacted since are read from their old folders, as long as those aren't cleared.
+        """
         before, after = self._manifest(earlier), self._manifest(later)
-        if not before.folders.keys() <= after.folders.keys():
+        if after.compacted_at > earlier:
+            until_then = self.appended_between(earlier, after.compacted_at - 1)
+            return until_then.union(self.appended_between(after.compacted_at, later))
+        gained = [name for name in after.folders if name not in before.folders]
+        is_cleared = not all(self._files.exists(self._folder_path(name)) for name in gained)
+        if is_cleared or not before.folders.keys() <= after.folders.keys():
             raise TableRewrittenError(f"{self.location} was rewritten after version {earlier}.")
-        return self._scan(after, (name for name in after.folders if name not in before.folders))
+        return self._scan(after, gained)
 
     def create(self, schema: StructType, initial_data: str | None = None) -> None:
         """Drop whatever the table holds and start again: empty, or from Parquet data left where it is."""
@@ -168,19 +181,22 @@ class Table:
         """The first half of an append or replacement, for jobs that publish several tables in order."""
         current = self._manifest()
         if replace or current.schema is None:
-            schema, kept = rows.schema.toNullable().jsonValue(), {}
+            schema, kept, compacted_at = rows.schema.toNullable().jsonValue(), {}, 0
         else:
-            schema, kept = current.schema, current.folders
+            schema, kept, compacted_at = current.schema, current.folders, current.compacted_at
             rows = conform(rows, StructType.fromJson(schema))
-        folder = uuid.uuid4().hex
-        rows.write.parquet(f"{self.location}/data/{folder}")
-        folders = {**kept, folder: str(batch) if batch else None}
+        folders = {**kept, self._write_folder(rows): str(batch) if batch else None}
         applied = {**current.applied, batch.source: batch.number} if batch else current.applied
-        return PendingWrite(self, _Manifest(current.version + 1, schema, folders, applied, notes or {}))
+        manifest = _Manifest(current.version + 1, schema, folders, applied, notes or {}, compacted_at)
+        return PendingWrite(self, manifest)
 
-    def compact(self) -> None:
-        """Rewrite the small files of many appends, such as a stream's, as one folder of large ones."""
-        self.write(self.read(), replace=True, notes=self.notes).publish()
+    def compact(self, keep: int = 0) -> None:
+        """Rewrite the small files of many appends as one folder of large ones, after the ``keep`` oldest."""
+        current = self._manifest()
+        rows = self._scan(current, list(current.folders)[keep:])
+        folders = {**dict(list(current.folders.items())[:keep]), self._write_folder(rows): None}
+        version = current.version + 1
+        self._publish(replace(current, version=version, folders=folders, compacted_at=version))
 
     def unused_folders(self) -> list[str]:
         """The data of earlier versions and unfinished writes, for a retention job to clear."""
@@ -192,9 +208,17 @@ class Table:
         if manifest.schema is None:
             raise TableNotFoundError(f"The table {self.location} has not been written yet.")
         schema = StructType.fromJson(manifest.schema)
-        paths = [folder if "/" in folder else f"{self.location}/data/{folder}" for folder in folders]
+        paths = [self._folder_path(folder) for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
+    def _write_folder(self, rows: DataFrame) -> str:
+        folder = uuid.uuid4().hex
+        rows.write.parquet(self._folder_path(folder))
+        return folder
+
+    def _folder_path(self, folder: str) -> str:
+        return folder if "/" in folder else f"{self.location}/data/{folder}"
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.location}/versions/{version:010d}.json"
 
@@ -238,11 +262,15 @@ class Warehouse:
             self.table(name).create(TABLES[name].schema, source.path(name))
 
     def create_tables(self, drop_existing: bool = False) -> None:
-        """Create the six loaded tables empty, with their declared schemas."""
+        """Create the six loaded tables with their declared schemas. Dropping empties the quarantine too."""
         for name, spec in TABLES.items():
             table = self.table(name)
             if drop_existing or not table.exists():
                 table.create(spec.schema)
+        for name in self._files.names_in(f"{self.location}/{QUARANTINE}") if drop_existing else ():
+            table = self.table(f"{QUARANTINE}/{name}")
+            if table.exists():
+                table.create(table.read().schema)
 
     def table(self, name: str) -> Table:
         return Table(self.spark, self._files, f"{self.location}/{name}")

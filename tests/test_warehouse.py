@@ -114,6 +114,15 @@ def test_compacting_keeps_the_rows_and_the_applied_batches(spark, table):
     assert len(table.unused_folders()) == 2
 
 
+def test_appended_rows_are_known_across_compactions(spark, table):
+    for n in range(2, 5):
+        table.append(spark.range(n, n + 1, 1, 1))
+        table.compact(keep=n % 2)
+    assert ids(table.read()) == [0, 1, 2, 3, 4]
+    assert ids(table.appended_between(1, table.version)) == [2, 3, 4]
+    assert ids(table.appended_between(3, 6)) == [3, 4]
+
+
 def test_a_snapshot_ignores_later_loads(spark, warehouse):
     snapshot = warehouse.snapshot()
     warehouse.table("borrowers").append(frame(spark, "borrowers", [(1,)]))
