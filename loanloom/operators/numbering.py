@@ -7,17 +7,21 @@ it ends. The rows are checkpointed first, so the numbers hold even if tasks are
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.aggregates import COPIES
+from loanloom.operators.copies import collapse
+from loanloom.operators.selection import equals, find_positions, precedes
+from loanloom.operators.sizing import estimated_bytes, shuffle_partitions
 from loanloom.scratch import checkpoint
 
 _PARTITION = "_partition"
 _BEFORE = "_before"
+_RANGE_BYTES = 16 * 1024**2
 
 
 class Numbered(NamedTuple):
@@ -47,31 +51,27 @@ def with_tile(rows: DataFrame, order: Sequence[Column], tiles: int, position: st
     return numbered.withColumn(tile, _Tiling(count, tiles).tile_at(F.col(position) - 1))
 
 
-def split_into_tiles(rows: DataFrame, order: Sequence[Column], tiles: int, tile: str) -> DataFrame:
-    """``ntile`` for rows weighted by ``copies``, without expanding them.
+def split_into_tiles(rows: DataFrame, order: Sequence[str], tiles: int, tile: str) -> DataFrame:
+    """``ntile`` for stored rows weighted by ``copies``, without expanding, sorting or shuffling them.
 
-    A row whose copies straddle a tile boundary comes out once per tile, with the copies that fall there.
-    Only the partitions that contain a boundary need running totals; any other lies within one tile.
+    ``order`` names numeric columns, ascending with nulls last. Rows that agree in them must be equal. Only
+    the keys at which the tiles begin are sought, and every row is then compared with those. A key whose
+    copies straddle a boundary comes out once per tile, with the copies that fall there.
     """
-    ordered = _sorted_checkpoint(rows, order)
-    offsets = _offsets(ordered, F.col(COPIES))
-    tiling = _Tiling(offsets[-1], tiles)
-    ordered = ordered.withColumn(_PARTITION, F.spark_partition_id())
-    offset = _long_array(offsets)[F.col(_PARTITION)]
-    has_boundary = F.col(_PARTITION).isin(
-        [n for n, (low, high) in enumerate(pairwise(offsets)) if any(low < s < high for s in tiling.starts)]
-    )
-    whole = ordered.where(~has_boundary).withColumn(tile, tiling.tile_at(offset))
-
-    so_far = Window.partitionBy(_PARTITION).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    tiling = _Tiling(rows.agg(F.sum(COPIES)).first()[0] or 0, tiles)
+    cuts = find_positions(rows, order, [at for at in tiling.starts[1:] if at < tiling.rows], tiling.rows)
+    first_positions = (F.when(equals(order, cut.key), cut.start) for cut in cuts)
+    rows = rows.withColumn(_BEFORE, F.coalesce(*first_positions, F.lit(None).cast("long")))
     first, end, starts = F.col(_BEFORE), F.col(_BEFORE) + F.col(COPIES), _long_array(tiling.starts)
+
+    cuts_passed = ((~precedes(order, cut.key)).cast("int") for cut in cuts)
+    whole = rows.where(first.isNull()).withColumn(tile, sum(cuts_passed, F.lit(1)))
     divided = (
-        ordered.where(has_boundary)
-        .withColumn(_BEFORE, offset + F.sum(COPIES).over(so_far) - F.col(COPIES))
+        collapse(rows.where(first.isNotNull()))
         .withColumn(tile, F.explode(F.sequence(tiling.tile_at(first), tiling.tile_at(end - 1))))
         .withColumn(COPIES, F.least(end, starts[F.col(tile)]) - F.greatest(first, starts[F.col(tile) - 1]))
     )
-    return whole.unionByName(divided.drop(_BEFORE)).drop(_PARTITION)
+    return whole.unionByName(divided).drop(_BEFORE)
 
 
 @dataclass(frozen=True)
@@ -99,9 +99,14 @@ class _Tiling:
 
 
 def _sorted_checkpoint(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Sort into ranges. A row's source partition breaks ties, so even a huge tie spans many ranges."""
+    """Sort into ranges. A row's source partition breaks ties, so even a huge tie spans many ranges.
+
+    Their number is stated, as adaptive execution would merge ranges of equal rows, which compress to nothing.
+    """
     tagged = rows.withColumn(_PARTITION, F.spark_partition_id())
-    return checkpoint(tagged.orderBy(*order, _PARTITION).drop(_PARTITION))
+    wanted = max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // _RANGE_BYTES)
+    ranges = tagged.repartitionByRange(min(wanted, shuffle_partitions(rows)), *order, _PARTITION)
+    return checkpoint(ranges.sortWithinPartitions(*order, _PARTITION).drop(_PARTITION))
 
 
 def _offsets(rows: DataFrame, weight: Column) -> list[int]:

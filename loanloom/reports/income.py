@@ -13,7 +13,7 @@ from loanloom.operators.numbering import split_into_tiles, with_tile
 from loanloom.operators.ranking import ascending
 from loanloom.reports.portfolio import default_rate_pct
 from loanloom.schemas import MONEY_TOTAL
-from loanloom.scratch import checkpoint
+from loanloom.scratch import spool
 
 # The names that the dashboard shows for quartiles 1 to 4.
 QUARTILE_LABELS = ("Q1 — Low Income", "Q2 — Mid-Low Income", "Q3 — Mid-High Income", "Q4 — High Income")
@@ -57,12 +57,12 @@ def segments(star: StarSchema) -> DataFrame:
 def _by_quartile(star: StarSchema) -> GroupedData:
     measures = ("target", "total_credit_amount", "total_overdue_amount", "previous_loan_count")
     rows = _joined_once(star, star.weighted_fact(*_ORDER, *measures))
-    return split_into_tiles(rows, ascending(*_ORDER), 4, _QUARTILE).groupBy(_QUARTILE)
+    return split_into_tiles(rows, _ORDER, 4, _QUARTILE).groupBy(_QUARTILE)
 
 
 def _joined_once(star: StarSchema, fact_rows: DataFrame) -> DataFrame:
-    """Sorting into ranges reads its input twice, which would repeat the joins of a fact that isn't built."""
-    return fact_rows if FACT in star.built else checkpoint(fact_rows)
+    """The rows are read several times, which would repeat the joins of a fact that isn't built."""
+    return fact_rows if FACT in star.built else spool(fact_rows)
 
 
 def _in_order(quartiles: DataFrame) -> DataFrame:

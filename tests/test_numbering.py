@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from loanloom.operators.copies import collapse, expand
 from loanloom.operators.numbering import number_rows, split_into_tiles, with_tile
 from loanloom.operators.ranking import ascending
+from loanloom.operators.selection import find_positions
 from tests.support import executed_plan, failing_once, frame, largest_partition_share, rows_of
 
 values = st.none() | st.integers(0, 5)
@@ -32,10 +33,21 @@ def test_weighted_rows_are_tiled_like_their_copies(spark, as_if_large, weighted,
     rows = frame(spark, "income int, copies bigint", weighted).repartition(3)
     order = ascending("income")
     expected = expand(rows).select("income", F.ntile(tiles).over(Window.orderBy(*order)).alias("tile"))
-    found = split_into_tiles(rows, order, tiles, "tile")
+    found = split_into_tiles(rows, ["income"], tiles, "tile")
     assert rows_of(collapse(found)) == rows_of(collapse(expected))
 
 
+def test_positions_are_found_from_samples_far_smaller_than_the_table(spark):
+    weighted = [(None if n % 9 == 0 else n % 4, n % 700, 1 + 200 * (n > 990)) for n in range(1000)]
+    in_order = sorted(weighted, key=lambda row: (row[0] is None, row[:2]))
+    keys = [row[:2] for row in in_order for _ in range(row[2])]
+    positions = [0, len(keys) // 3, len(keys) - 1]
+    rows = frame(spark, "income decimal(15,2), id bigint, copies bigint", weighted)
+    found = find_positions(rows, ["income", "id"], positions, len(keys), sample_size=100)
+    wanted = [keys[at] for at in positions]
+    assert found == [(key, keys.index(key), keys.index(key) + keys.count(key)) for key in wanted]
+
+
 def test_numbers_continue_from_the_start(spark):
     numbered = number_rows(spark.range(3), "n", [F.desc("id")], start=2**33)
     assert rows_of(numbered.rows) == [(0, 2**33 + 2), (1, 2**33 + 1), (2, 2**33)]
