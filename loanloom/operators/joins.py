@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.sizing import broadcast_limit, estimated_bytes, is_small
-from loanloom.operators.skew import HotKeys, hot_keys, is_hot, scatter, slice_count
+from loanloom.operators.skew import (
+    HotKeys,
+    hot_keys,
+    is_hot,
+    most_slices,
+    multiplying_keys,
+    scatter,
+    slice_count,
+)
 
 _SLICE = "_slice"
 _MATCHED = "_matched"
@@ -68,9 +76,10 @@ def star_join(
         return _chain(rows, partners, [key], "left")
 
     row_keys, detail_keys = keys_from or (rows, details)
-    hot_in_rows, hot_in_details = hot_keys(row_keys, key), hot_keys(detail_keys.dropna(subset=key), key)
+    frequent = hot_keys(row_keys, key), hot_keys(detail_keys.dropna(subset=key), key)
+    hot_in_rows, hot_in_details = map(most_slices, frequent, multiplying_keys(row_keys, detail_keys, key))
     *lookups, details = _narrow_all(partners, key, row_keys)
-    hot = hot_in_rows | {value: max(n, hot_in_rows.get(value, 1)) for value, n in hot_in_details.items()}
+    hot = most_slices(hot_in_rows, hot_in_details)
     if not hot:
         return _chain(rows, [*lookups, details], [key], "left")
 

@@ -6,6 +6,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.operators.frames import stack
 from loanloom.operators.sizing import estimated_bytes, is_small, shuffle_partitions
 
 _log = logging.getLogger(__name__)
@@ -19,6 +20,10 @@ _SLICES_PER_PARTITION = 4
 _SAMPLE_BYTES_PER_SLICE = 4 * 1024
 _MIN_SIGHTINGS = 20
 
+# A slice of a many-to-many join gives about this many rows, judged from this share of each side.
+_PAIRS_PER_SLICE = 1_000_000
+_PAIR_SAMPLE = 0.02
+
 
 def hot_keys(rows: DataFrame, key: str, partitions: int | None = None) -> HotKeys:
     """The keys that would unbalance a shuffle into ``partitions``, which by default is the session's number.
@@ -50,6 +55,37 @@ def hot_keys(rows: DataFrame, key: str, partitions: int | None = None) -> HotKey
     return hot
 
 
+def multiplying_keys(left: DataFrame, right: DataFrame, key: str) -> tuple[HotKeys, HotKeys]:
+    """The keys that give very many rows in a join of both sides, even if they are hot in neither.
+
+    Each key is listed for the side that has more of its rows, which is the side to cut. As for ``hot_keys``,
+    only the worst four per shuffle partition are collected.
+    """
+    slices, is_left = shuffle_partitions(left) * _SLICES_PER_PARTITION, F.col("side") == "left"
+    sides = {"left": left.select(key), "right": right.select(key)}
+    found = (
+        stack(sides, "side")
+        .sample(fraction=_PAIR_SAMPLE, seed=0)
+        .groupBy(key)
+        .agg(F.count_if(is_left).alias("in_left"), F.count_if(~is_left).alias("in_right"))
+        .withColumn("needed", F.col("in_left") / _PAIR_SAMPLE**2 / _PAIRS_PER_SLICE * F.col("in_right"))
+        .where(F.col(key).isNotNull() & (F.col("needed") > 1))
+        .orderBy(F.desc("needed"))
+        .limit(slices)
+        .collect()
+    )
+    cut_left, cut_right = {}, {}
+    for row in found:
+        side = cut_left if row.in_left >= row.in_right else cut_right
+        side[row[key]] = 2 ** math.ceil(math.log2(min(row.needed, slices)))
+    return cut_left, cut_right
+
+
+def most_slices(one: HotKeys, other: HotKeys) -> HotKeys:
+    """The keys of both, each with the greater of its numbers of slices."""
+    return {value: max(one.get(value, 1), other.get(value, 1)) for value in one | other}
+
+
 def is_hot(key: str, hot: HotKeys) -> Column:
     """Whether a row's key is among ``hot``; never null."""
     among_values = F.col(key).isin([value for value in hot if value is not None])

@@ -86,3 +86,15 @@ def test_keys_beyond_the_broadcast_limit_are_not_broadcast(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         assert narrowed(stored, "key", to=one_per_key(spark, 128)).count() == 128
         assert narrowed(stored, "key", to=one_per_key(spark, 129)) is stored
+
+
+def test_a_key_that_is_hot_only_in_the_product_is_spread(spark, as_if_large):
+    def side(name: str, repeats: int):
+        key = F.when(F.col("id") < repeats, -1).otherwise(F.col("id"))
+        return spark.range(0, 200_000, 1, 4).select(key.alias("key"), F.col("id").alias(name))
+
+    rows, details = side("row", 2_000), side("detail", 4_000)
+    assert hot_keys(rows, "key") == hot_keys(details, "key") == {}
+    joined = star_join(rows, "key", [], details)
+    assert joined.count() == 2_000 * 4_000 + 198_000
+    assert largest_partition_share(joined) < 0.5
