@@ -35,7 +35,12 @@ def is_drawn(columns: Sequence[str], fraction: float, seed: int) -> Column:
 
 def sample_independently(rows: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Keep each row, or each copy of a weighted row, with probability ``fraction``."""
-    numbered = expand(collapse(rows))
+    return sample_copies(collapse(rows), fraction, seed)
+
+
+def sample_copies(distinct_rows: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``sample_independently`` for weighted rows that are known to differ, which saves a shuffle."""
+    numbered = expand(distinct_rows)
     return numbered.where(is_drawn(numbered.columns, fraction, seed)).drop(COPY_NO)
 
 

@@ -24,6 +24,7 @@ from loanloom.schemas import (
     TableSpec,
     struct,
 )
+from loanloom.scratch import spool
 from loanloom.sources.folder import Tables
 
 _LOADED_COLUMNS = [(name, column) for name, layout in RAW_LAYOUTS.items() for column in layout.columns]
@@ -97,11 +98,12 @@ def reconcile_load(raw: Tables, stored: Tables) -> DataFrame:
         return stored[spec.name].select(spec.key).union(screening.accepted(screened).select(spec.key))
 
     applications = screening.screen_applications(cleaned[RAW_APPLICATIONS.name])
-    borrowers = ids_afterwards(BORROWERS, applications).distinct()
+    borrowers = spool(ids_afterwards(BORROWERS, applications).distinct())
     bureau = screening.screen_bureau(cleaned[RAW_BUREAU.name], borrowers, raw[RAW_BUREAU.name])
     previous = screening.screen_previous_loans(
         cleaned[RAW_PREVIOUS.name], borrowers, stored[PREVIOUS_LOANS.name], raw[RAW_PREVIOUS.name]
     )
+    previous = spool(previous.select(PREVIOUS_LOANS.key, screening.FATE))
     loans = ids_afterwards(PREVIOUS_LOANS, previous)
     payments = screening.screen_payments(cleaned[RAW_PAYMENTS.name], loans, raw[RAW_PAYMENTS.name])
 

@@ -1,14 +1,17 @@
 """The data tests that every build of the star schema should pass."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.aggregates import COPIES, count_where, or_zero
 from loanloom.marts.dimensions import BORROWER
 from loanloom.marts.star import DIM_BORROWERS, DIMENSIONS, FACT
-from loanloom.operators import checks
+from loanloom.operators.copies import collapse, weight_of
+from loanloom.operators.frames import union_all
 from loanloom.sources.folder import Tables
 
 TEST_RESULTS = "test_results"
@@ -26,16 +29,18 @@ class DataTest:
     kind: str
     parent: str | None = None
 
-    def failures(self, marts: Tables) -> DataFrame:
-        """A repeated value fails ``unique`` once. The other tests fail once per offending row."""
-        rows = marts[self.model]
+    def failures(self) -> Column:
+        """The aggregate over ``_value_counts`` that counts the test's failures.
+
+        A repeated value fails ``unique`` once. The other tests fail once per offending row.
+        """
+        is_known = F.col(self.column).isNotNull()
         if self.kind == "unique":
-            return checks.duplicate_keys(rows, self.column)
+            return F.count_if(is_known & (F.col(COPIES) > 1))
         if self.kind == "not_null":
-            return checks.null_rows(rows, self.column)
+            return or_zero(count_where(~is_known, COPIES))
         if self.kind == "relationships":
-            orphans = checks.orphan_keys(rows, self.column, marts[self.parent].select(self.column))
-            return orphans.withColumnRenamed("occurrences", "failures")
+            return or_zero(count_where(is_known & F.col(self.parent).isNull(), COPIES))
         raise ValueError(f"Unknown kind of test: {self.kind!r}")
 
 
@@ -47,11 +52,31 @@ MART_TESTS = (
 
 
 def run_tests(marts: Tables, tests: Sequence[DataTest] = MART_TESTS) -> DataFrame:
-    """One row per test, with its number of ``failures`` and whether it ``passed``."""
-    counts = checks.count_failures({f"{t.model}:{t.column}:{t.kind}": t.failures(marts) for t in tests})
-    labels = F.split("check_name", ":")
-    return counts.select(
-        *(labels[n].alias(name) for n, name in enumerate(("model_name", "column_name", "test_name"))),
-        "failures",
-        (F.col("failures") == 0).alias("passed"),
+    """One row per test, with its number of ``failures`` and whether it ``passed``.
+
+    All tests of a column share one scan and one count of its values.
+    """
+    by_column = defaultdict(list)
+    for test in tests:
+        by_column[test.model, test.column].append(test)
+
+    def outcome(test: DataTest) -> Column:
+        labels = {"model_name": test.model, "column_name": test.column, "test_name": test.kind}
+        named = (F.lit(label).alias(name) for name, label in labels.items())
+        return F.struct(*named, test.failures().alias("failures"))
+
+    outcomes = union_all(
+        _value_counts(marts, group).agg(F.array(*map(outcome, group)).alias("outcomes"))
+        for group in by_column.values()
     )
+    return outcomes.select(F.inline("outcomes")).withColumn("passed", F.col("failures") == 0)
+
+
+def _value_counts(marts: Tables, tests: Sequence[DataTest]) -> DataFrame:
+    """Each value of the tested column with its ``copies``, and a mark under each parent that holds it."""
+    rows, column = marts[tests[0].model], tests[0].column
+    counts = collapse(rows.select(column, weight_of(rows)))
+    for parent in {test.parent for test in tests if test.parent}:
+        held = marts[parent].select(column).distinct().withColumn(parent, F.lit(True))
+        counts = counts.join(held, column, "left")
+    return counts

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.aggregates import mean
-from loanloom.marts.dimensions import LOAN
-from loanloom.marts.star import StarSchema
+from loanloom.marts.dimensions import BORROWER, LOAN
+from loanloom.marts.star import DIM_BORROWERS, FACT, StarSchema
 from loanloom.operators.joins import lookup_join
-from loanloom.operators.sampling import DEFAULT_SEED, sample_independently
+from loanloom.operators.sampling import DEFAULT_SEED, sample_copies, sample_independently
+from loanloom.scratch import spool
 
 # A percentile's rank is off by at most the number of values divided by this.
 PERCENTILE_ACCURACY = 10_000
@@ -24,12 +25,15 @@ _MERGE_LOTS = 1024
 def default_rates_from_sample(star: StarSchema, fraction: float = 0.1, seed: int = DEFAULT_SEED) -> DataFrame:
     """The default rate per education level in a repeatable sample of the fact rows with a known outcome.
 
-    From m ``sampled_rows``, a rate p has a standard error of sqrt(p (1 - p) / m).
+    From m ``sampled_rows``, a rate p has a standard error of sqrt(p (1 - p) / m). Only the drawn rows are
+    joined to their borrowers.
     """
-    fact = star.weighted_fact("application_id", "education", "target")
-    known = fact.where(F.col("education").isNotNull() & F.col("target").isin(0, 1))
+    applications = star.weighted_fact("application_id", BORROWER, "target").where(F.col("target").isin(0, 1))
+    # A built fact holds an application's rows one by one, and a derived one as a single weighted row.
+    drawn = (sample_independently if FACT in star.built else sample_copies)(applications, fraction, seed)
+    educations = star[DIM_BORROWERS].select(BORROWER, "education").dropna()
     return (
-        sample_independently(known, fraction, seed)
+        lookup_join(spool(drawn.drop("application_id")), BORROWER, educations, how="inner")
         .groupBy("education")
         .agg(F.count("*").alias("sampled_rows"), mean("target").alias("default_rate"))
     )

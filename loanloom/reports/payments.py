@@ -5,6 +5,8 @@ report here runs a window over all of a borrower's payments. The most delayed on
 filters and the means by partial sums, both of which shrink the data before it is shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +14,11 @@ from loanloom.functions.aggregates import COPIES, percentage, ratio, rounded_rat
 from loanloom.marts.dimensions import BORROWER, LOAN, payment_profile
 from loanloom.marts.star import StarSchema
 from loanloom.operators.copies import collapse
-from loanloom.operators.frames import add_up
+from loanloom.operators.frames import add_up, union_all
 from loanloom.operators.histogram import histogram
 from loanloom.operators.joins import lookup_join
 from loanloom.operators.ranking import ascending, top_k, top_k_per_group
 from loanloom.operators.sampling import DEFAULT_SEED, sample_n
-from loanloom.operators.sizing import is_small
 from loanloom.reports.cohort import DEFAULT_COHORT, Cohort
 from loanloom.scratch import spool
 
@@ -35,21 +36,12 @@ def lateness_order() -> list[Column]:
 
 def most_delayed(payments: DataFrame, loans: DataFrame, k: int) -> DataFrame:
     """Each borrower's ``k`` most delayed payments, numbered in ``lateness_rank``."""
-    owners, candidates = loans.select(LOAN, BORROWER), payments.select(*PAYMENT_COLUMNS)
-    if not is_small(owners):
-        # The join needs a shuffle, so send only what matters: a borrower's top k are in their loans' top k.
-        candidates = top_k_per_group(candidates, [LOAN], lateness_order(), k)
-    ranked = top_k_per_group(candidates.join(owners, LOAN), [BORROWER], lateness_order(), k, RANK)
-    return ranked.select(BORROWER, *PAYMENT_COLUMNS, RANK)
+    return _worst_per_borrower(_worst_per_loan(payments, loans, k), k)
 
 
 def lateness_totals(payments: DataFrame, loans: DataFrame) -> DataFrame:
     """For each borrower with payments, the ``total_days`` of lateness and the number of ``known_days``."""
-    owners = loans.select(LOAN, BORROWER)
-    totals = [F.sum("days_late").alias("total_days"), F.count("days_late").alias("known_days")]
-    if is_small(owners):
-        return payments.join(owners, LOAN).groupBy(BORROWER).agg(*totals)
-    return add_up(payments.groupBy(LOAN).agg(*totals).join(owners, LOAN).drop(LOAN), BORROWER)
+    return add_up(_totals_per_loan(payments, loans), BORROWER)
 
 
 def borrower_mean() -> Column:
@@ -59,8 +51,15 @@ def borrower_mean() -> Column:
 
 def behavior(star: StarSchema, k: int = 5) -> DataFrame:
     """Each borrower's ``k`` most delayed payments beside their mean lateness over all payments."""
-    history = _history(star)
-    joined = most_delayed(*history, k).join(lateness_totals(*history), BORROWER)
+    payments, loans = _history(star)
+    return behavior_of([payments], loans, k)
+
+
+def behavior_of(payment_parts: Sequence[DataFrame], loans: DataFrame, k: int = 5) -> DataFrame:
+    """``behavior`` for payments in several parts. A part that is bucketed like the loans isn't shuffled."""
+    worst = union_all(_worst_per_loan(part, loans, k) for part in payment_parts)
+    totals = union_all(_totals_per_loan(part, loans) for part in payment_parts)
+    joined = _worst_per_borrower(worst, k).join(add_up(totals, BORROWER), BORROWER)
     return joined.select(BORROWER, *PAYMENT_COLUMNS, borrower_mean(), RANK).orderBy(BORROWER, RANK)
 
 
@@ -103,13 +102,11 @@ def cohort_most_delayed(star: StarSchema, cohort: Cohort = DEFAULT_COHORT, k: in
 def cohort_behavior(star: StarSchema, cohort: Cohort = DEFAULT_COHORT, limit: int = 500) -> DataFrame:
     """The cohort's ``limit`` most delayed payments, at most three per borrower, with the borrower's mean."""
     order = [F.desc_nulls_first("days_late"), BORROWER, RANK]
-    contenders = cohort_most_delayed(star, cohort)
+    shown = spool(cohort_most_delayed(star, cohort).orderBy(*order).limit(limit))
+    # Everyone's means would take a second shuffle of the history, so work out only those that are shown.
     loans = star.staged("previous_loans").select(LOAN, BORROWER)
-    if not is_small(loans):
-        # Everyone's means would take a second shuffle of the history, so work out only those that are shown.
-        contenders = spool(contenders.orderBy(*order).limit(limit))
-        loans = spool(lookup_join(loans, BORROWER, contenders.select(BORROWER), how="left_semi"))
-    joined = contenders.join(mean_lateness(star, loans), BORROWER)
+    their_loans = spool(lookup_join(loans, BORROWER, shown.select(BORROWER), how="left_semi"))
+    joined = shown.join(mean_lateness(star, their_loans), BORROWER)
     return joined.select(BORROWER, *PAYMENT_COLUMNS, "avg_days_late", RANK).orderBy(*order).limit(limit)
 
 
@@ -158,5 +155,21 @@ def default_rate_by_lateness(star: StarSchema) -> DataFrame:
     )
 
 
+def _worst_per_loan(payments: DataFrame, loans: DataFrame, k: int) -> DataFrame:
+    """A borrower's top k are among their loans' top k, so only those meet the loans."""
+    worst = top_k_per_group(payments.select(*PAYMENT_COLUMNS), [LOAN], lateness_order(), k)
+    return worst.join(loans.select(LOAN, BORROWER), LOAN)
+
+
+def _worst_per_borrower(payments: DataFrame, k: int) -> DataFrame:
+    ranked = top_k_per_group(payments, [BORROWER], lateness_order(), k, RANK)
+    return ranked.select(BORROWER, *PAYMENT_COLUMNS, RANK)
+
+
+def _totals_per_loan(payments: DataFrame, loans: DataFrame) -> DataFrame:
+    totals = [F.sum("days_late").alias("total_days"), F.count("days_late").alias("known_days")]
+    return payments.groupBy(LOAN).agg(*totals).join(loans.select(LOAN, BORROWER), LOAN).drop(LOAN)
+
+
 def _history(star: StarSchema) -> tuple[DataFrame, DataFrame]:
     return star.staged("installments"), star.staged("previous_loans")

@@ -5,8 +5,11 @@ import re
 import pytest
 
 from loanloom.ingest import queries as ingest
+from loanloom.marts.build import build_marts
+from loanloom.quality.mart_tests import run_tests
 from loanloom.reports import queries as reports
 from loanloom.reports.cohort import Cohort
+from loanloom.sources.warehouse import Warehouse
 from tests.support import executed_plan, settings
 
 # Queries whose results grow with the data, so that no step of theirs may run in a single task.
@@ -65,3 +68,19 @@ def test_payments_shrink_before_their_first_shuffle(plan_of):
     first_stages = stages_that_read("installments", plan_of(reports.payment_behavior))
     assert len(first_stages) == 2
     assert all(re.search(r"WindowGroupLimit.*Partial|partial_sum", stage) for stage in first_stages)
+
+
+def test_small_data_gets_the_same_payment_plan(spark, awkward_dir):
+    plan = executed_plan(reports.payment_behavior(spark, awkward_dir))
+    assert re.search(r"WindowGroupLimit \[previous_loan_id.*Partial", plan)
+
+
+def test_quartiles_are_assigned_without_sorting_the_fact(plan_of):
+    plan = plan_of(reports.income_segments)
+    assert "rangepartitioning" not in plan and "Window" not in plan and plan.count("Exchange") == 2
+
+
+def test_the_data_tests_read_each_tested_column_once(awkward, as_if_large):
+    plan = executed_plan(run_tests(build_marts(Warehouse.working_copy(awkward))))
+    assert len(re.findall(r"FileScan parquet \[application_id", plan)) == 1
+    assert plan.count("FileScan") <= 7
