@@ -72,6 +72,19 @@ class StreamingJob(ABC):
     def table(self, name: str = "result") -> Table:
         return self.warehouse.table(f"streams/{self.name}/{name}")
 
+    def append(self, name: str, rows: DataFrame, batch: Batch, notes: dict | None = None) -> None:
+        """Add a batch to one of the job's tables, once, and keep that table's folders few.
+
+        Folders are merged as the digits of a counter carry: the last sixteen into one, sixteen of those into
+        one, and so on. So their number, and how often a row is rewritten, grow only logarithmically.
+        """
+        table, digits = self.table(name), [int(digit, 16) for digit in f"{batch.number:x}"]
+        if table.has(batch):
+            return
+        if batch.number > 0 and digits[-1] == 0:
+            table.compact(keep=sum(digits) - 1)
+        table.write(rows, batch, notes=notes).publish()
+
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from the saved progress. Runs every ``interval``, or else until the inbox is used up."""
         stream = self.transform(*(self.inbox.read(self.spark, table) for table in self.inputs))

@@ -10,9 +10,15 @@ from loanloom.marts.dimensions import BORROWER, LOAN
 from loanloom.operators.joins import lookup_join, narrowed
 from loanloom.schemas import RAW_APPLICATIONS, RAW_PAYMENTS
 from loanloom.scratch import cached
-from loanloom.sources.warehouse import Batch
+from loanloom.sources.warehouse import Batch, TableRewrittenError, Warehouse
 from loanloom.streaming.cleaning import clean_stream
-from loanloom.streaming.job import StreamingJob
+from loanloom.streaming.job import Inbox, StreamingJob
+
+_STORED_VERSION = "stored_loans_version"
+
+
+class DividedDeliveryError(ValueError):
+    """A job that needs each delivery in one batch was given an inbox that doesn't promise it."""
 
 
 class PaymentLoad(StreamingJob):
@@ -27,8 +33,8 @@ class PaymentLoad(StreamingJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         screened = screening.screen_payments(rows, self.warehouse["previous_loans"])
-        self.table("quarantine").append(screening.quarantined(screened), batch)
-        self.table().append(screening.accepted(screened), batch)
+        self.append("quarantine", screening.quarantined(screened), batch)
+        self.append("result", screening.accepted(screened), batch)
 
 
 class BorrowerRegistry(StreamingJob):
@@ -40,6 +46,11 @@ class BorrowerRegistry(StreamingJob):
     name = "borrower_registry"
     inputs = ("raw_applications",)
 
+    def __init__(self, warehouse: Warehouse, inbox: Inbox):
+        if inbox.max_files_per_batch:
+            raise DividedDeliveryError("A limit on files per batch could divide a delivery.")
+        super().__init__(warehouse, inbox)
+
     def transform(self, raw: DataFrame) -> DataFrame:
         return screening.screen_applications(clean_values(raw, RAW_APPLICATIONS, keep=["delivery_no"]))
 
@@ -48,16 +59,18 @@ class BorrowerRegistry(StreamingJob):
         known = self.warehouse["borrowers"].select(BORROWER)
         if registered.exists():
             known = known.union(registered.read().select(BORROWER))
-        self.table("quarantine").append(screening.quarantined(rows), batch)
-        registered.append(screening.new_borrowers(screening.accepted(rows), known, ["delivery_no"]), batch)
+        self.append("quarantine", screening.quarantined(rows), batch)
+        newcomers = screening.new_borrowers(screening.accepted(rows), known, ["delivery_no"])
+        self.append("result", newcomers, batch)
 
 
 class PaymentMatcher(StreamingJob):
     """Releases each payment once its loan is stored or has arrived, and lets it wait until then.
 
     A stream-stream join could not show who is waiting, would keep every payment in state for ever, and
-    would keep all payments of a loan in one partition. So the waiting payments are a table, which is
-    matched again with every batch.
+    would keep all payments of a loan in one partition. So the job keeps two tables that only grow:
+    the payments that have had to wait, and the loans that have become known. A batch appends its own rows to
+    both, and looks among the earlier payments only for those of the loans that it has made known.
     """
 
     name = "payment_matcher"
@@ -73,26 +86,36 @@ class PaymentMatcher(StreamingJob):
         return both.withColumnsRenamed(RAW_PAYMENTS.stored_names)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        arrived, matched, waiting = map(self.table, ("arrived_loans", "matched_loans", "waiting"))
+        known, waiting = self.table("known_loans"), self.table("waiting")
         if waiting.has(batch):
             return
-        new_loans = rows.where("is_loan").select(LOAN).distinct()
+        # The loans are written down first, with the version of the stored ones, and the waiting payments
+        # last. So a batch that is delivered again is split in the same way, whatever was stored meanwhile.
+        if not known.has(batch):
+            version = self.warehouse.table("previous_loans").version
+            new_loans = self._new_loans(rows.where("is_loan").select(LOAN), version)
+            self.append("known_loans", new_loans, batch, {_STORED_VERSION: version})
+
         payments = rows.where("NOT is_loan").drop("is_loan").dropna()
-        if waiting.exists():
-            new_loans = new_loans.join(narrowed(arrived.read(), LOAN, to=new_loans), LOAN, "left_anti")
-            payments = payments.unionByName(waiting.read())
-        arrived.append(new_loans, batch)
-
-        # The match is written down first and the waiting list changes last. So a batch that is delivered
-        # again splits the same payments in the same way, even if more loans have been stored meanwhile.
-        matched.replace(self._known_loans(payments, arrived.read()), batch)
-        with cached(lookup_join(payments, LOAN, matched.read())) as labelled:
-            self.table().append(labelled.where("loan_state IS NOT NULL"), batch)
-            waiting.replace(labelled.where("loan_state IS NULL").drop("loan_state"), batch)
+        stored = self.warehouse.table("previous_loans").read(version=known.notes[_STORED_VERSION])
+        marked = stored.select(LOAN, F.lit("stored").alias("stored"))
+        looked_up = lookup_join(payments, LOAN, marked, known.read())
+        state, just_known = F.coalesce("stored", "loan_state"), known.read(batch)
+        with cached(looked_up.withColumn("loan_state", state).drop("stored")) as labelled:
+            released = labelled.where("loan_state IS NOT NULL")
+            if waiting.exists() and not just_known.isEmpty():
+                released = released.unionByName(lookup_join(waiting.read(), LOAN, just_known, how="inner"))
+            self.append("result", released, batch)
+            self.append("waiting", labelled.where("loan_state IS NULL").drop("loan_state"), batch)
+
+    def still_waiting(self) -> DataFrame:
+        """The payments that haven't been released."""
+        known = self.table("known_loans").read()
+        return lookup_join(self.table("waiting").read(), LOAN, known, how="left_anti")
 
     def read(self) -> DataFrame:
         """Per loan with payments: its ``loan_state``, the number of ``payments`` and the ``total_paid``."""
-        waiting = self.table("waiting").read().withColumn("loan_state", F.lit("waiting"))
+        waiting = self.still_waiting().withColumn("loan_state", F.lit("waiting"))
         return (
             waiting.unionByName(self.table().read())
             .groupBy(LOAN)
@@ -104,11 +127,17 @@ class PaymentMatcher(StreamingJob):
             )
         )
 
-    def _known_loans(self, payments: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The loans of ``payments`` that are stored or have arrived, with that ``loan_state``."""
-        known = {"stored": self.warehouse["previous_loans"], "arrived": arrived}
-        found = payments.select(LOAN).distinct()
-        for state, loans in known.items():
-            marked = narrowed(loans.select(LOAN), LOAN, to=payments).withColumn(state, F.lit(state))
-            found = found.join(marked, LOAN, "left")
-        return found.select(LOAN, F.coalesce(*known).alias("loan_state")).dropna()
+    def _new_loans(self, arrived: DataFrame, stored_version: int) -> DataFrame:
+        """The arrived and the newly stored loans that aren't known yet, with their ``loan_state``."""
+        known, loans = self.table("known_loans"), arrived.withColumn("loan_state", F.lit("arrived"))
+        if not known.exists():
+            return loans.distinct()
+        stored = self.warehouse.table("previous_loans")
+        try:
+            newly_stored = stored.appended_between(known.notes[_STORED_VERSION], stored_version)
+        except TableRewrittenError:
+            awaited = self.still_waiting().select(LOAN).distinct()
+            newly_stored = stored.read(version=stored_version).join(awaited, LOAN, "left_semi")
+        loans = loans.union(newly_stored.select(LOAN, F.lit("stored")))
+        states = loans.groupBy(LOAN).agg(F.max("loan_state").alias("loan_state"))
+        return states.join(narrowed(known.read(), LOAN, to=loans), LOAN, "left_anti")

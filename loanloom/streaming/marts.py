@@ -42,7 +42,7 @@ class FactEnrichment(StreamingJob):
         return applications.select(*APPLICATION_COLUMNS)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.table().append(self._star.enrich(rows), batch)
+        self.append("result", self._star.enrich(rows), batch)
 
     @cached_property
     def _star(self) -> StarSchema:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from loanloom.functions import parsing
 from loanloom.functions.aggregates import one_if, or_zero, rounded_ratio
 from loanloom.ingest import screening
-from loanloom.marts.dimensions import BORROWER
+from loanloom.marts.dimensions import BORROWER, LOAN
 from loanloom.operators.frames import add_up
-from loanloom.operators.joins import lookup_join
+from loanloom.operators.joins import lookup_join, narrowed
 from loanloom.operators.ranking import top_k_per_group
 from loanloom.reports import payments
 from loanloom.reports.payments import PAYMENT_COLUMNS, RANK
@@ -142,8 +142,12 @@ class PaymentBehavior(StreamingJob):
         return installments.select(*PAYMENT_COLUMNS)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        summaries, loans = KeyedTable(self.table(), BORROWER), self.warehouse["previous_loans"]
-        with cached(payments.lateness_totals(rows, loans)) as totals:
+        summaries, batch_loans = KeyedTable(self.table(), BORROWER), rows.select(LOAN).distinct()
+        stored = narrowed(self.warehouse["previous_loans"].select(LOAN, BORROWER), LOAN, to=rows)
+        with (
+            cached(stored.join(batch_loans, LOAN, "left_semi")) as loans,
+            cached(payments.lateness_totals(rows, loans)) as totals,
+        ):
             worst = payments.most_delayed(rows, loans, self.k)
             if self.table().exists():
                 totals, worst = self._merged(summaries.read(keys=totals), totals, worst)

@@ -21,7 +21,7 @@ from loanloom.schemas import RAW_PAYMENTS, SCHEMAS
 from loanloom.sources.folder import Tables
 from loanloom.sources.warehouse import Batch, Warehouse
 from loanloom.streaming.job import Inbox, StreamingJob
-from loanloom.streaming.loads import BorrowerRegistry, PaymentLoad, PaymentMatcher
+from loanloom.streaming.loads import BorrowerRegistry, DividedDeliveryError, PaymentLoad, PaymentMatcher
 from loanloom.streaming.marts import CreditProfile, FactEnrichment
 from loanloom.streaming.reports import BureauDeliveryQuality, DailyPayments, IncomingKpis, PaymentBehavior
 from loanloom.streaming.upserts import KeyedTable
@@ -141,6 +141,35 @@ def test_no_payment_is_lost_if_its_loan_is_stored_during_a_stop(spark, warehouse
     assert result_of(PaymentMatcher(warehouse, inbox)) == [(1, "stored", 2, 11)]
 
 
+def test_a_small_batch_writes_only_its_own_payments_and_those_it_releases(spark, warehouse, inbox):
+    def rows_on_disk() -> int:
+        files = Path(warehouse.location).glob("streams/*/*/data/*/*.parquet")
+        return sum(pq.ParquetFile(file).metadata.num_rows for file in files)
+
+    deliver(inbox, "raw_payments", [(loan, "5", "5") for loan in range(500)])
+    PaymentMatcher(warehouse, inbox).catch_up()
+    before = rows_on_disk()
+    warehouse.table("previous_loans").replace(frame(spark, "previous_loans", [(0, 1)]))
+    deliver(inbox, "raw_previous", [(1,)])
+    states = [row[1] for row in result_of(PaymentMatcher(warehouse, inbox))]
+    assert states == ["stored", "arrived", *["waiting"] * 498]
+    assert rows_on_disk() - before == 4
+
+
+def test_the_folders_of_an_ever_growing_table_stay_few(spark, warehouse, inbox):
+    job = PaymentLoad(warehouse, inbox)
+    for number in [*range(17), 16, *range(17, 34)]:
+        job.append("numbers", spark.range(number, number + 1, 1, 1), Batch(job.name, number))
+    numbers = job.table("numbers").read()
+    assert rows_of(numbers) == [(number,) for number in range(34)]
+    assert len({Path(file).parent for file in numbers.inputFiles()}) == 4
+
+
+def test_the_borrower_registry_refuses_to_divide_deliveries(warehouse, tmp_path):
+    with pytest.raises(DividedDeliveryError):
+        BorrowerRegistry(warehouse, Inbox(str(tmp_path), max_files_per_batch=1))
+
+
 def test_headline_figures_count_a_late_repeat_once(warehouse, inbox):
     assert result_of(IncomingKpis(warehouse, inbox)) == [(0, None, None, None)]
     deliver(inbox, "raw_applications", [(1, "F", "0", 1), (2, "?", "90", 1)])
