@@ -43,12 +43,6 @@ def load_whole_deliveries(warehouse: Warehouse, raw_applications: DataFrame, bat
     screened = checkpoint(screening.screen_applications(cleaned))
     verdicts = spool(judge_deliveries(screened))
     valid = lookup_join(screened, _DELIVERY, verdicts.where("accepted").select(_DELIVERY), how="left_semi")
-    borrowers = checkpoint(screening.new_borrowers(valid, warehouse[BORROWERS.name], earliest=[_DELIVERY]))
-
-    added = borrowers.groupBy(_DELIVERY).agg(F.count("*").alias("borrowers_added"))
-    report = verdicts.join(added, _DELIVERY, "left").withColumn("borrowers_added", or_zero("borrowers_added"))
-    warehouse.table(VERDICTS).append(report, batch)
-
     id_order = [_DELIVERY, *screening.application_rows(valid).columns]
 
     def append(spec: TableSpec) -> None:
@@ -56,7 +50,7 @@ def load_whole_deliveries(warehouse: Warehouse, raw_applications: DataFrame, bat
         if table.has(batch):
             return
         if spec is BORROWERS:
-            rows, notes = borrowers, None
+            rows, notes = checkpoint(screening.new_borrowers(valid, table.read(), [_DELIVERY])), None
         elif spec is EMPLOYMENT:
             jobs = checkpoint(screening.employment_rows(valid, per=[_DELIVERY]))
             rows, notes = with_serial_ids(jobs, spec.key, table)
@@ -67,4 +61,11 @@ def load_whole_deliveries(warehouse: Warehouse, raw_applications: DataFrame, bat
 
     append(BORROWERS)
     list(side_by_side(warehouse.spark, append, [EMPLOYMENT, LOAN_APPLICATIONS]))
+
+    # The verdicts come last and count what was written, so they never claim rows that a stopped load lacks.
+    first_deliveries = valid.groupBy(BORROWERS.key).agg(F.min(_DELIVERY).alias(_DELIVERY))
+    written = first_deliveries.join(warehouse.table(BORROWERS.name).read(batch), BORROWERS.key, "left_semi")
+    added = written.groupBy(_DELIVERY).agg(F.count("*").alias("borrowers_added"))
+    report = verdicts.join(added, _DELIVERY, "left").withColumn("borrowers_added", or_zero("borrowers_added"))
+    warehouse.table(VERDICTS).append(report, batch)
     return warehouse.table(VERDICTS).read(batch)

@@ -40,7 +40,7 @@ def model_inputs(star: StarSchema) -> DataFrame:
     Of a borrower's jobs, the one held for the shortest time counts, as that is the current one.
     """
     applications = star.applications(*APPLICATION_COLUMNS, *BORROWER_COLUMNS, *MEASURES)
-    current_jobs = first_per_key(star[DIM_EMPLOYMENT], [BORROWER])
+    current_jobs = first_per_key(star[DIM_EMPLOYMENT], [BORROWER], ascending("years_employed"))
     data_split = (
         F.when(~F.coalesce(F.col("target").isin(0, 1), F.lit(False)), "unlabeled")
         .when(F.col(BORROWER) % HOLDOUT_EVERY == 0, "holdout")

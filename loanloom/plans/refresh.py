@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanloom.ingest.files import ingest_folder
 from loanloom.ingest.loader import Load
-from loanloom.marts.build import build_marts, register_staging_views
+from loanloom.marts.build import BUILT_FROM, build_marts, register_staging_views
 from loanloom.marts.star import StarSchema
 from loanloom.operators.frames import stack
 from loanloom.quality.mart_tests import TEST_RESULTS, run_tests
@@ -28,16 +28,16 @@ def build_and_test(warehouse: Warehouse) -> Build:
     """Rebuild the marts and keep their test results. A failing test is recorded and stops nothing."""
     star = build_marts(warehouse)
     register_staging_views(star)
-    return Build(star, warehouse.publish(TEST_RESULTS, run_tests(star)))
+    return Build(star, warehouse.publish(TEST_RESULTS, run_tests(star), {BUILT_FROM: star.tables.versions}))
 
 
 def refresh(warehouse: Warehouse, raw: Tables, load_id: str | None = None) -> DataFrame:
     """Load ``raw``, rebuild and test the marts, and compare the portfolio ``before`` and ``after``.
 
-    "Before" is the last tested build, which is what the dashboard has been showing. A warehouse that has
-    none is built first.
+    "Before" describes the tables as they are stored now. The last tested build serves for it if it was made
+    from exactly these; otherwise the marts are built first.
     """
-    if warehouse.table(TEST_RESULTS).exists():
+    if warehouse.table(TEST_RESULTS).notes.get(BUILT_FROM) == warehouse.snapshot().versions:
         before = Build(StarSchema.published(warehouse), warehouse[TEST_RESULTS])
     else:
         before = build_and_test(warehouse)

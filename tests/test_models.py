@@ -130,3 +130,9 @@ def test_up_to_four_distinct_points_each_form_a_segment(spark, tmp_path, warehou
     found = rows_of(segments.segment_borrowers(star, warehouse))
     assert [row[1] for row in found] == expected
     assert [row[2] for row in found] == pytest.approx([0] * len(incomes), abs=1e-9)
+
+
+def test_the_job_held_for_the_shortest_time_counts(spark, tmp_path):
+    jobs = [(1, 1, 30, "Accountants"), (2, 1, 1, "Waiters"), (3, 1, None, "Actors")]
+    star = star_of(spark, tmp_path, borrowers=[(1,)], employment=jobs, loan_applications=[(1, 1)])
+    assert scoring.model_inputs(star).first().occupation_type == "Waiters"

@@ -4,16 +4,16 @@ from decimal import Decimal
 
 import pytest
 
-from loanloom.ingest.files import ingest_folder
+from loanloom.ingest.files import ingest_folder, read_raw_files
 from loanloom.marts.star import FACT, MEASURES, StarSchema
-from loanloom.plans.refresh import build_and_test
+from loanloom.plans.refresh import build_and_test, refresh, report_from_files
 from loanloom.quality.mart_tests import TEST_RESULTS
 from loanloom.quality.repair import repair_double_load
 from loanloom.reports import income, payments, portfolio, watch_lists
 from loanloom.reports.cohort import Cohort
 from loanloom.schemas import TABLES
 from loanloom.sources.warehouse import Warehouse
-from tests.support import rows_of
+from tests.support import frame, rows_of
 from tests.worked_example import write_raw_files
 
 
@@ -130,3 +130,26 @@ def test_a_second_load_fails_the_tests_until_it_is_repaired(input_dir, warehouse
     # Borrower 1's two closed cards became equal when they were filled, so the repair keeps only one.
     assert sizes(warehouse) == [5, 5, 5, 3, 3, 5]
     assert build_and_test(warehouse).test_results.where("NOT passed").isEmpty()
+
+
+def test_a_load_tells_how_each_table_grew(spark, warehouse, input_dir):
+    warehouse.table("borrowers").append(frame(spark, "borrowers", [(1,), (9,)]))
+    warehouse.table("employment").append(frame(spark, "employment", [(40, 1)]))
+    assert rows_of(ingest_folder(input_dir, warehouse).growth()) == [
+        ("borrowers", 2, 4, 6, 9),
+        ("bureau_records", 0, 5, 5, 5),
+        ("employment", 1, 5, 6, 45),
+        ("installments", 0, 6, 6, 6),
+        ("loan_applications", 0, 5, 5, 5),
+        ("previous_loans", 0, 4, 4, 13),
+    ]
+
+
+def test_a_refresh_does_not_take_a_stale_build_for_before(spark, warehouse, input_dir):
+    warehouse.table("loan_applications").append(frame(spark, "loan_applications", [(98, 1)]))
+    segments = report_from_files(input_dir, warehouse).select("total_applications", "default_rate_pct")
+    assert [tuple(row) for row in segments.collect()] == [(2, 50), (1, 0), (1, 0), (1, 100)]
+
+    warehouse.table("loan_applications").append(frame(spark, "loan_applications", [(99, 1)]))
+    figures = refresh(warehouse, read_raw_files(spark, input_dir))
+    assert rows_of(figures.select("stage", "total_applications")) == [("after", 22), ("before", 6)]
