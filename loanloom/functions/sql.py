@@ -5,6 +5,7 @@ run this SQL; the tests compare the two.
 """
 
 from loanloom.functions.parsing import MISSING_TOKENS
+from loanloom.schemas import TableSpec
 
 _TOKEN_LIST = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 _NUMBER = r" *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity)) *"
@@ -65,3 +66,7 @@ def percentage(flag: str) -> str:
 
 def union_all(*selects: str) -> str:
     return "\nUNION ALL\n".join(f"SELECT * FROM ({select})" for select in selects)
+
+
+def passes_checks(spec: TableSpec) -> str:
+    return " AND ".join(["true", *(f"coalesce({check.predicate}, true)" for check in spec.checks)])

@@ -6,7 +6,7 @@ would do and leave ``data_dir`` as it is.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.ingest import corrections, strict, subset, upsert
+from loanloom.ingest import adoption, corrections, strict, subset, upsert
 from loanloom.ingest.cleaning import clean
 from loanloom.ingest.loader import Load
 from loanloom.operators import sampling
@@ -125,3 +125,8 @@ def sample_by_borrower(
     reduced = Warehouse.scratch(spark)
     subset.sample_borrowers(TableFolder(spark, data_dir), reduced, fraction, seed)
     return subset.history_sizes(reduced)
+
+
+def adopt_warehouse(spark: SparkSession, data_dir: str, output: Warehouse | None = None) -> DataFrame:
+    """Turn the imported rows into a valid warehouse in ``output``, and tell what became of each row."""
+    return adoption.adopt_imported_rows(TableFolder(spark, data_dir), output or Warehouse.scratch(spark))

@@ -1,7 +1,7 @@
 """What the ingest queries return, in plain DuckDB SQL."""
 
-from loanloom.functions.sql import day, exact_money, junk, label, money, number, union_all
-from loanloom.schemas import TABLES
+from loanloom.functions.sql import day, exact_money, junk, label, money, number, passes_checks, union_all
+from loanloom.schemas import TABLES, TableSpec
 
 
 def _parsed(*columns: str) -> str:
@@ -188,3 +188,22 @@ FROM (SELECT sk_id_curr, coalesce({label("code_gender")}, 'XNA') AS code_gender,
       FROM raw_applications)
 WHERE {IS_VALID_APPLICATION}
 """
+
+
+def _imported_fates(spec: TableSpec) -> str:
+    columns, parent = ", ".join(spec.schema.names), spec.parent
+    adopted = parent and f"SELECT row_id FROM ({_imported_fates(parent)}) WHERE fate = 'adopted'"
+    return f"""
+    SELECT table_name, {spec.key} AS row_id, CAST({parent.key if parent else "NULL"} AS BIGINT) AS parent_id,
+           CASE WHEN row_number() OVER (PARTITION BY {columns}) > 1 THEN 'repeat'
+                WHEN {spec.key} IS NULL THEN 'null_key'
+                WHEN count(*) OVER (PARTITION BY {spec.key}) > count(*) OVER (PARTITION BY {columns})
+                    THEN 'shared_key'
+                WHEN NOT ({passes_checks(spec)}) THEN 'bad_value'
+                WHEN {f"{parent.key} IN ({adopted})" if parent else "true"} THEN 'adopted'
+                ELSE 'no_parent' END AS fate
+    FROM imported_rows WHERE table_name = '{spec.name}'
+    """
+
+
+ADOPT_WAREHOUSE = union_all(*map(_imported_fates, TABLES.values()))

@@ -233,5 +233,8 @@ SCHEMAS = {
     **{name: spec.schema for name, spec in TABLES.items()},
     **{name: layout.schema for name, layout in RAW_LAYOUTS.items()},
     "application_lines": struct(file_id=ID, line_no=ID, line_text=TEXT),
+    "imported_rows": struct(
+        **{field.name: field.dataType for spec in TABLES.values() for field in spec.schema}, table_name=TEXT
+    ),
     "cohort_filters": struct(cohort_id=ID, gender=TEXT, education=TEXT, income_min=INT, income_max=INT),
 }

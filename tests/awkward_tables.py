@@ -7,7 +7,7 @@ import random
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from loanloom.schemas import RAW_APPLICATIONS
+from loanloom.schemas import RAW_APPLICATIONS, TABLES
 
 BORROWER_IDS = [-5, 0, *range(1, 70), 2**40, 2**40 + 5]
 LOAN_IDS = [-1, *range(100, 190), 2**41]
@@ -52,9 +52,11 @@ _LINES = [
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows for every known table."""
     draw = _Draw(seed)
+    stored = _stored_tables(draw)
     return {
-        **_stored_tables(draw),
+        **stored,
         **_raw_tables(draw),
+        "imported_rows": _imported_rows(draw, stored),
         "application_lines": _application_lines(),
         "cohort_filters": COHORT_FILTERS,
     }
@@ -157,6 +159,18 @@ def _raw_tables(draw: _Draw) -> dict[str, list[tuple]]:
     }
 
 
+def _imported_rows(draw: _Draw, stored: dict[str, list[tuple]]) -> list[dict]:
+    """The stored rows under one schema, with copies, nulled values, foreign columns and an unknown table."""
+    rows = [
+        {"table_name": name, **dict(zip(TABLES[name].schema.names, row))}
+        for name, own in stored.items()
+        for row in own
+    ]
+    nulled = [{**row, draw.choice(list(row)[1:]): None} for row in draw.sample(rows, len(rows) // 10)]
+    with_foreign_values = [{"annuity": 1, "gender": "?", **row} for row in draw.sample(rows, 30)]
+    return draw.with_copies([*rows, *nulled, *with_foreign_values, {**rows[0], "table_name": "Borrowers"}])
+
+
 def _application_lines() -> list[tuple]:
     """Two readable files, three with a faulty header and one without any."""
     headers = [_HEADER, f'"TARGET",X,{_HEADER}', _HEADER.lower(), _HEADER.partition(",")[2], ""]

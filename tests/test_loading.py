@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from loanloom.ingest import queries, sql, strict, subset, upsert
+from loanloom.ingest.adoption import WarehouseNotEmptyError
 from loanloom.ingest.cleaning import clean
 from loanloom.ingest.constraints import ConstraintError, enforce_constraints, guard
 from loanloom.ingest.files import ingest_folder, read_raw_files, sampling_report
@@ -166,6 +167,7 @@ def test_a_rejected_delivery_leaves_no_row_in_any_table(spark, warehouse):
     raw = frame(spark, "raw_applications", [application(*row) for row in rows])
     with crashing_at("employment"), pytest.raises(Crash):
         strict.load_whole_deliveries(warehouse, raw, Batch("march"))
+    assert not warehouse.table(strict.VERDICTS).exists()
     verdicts = strict.load_whole_deliveries(warehouse, raw, Batch("march"))
 
     outcomes = verdicts.select("delivery_no", "accepted", "borrowers_added")
@@ -206,3 +208,41 @@ def test_a_subset_has_no_orphans(awkward, warehouse):
     subset.sample_borrowers(awkward, warehouse, fraction=1)
     assert orphans(awkward) > 0
     assert orphans(warehouse) == 0
+
+
+def test_a_reset_empties_the_quarantine_too(spark, warehouse):
+    for gender in ("old", "new"):
+        warehouse.create_tables(drop_existing=True)
+        raw = {"raw_applications": frame(spark, "raw_applications", [(1, gender)])}
+        Load(warehouse, raw, "march").run(["borrowers"])
+    assert rows_of(warehouse["quarantine/raw_applications"].select("gender")) == [("new",)]
+
+
+def test_a_rejected_borrower_takes_their_loans_and_payments_along(spark, warehouse, tmp_path):
+    tables = {
+        "borrowers": [(1, "F"), (1, "F"), (2, "F"), (2, "f"), (3, "M "), (None, "?")],
+        "previous_loans": [(10, 1), (11, 2), (12, None)],
+        "installments": [(100, 10), (101, 11), (101, 11)],
+    }
+    imported = [
+        {"table_name": name, **dict(zip(TABLES[name].schema.names, row))}
+        for name, rows in tables.items()
+        for row in rows
+    ]
+    folder = write_tables(tmp_path / "source", imported_rows=imported)
+    with crashing_at("previous_loans"), pytest.raises(Crash):
+        queries.adopt_warehouse(spark, folder, warehouse)
+    assert rows_of(queries.adopt_warehouse(spark, folder, warehouse).select("row_id", "fate")) == [
+        *[(1, "adopted"), (1, "repeat"), (2, "shared_key"), (2, "shared_key"), (3, "bad_value")],
+        *[(10, "adopted"), (11, "no_parent"), (12, "no_parent")],
+        *[(100, "adopted"), (101, "no_parent"), (101, "repeat"), (None, "null_key")],
+    ]
+    assert [[row[0] for row in warehouse[name].collect()] for name in tables] == [[1], [10], [100]]
+    assert rows_of(warehouse["quarantine/imported_borrowers"].select("gender", "reason")) == [
+        ("?", "borrower_id_not_null,gender_in_list"),
+        ("F", "borrower_id_unique"),
+        ("M ", "gender_in_list"),
+        ("f", "borrower_id_unique,gender_in_list"),
+    ]
+    with pytest.raises(WarehouseNotEmptyError):
+        queries.adopt_warehouse(spark, write_tables(tmp_path / "other"), warehouse)
