@@ -12,7 +12,7 @@ from loanloom.ingest.cleaning import clean
 from loanloom.ingest.constraints import guard
 from loanloom.ingest.serial_ids import with_serial_ids
 from loanloom.operators.copies import subtract
-from loanloom.operators.frames import stack
+from loanloom.operators.frames import stack, union_all
 from loanloom.operators.joins import narrowed
 from loanloom.schemas import (
     BORROWERS,
@@ -33,7 +33,7 @@ from loanloom.schemas import (
 from loanloom.scratch import checkpoint
 from loanloom.session import side_by_side
 from loanloom.sources.folder import Tables
-from loanloom.sources.warehouse import Batch, PendingWrite, Warehouse
+from loanloom.sources.warehouse import QUARANTINE, Batch, PendingWrite, Warehouse
 
 # The input that each table is filled from.
 SOURCES = {
@@ -157,7 +157,8 @@ class Load:
     def _write_table(self, spec: TableSpec) -> PendingWrite:
         """Write a table's new rows.
 
-        Screening has checked their keys, parents and values. ``guard`` checks them again as they are written.
+        Screening has checked their keys, parents and values. As they are written, ``guard`` checks again what
+        a row shows by itself: required ids and value checks.
         """
         table, notes = self.warehouse.table(spec.name), None
         rows = self.offered[spec.name] = self._rows_for(spec)
@@ -188,8 +189,20 @@ class Load:
         return checkpoint(subtract(offered, stored.select(*offered.columns)))
 
 
+def load_each_delivery(warehouse: Warehouse, raw: Tables, tables: Collection[str] = TABLES) -> None:
+    """Run one load per ``delivery_no``, in ascending order. A delivery that was loaded before is skipped.
+
+    Repeats collapse only within a delivery, and a child that comes before its parent stays dropped.
+    """
+    inputs = {SOURCES[table].name: raw[SOURCES[table].name] for table in tables}
+    deliveries = union_all(rows.select("delivery_no") for rows in inputs.values()).distinct()
+    for (number,) in deliveries.orderBy("delivery_no").collect():
+        delivered = {name: rows.where(F.col("delivery_no") == number) for name, rows in inputs.items()}
+        Load(warehouse, delivered, load_id=f"delivery-{number}").run(tables)
+
+
 def quarantine_name(layout: RawLayout) -> str:
-    return f"quarantine/{layout.name}"
+    return f"{QUARANTINE}/{layout.name}"
 
 
 def quarantine_rows(screened: DataFrame, layout: RawLayout, batch: Batch) -> DataFrame:

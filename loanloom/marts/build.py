@@ -1,9 +1,21 @@
 """Rebuilding the star schema in full."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.marts.star import DIMENSIONS, FACT, MARTS, StarSchema
+from loanloom.marts.dimensions import BORROWER
+from loanloom.marts.star import (
+    DIM_BORROWERS,
+    DIM_CREDIT_PROFILE,
+    DIM_EMPLOYMENT,
+    DIM_PREVIOUS_LOAN_SUMMARY,
+    DIMENSIONS,
+    FACT,
+    MARTS,
+    StarSchema,
+)
 from loanloom.operators.frames import stack
 from loanloom.schemas import TABLES
 from loanloom.session import by_name
@@ -64,3 +76,22 @@ def describe_models(spark: SparkSession, star: StarSchema) -> DataFrame:
 
     views = {name: describe(spark.table(name), "view") for name in map(view_name, TABLES)}
     return stack(views | {name: describe(star[name], "table") for name in MARTS}, "model_name")
+
+
+def describe_borrowers(star: StarSchema) -> DataFrame:
+    """For each borrower in any mart, what each of the five says about them, to reconcile the marts by."""
+    in_fact = (
+        F.count("*").alias("fact_rows"),
+        F.max("application_id").alias("last_application_id"),
+        F.sum("total_credit_amount").alias("fact_credit"),
+        F.sum("total_previous_loan_amount").alias("fact_previous"),
+    )
+    views = (
+        star[DIM_BORROWERS].select(BORROWER, "income", "family_status"),
+        star[DIM_CREDIT_PROFILE].select(BORROWER, "total_bureau_records", "total_overdue_amount"),
+        star[DIM_PREVIOUS_LOAN_SUMMARY].select(BORROWER, "previous_loan_count", "avg_previous_loan_amount"),
+        star[DIM_EMPLOYMENT].groupBy(BORROWER).agg(F.count("*").alias("jobs")),
+        star[FACT].groupBy(BORROWER).agg(*in_fact),
+    )
+    joined = reduce(lambda left, right: left.join(right, BORROWER, "full"), views)
+    return joined.fillna(0, ["jobs", "fact_rows"])

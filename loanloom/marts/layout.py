@@ -2,30 +2,82 @@
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.aggregates import or_zero
 from loanloom.marts.dimensions import BORROWER, LOAN
+from loanloom.operators.frames import no_rows
 from loanloom.operators.sizing import estimated_bytes
-from loanloom.operators.skew import hot_keys, is_hot
-from loanloom.schemas import MONEY_TOTAL
+from loanloom.operators.skew import HotKeys, hot_keys, is_hot
+from loanloom.schemas import MONEY_TOTAL, TABLES
+from loanloom.sources.filesystem import FileSystem
 
 BUCKET_BYTES = 256 * 1024**2
 
-_OVERFLOW = "overflow"
+
+class Bucketed(NamedTuple):
+    """A table's rows in sorted buckets, and those of its hot keys as plain files.
+
+    A bucket is read by one task, so the rows of a key that would swamp its bucket are kept out of it.
+    """
+
+    in_buckets: DataFrame
+    overflow: DataFrame
 
 
 @dataclass(frozen=True)
-class PaymentLayout:
-    """Loans and payments as two catalog tables with the same buckets, sorted by loan id.
+class Buckets:
+    """Tables below ``location`` in ``count`` matching buckets by ``key``, which join without a shuffle.
 
-    A loan and its payments lie in matching files, so they join without a shuffle. A bucket is read by one
-    task, though. The payments of a loan that would swamp its bucket therefore go to the table's
-    ``overflow`` partition, which is read as plain, splittable Parquet.
+    Spark knows about buckets only through its catalog, where each table is ``<prefix>_<name>``.
     """
 
+    spark: SparkSession
+    location: str
+    prefix: str
+    key: str
+    count: int
+
+    def write(self, name: str, rows: DataFrame, hot: HotKeys) -> None:
+        # Partitioning like the buckets gives one file per bucket. Overflow rows are written where they lie.
+        arranged = rows.where(~is_hot(self.key, hot)).repartition(self.count, self.key)
+        writer = arranged.write.bucketBy(self.count, self.key).sortBy(self.key)
+        writer.saveAsTable(f"{self.prefix}_{name}", format="parquet", path=self._folder(name, "buckets"))
+        if hot:
+            rows.where(is_hot(self.key, hot)).write.parquet(self._folder(name, "overflow"))
+
+    def open(self, name: str) -> Bucketed:
+        """A table that any session has written. If this session's catalog doesn't know it, it is entered."""
+        table, schema, overflow = f"{self.prefix}_{name}", TABLES[name].schema, self._folder(name, "overflow")
+        quoted = self._folder(name, "buckets").replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"""
+            CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet
+            CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.count} BUCKETS LOCATION '{quoted}'
+            """
+        )
+        if FileSystem(self.spark, self.location).exists(overflow):
+            return Bucketed(self.spark.table(table), self.spark.read.schema(schema).parquet(overflow))
+        return Bucketed(self.spark.table(table), no_rows(self.spark, schema))
+
+    def _folder(self, name: str, part: str) -> str:
+        return FileSystem(self.spark, self.location).absolute(f"{self.location}/{name}/{part}")
+
+
+def bucket_count(rows: DataFrame) -> int:
+    """As many buckets as cores, or more if ``rows`` need them."""
+    spark, needed = rows.sparkSession, math.ceil(estimated_bytes(rows) / BUCKET_BYTES)
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(needed, spark.sparkContext.defaultParallelism), allowed)
+
+
+@dataclass(frozen=True)
+class PaymentLayout:
+    """Loans and payments in the same buckets by loan id. Only the payments of hot loans overflow."""
+
     loans: DataFrame
     bucketed_payments: DataFrame
     overflow_payments: DataFrame
@@ -34,38 +86,20 @@ class PaymentLayout:
     def write(
         cls, loans: DataFrame, payments: DataFrame, location: str, prefix: str, buckets: int | None = None
     ) -> "PaymentLayout":
-        """Create ``<prefix>_previous_loans`` and ``<prefix>_installments`` in the new folder ``location``.
-
-        By default there are as many buckets as cores, or more if the payments need them.
-        """
-        spark = loans.sparkSession
-        if buckets is None:
-            needed = math.ceil(estimated_bytes(payments) / BUCKET_BYTES)
-            allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-            buckets = min(max(needed, spark.sparkContext.defaultParallelism), allowed)
-
-        def save(rows: DataFrame, name: str, *partitions: str) -> None:
-            writer = rows.write.partitionBy(*partitions).bucketBy(buckets, LOAN).sortBy(LOAN)
-            writer.saveAsTable(f"{prefix}_{name}", format="parquet", path=f"{location}/{name}")
-
-        # Partitioning like the buckets gives one file per bucket. Overflow rows are written where they lie.
-        marked = payments.withColumn(_OVERFLOW, is_hot(LOAN, hot_keys(payments, LOAN, buckets)))
-        overflows = F.col(_OVERFLOW)
-        arranged = marked.where(~overflows).repartition(buckets, LOAN).unionByName(marked.where(overflows))
-        save(loans.repartition(buckets, LOAN), "previous_loans")
-        save(arranged, "installments", _OVERFLOW)
-        return cls.open(spark, location, prefix)
+        """Create ``<prefix>_previous_loans`` and ``<prefix>_installments`` in the new folder ``location``."""
+        by_loan = Buckets(loans.sparkSession, location, prefix, LOAN, buckets or bucket_count(payments))
+        by_loan.write("previous_loans", loans, hot={})
+        by_loan.write("installments", payments, hot_keys(payments, LOAN, by_loan.count))
+        return cls.open(by_loan)
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str, prefix: str) -> "PaymentLayout":
-        """A layout that was written earlier, by any session that shares this one's catalog."""
-        payments, overflows = spark.table(f"{prefix}_installments"), F.col(_OVERFLOW)
-        as_plain_files = spark.read.schema(payments.schema).parquet(f"{location}/installments")
-        return cls(
-            spark.table(f"{prefix}_previous_loans"),
-            payments.where(~overflows).drop(_OVERFLOW),
-            as_plain_files.where(overflows).drop(_OVERFLOW),
-        )
+    def open(cls, by_loan: Buckets) -> "PaymentLayout":
+        return cls(by_loan.open("previous_loans").in_buckets, *by_loan.open("installments"))
+
+    @property
+    def payment_parts(self) -> list[DataFrame]:
+        """All payments, in parts that share no loan."""
+        return [self.bucketed_payments, self.overflow_payments]
 
     def loan_totals(self) -> DataFrame:
         """Each loan with its number of ``payments``, ``total_due`` and ``total_paid``."""
@@ -107,7 +141,12 @@ def write_fact_by_outcome(fact: DataFrame, location: str) -> DataFrame:
         .write.partitionBy("target")
         .parquet(location)
     )
-    return fact.sparkSession.read.schema(fact.schema).parquet(location).select(*fact.columns)
+    return read_fact_by_outcome(fact, location)
+
+
+def read_fact_by_outcome(like: DataFrame, location: str) -> DataFrame:
+    """The fact that was written to ``location``, with the columns and types of ``like``."""
+    return like.sparkSession.read.schema(like.schema).parquet(location).select(*like.columns)
 
 
 def defaults_in_income_range(fact: DataFrame, income_min: int, income_max: int) -> DataFrame:

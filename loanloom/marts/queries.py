@@ -4,12 +4,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.ingest.loader import Load
-from loanloom.marts import build, dimensions, incremental, layout
+from loanloom.ingest.loader import Load, load_each_delivery
+from loanloom.marts import build, incremental, layout
 from loanloom.marts.star import (
     DIM_BORROWERS,
     DIM_CREDIT_PROFILE,
     DIM_EMPLOYMENT,
+    DIM_PAYMENT_PROFILE,
     DIM_PREVIOUS_LOAN_SUMMARY,
     FACT,
     FACT_SOURCES,
@@ -50,8 +51,8 @@ def stg_installments(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_star(spark, data_dir).staged("installments")
 
 
-def _written(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
-    return Warehouse.scratch(spark).publish(mart, open_star(spark, data_dir)[mart])
+def _written(spark: SparkSession, data_dir: str, mart: str, output: Warehouse | None = None) -> DataFrame:
+    return (output or Warehouse.scratch(spark)).publish(mart, open_star(spark, data_dir)[mart])
 
 
 def dim_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +80,9 @@ def fact_loan_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(spark, data_dir, FACT)
 
 
-def dim_payment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return each borrower's payment history in one row."""
-    folder = TableFolder(spark, data_dir)
-    profile = dimensions.payment_profile(folder["installments"], folder["previous_loans"])
-    return Warehouse.scratch(spark).publish("dim_payment_profile", profile)
+def dim_payment_profile(spark: SparkSession, data_dir: str, output: Warehouse | None = None) -> DataFrame:
+    """Write and return each borrower's payment history in one row, replacing the version in ``output``."""
+    return _written(spark, data_dir, DIM_PAYMENT_PROFILE, output)
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +111,15 @@ def merge_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.merge_touched_borrowers(warehouse, FACT)
 
 
+def merge_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts, load the deliveries one by one, merge them all at once, and describe each borrower."""
+    folder = TableFolder(spark, data_dir)
+    warehouse = Warehouse.working_copy(folder)
+    build.build_marts(warehouse)
+    load_each_delivery(warehouse, folder, FACT_SOURCES)
+    return build.describe_borrowers(incremental.merge_marts(warehouse))
+
+
 def clustered_payment_layout(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """Store loans and payments bucketed by loan id, and total each loan's payments from that layout."""
     folder = TableFolder(spark, data_dir)

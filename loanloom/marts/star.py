@@ -23,6 +23,8 @@ DIM_EMPLOYMENT = "dim_employment"
 DIM_CREDIT_PROFILE = "dim_credit_profile"
 DIM_PREVIOUS_LOAN_SUMMARY = "dim_previous_loan_summary"
 FACT = "fact_loan_applications"
+# The fact doesn't use this dimension, so it is built only on request.
+DIM_PAYMENT_PROFILE = "dim_payment_profile"
 
 APPLICATION_COLUMNS = ("application_id", BORROWER, "loan_amount", "target")
 BORROWER_COLUMNS = ("income", "education", "family_status")
@@ -87,6 +89,8 @@ class StarSchema:
             return self.built[mart]
         if mart == FACT:
             return self.fact(*FACT_COLUMNS)
+        if mart == DIM_PAYMENT_PROFILE:
+            return dimensions.payment_profile(self.staged("installments"), self.staged("previous_loans"))
         return DIMENSIONS[mart].derive(self.staged(DIMENSIONS[mart].source))
 
     def fact(self, *columns: str) -> DataFrame:
@@ -100,6 +104,13 @@ class StarSchema:
         unstored = [name for name in columns if name not in FACT_COLUMNS]
         return lookup_join(stored, BORROWER, *self._lookups(unstored)).select(*columns)
 
+    def plain_fact(self) -> DataFrame:
+        """The whole fact by joins that take no care of hot borrowers, for tables that are co-located."""
+        joined = self.staged("loan_applications")
+        for name in DIMENSIONS:
+            joined = joined.join(self[name], BORROWER, "left")
+        return joined.select(*_filled(FACT_COLUMNS))
+
     def weighted_fact(self, *columns: str) -> DataFrame:
         """Like ``fact``, but a row may stand for several equal ones, as many as its ``copies`` column says.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.marts.build import build_marts
 from loanloom.marts.star import open_star
-from loanloom.plans import dashboard, refresh
+from loanloom.plans import analyses, dashboard, refresh
 from loanloom.reports import saved_cohorts
 from loanloom.reports.cohort import DEFAULT_COHORT, Cohort
 from loanloom.sources.folder import TableFolder
@@ -20,6 +20,12 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh(Warehouse.working_copy(folder), folder)
 
 
+def reports_from_layouts(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """Arrange a working copy by borrower and loan, publish the three analyses from it, and total them up."""
+    warehouse = Warehouse.working_copy(TableFolder(spark, data_dir))
+    return analyses.control_totals(analyses.publish_analyses(warehouse, buckets))
+
+
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, cohort: Cohort = DEFAULT_COHORT, output: Warehouse | None = None
 ) -> DataFrame:

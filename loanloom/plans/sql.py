@@ -1,7 +1,7 @@
 """What the whole jobs return, in plain DuckDB SQL."""
 
 from loanloom.functions.sql import rounded_ratio, total, union_all
-from loanloom.marts.sql import after_load
+from loanloom.marts.sql import FACT_LOAN_APPLICATIONS, after_load
 from loanloom.quality.sql import QUALITY_REPORT
 from loanloom.reports import sql as reports
 
@@ -65,3 +65,44 @@ WITH answers AS (
     GROUP BY cohort_id)
 SELECT cohort_id, answers.* EXCLUDE (cohort_id) FROM cohort_filters LEFT JOIN answers USING (cohort_id)
 """
+
+
+def _control_totals(dataset: str, rows: str, exact: str, floats: str = "") -> str:
+    sums = {name: (f"coalesce(sum({name}), 0)", "NULL") for name in exact.split()}
+    sums |= {name: ("NULL", f"coalesce(fsum({name}), 0)") for name in floats.split()}
+    selects = (
+        f"""
+        SELECT '{dataset}' AS dataset, '{name}' AS column_name, count(*) AS row_count,
+               count({name}) AS known_values, CAST({exact_sum} AS DECIMAL(38,2)) AS exact_total,
+               CAST({float_sum} AS DOUBLE) AS float_total
+        FROM result
+        """
+        for name, (exact_sum, float_sum) in sums.items()
+    )
+    return f"WITH result AS MATERIALIZED ({rows}) {union_all(*selects)}"
+
+
+_RANKED = "borrower_id application_id loan_amount income target total_credit_amount total_overdue_amount"
+
+REPORTS_FROM_LAYOUTS = union_all(
+    _control_totals(
+        "fact_loan_applications",
+        FACT_LOAN_APPLICATIONS,
+        f"""{_RANKED} years_employed total_bureau_records active_credit_count previous_loan_count
+        total_previous_loan_amount""",
+        "avg_previous_loan_amount",
+    ),
+    _control_totals(
+        "income_quartile_risk",
+        reports.INCOME_QUARTILE_RISK,
+        "income_quartile total_applications",
+        "default_rate avg_credit_exposure avg_overdue_amount avg_previous_loans",
+    ),
+    _control_totals("risk_ranking", reports.RISK_RANKING, f"{_RANKED} risk_rank"),
+    _control_totals(
+        "payment_behavior",
+        reports.PAYMENT_BEHAVIOR,
+        "borrower_id previous_loan_id installment_amount payment_amount days_late lateness_rank",
+        "avg_days_late_per_borrower",
+    ),
+)

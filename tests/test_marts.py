@@ -1,13 +1,17 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from loanloom.ingest.loader import Load
-from loanloom.marts import incremental, layout, sql
+from loanloom.marts import incremental, layout, queries, sql
+from loanloom.marts.arrangement import Arrangement
 from loanloom.marts.build import build_marts
-from loanloom.marts.star import DIM_CREDIT_PROFILE, FACT, MARTS, StarSchema
+from loanloom.marts.star import DIM_CREDIT_PROFILE, FACT, FACT_SOURCES, MARTS, StarSchema
+from loanloom.plans.analyses import publish_analyses
 from loanloom.quality.repair import repair_double_load
+from loanloom.reports.payments import behavior, behavior_of
 from loanloom.schemas import TABLES
 from loanloom.sources.warehouse import TableRewrittenError, Warehouse
 from tests.support import (
@@ -19,6 +23,7 @@ from tests.support import (
     frame,
     rows_of,
     star_of,
+    write_tables,
 )
 
 
@@ -80,6 +85,63 @@ def test_the_credit_profile_is_merged_without_reading_old_records(spark, warehou
     ]
 
 
+def test_only_touched_borrowers_are_recomputed_without_broadcasts(spark, built, as_if_large):
+    built.table("bureau_records").append(frame(spark, "bureau_records", [(1, 2, "Active", "Card", 10)]))
+    built.table("bureau_records").compact()
+    with patch.object(incremental, "StarSchema", wraps=StarSchema) as recomputed:
+        incremental.merge_touched_borrowers(built, FACT)
+    (sources,) = recomputed.call_args.args
+    assert sources.keys() == set(FACT_SOURCES)
+    assert all(rows.where("borrower_id != 2").isEmpty() for rows in sources.values())
+    assert_same_rows(built[FACT].collect(), StarSchema(built)[FACT].collect())
+
+
+def test_each_delivery_is_a_load_of_its_own(spark, tmp_path):
+    def application(delivery: int, borrower: int, income: str) -> dict:
+        return {"delivery_no": delivery, "sk_id_curr": borrower, "amt_income_total": income}
+
+    def record(delivery: int, borrower: int) -> tuple:
+        return borrower, "Active", "Card", "10", "1", None, delivery
+
+    folder = write_tables(
+        tmp_path,
+        borrowers=[(1, "F", 900, None, "Single"), (4,)],
+        loan_applications=[(7, 1)],
+        previous_loans=[(20, 3, 5)],
+        raw_applications=[application(2, 2, "100"), application(3, 2, "200"), application(3, 1, "1")],
+        raw_bureau=[record(1, 2), record(2, 2), record(2, 2), record(3, 2)],
+        raw_previous=[(21, 1, "30"), (21, 1, "99", None, None, 2), (22, 1, "5", None, None, 2)],
+    )
+    assert rows_of(queries.merge_marts(spark, folder)) == [
+        (1, 900, "Single", None, None, 2, 17.5, 1, 2, 9, 0, 70),
+        (2, 100, None, 2, 2, None, None, 2, 4, 10, 80, 0),
+        (3, None, None, None, None, 1, 5.0, 0, 0, None, None, None),
+        (4, None, None, None, None, None, None, 0, 0, None, None, None),
+    ]
+
+
+def test_analyses_come_from_layouts_that_are_reused_until_a_load(spark, awkward, as_if_large):
+    warehouse = Warehouse.working_copy(awkward)
+    first = Arrangement.current(warehouse, buckets=4)
+    for name, table in first.by_borrower().items():
+        assert rows_of(table.in_buckets.union(table.overflow)) == rows_of(awkward[name])
+
+    # A later session starts with a catalog that knows none of the arranged tables.
+    for table in spark.catalog.listTables(pattern=f"*{first.name}*"):
+        spark.sql(f"DROP TABLE {table.name}")
+    assert Arrangement.current(warehouse) == first
+    assert "Exchange" not in executed_plan(first.fact_from_buckets())
+    history = first.payments()
+    plan = executed_plan(behavior_of([history.bucketed_payments], history.loans))
+    assert "hashpartitioning(previous_loan_id" not in plan
+
+    warehouse.table("installments").append(frame(spark, "installments", [(1, 101, 5, 5, 9999)]))
+    published = publish_analyses(warehouse)
+    assert Arrangement.current(warehouse) != first
+    assert_same_rows(published["payment_behavior"].collect(), behavior(StarSchema(warehouse)).collect())
+    assert_same_rows(published[FACT].collect(), StarSchema(warehouse)[FACT].collect())
+
+
 def test_a_merge_refuses_a_table_that_was_rewritten(built):
     before = rows_of(built[DIM_CREDIT_PROFILE])
     repair_double_load(built)

@@ -11,9 +11,10 @@ from tests.support import DATA_SETS, assert_matches_sql, settings
 
 PACKAGES = ("sources", "ingest", "marts", "quality", "reports", "models", "plans")
 
-# Queries whose rows are partly open. Each has a test of its own against brute force or held-out rows.
+# Queries whose rows are partly open or come from a series of loads. Each has a test of its own.
 WITHOUT_SQL = {
     *("load_employment", "load_bureau", "load_installments"),
+    "merge_marts",
     *("sample_fraction", "sample_by_borrower", "due_vs_paid_sample"),
     *("approx_sample_rates", "approx_income_cutpoints", "approx_lateness_percentiles"),
     *("approx_distinct_loans", "approx_heavy_keys"),
