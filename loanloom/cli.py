@@ -5,17 +5,28 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from loanloom import commands
+from loanloom.ingest.adoption import WarehouseNotEmptyError
 from loanloom.operators.sampling import DEFAULT_SEED
 from loanloom.reports.cohort import DEFAULT_COHORT
 from loanloom.scratch import checkpoint
 from loanloom.session import create_session
 from loanloom.sources.csv_files import MissingColumnsError
+from loanloom.sources.csv_records import MalformedCsvError
 from loanloom.sources.warehouse import TableNotFoundError, TableRewrittenError, Warehouse
+from loanloom.streaming.loads import DividedDeliveryError
 
 _log = logging.getLogger("loanloom")
 
 # Problems that the user can put right, and for which a stack trace would tell them nothing.
-_USER_ERRORS = (FileNotFoundError, MissingColumnsError, TableNotFoundError, TableRewrittenError)
+_USER_ERRORS = (
+    DividedDeliveryError,
+    FileNotFoundError,
+    MalformedCsvError,
+    MissingColumnsError,
+    TableNotFoundError,
+    TableRewrittenError,
+    WarehouseNotEmptyError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -60,12 +71,15 @@ def _parser() -> ArgumentParser:
     command("audit", commands.audit, "input_dir").add_argument("name", choices=commands.AUDITS)
     _add_load_options(command("ingest", commands.ingest, "input_dir"))
     command("adopt", commands.adopt, "data_dir")
+    command("adopt-rows", commands.adopt_rows, "data_dir")
     _add_database_options(command("import-db", commands.import_db, "url"))
     _add_database_options(command("export-db", commands.export_db, "url"))
     command("verify", commands.verify)
     command("build", commands.build)
     _add_load_id(command("refresh", commands.load_and_build, "input_dir"))
     command("merge", commands.merge)
+    command("payment-profile", commands.payment_profile)
+    command("analyse", commands.analyse).add_argument("--buckets", type=int, help="buckets per table")
 
     report = command("report", commands.report)
     report.add_argument("name", choices=[*commands.REPORTS, *commands.COHORT_REPORTS])

@@ -7,19 +7,19 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from loanloom.ingest import subset
+from loanloom.ingest import adoption, export, subset
 from loanloom.ingest.files import ingest_folder, read_raw_files
 from loanloom.marts import incremental
-from loanloom.marts.build import register_marts, register_staging_views
-from loanloom.marts.star import StarSchema
+from loanloom.marts.build import build_mart, register_marts, register_staging_views
+from loanloom.marts.star import DIM_PAYMENT_PROFILE, StarSchema
 from loanloom.models import drift, risk_factors, scoring, segments
 from loanloom.operators.frames import literal_rows, row_counts
-from loanloom.plans import dashboard, refresh
+from loanloom.plans import analyses, dashboard, refresh
 from loanloom.quality import audits, input_checks, integrity
 from loanloom.quality.repair import repair_double_load
 from loanloom.reports import estimates, income, payments, portfolio, watch_lists
 from loanloom.reports.cohort import Cohort
-from loanloom.schemas import TABLES, TEXT, struct
+from loanloom.schemas import ID, TABLES, TEXT, struct
 from loanloom.sources import database
 from loanloom.sources.folder import TableFolder, Tables
 from loanloom.sources.warehouse import Warehouse
@@ -110,16 +110,22 @@ def adopt(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return _table_sizes(warehouse)
 
 
+def adopt_rows(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Fill an empty warehouse from unchecked imported rows, and quarantine those that break a constraint."""
+    fates = adoption.adopt_imported_rows(TableFolder(warehouse.spark, args.data_dir), warehouse)
+    return fates.groupBy("table_name", "fate").count().orderBy("table_name", "fate")
+
+
 def import_db(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Replace the six tables with those of an SQL database."""
-    database.import_tables(_database(warehouse, args), warehouse)
+    export.import_tables(_database(warehouse, args), warehouse)
     return _table_sizes(warehouse)
 
 
 def export_db(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Create and fill the six tables in an SQL database."""
-    database.export_tables(warehouse, _database(warehouse, args))
-    return _table_sizes(warehouse)
+    """Append to an SQL database the rows it lacks, creating absent tables with their constraints."""
+    added = export.export_tables(warehouse, _database(warehouse, args))
+    return literal_rows(warehouse.spark, added.items(), struct(table_name=TEXT, rows_added=ID))
 
 
 def verify(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -132,6 +138,16 @@ def build(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return refresh.build_and_test(warehouse).test_results.orderBy("model_name", "column_name", "test_name")
 
 
+def payment_profile(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Rebuild the dimension of each borrower's payment history."""
+    return build_mart(warehouse, DIM_PAYMENT_PROFILE)
+
+
+def analyse(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Publish the three analyses from tables arranged by borrower and loan, arranging them if need be."""
+    return analyses.control_totals(analyses.publish_analyses(warehouse, args.buckets))
+
+
 def load_and_build(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load a folder of raw CSV files, rebuild the marts, and compare the portfolio before and after."""
     warehouse.create_tables()

@@ -1,7 +1,11 @@
 """Reading other formats and exchanging rows with a database, run on a folder of Parquet tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.ingest import export
+from loanloom.ingest.loader import Load
 from loanloom.schemas import LOAN_APPLICATIONS, RAW_APPLICATIONS
 from loanloom.scratch import checkpoint
 from loanloom.sources import csv_lines
@@ -33,7 +37,39 @@ def database_round_trip(spark: SparkSession, data_dir: str, url: str | None = No
             return checkpoint(database_round_trip(spark, data_dir, temporary))
     applications = TableFolder(spark, data_dir)["loan_applications"]
     database = Database(spark, url)
-    database.create_table(LOAN_APPLICATIONS)
+    database.create_table(replace(LOAN_APPLICATIONS, parent=None, checks=()))
     exported = applications.select("target", "loan_amount", "borrower_id", "application_id")
     database.append(LOAN_APPLICATIONS, exported)
     return database.read(LOAN_APPLICATIONS)
+
+
+def database_migration(
+    spark: SparkSession, data_dir: str, url: str | None = None, output: Warehouse | None = None
+) -> DataFrame:
+    """Copy the six tables to a database that enforces their constraints, and from there to ``output``.
+
+    Returns every row that made the journey. Without a JDBC ``url`` a temporary embedded database is used.
+    """
+    if url is None:
+        with embedded_database(spark) as temporary:
+            return database_migration(spark, data_dir, temporary, output)
+    database, output = Database(spark, url), output or Warehouse.scratch(spark)
+    export.export_tables(Warehouse.working_copy(TableFolder(spark, data_dir)), database)
+    export.import_tables(database, output)
+    return export.list_all_rows(output)
+
+
+def database_append(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Export a working copy, load the raw input, export twice more, and tell what each export appended.
+
+    Without a JDBC ``url`` a temporary embedded database is used.
+    """
+    if url is None:
+        with embedded_database(spark) as temporary:
+            return checkpoint(database_append(spark, data_dir, temporary))
+    folder, database = TableFolder(spark, data_dir), Database(spark, url)
+    warehouse = Warehouse.working_copy(folder)
+    first = export.export_tables(warehouse, database)
+    Load(warehouse, folder).run()
+    second, third = (export.export_tables(warehouse, database) for _ in range(2))
+    return export.export_receipt(database, added_first=first, added_second=second, added_third=third)

@@ -1,7 +1,9 @@
 """What the source queries return, in plain DuckDB SQL."""
 
-from loanloom.functions.sql import label
-from loanloom.schemas import RAW_APPLICATIONS
+from loanloom.functions.sql import label, passes_checks, total, union_all
+from loanloom.ingest.loader import CONTROL_COLUMNS
+from loanloom.marts.sql import after_load
+from loanloom.schemas import RAW_APPLICATIONS, TABLES
 
 _COLUMNS = RAW_APPLICATIONS.loaded_schema.names
 _VALUES = ", ".join(
@@ -23,3 +25,49 @@ DATABASE_ROUND_TRIP = """
 SELECT * REPLACE (CAST(NULL AS DECIMAL(15,2)) AS annuity, CAST(NULL AS INTEGER) AS credit_term)
 FROM loan_applications
 """
+
+
+def _accepted(table: str) -> str:
+    """The rows that a database with all constraints takes."""
+    spec, parent = TABLES[table], TABLES[table].parent
+    has_parent = f"{parent.key} IN (SELECT {parent.key} FROM {_accepted(parent.name)})" if parent else "true"
+    return f"(SELECT * FROM {table} WHERE {passes_checks(spec)} AND {has_parent})"
+
+
+_LISTED = {
+    "borrowers": """
+        borrower_id AS row_id, NULL AS parent_id, gender AS text_1, education AS text_2,
+        family_status AS text_3, income AS amount_1, NULL AS amount_2, NULL AS number_1, NULL AS number_2
+    """,
+    "employment": "employment_id, borrower_id, occupation_type, NULL, NULL, NULL, NULL, years_employed, NULL",
+    "loan_applications": """
+        application_id, borrower_id, NULL, NULL, NULL, loan_amount, annuity, credit_term, target
+    """,
+    "bureau_records": """
+        bureau_id, borrower_id, credit_active, credit_type, NULL, credit_amount, overdue_amount, NULL, NULL
+    """,
+    "previous_loans": """
+        previous_loan_id, borrower_id, contract_status, loan_type, NULL, loan_amount, NULL, NULL, NULL
+    """,
+    "installments": """
+        installment_id, previous_loan_id, NULL, NULL, NULL, installment_amount, payment_amount,
+        days_late, NULL
+    """,
+}
+
+DATABASE_MIGRATION = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {columns} FROM {_accepted(table)}" for table, columns in _LISTED.items()
+)
+
+_EXPORTED = union_all(
+    *(
+        f"SELECT '{table}' AS table_name, count(*) AS n, {total(column)} AS total FROM {_accepted(table)}"
+        for table, column in CONTROL_COLUMNS.items()
+    )
+)
+
+DATABASE_APPEND = f"""
+SELECT table_name, stored.n AS added_first, loaded.n - stored.n AS added_second,
+       CAST(0 AS BIGINT) AS added_third, loaded.n AS rows_after, loaded.total AS control_total
+FROM ({_EXPORTED}) stored JOIN ({after_load(_EXPORTED)}) loaded USING (table_name)
+"""

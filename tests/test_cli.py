@@ -59,6 +59,8 @@ def test_sql_sees_the_views_and_marts(built, capsys):
         ("dashboard", "dashboard/income_segments", 4),
         ("score", "default_scores", 5),
         ("segment", "segment_means", 4),
+        ("payment-profile", "dim_payment_profile", 2),
+        ("analyse", "analyses/payment_behavior", 5),
     ],
 )
 def test_jobs_publish_their_tables(built, command, table, rows):
@@ -84,6 +86,11 @@ def test_adopted_tables_can_be_verified(built, warehouse, awkward_dir):
     assert (run(warehouse, "verify"), run(built, "verify")) == (1, 0)
 
 
+def test_imported_rows_give_a_valid_warehouse(built, warehouse, awkward_dir):
+    assert (run(warehouse, "adopt-rows", awkward_dir), run(warehouse, "verify")) == (0, 0)
+    assert run(built, "adopt-rows", awkward_dir) == 2
+
+
 def test_tables_move_to_a_database_and_back(spark, built, warehouse, tmp_path):
     properties = tmp_path / "properties.json"
     properties.write_text(json.dumps({"fetchsize": "100"}))
