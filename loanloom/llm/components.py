@@ -1,6 +1,6 @@
 """Connected components of a graph of integer ids.
 
-Each round first contracts the links that lie in the same task, and then hangs every node on the smallest
+Each pass first contracts the links that lie in the same task, and then hangs every node on the smallest
 one within reach, by the large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). The steps are written as a minimum and a join, so the neighbours of a node
 are never gathered, however many it has.
@@ -21,7 +21,7 @@ LINKS = "node long, root long"
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
     """From links between ``node`` and ``root``, one row per node with the smallest id that it can reach.
 
-    Those smallest ids have no row of their own. Every round is written to the shared folder.
+    Those smallest ids have no row of their own. Every pass is written to the shared folder.
     """
 
     def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

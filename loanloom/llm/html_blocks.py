@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -64,20 +64,29 @@ class Mark(IntEnum):
     NONE = 0
     BY_NAME = 1
     MAIN = 2
-    ARTICLE = 3
+    BY_HEADLINE = 3
+    ARTICLE = 4
+
+
+@dataclass(eq=False)
+class Box:
+    """A container other than a paragraph, list or table. It holds the blocks ``start`` up to ``end``."""
+
+    start: int = 0
+    end: int | None = None
 
 
 @dataclass(eq=False)
 class Element:
     """An open element. All but its ``tag`` is inherited from the enclosing ones unless it sets it itself.
 
-    ``block_tag`` is the tag of the nearest block-level element. ``home`` numbers the nearest container that
-    is more than a paragraph, list or table, so the parts of one article usually have the same.
+    ``block_tag`` is the tag of the nearest block-level element. ``home`` is the nearest box, so the parts of
+    one article usually have the same.
     """
 
     tag: str = ""
     block_tag: str = ""
-    home: int = 0
+    home: Box = field(default_factory=Box)
     mark: Mark = Mark.NONE
     is_furniture: bool = False
     is_header: bool = False
@@ -89,7 +98,7 @@ class Block(NamedTuple):
     text: str
     link_density: float
     tag: str
-    home: int
+    home: Box
     mark: Mark
     is_furniture: bool
 
@@ -111,7 +120,6 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self._open = [Element()]
         self._open_tags: Counter[str] = Counter()
-        self._homes = 0
         self._pieces: list[str] = []
         self._linked = 0
         self._after_break = False
@@ -135,8 +143,11 @@ class _BlockReader(HTMLParser):
         while closed != tag and self._open_tags[tag]:
             if self._open[-1].tag in _BLOCK_TAGS:
                 self.end_block()
-            closed = self._open.pop().tag
+            element = self._open.pop()
+            closed = element.tag
             self._open_tags[closed] -= 1
+            if element.home is not self._open[-1].home:
+                element.home.end = len(self.blocks)
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_unread:
@@ -170,8 +181,7 @@ class _BlockReader(HTMLParser):
 
         element.block_tag = tag
         if tag not in PROSE_TAGS and tag not in _TABLE_TAGS:
-            self._homes += 1
-            element.home = self._homes
+            element.home = Box(start=len(self.blocks))
         own_mark = _mark_of(tag, attributes, words)
         if own_mark >= Mark.MAIN and (own_mark is Mark.MAIN or self._open_tags["form"]):
             # Whatever encloses the main content is the page's frame, even if it is a form.

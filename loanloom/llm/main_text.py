@@ -5,7 +5,7 @@ text: running prose is good, and link lists and notices are bad. Short blocks sh
 second pass they inherit their label from the nearest decided blocks before and after them.
 
 The markup narrows the field first. What it declares to be a menu, footer, advert or comment is left out, and
-if it marks the article, that article's two ends count as good neighbours.
+if it marks the article or boxes it in with the headline, that article's two ends count as good neighbours.
 """
 
 import re
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.batches import text_of, with_computed
-from loanloom.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, Mark, split_blocks
+from loanloom.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, Box, Mark, split_blocks
 
 # The most frequent function words of English, German, French and Spanish, one language per paragraph.
 STOP_WORDS = frozenset(
@@ -55,7 +55,8 @@ _NOTICE = re.compile(
 )
 _NOTICE_LENGTH = 300
 _COMMENTS_HEADING = re.compile(
-    r"\W*(?:\d+ )?(?:reader )?(?:comments?|responses?|replies|kommentare?|commentaires?|comentarios?)[\W\d]*",
+    r"(?:\d+ |reader )?(?:comments|kommentare|commentaires|comentarios)[\W\d]*"
+    r"|\d+ (?:comment|reply|replies|responses?)",
     re.IGNORECASE,
 )
 
@@ -86,8 +87,9 @@ def extract_main_text(
 
 
 def main_text(html: str, stop_words: Collection[str] = STOP_WORDS) -> str:
-    blocks = [block for block in split_blocks(html) if not block.is_furniture]
-    labels = _without_comments(blocks, [classify(block, stop_words) for block in blocks])
+    blocks = [block for block in _with_headline_box(split_blocks(html)) if not block.is_furniture]
+    labels = [classify(block, stop_words) for block in blocks]
+    labels = _without_inserts(blocks, _without_comments(blocks, labels))
     mark = _trusted_mark(blocks, labels)
     field = [(block, label) for block, label in zip(blocks, labels) if block.mark >= mark]
     return "\n".join(block.text for block in _good_in_context(field, is_marked=mark is not Mark.NONE))
@@ -113,6 +115,36 @@ def classify(block: Block, stop_words: Collection[str]) -> Label:
     return Label.SHORT if block.tag != "div" or block.mark is not Mark.NONE else Label.BAD
 
 
+def _with_headline_box(blocks: list[Block]) -> list[Block]:
+    """Mark the box that begins with the first headline, unless the bulk of the text lies in another box."""
+
+    def prose_length(block: Block) -> int:
+        return 0 if block.is_furniture or block.link_density > _MANY_LINKS else len(block.text)
+
+    start = next((n for n, block in enumerate(blocks) if block.tag == "h1" and prose_length(block)), None)
+    if start is None or blocks[start].home.start != start:
+        return blocks
+    end = blocks[start].home.end or len(blocks)
+    elsewhere: Counter[Box] = Counter()
+    for block in blocks[:start] + blocks[end:]:
+        elsewhere[block.home] += prose_length(block)
+    inside = sum(map(prose_length, blocks[start + 1 : end]))
+    if not elsewhere or inside <= max(max(elsewhere.values()), elsewhere.total() / 3):
+        return blocks
+    marked = [block._replace(mark=max(block.mark, Mark.BY_HEADLINE)) for block in blocks[start:end]]
+    return blocks[:start] + marked + blocks[end:]
+
+
+def _without_inserts(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Label]:
+    """Undecided loose text in a box of its own, between two paragraphs of another, is an insert."""
+    labels = list(labels)
+    for n, (previous, block, following) in enumerate(zip(blocks, blocks[1:], blocks[2:]), 1):
+        interrupts = previous.tag == following.tag == "p" and previous.home == following.home != block.home
+        if interrupts and block.tag == "div" and labels[n] is not Label.GOOD:
+            labels[n] = Label.BAD
+    return labels
+
+
 def _without_comments(blocks: Sequence[Block], labels: list[Label]) -> list[Label]:
     """Readers write prose too, so everything from a heading such as "3 comments" on is bad."""
     for position, block in enumerate(blocks[1:], 1):
@@ -163,10 +195,7 @@ def _inherits_on_open_page(block: Block, label: Label, previous: tuple, followin
     is_prose = block.tag in PROSE_TAGS
     if any(neighbour.home == block.home and (is_prose or neighbour.tag == block.tag) for neighbour in good):
         return True
-    if len(good) == 2:
-        # Loose text in a box of its own, between two paragraphs of one article, is an insert.
-        return block.tag != "div" or any(neighbour.tag == "div" for neighbour in good)
-    if block.tag in HEADINGS:
+    if len(good) == 2 or block.tag in HEADINGS:
         return following[1] is Label.GOOD
     return label is Label.NEARLY_GOOD and any(neighbour.tag == block.tag for neighbour in good)
 
@@ -177,7 +206,7 @@ def _with_best_guess(field: Sequence[tuple[Block, Label]]) -> list[tuple[Block,
     def may_be_prose(block: Block, label: Label) -> bool:
         return label is Label.NEARLY_GOOD or (label is Label.SHORT and block.tag in PROSE_TAGS)
 
-    lengths: Counter[int] = Counter()
+    lengths: Counter[Box] = Counter()
     for block, label in field:
         lengths[block.home] += len(block.text) * may_be_prose(block, label)
     home = max(lengths, key=lengths.get, default=None)

@@ -54,6 +54,13 @@ LAYOUTS = {
         <div>{ARTICLE.format("<div>Buy it now</div>")}</div>
         <div>Print</div><div>{"boat sea island " * 20}</div>
         <div><h3>2 comments</h3><div><p>{REMARK}</div></div><div>© Site</div>""",
+    "nameless comments beside the headline's box": f"""
+        <div>{MENU}</div><div class="x1">{ARTICLE.format("")}</div>
+        <div class="x2"><div><p>{REMARK}</div><div><p>{REMARK}</div></div><div>Imprint</div>""",
+    "boxes for paragraphs": f"""
+        {MENU}<div><h1>{LINES[0]}</h1><div>{"</div><div>".join(LINES[1:])}</div></div><div>Imprint</div>""",
+    "a headline apart from the text": f"""
+        {MENU}<div><h1>A crossing</h1></div><div>{BODY.format("<div>Buy it</div>")}</div><div>Print</div>""",
     "a table": f"<table><tr><td>{MENU}<td>{ARTICLE.format('')}<tr><td>Imprint</table>",
     "a form around the page": f"<form><nav>{MENU}</nav><article>{ARTICLE.format('')}</article>Imprint</form>",
 }
