@@ -4,6 +4,7 @@ The network is trained on a bounded sample of labelled text. To predict, each wh
 of equal length, and their probabilities are averaged, weighted by the letters in them. No text is shuffled.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ from loanloom.llm.arrays import bounds_of
 from loanloom.llm.batches import text_of, with_computed
 from loanloom.llm.byte_network import REACH, ByteNetwork
 from loanloom.llm.words import NON_BLANK_LOWERED, SPACE
+from loanloom.operators.frames import literal_rows
 
 UNDETERMINED = "und"
 
@@ -104,13 +106,16 @@ def _sample(labelled: DataFrame, max_documents: int, seed: int) -> list[Row]:
     """A text's place is its expected rank within its language, so the first places balance the languages."""
     hashed = labelled.withColumn("hash", F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 1))
     languages = hashed.groupBy("label").agg(F.approx_count_distinct("hash").alias("texts"))
-    frequent = languages.orderBy(F.desc("texts"), "label").limit(max_documents)
+    counts = languages.orderBy(F.desc("texts"), "label").limit(max_documents).collect()
+    places_needed = bisect_left(
+        range(max_documents), max_documents, key=lambda places: sum(min(row.texts, places) for row in counts)
+    )
     content = F.col("text").cast("binary")
     start = 1 + F.col("hash") % F.greatest(F.length(content) - _EXCERPT_BYTES, F.lit(1))
     return (
-        hashed.join(F.broadcast(frequent), "label")
+        hashed.join(F.broadcast(literal_rows(labelled.sparkSession, counts, languages.schema)), "label")
         .withColumn("place", F.col("hash") / 2.0**63 * F.col("texts"))
-        .where(F.col("place") < max_documents)
+        .where(F.col("place") < places_needed)
         .select("place", "label", F.substring(content, start.cast("int"), _EXCERPT_BYTES).alias("excerpt"))
         .distinct()
         .orderBy("place", "label", "excerpt")
