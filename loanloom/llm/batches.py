@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from loanloom.llm.arrays import run_bounds
+from loanloom.llm.arrays import bounds_of, run_bounds
 from loanloom.scratch import spool
 
 # Working arrays take up to thirty times the size of their text, so a task takes on this much at a time.
 CHUNK_BYTES = 3 * 1024**2
 
+# Both the JVM and the Python workers keep the buffers of the largest batch that they have exchanged.
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -47,8 +50,8 @@ def stage(rows: DataFrame) -> DataFrame:
 
 def text_chunks(texts: pa.Array) -> Iterator[slice]:
     """Slices of about ``CHUNK_BYTES`` that cover a batch of texts. No text is cut."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    return (slice(start, end) for start, end in pairwise(run_bounds(filled // CHUNK_BYTES).tolist()))
+    starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
+    return (slice(start, end) for start, end in pairwise(run_bounds(starts // CHUNK_BYTES).tolist()))
 
 
 def with_computed(
@@ -58,6 +61,7 @@ def with_computed(
 
     ``text`` must not be null. Only the inputs travel to Python; the other columns stay in the JVM.
     """
+    _limit_batches(rows)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result))
 
@@ -99,8 +103,10 @@ def map_groups(
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = groupby(pieces(batches), itemgetter(0))
-        return work(pa.concat_batches([piece for _, piece in group]) for _, group in groups)
+        yield from work(pa.concat_batches([piece for _, piece in group]) for _, group in groups)
+        pa.default_memory_pool().release_unused()
 
+    _limit_batches(rows)
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
@@ -116,3 +122,10 @@ def gathered(parts: Iterable[Sequence[np.ndarray]], rows: int) -> Iterator[list[
             held, count = [], 0
     if held:
         yield [np.concatenate(column) for column in zip(*held)]
+
+
+def _limit_batches(rows: DataFrame) -> None:
+    """Have Spark send batches of one chunk rather than of 64 MB, unless the session has made a choice."""
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_LIMIT, None) is None:
+        settings.set(_BATCH_LIMIT, str(CHUNK_BYTES))
