@@ -4,8 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -45,6 +46,12 @@ def spool(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def spool_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Spool ``rows``, and work out one aggregate of them on the way, without a job of its own."""
+    observation = Observation()
+    return spool(rows.observe(observation, aggregate.alias("value"))), observation.get["value"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` now and keep them for the block, leaving no files behind.

@@ -8,10 +8,10 @@ wrong are then put together and parsed again. Splitting a record into fields is
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loanloom.scratch import spool
+from loanloom.scratch import spool, spool_and_measure
 
 # Only a field's first quote opens it. Outside quotes, CR, LF and CRLF all end a record.
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
@@ -43,7 +43,7 @@ def parse_records(
         records = F.when(has_breaks, F.regexp_extract_all(text, F.lit(RECORD), 0)).otherwise(F.array(text))
         return parse(records).alias("rows")
 
-    line, seen = F.col("value"), Observation()
+    line = F.col("value")
     lines = spark.read.text(list(files), lineSep=line_end).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -53,11 +53,11 @@ def parse_records(
         line,
         rows_in(line),
     )
-    lines = spool(lines.observe(seen, F.count_if("from_outside").alias("open_lines")))
-    if not seen.get["open_lines"]:
+    lines, open_lines = spool_and_measure(lines, F.count_if("from_outside"))
+    if not open_lines:
         return lines.select(F.inline("rows"))
 
-    spanning = spool(_spanning_lines(lines.drop("value", "rows")))
+    spanning = _spanning_lines(lines.drop("value", "rows"))
     pieces = F.sort_array(F.collect_list(F.struct("split", "line_no", "value")))
     joined_up = (
         lines.join(spanning, "line_no")
@@ -78,26 +78,28 @@ def _spanning_lines(lines: DataFrame) -> DataFrame:
     in_split = Window.partitionBy(*_SPLIT).orderBy("line_no")
     record_ends = {f"ends_{case}": F.count_if(~F.col(case)).over(in_split) for case in _OUTCOMES}
     before = {f"was_{case}": F.lag(case, default=case == "from_inside").over(in_split) for case in _OUTCOMES}
-    lines = spool(_accumulate(lines, in_split).withColumns(record_ends | before))
+    lines = _accumulate(lines, in_split).withColumns(record_ends | before)
 
     in_file = Window.partitionBy("file").orderBy("split")
     at_last_line = (F.max_by(name, "line_no").alias(name) for name in (*_OUTCOMES, *record_ends))
     ends = _actual(*record_ends)
-    splits = spool(
+    splits = (
         _accumulate(lines.groupBy(*_SPLIT).agg(*at_last_line), in_file)
         .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_file))
         .withColumn("never_closes", F.col("from_outside") & F.lead("split").over(in_file).isNull())
         .select(*_SPLIT, "starts_inside", "never_closes", (F.sum(ends).over(in_file) - ends).alias("earlier"))
     )
-    if unclosed := splits.where("never_closes").first():
-        raise MalformedCsvError(f"{unclosed.file} ends inside a quoted field.")
 
     record_no = F.col("earlier") + ends - F.when(_actual(*_OUTCOMES), 0).otherwise(1)
-    return (
+    spanning, unclosed_file = spool_and_measure(
         lines.join(splits, list(_SPLIT))
         .where(_actual(*before) | _actual(*_OUTCOMES))
-        .select("line_no", record_no.alias("record_no"))
+        .select("line_no", record_no.alias("record_no"), "file", "never_closes"),
+        F.min(F.when(F.col("never_closes"), F.col("file"))),
     )
+    if unclosed_file:
+        raise MalformedCsvError(f"{unclosed_file} ends inside a quoted field.")
+    return spanning.select("line_no", "record_no")
 
 
 def _ends_in_quotes(text: Column) -> Column:
