@@ -143,9 +143,10 @@ def _repeated_spans(texts: DataFrame, width: int, bucket_bytes: int) -> DataFram
         for _, bucket in groupby(parcels, itemgetter("bucket")):
             yield from _count_bucket(bucket, width, _SHARES_PER_PORTION * bucket_bytes)
 
+    # The buckets are equally full, so dealing them out in turn balances the tasks better than hashing them.
     return (
         texts.mapInArrow(deal, "bucket long, origins binary, words binary, settled binary")
-        .repartition("bucket")
+        .repartitionById(shuffle_partitions(texts), F.col("bucket").cast("int"))
         .sortWithinPartitions("bucket")
         .mapInArrow(count, "doc_id long, text_hash long, start long, end long")
     )
