@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanloom.functions.aggregates import COPIES, count_where
+from loanloom.operators.sampling import is_drawn, ticket
 
 
 class Mark(NamedTuple):
@@ -50,11 +51,15 @@ def find_positions(
         if not brackets:
             break
         in_doubt = rows.where(reduce(or_, (bracket.contains(order) for bracket in brackets)))
-        drawn = in_doubt.select(*order, COPIES).orderBy(F.xxhash64(F.lit(attempt), *order)).limit(sample_size)
-        sample = sorted((_nulls_last(row[:-1]), row) for row in drawn.collect())
-        if len(sample) < sample_size:
+        # Most rows are left out in the scan. Few heavy rows could all be missed, so the share keeps growing.
+        weight = sum(high.start - low.end for low, high in {bracket[1:] for bracket in brackets})
+        share = min(1.0, 2 ** (attempt + 1) * sample_size / weight)
+        drawn = in_doubt.select(*order, COPIES).where(is_drawn(order, share, attempt))
+        lowest = drawn.orderBy(ticket(order, attempt)).limit(sample_size)
+        sample = sorted((_nulls_last(row[:-1]), row) for row in lowest.collect())
+        if share == 1 and len(sample) < sample_size:
             marks += (mark for bracket in brackets for mark in bracket.all_marks(sample))
-        else:
+        elif sample:
             marks += _counted(rows, order, {key for bracket in brackets for key in bracket.pivots(sample)})
     return [found[at] for at in positions]
 

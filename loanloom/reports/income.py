@@ -56,12 +56,14 @@ def segments(star: StarSchema) -> DataFrame:
 
 def _by_quartile(star: StarSchema) -> GroupedData:
     measures = ("target", "total_credit_amount", "total_overdue_amount", "previous_loan_count")
-    rows = _joined_once(star, star.weighted_fact(*_ORDER, *measures))
+    # Every row is compared with several cuts, which is far cheaper for whole cents than for decimals.
+    cents = (F.col("income") * 100).cast("long")
+    rows = spool(star.weighted_fact(*_ORDER, *measures).withColumn("income", cents))
     return split_into_tiles(rows, _ORDER, 4, _QUARTILE).groupBy(_QUARTILE)
 
 
 def _joined_once(star: StarSchema, fact_rows: DataFrame) -> DataFrame:
-    """The rows are read several times, which would repeat the joins of a fact that isn't built."""
+    """Sorting into ranges reads its input twice, which would repeat the joins of a fact that isn't built."""
     return fact_rows if FACT in star.built else spool(fact_rows)
 
 
