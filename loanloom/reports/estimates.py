@@ -12,8 +12,9 @@ from loanloom.operators.joins import lookup_join
 from loanloom.operators.sampling import DEFAULT_SEED, sample_copies, sample_independently
 from loanloom.scratch import spool
 
-# A percentile's rank is off by at most the number of values divided by this.
+# A percentile's rank is off by a share of at most 1 / accuracy in its sketch, and 1 / (2 points) in merging.
 PERCENTILE_ACCURACY = 10_000
+_POINTS_PER_LOT = 2_000
 
 # A distinct-count sketch has 2^15 registers, for a standard error of about 0.6 %.
 DISTINCT_SKETCH_BITS = 15
@@ -43,23 +44,51 @@ def income_cutpoints(star: StarSchema) -> DataFrame:
     """The income quartile boundaries of the fact, overall and per education level."""
     scopes = F.array(F.lit("overall"), F.when(F.col("education").isNotNull(), "education"))
     education = F.when(F.col("scope_name") == "education", F.col("education"))
-    return (
+    scoped = (
         star.fact("education", "income")
         .withColumn("scope_name", F.explode(scopes))
         .dropna(subset=["scope_name", "income"])
-        .groupBy("scope_name", education.alias("education"))
-        .agg(F.count("*").alias("incomes"), *_percentiles("income", [25, 50, 75]))
+        .withColumn("education", education)
     )
+    return percentiles(scoped, ["scope_name", "education"], "income", [25, 50, 75], count="incomes")
 
 
 def lateness_percentiles(star: StarSchema) -> DataFrame:
     """The median and tail of known payment lateness per loan type."""
     payments = star.staged("installments").select(LOAN, "days_late").dropna()
     loans = star.staged("previous_loans").select(LOAN, "loan_type")
+    typed = lookup_join(payments, LOAN, loans, how="inner")
+    return percentiles(typed, ["loan_type"], "days_late", [50, 90, 99], count="payments")
+
+
+def percentiles(
+    rows: DataFrame, group: Sequence[str], column: str, percents: Sequence[int], count: str
+) -> DataFrame:
+    """Per ``group`` with any value in ``column``: their ``count``, and percentiles named like ``p50``.
+
+    Spark can merge percentile sketches only all at once, in one task per group. So each lot of partitions
+    boils its sketch down to evenly ranked points, weighted by its number of values. What a group's last task
+    adds up is thus bounded by the lots times the points, whatever the size of the table.
+    """
+    ranks = ", ".join(f"{(n + 0.5) / _POINTS_PER_LOT}D" for n in range(_POINTS_PER_LOT))
+    points = F.percentile_approx(column, F.expr(f"array({ranks})"), PERCENTILE_ACCURACY)
+    in_group = Window.partitionBy(*group)
+    running = {"up_to": in_group.orderBy(column), "total": in_group}
+
+    def first_to_reach(percent: int) -> Column:
+        reaches = F.col("up_to") / F.col("total") >= percent / 100
+        return F.min(F.when(reaches, F.col(column))).alias(f"p{percent}")
+
     return (
-        lookup_join(payments, LOAN, loans, how="inner")
-        .groupBy("loan_type")
-        .agg(F.count("*").alias("payments"), *_percentiles("days_late", [50, 90, 99]))
+        rows.withColumn("lot", _lot())
+        .groupBy(*group, "lot")
+        .agg(F.count(column).alias("weight"), points.alias("points"))
+        .select(*group, "weight", F.explode("points").alias(column))
+        .groupBy(*group, column)
+        .agg(F.sum("weight").alias("weight"))
+        .withColumns({name: F.sum("weight").over(window) for name, window in running.items()})
+        .groupBy(*group)
+        .agg(F.expr(f"max(total) DIV {_POINTS_PER_LOT}").alias(count), *map(first_to_reach, percents))
     )
 
 
@@ -103,12 +132,10 @@ def _sketches(rows: DataFrame, group: Sequence[str], sketch: Column, merged: Col
     A large table has hundreds of thousands of partitions, each with a sketch of its own. Merging them in
     two steps keeps one task from receiving them all.
     """
-    lots = rows.withColumn("lot", F.spark_partition_id() % _MERGE_LOTS)
+    lots = rows.withColumn("lot", _lot())
     per_lot = lots.groupBy(*group, "lot").agg(F.count("*").alias("rows"), sketch.alias("sketch"))
     return per_lot.groupBy(*group).agg(F.sum("rows").alias("rows"), merged.alias("sketch"))
 
 
-def _percentiles(column: str, percents: Sequence[int]) -> list[Column]:
-    """One column per percentile, named like ``p50``, all read from the same sketch."""
-    values = F.percentile_approx(column, [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
-    return [values[n].alias(f"p{percent}") for n, percent in enumerate(percents)]
+def _lot() -> Column:
+    return F.spark_partition_id() % _MERGE_LOTS

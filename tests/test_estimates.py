@@ -53,6 +53,15 @@ def test_lateness_percentiles(spark, data_dir):
     assert_percentiles(found, dict(groups), (0.5, 0.9, 0.99))
 
 
+def test_percentiles_are_merged_from_partitions_of_unequal_size_and_range(spark):
+    large = spark.range(0, 300_000, 1, 3).selectExpr("id % 2 AS kind", "id * 7919 % 300000 AS value")
+    small = spark.range(0, 4_000, 1, 40).selectExpr("nullif(id % 3, 2) AS kind", "500000 + id DIV 7 AS value")
+    rows = large.union(small)
+    groups = dict(rows.groupBy("kind").agg(F.sort_array(F.collect_list("value"))).collect())
+    found = estimates.percentiles(rows, ["kind"], "value", [1, 50, 99], count="values")
+    assert_percentiles({row[0]: row[1:] for row in rows_of(found)}, groups, (0.01, 0.5, 0.99))
+
+
 def test_distinct_loans(spark, data_dir):
     exact = sql_rows(
         """SELECT delivery_no, count(*), count(DISTINCT sk_id_prev),
