@@ -5,6 +5,8 @@ only a bucket that exceeds the byte limit is split on its next bit. So shards ar
 corpus, and when documents are added, only the shards that overflow change their names.
 
 The splits are worked out on byte counts, several bits per pass. Texts move only when they are written.
+
+No bit can part rows with the same key. If they alone overflow a shard, each gets a hash of its own.
 """
 
 from dataclasses import dataclass
@@ -39,14 +41,24 @@ class Directory:
         entries = self.shards.withColumn("slot", F.explode(filled))
         return entries.groupBy("slot").agg(F.collect_list(F.struct(*_SHARD_COLUMNS)).alias("shards"))
 
+    def look_up(self, documents: DataFrame, address: Column) -> DataFrame:
+        """Add the columns of the shard whose prefix each row's ``address`` starts with."""
+        slot, shards = spare_name(documents, "slot"), spare_name(documents, "shards")
+        own = F.filter(shards, lambda shard: _bucket(address, shard["depth"]) == shard["shard_id"])[0]
+        in_slot = _bucket(address, self.global_depth) == F.col(slot)
+        return (
+            documents.join(stage(self.slots().toDF(slot, shards)), in_slot)
+            .withColumn(shards, own)
+            .withColumns({name: F.col(shards)[name] for name in _SHARD_COLUMNS})
+            .drop(slot, shards)
+        )
+
 
-def build_directory(
-    documents: DataFrame, max_bytes: int, id_column: str = "doc_id", text: str = "text"
-) -> Directory:
-    """Split buckets until each holds at most ``max_bytes`` of UTF-8 text, or only one key."""
+def build_directory(documents: DataFrame, address: Column, size: Column, max_bytes: int) -> Directory:
+    """Split buckets until the sizes in each add up to at most ``max_bytes``, or it holds only one address."""
     if max_bytes < 1:
         raise ValueError("The byte limit must be positive.")
-    pending = stage(documents.select(_address(id_column).alias("address"), _bytes(text).alias("size")))
+    pending = stage(documents.select(address.alias("address"), size.alias("size")))
     largest = pending.agg(F.sum("size")).first()[0] or 0
     global_depth, top, leaves = _bits_to_fit(largest, max_bytes), 0, []
     while largest is not None:
@@ -72,20 +84,24 @@ def assign_shards(
     """Add ``n_bytes`` and the document's shard: ``shard_id``, ``depth``, ``shard_rows``, ``shard_bytes``.
 
     The binary digits of ``shard_id`` after the leading 1 are the shard's hash prefix. A null text has no
-    bytes. Rows with the same id, or without one, stay together, and every row is kept. A shard exceeds the
-    limit only if it holds a single id whose rows do so by themselves.
+    bytes, and every row is kept. A shard exceeds the limit only if it is one document that does so by itself.
+
+    Rows with the same id, or without one, stay together if they fit into a shard. Otherwise they are spread
+    over all shards by their position in the input, so only then does the result depend on partitioning.
     """
-    directory = build_directory(documents, max_bytes, id_column, text)
-    slot, shards = spare_name(documents, "slot"), spare_name(documents, "shards")
-    address = _address(id_column)
-    own = F.filter(shards, lambda shard: _bucket(address, shard["depth"]) == shard["shard_id"])[0]
-    in_slot = _bucket(address, directory.global_depth) == F.col(slot)
-    return (
-        documents.join(stage(directory.slots().toDF(slot, shards)), in_slot)
-        .withColumns({shards: own, "n_bytes": _bytes(text)})
-        .withColumns({name: F.col(shards)[name] for name in _SHARD_COLUMNS})
-        .drop(slot, shards)
-    )
+    by_id, size = _address(id_column), F.col("n_bytes")
+    sized = documents.withColumn("n_bytes", F.octet_length(text_of(text)).cast("long"))
+    directory = build_directory(sized, by_id, size, max_bytes)
+    sharded = directory.look_up(sized, by_id)
+    overflows = (F.col("shard_bytes") > max_bytes) & (F.col("shard_rows") > 1)
+    if directory.shards.where(overflows).isEmpty():
+        return sharded
+
+    name, by_position = spare_name(sharded, "address"), _address(by_id, F.monotonically_increasing_id())
+    # Stored, so that a task that is run again finds the addresses from which the directory was built.
+    spread = stage(sharded.where(overflows).withColumn(name, by_position))
+    rows = sharded.where(~overflows).withColumn(name, by_id).union(spread)
+    return build_directory(rows, F.col(name), size, max_bytes).look_up(rows, F.col(name)).drop(name)
 
 
 def write_shards(sharded: DataFrame, path: str, id_column: str = "doc_id") -> None:
@@ -94,13 +110,9 @@ def write_shards(sharded: DataFrame, path: str, id_column: str = "doc_id") -> No
     in_order.write.partitionBy("shard_id").parquet(path)
 
 
-def _bytes(text: str) -> Column:
-    return F.octet_length(text_of(text)).cast("long")
-
-
-def _address(id_column: str) -> Column:
+def _address(*key: Column | str) -> Column:
     """The id of a key's bucket at the greatest depth."""
-    return F.shiftrightunsigned(F.xxhash64(id_column), 64 - _HASH_BITS) + 2**_HASH_BITS
+    return F.shiftrightunsigned(F.xxhash64(*key), 64 - _HASH_BITS) + 2**_HASH_BITS
 
 
 def _bucket(address: Column, depth: Column | int) -> Column:

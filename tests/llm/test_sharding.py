@@ -1,10 +1,12 @@
 import random
+from collections import Counter
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
 from loanloom.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import ODD_TEXTS, assert_clashing_columns_survive, documents, with_clashing_columns
-from tests.support import executed_plan, frame, rows_of
+from tests.support import executed_plan, failing_once, frame, rows_of
 
 
 def split_one_by_one(rows: list, limit: int, prefix: str = "") -> dict[int, str]:
@@ -31,12 +33,29 @@ def test_shards_are_written_as_one_file_each(spark, tmp_path):
     rows = [(n, "x" * 10) for n in range(20)] + [(3, "x" * 10)] * 9 + [(None, "y"), (None, None)]
     corpus = frame(spark, "doc_id long, text string", rows).repartition(3)
     sharded = assign_shards(corpus, max_bytes=50)
-    assert rows_of(sharded.where("shard_bytes > 50").select("doc_id").distinct()) == [(3,)]
+    assert sharded.where("shard_bytes > 50").isEmpty()
     write_shards(sharded, str(tmp_path / "shards"))
     assert {len(list(folder.glob("*.parquet"))) for folder in tmp_path.glob("shards/shard_id=*")} == {1}
     assert rows_of(spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "text")) == rows_of(corpus)
 
 
+def test_ids_that_overflow_a_shard_are_spread(spark):
+    rows = [(n // 2, "x" * 10) for n in range(200)] + [(-1, "same text")] * 200
+    rows += [(None, f"text {n}") for n in range(200)] + [(-2, "y" * 400)] * 2
+    corpus = frame(spark, "doc_id long, text string", rows).repartition(2)
+    sharded = assign_shards(with_clashing_columns(failing_once(corpus)), max_bytes=300)
+    assert_clashing_columns_survive(sharded)
+    found = sharded.collect()
+    assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
+    for row in found:
+        members = [other.n_bytes for other in found if other.shard_id == row.shard_id]
+        assert (row.shard_rows, row.shard_bytes) == (len(members), sum(members))
+        assert row.shard_bytes <= 300 or row.shard_rows == 1
+    assert len({(row.doc_id, row.shard_id) for row in found if row.text == "x" * 10}) == 100
+    prefixes = sorted({f"{row.shard_id:b}" for row in found})
+    assert not any(longer.startswith(shorter) for shorter, longer in pairwise(prefixes))
+
+
 def test_empty_table_and_extra_columns(spark):
     assert assign_shards(documents(spark, [])).count() == 0
     assert_clashing_columns_survive(assign_shards(with_clashing_columns(documents(spark, ODD_TEXTS))))
