@@ -2,15 +2,18 @@
 
 Every vector goes to one bucket per table, and every query to its most promising buckets. Within a bucket the
 candidates are ranked by their exact cosine, and only each query's best leave the task. A crowded bucket is
-cut into tiles. Neither the vectors nor the queries are broadcast.
+cut into tiles. Neither the vectors nor the queries are broadcast. The buckets are searched range by range, so
+the shuffle files hold only a few copies of the input at a time, however many tables and probes there are.
 
 How many buckets a query has to probe depends on the data. It is measured, by searching all vectors exactly
 for a small sample of the queries.
 """
 
 import logging
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -41,7 +44,8 @@ class SearchPlan:
     """The shape of the index, and the recall that probing must reach on ``sample_queries`` of the queries.
 
     There are enough buckets for about ``bucket_size`` vectors each. A task holds about ``tile_size`` vectors
-    and as many queries of a bucket at a time.
+    and as many queries of a bucket at a time. One pass shuffles about ``copies_at_once`` times as many rows
+    as there are vectors and queries. Neither of these two limits affects the result.
     """
 
     tables: int = 16
@@ -50,6 +54,7 @@ class SearchPlan:
     recall: float = 0.97
     sample_queries: int = 200
     seed: int = 0
+    copies_at_once: int = 4
 
 
 class _Vectors(NamedTuple):
@@ -93,24 +98,27 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("At least one neighbour must be asked for.")
-    vectors, queries = (stage(_usable(rows, id_column, vector)) for rows in (vectors, queries))
-    (count, width), (_, query_width) = (
+    vectors, queries = (_usable(rows, id_column, vector) for rows in (vectors, queries))
+    queries = stage(_one_per_id(queries))
+    (count, width), (asking, query_width) = (
         rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (vectors, queries)
     )
     dimension = max(width or 1, query_width or 1)
     hashes = CrossPolytopes.draw(dimension, plan.tables, (count // plan.bucket_size).bit_length(), plan.seed)
-    index = stage(_hashed(vectors, hashes, dimension))
+    index = stage(_hashed(_one_per_id(vectors), hashes, dimension))
     probes, answers = _probes_needed(index, queries, hashes, dimension, k, plan), []
     while True:
         probing = stage(_hashed(queries, hashes, dimension, probes))
-        found = stage(_ranked(_search(index, probing, dimension, k, plan.tile_size), k))
+        passes = _bucket_ranges(hashes.buckets_per_table, count, asking, probes, plan)
+        found = stage(_ranked(_search(index, probing, passes, dimension, k, plan.tile_size), k))
         if probes >= hashes.buckets_per_table:
             return union_all([*answers, found])
         answered = found.where(F.col("rank") == k).select("query_id")
         answers.append(found.join(answered, "query_id", "left_semi"))
         # A query far from all vectors may have probed only empty buckets. It searches again, more widely.
         queries = stage(queries.join(answered.toDF("id"), "id", "left_anti"))
-        if queries.isEmpty():
+        asking = queries.count()
+        if not asking:
             return union_all([*answers[:-1], found])
         probes *= 8
 
@@ -122,12 +130,13 @@ def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     def is_finite(number: Column) -> Column:
         return number.isNotNull() & (F.abs(number) < float("inf"))
 
-    return (
-        rows.select(F.col(id_column).cast("long").alias("id"), values.alias("vector"))
-        .where(F.col("id").isNotNull() & F.forall("vector", is_finite) & F.exists("vector", lambda x: x != 0))
-        .groupBy("id")
-        .agg(F.min("vector").alias("vector"))
-    )
+    has_direction = F.forall("vector", is_finite) & F.exists("vector", lambda x: x != 0)
+    renamed = rows.select(F.col(id_column).cast("long").alias("id"), values.alias("vector"))
+    return renamed.where(F.col("id").isNotNull() & has_direction)
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +186,18 @@ def _probes_needed(
         count *= 2
 
 
-def _search(index: DataFrame, probing: DataFrame, dimension: int, k: int, tile_size: int) -> DataFrame:
+def _bucket_ranges(per_table: int, vectors: int, queries: int, probes: int, plan: SearchPlan) -> list[range]:
+    """The buckets of all tables, in enough equal ranges for each to stay within ``copies_at_once``."""
+    buckets = plan.tables * per_table
+    copies = plan.tables * (vectors + queries * min(probes, per_table)) / max(vectors + queries, 1)
+    passes = max(math.ceil(copies / plan.copies_at_once), 1)
+    return [range(start, end) for start, end in pairwise(buckets * n // passes for n in range(passes + 1))]
+
+
+def _search(
+    index: DataFrame, probing: DataFrame, passes: Iterable[range], dimension: int, k: int, tile_size: int
+) -> DataFrame:
+    """The best hits in all probed buckets. A pass stores its hits and frees its shuffle before the next."""
     is_query = F.col("is_query")
     both = index.withColumn("is_query", F.lit(False)).unionByName(probing.withColumn("is_query", F.lit(True)))
     entries = both.select(F.explode("buckets").alias("bucket"), "is_query", "id", "vector")
@@ -203,13 +223,16 @@ def _search(index: DataFrame, probing: DataFrame, dimension: int, k: int, tile_s
 
         return _best_hits((hits for tile in groups for hits in hits_in(tile)), k)
 
-    tiles = (
-        entries.join(crowded, "bucket", "left")
-        .withColumn("vector_slice", slices_of("vector", ~is_query))
-        .withColumn("query_slice", slices_of("query", is_query))
-        .drop("vector_slices", "query_slices")
-    )
-    return map_groups(tiles, _TILE, rerank, _HITS)
+    def tiles_of(buckets: range) -> DataFrame:
+        return (
+            entries.where(F.col("bucket").between(buckets.start, buckets.stop - 1))
+            .join(crowded, "bucket", "left")
+            .withColumn("vector_slice", slices_of("vector", ~is_query))
+            .withColumn("query_slice", slices_of("query", is_query))
+            .drop("vector_slices", "query_slices")
+        )
+
+    return union_all(stage(map_groups(tiles_of(buckets), _TILE, rerank, _HITS)) for buckets in passes)
 
 
 def _nearest(queries: _Vectors, candidates: _Vectors, k: int) -> Iterator[list[np.ndarray]]:

@@ -41,6 +41,16 @@ def test_recall_holds_beyond_the_sample_and_a_crowded_bucket_breaks_ties_by_id(s
     assert all(math.isclose(row.score, cosines[row.query_id, row.vec_id], abs_tol=1e-11) for row in found)
 
 
+def test_searching_in_passes_finds_the_same_neighbours(spark):
+    vectors = frame(spark, VECTORS, enumerate(np.random.default_rng(1).normal(size=(600, 12)).tolist()))
+    queries = vectors.where("vec_id % 10 = 0")
+    in_one_pass, in_several = (
+        rows_of(nearest_neighbours(vectors, queries, 3, SearchPlan(3, bucket_size=64, copies_at_once=copies)))
+        for copies in (1_000, 1)
+    )
+    assert len(in_one_pass) == 60 * 3 and in_several == in_one_pass
+
+
 def test_a_query_far_from_all_vectors_still_gets_its_neighbours(spark):
     vectors = frame(spark, VECTORS, [(n, [1.0, 2.0, 3.0, 4.0]) for n in range(40)])
     queries = frame(spark, VECTORS, [(99, [-1.0, -2.0, -3.0, -4.0])])
