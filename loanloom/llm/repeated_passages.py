@@ -11,7 +11,7 @@ settled there and travels only once. The windows of a frequent minimiser are dea
 bucket is read in portions, between which it keeps only one witness of each window.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -37,6 +37,44 @@ _MAX_FREQUENT = 1_000_000
 # A bucket receives about three times its share of the corpus. It is read in portions of this many shares.
 _SHARES_PER_PORTION = 4
 
+# The compression dictionary, and the number and size of the excerpts that are collected to make it.
+_DICTIONARY_BYTES = 64 * 1024
+_MAX_EXCERPTS = 4_000
+_EXCERPT_BYTES = 1024
+
+
+class _Codec(NamedTuple):
+    """Compresses parcels with a dictionary that all tasks share. It affects their size, never a result.
+
+    The more buckets there are, the smaller a parcel gets, down to one super-k-mer that has too few repeats
+    of its own to shrink much.
+    """
+
+    dictionary: bytes = b""
+
+    @classmethod
+    def suited_to(cls, texts: DataFrame) -> "_Codec":
+        excerpt = F.substring(F.col("text").cast("binary"), 1, _EXCERPT_BYTES)
+        sample = texts.sample(fraction=_SAMPLE_SHARE, seed=0).select(excerpt).take(_MAX_EXCERPTS)
+        return cls.learned_from(b"".join(row[0] for row in sample))
+
+    @classmethod
+    def learned_from(cls, content: bytes) -> "_Codec":
+        # The trainer crashes the process if its first pieces are all empty, so it gets pieces of equal size.
+        pieces = [content[start : start + _EXCERPT_BYTES] for start in range(0, len(content), _EXCERPT_BYTES)]
+        try:
+            return cls(zstandard.train_dictionary(_DICTIONARY_BYTES, pieces, k=200, d=8).as_bytes())
+        except zstandard.ZstdError:
+            # There is too little text to learn from.
+            return cls()
+
+    def compressor(self) -> Callable[[bytes], bytes]:
+        shared = zstandard.ZstdCompressionDict(self.dictionary)
+        return zstandard.ZstdCompressor(dict_data=shared, write_dict_id=False).compress
+
+    def decompressor(self) -> Callable[[bytes], bytes]:
+        return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(self.dictionary)).decompress
+
 
 class _Windows(NamedTuple):
     """All windows of some stretches of text, each of which is a whole document or a super-k-mer.
@@ -132,16 +170,17 @@ def _repeated_spans(texts: DataFrame, width: int, bucket_bytes: int) -> DataFram
     frequent = texts.sparkSession.sparkContext.broadcast(
         _frequent_minimisers(texts, width, total_bytes / buckets)
     )
+    codec = _Codec.suited_to(texts)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for windows, minimisers in _document_windows(batches, width):
             routes = np.where(np.isin(minimisers, frequent.value), windows.fingerprint, minimisers)
-            yield _parcels(windows, (scramble(routes) % np.uint64(buckets)).astype(np.int64), buckets)
+            yield _parcels(windows, (scramble(routes) % np.uint64(buckets)).astype(np.int64), buckets, codec)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parcels = (parcel for batch in batches for parcel in batch.to_pylist())
         for _, bucket in groupby(parcels, itemgetter("bucket")):
-            yield from _count_bucket(bucket, width, _SHARES_PER_PORTION * bucket_bytes)
+            yield from _count_bucket(bucket, width, _SHARES_PER_PORTION * bucket_bytes, codec)
 
     # The buckets are equally full, so dealing them out in turn balances the tasks better than hashing them.
     return (
@@ -218,13 +257,13 @@ def first_occurrences(codes: np.ndarray, starts: np.ndarray, width: int, hashes:
     return first
 
 
-def _parcels(windows: _Windows, bucket_of: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _parcels(windows: _Windows, bucket_of: np.ndarray, buckets: int, codec: _Codec) -> pa.RecordBatch:
     """A chunk's super-k-mers as one compressed parcel per bucket, and one parcel of its settled repeats."""
     firsts, lasts = windows.runs(windows.is_first, bucket_of)
     order = np.argsort(bucket_of[firsts])
     firsts, lasts = firsts[order], lasts[order]
     targets, origins, strings = bucket_of[firsts], windows.origins_of(firsts), windows.packed(firsts, lasts)
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = codec.compressor()
     parcels = [
         (targets[start], origins[start:end].tobytes(), compress(b"\n".join(strings[start:end])), None)
         for start, end in pairwise(run_bounds(targets))
@@ -236,9 +275,11 @@ def _parcels(windows: _Windows, bucket_of: np.ndarray, buckets: int) -> pa.Recor
     return pa.RecordBatch.from_struct_array(pa.array(parcels, pa.struct(fields)))
 
 
-def _count_bucket(parcels: Iterable[dict], width: int, portion_bytes: int) -> Iterator[pa.RecordBatch]:
+def _count_bucket(
+    parcels: Iterable[dict], width: int, portion_bytes: int, codec: _Codec
+) -> Iterator[pa.RecordBatch]:
     """The repeated spans among one bucket's super-k-mers. A span may be given more than once."""
-    decompress = zstandard.ZstdDecompressor().decompress
+    decompress = codec.decompressor()
     strings, origins, room = [], [], portion_bytes
 
     def held_windows() -> _Windows:

@@ -1,10 +1,16 @@
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loanloom.llm.repeated_passages import _frequent_minimisers, first_occurrences, remove_repeated_passages
+from loanloom.llm.repeated_passages import (
+    _Codec,
+    _frequent_minimisers,
+    first_occurrences,
+    remove_repeated_passages,
+)
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
@@ -58,6 +64,25 @@ def test_a_line_in_every_document_is_dealt_out_and_retried_tasks_change_nothing(
     assert_equals_brute_force(result, texts, 18)
 
 
+def test_the_shared_dictionary_shrinks_a_small_parcel_and_loses_nothing(spark):
+    def text(seed: int, length: int) -> str:
+        return " ".join(f"{zlib.crc32(word.encode()):x}" for word in prose(seed, length, 300))
+
+    suited = _Codec.suited_to(documents(spark, [text(n, 100) for n in range(3_000)]))
+    parcel, sizes = text(-5_000, 50).encode(), []
+    for codec in (_Codec(), suited):
+        packed = codec.compressor()(parcel)
+        assert codec.decompressor()(packed) == parcel
+        sizes.append(len(packed))
+    assert sizes[1] < 0.8 * sizes[0]
+
+
+def test_a_corpus_that_begins_with_very_many_empty_texts(spark):
+    texts = [""] * 5_000 + [" ".join(prose(n // 2, 40)) for n in range(300)]
+    rows = frame(spark, "doc_id long, text string", enumerate(texts))
+    assert_equals_brute_force(remove_repeated_passages(rows), texts, 35)
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(1, "a b c d"), (1, "a b c d"), (1, "k l m n"), (None, "x a b c"), (None, "p q r"), (0, "p q")]
     result = remove_repeated_passages(frame(spark, "doc_id long, text string", rows).repartition(3), 3)
