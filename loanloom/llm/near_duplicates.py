@@ -67,7 +67,8 @@ def find_near_duplicates(
     time, or fewer long ones; this doesn't affect the result.
 
     A null or blank text has no shingles and is linked with nothing. So is a row without an id, which is
-    kept and has no component. Rows that share an integer id each give a row, all with the same component.
+    kept and has no component. Rows that share an integer id each give a row. They have the same component,
+    except that an exact copy of a smaller id's text always has the component of that id.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("node"), text_of(text).alias("text"))
     sketched = with_computed(texts, partial(_sketch, similarity), _SKETCH, F.col("text"))
@@ -102,7 +103,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, with all its columns.
 
-    Documents without words or without an id all stay. Of rows that repeat an id and a text, one stays.
+    Documents without words or without an id all stay. Of rows that repeat an id and a text, one stays. An id
+    with several texts goes as a whole if any of them is in the group of a smaller id.
     """
     loser, copy_no = spare_name(documents, "loser"), spare_name(documents, "copy_no")
     found = find_near_duplicates(documents, similarity, id_column, text)

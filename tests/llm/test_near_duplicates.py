@@ -82,7 +82,7 @@ def test_groups_equal_brute_force(spark, width, block_size):
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(prose(1, 300))
     rows = [(7, text), (3, edited(text.split(), 0, 1)), (None, text)]
-    rows += [(5, "b"), (5, "b"), (8, None), (9, None)]
+    rows += [(5, "b"), (5, "b"), (6, "b"), (6, "c"), (8, None), (9, None)]
     kept = drop_near_duplicates(with_clashing_columns(frame(spark, "doc_id long, text string", rows)))
     assert rows_of(kept.select("doc_id")) == [(3,), (5,), (8,), (9,), (None,)]
     assert_clashing_columns_survive(kept)
