@@ -4,9 +4,10 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from enum import IntEnum
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from loanloom.llm.html_tokens import START, TEXT, attributes_in, tokens
+
 
 def _names(listing: str) -> frozenset[str]:
     return frozenset(listing.split())
@@ -106,17 +107,21 @@ class Block(NamedTuple):
 def split_blocks(html: str) -> list[Block]:
     """The visible text in page order, with references decoded and white space collapsed."""
     reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    for kind, value, attribute_list in tokens(html):
+        if kind == TEXT:
+            reader.add_text(value)
+        elif kind == START:
+            reader.open(value, attribute_list)
+        else:
+            reader.close(value)
     reader.end_block()
     return reader.blocks
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     """Tolerates unclosed and stray tags, and takes constant time per tag however deep they nest."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self._open = [Element()]
         self._open_tags: Counter[str] = Counter()
@@ -124,19 +129,19 @@ class _BlockReader(HTMLParser):
         self._linked = 0
         self._after_break = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attribute_list: str) -> None:
         if tag in _BLOCK_TAGS or (tag == "br" and self._after_break):
             self.end_block()
             while tag in _CLOSED_BY.get(self._open[-1].block_tag, ()):
-                self.handle_endtag(self._open[-1].block_tag)
+                self.close(self._open[-1].block_tag)
         if tag == "br":
             self._pieces.append(" ")
             self._after_break = True
         elif tag not in _VOID_TAGS:
-            self._open.append(self._element(tag, dict(attrs)))
+            self._open.append(self._element(tag, attributes_in(attribute_list)))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()
         closed = None
@@ -149,17 +154,13 @@ class _BlockReader(HTMLParser):
             if element.home is not self._open[-1].home:
                 element.home.end = len(self.blocks)
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if not self._open[-1].is_unread:
             self._pieces.append(data)
             self._after_break &= data.isspace()
             if self._open[-1].is_link:
                 self._linked += len(" ".join(data.split()))
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Like browsers, read ``<![...>`` as a comment. The base class fails on unknown keywords."""
-        return self.parse_bogus_comment(i, report)
-
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             at = self._open[-1]
@@ -169,7 +170,7 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, link_density, at.block_tag, at.home, at.mark, is_furniture))
         self._pieces, self._linked, self._after_break = [], 0, False
 
-    def _element(self, tag: str, attributes: dict[str, str | None]) -> Element:
+    def _element(self, tag: str, attributes: dict[str, str]) -> Element:
         element = Element(**{**vars(self._open[-1]), "tag": tag})
         words = self._name_words(tag, attributes) if attributes else frozenset()
         is_named_furniture = not words.isdisjoint(_FURNITURE_WORDS)
@@ -195,21 +196,21 @@ class _BlockReader(HTMLParser):
         element.mark = max(element.mark, own_mark)
         return element
 
-    def _name_words(self, tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
+    def _name_words(self, tag: str, attributes: dict[str, str]) -> frozenset[str]:
         """The words that name an element. The classes of the page and of code, and headings' ids, don't."""
         if tag in ("html", "body") or self._open_tags["pre"] or self._open_tags["code"]:
             return frozenset()
         keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
-        names = _DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(key) or "" for key in keys))
+        names = _DESCRIPTIVE_CLASS.sub("", " ".join(attributes.get(key, "") for key in keys))
         return frozenset(word.lower() for word in _NAME_WORD.findall(names))
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    by_style = _HIDING_STYLE.search(attributes.get("style") or "") is not None
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    by_style = _HIDING_STYLE.search(attributes.get("style", "")) is not None
     return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"
 
 
-def _mark_of(tag: str, attributes: dict[str, str | None], words: frozenset[str]) -> Mark:
+def _mark_of(tag: str, attributes: dict[str, str], words: frozenset[str]) -> Mark:
     if tag == "article" or attributes.get("role") == "article":
         return Mark.ARTICLE
     if tag == "main" or attributes.get("role") == "main":

@@ -81,6 +81,16 @@ def test_references_white_space_and_inline_markup():
     assert main_text(f"<article>{page}</article>") == "a &amp; <b>é de f g\nh"
 
 
+@pytest.mark.parametrize("damage", ["<a ", '<a b="', "<a b='c ", "<!--", "</", "<![", "<?", "<script>"])
+def test_unfinished_markup_takes_the_rest_of_the_page_at_once(damage):
+    assert main_text(f"<article><p>{FIRST}</p>" + damage * 200_000) == FIRST
+
+
+def test_quoted_brackets_and_endless_numbers():
+    page = f"""<P title="a>b" lang='>'>1 < 2<SCRIPT>"<p>"</Script> &#{"0" * 5_000}65;&#{"9" * 5_000};"""
+    assert main_text(f"<article>{page}</article>") == "1 < 2 A\ufffd"
+
+
 def test_an_article_without_running_prose_is_kept():
     assert main_text(f"<nav>{MENU}</nav><div><h1>Note</h1><p>Closed.</p></div>") == "Note\nClosed."
     assert main_text(f"<article><p>{'渡し船' * 60}<p>x<p>x</article>") == "渡し船" * 60 + "\nx\nx"
