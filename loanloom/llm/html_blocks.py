@@ -82,14 +82,16 @@ class Element:
     """An open element. All but its ``tag`` is inherited from the enclosing ones unless it sets it itself.
 
     ``block_tag`` is the tag of the nearest block-level element. ``home`` is the nearest box, so the parts of
-    one article usually have the same.
+    one article usually have the same. ``article`` is the nearest element declared to be an article, and
+    ``furniture`` the nearest one declared to be a menu, footer, advert, comment or the like.
     """
 
     tag: str = ""
     block_tag: str = ""
     home: Box = field(default_factory=Box)
     mark: Mark = Mark.NONE
-    is_furniture: bool = False
+    article: Box | None = None
+    furniture: Box | None = None
     is_header: bool = False
     is_unread: bool = False
     is_link: bool = False
@@ -101,7 +103,8 @@ class Block(NamedTuple):
     tag: str
     home: Box
     mark: Mark
-    is_furniture: bool
+    article: Box | None
+    furniture: Box | None
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -134,6 +137,9 @@ class _BlockReader:
             self.end_block()
             while tag in _CLOSED_BY.get(self._open[-1].block_tag, ()):
                 self.close(self._open[-1].block_tag)
+        if tag == "h1" and self._open[-1].tag == "td":
+            # A cell with a headline is a column of the page's layout.
+            self._open[-1].home = Box(start=len(self.blocks))
         if tag == "br":
             self._pieces.append(" ")
             self._after_break = True
@@ -165,9 +171,9 @@ class _BlockReader:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             at = self._open[-1]
             # Of an article's own header, the headline belongs to the text, and the byline doesn't.
-            is_furniture = at.is_furniture or (at.is_header and at.block_tag not in HEADINGS)
-            link_density = self._linked / len(text)
-            self.blocks.append(Block(text, link_density, at.block_tag, at.home, at.mark, is_furniture))
+            furniture = Box() if at.is_header and at.block_tag not in HEADINGS else at.furniture
+            links = self._linked / len(text)
+            self.blocks.append(Block(text, links, at.block_tag, at.home, at.mark, at.article, furniture))
         self._pieces, self._linked, self._after_break = [], 0, False
 
     def _element(self, tag: str, attributes: dict[str, str]) -> Element:
@@ -186,13 +192,17 @@ class _BlockReader:
         own_mark = _mark_of(tag, attributes, words)
         if own_mark >= Mark.MAIN and (own_mark is Mark.MAIN or self._open_tags["form"]):
             # Whatever encloses the main content is the page's frame, even if it is a form.
-            element.is_furniture = False
+            element.furniture = None
+        element.is_header &= own_mark < Mark.MAIN
         if tag == "header" or (tag not in HEADINGS and not words.isdisjoint(_HEADER_WORDS)):
             element.is_header = True
-            element.is_furniture |= element.mark is Mark.NONE and words.isdisjoint(_ARTICLE_WORDS - {"main"})
+            is_furniture = element.mark is Mark.NONE and words.isdisjoint(_ARTICLE_WORDS - {"main"})
         else:
-            element.is_furniture |= tag in _FURNITURE_TAGS
-        element.is_furniture |= is_named_furniture and own_mark is not Mark.MAIN
+            is_furniture = tag in _FURNITURE_TAGS
+        if is_furniture or (is_named_furniture and own_mark is not Mark.MAIN):
+            element.furniture = Box()
+        if own_mark is Mark.ARTICLE:
+            element.article = element.home
         element.mark = max(element.mark, own_mark)
         return element
 

@@ -4,8 +4,8 @@ The first pass judges each block by itself, from its length, its share of stop w
 text: running prose is good, and link lists and notices are bad. Short blocks show too little for that. In the
 second pass they inherit their label from the nearest decided blocks before and after them.
 
-The markup narrows the field first. What it declares to be a menu, footer, advert or comment is left out, and
-if it marks the article or boxes it in with the headline, that article's two ends count as good neighbours.
+The markup narrows the field first; see ``page_layout``. If it marks the article or boxes it in with the
+headline, that article's two ends count as good neighbours.
 """
 
 import re
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.batches import text_of, with_computed
 from loanloom.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, Box, Mark, split_blocks
+from loanloom.llm.page_layout import MANY_LINKS, SHORT_LENGTH, article_candidates
 
 # The most frequent function words of English, German, French and Spanish, one language per paragraph.
 STOP_WORDS = frozenset(
@@ -39,12 +40,10 @@ STOP_WORDS = frozenset(
 )
 
 # Lengths are in characters, and densities are shares of a block's words or characters.
-_SHORT_LENGTH = 70
 _LONG_LENGTH = 150
 _SOME_STOP_WORDS = 0.08
 _MANY_STOP_WORDS = 0.16
 _SOME_LINKS = 0.25
-_MANY_LINKS = 0.5
 _ONLY_LINKS = 0.8
 
 # Typical wording of legal notices, cookie banners and advert labels.
@@ -54,9 +53,10 @@ _NOTICE = re.compile(
     re.IGNORECASE,
 )
 _NOTICE_LENGTH = 300
-_COMMENTS_HEADING = re.compile(
+_COMMENTS_TITLE = re.compile(
     r"(?:\d+ |reader )?(?:comments|kommentare|commentaires|comentarios)[\W\d]*"
-    r"|\d+ (?:comment|reply|replies|responses?)",
+    r"|(?:\d+|one) (?:comments?|reply|replies|responses?)(?: (?:on|to) \W.*)?|(?:\d+|one) thoughts? on \W.*"
+    r"|(?:add|leave|post|write) a (?:comment|reply)",
     re.IGNORECASE,
 )
 
@@ -87,7 +87,7 @@ def extract_main_text(
 
 
 def main_text(html: str, stop_words: Collection[str] = STOP_WORDS) -> str:
-    blocks = [block for block in _with_headline_box(split_blocks(html)) if not block.is_furniture]
+    blocks = article_candidates(split_blocks(html))
     labels = [classify(block, stop_words) for block in blocks]
     labels = _without_inserts(blocks, _without_comments(blocks, labels))
     mark = _trusted_mark(blocks, labels)
@@ -98,12 +98,12 @@ def main_text(html: str, stop_words: Collection[str] = STOP_WORDS) -> str:
 def classify(block: Block, stop_words: Collection[str]) -> Label:
     """The first pass: what a block is without its context."""
     length = len(block.text)
-    if block.link_density > (_ONLY_LINKS if block.tag == "p" else _MANY_LINKS):
+    if block.link_density > (_ONLY_LINKS if block.tag == "p" else MANY_LINKS):
         return Label.SHORT if block.tag == "h1" and block.mark is not Mark.NONE else Label.BAD
     is_article_prose = block.mark is not Mark.NONE and block.tag in PROSE_TAGS
     if not is_article_prose and length < _NOTICE_LENGTH and _NOTICE.search(block.text):
         return Label.BAD
-    if length < _SHORT_LENGTH:
+    if length < SHORT_LENGTH:
         return Label.SHORT
     words = block.text.lower().split()
     stop_density = sum(map(stop_words.__contains__, words)) / len(words)
@@ -115,26 +115,6 @@ def classify(block: Block, stop_words: Collection[str]) -> Label:
     return Label.SHORT if block.tag != "div" or block.mark is not Mark.NONE else Label.BAD
 
 
-def _with_headline_box(blocks: list[Block]) -> list[Block]:
-    """Mark the box that begins with the first headline, unless the bulk of the text lies in another box."""
-
-    def prose_length(block: Block) -> int:
-        return 0 if block.is_furniture or block.link_density > _MANY_LINKS else len(block.text)
-
-    start = next((n for n, block in enumerate(blocks) if block.tag == "h1" and prose_length(block)), None)
-    if start is None or blocks[start].home.start != start:
-        return blocks
-    end = blocks[start].home.end or len(blocks)
-    elsewhere: Counter[Box] = Counter()
-    for block in blocks[:start] + blocks[end:]:
-        elsewhere[block.home] += prose_length(block)
-    inside = sum(map(prose_length, blocks[start + 1 : end]))
-    if not elsewhere or inside <= max(max(elsewhere.values()), elsewhere.total() / 3):
-        return blocks
-    marked = [block._replace(mark=max(block.mark, Mark.BY_HEADLINE)) for block in blocks[start:end]]
-    return blocks[:start] + marked + blocks[end:]
-
-
 def _without_inserts(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Label]:
     """Undecided loose text in a box of its own, between two paragraphs of another, is an insert."""
     labels = list(labels)
@@ -146,10 +126,18 @@ def _without_inserts(blocks: Sequence[Block], labels: Sequence[Label]) -> list[L
 
 
 def _without_comments(blocks: Sequence[Block], labels: list[Label]) -> list[Label]:
-    """Readers write prose too, so everything from a heading such as "3 comments" on is bad."""
-    for position, block in enumerate(blocks[1:], 1):
-        if block.tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
-            return labels[:position] + [Label.BAD] * (len(blocks) - position)
+    """Readers write prose too, so once the article has begun, all from a title like "3 comments" on is bad.
+
+    A byline may have the same words, so a title that is no heading must come after two paragraphs and
+    outside the marked article. Blocks that are marked more plainly than the title are spared.
+    """
+    paragraphs = 0
+    for position, (title, label) in enumerate(zip(blocks, labels)):
+        is_loose_title = title.tag == "div" and title.mark is Mark.NONE and paragraphs > 1
+        if (is_loose_title or title.tag in HEADINGS and paragraphs) and _COMMENTS_TITLE.fullmatch(title.text):
+            rest = zip(blocks[position:], labels[position:])
+            return labels[:position] + [own if block.mark > title.mark else Label.BAD for block, own in rest]
+        paragraphs += label in (Label.GOOD, Label.NEARLY_GOOD) or (label is Label.SHORT and title.tag == "p")
     return labels
 
 

@@ -28,6 +28,8 @@ BODY = (
 )
 ARTICLE = "<h1>A crossing</h1>" + BODY
 MENU = '<ul><li><a href="/">Home</a><li><a href="/sea">Stories of the sea</a></ul>'
+STORY = ARTICLE.format("")
+TEASER = f'<article><h3><a href="/2">Another crossing</a></h3><p>{REMARK}</article>'
 PIECES = "<p> </p> <li> <td> <tr> <div> </div> <b> <br> <![x <!-- < & &#x0; <svg/> a".split()
 
 LAYOUTS = {
@@ -63,6 +65,23 @@ LAYOUTS = {
         {MENU}<div><h1>A crossing</h1></div><div>{BODY.format("<div>Buy it</div>")}</div><div>Print</div>""",
     "a table": f"<table><tr><td>{MENU}<td>{ARTICLE.format('')}<tr><td>Imprint</table>",
     "a form around the page": f"<form><nav>{MENU}</nav><article>{ARTICLE.format('')}</article>Imprint</form>",
+    "a form around an unmarked page": f"<form>{MENU}<div>{STORY}</div><footer>{REMARK}</footer></form>",
+    "a frame named like furniture": f"""
+        <div class="wrap sidebar-right"><article>{STORY}</article><div class="sidebar"><p>{REMARK}</div>""",
+    "an article named like furniture": f'{MENU}<article class="post comments-open">{STORY}</article>',
+    "a header that is never closed": f"<header><nav>{MENU}<article>{STORY}</article>",
+    "comments declared as articles": f"<article>{STORY}</article><article><h4>Ann</h4><p>{REMARK}</article>",
+    "comments inside the article": f"<article>{STORY}<section><article><p>{REMARK}</article></section>",
+    "teasers around the article": f"{TEASER}<article>{STORY}</article>{TEASER}",
+    "teasers beside an unmarked article": f"{MENU}<div>{STORY}</div><div>{TEASER * 5}</div>",
+    "a headline before the article": f"<main><h1>A crossing</h1><article>{BODY.format('')}</article></main>",
+    "an invitation to reply": f"{MENU}<div>{STORY}<h3>Leave a reply</h3><p>{REMARK}</div>",
+    "comments under the article's title": f"<div>{STORY}<h3>2 thoughts on “A crossing”</h3><p>{REMARK}</div>",
+    "comments under a loose title": f"{STORY}<div><div>Comments (1)</div><div><p>{REMARK}</div></div>",
+    "recent comments before the article": f"{MENU}<div><h3>Comments</h3>{MENU}</div><div>{STORY}</div>",
+    "columns of a table": f"<table><tr><td>{MENU}<td>{STORY}<td><p>Buy it now</table>",
+    "a lesser headline": f"""
+        {MENU}<div><h2>A crossing</h2>{BODY.format("")}</div><div><b>Ann</b><p>{REMARK}</div>""",
 }
 
 
@@ -71,6 +90,15 @@ def test_only_the_article_is_kept(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == LINES
 
 
+def test_a_page_of_furniture_has_no_article():
+    assert main_text(f"<header><h1>Site</h1><p>{REMARK}</header><aside><p>{FIRST}</aside>{MENU}") == ""
+
+
+def test_articles_of_equal_standing_all_stay():
+    page = f"<article><h2>Out</h2><p>{FIRST}</article><article><h2>Back</h2><p>{SECOND}</article>"
+    assert main_text(page).split("\n") == ["Out", FIRST, "Back", SECOND]
+
+
 def test_a_short_block_inherits_from_its_neighbours():
     assert main_text(f"<div>{FIRST}</div><div>Short</div><div>{SECOND}</div>") == f"{FIRST}\nShort\n{SECOND}"
     assert main_text(f"<p>{FIRST}</p>{MENU}<p>Short</p>{MENU}") == FIRST
