@@ -12,15 +12,17 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanloom.llm.arrays import owners, run_bounds
-from loanloom.llm.batches import stage, text_of, with_computed
+from loanloom.llm.batches import spare_name, stage, text_of, with_computed
 from loanloom.llm.suffix_automaton import Item, SuffixAutomaton
 from loanloom.llm.words import ALPHANUMERIC_LOWERED, SPANS, cut_spans, split_words
+from loanloom.operators.frames import union_all
 
 _UNKNOWN = -1
+_MATCHES = f"struct<hit_spans: {SPANS}, item_ids: array<string>, longest_match: long>"
 
 
 @dataclass(frozen=True)
@@ -53,20 +55,22 @@ def find_overlaps(
     ``clean_text``, the text without the hit words.
 
     One automaton is built from at most ``automaton_bytes`` of items, which bounds what is collected and
-    broadcast; in memory it is about a hundred times as large. A larger benchmark takes several passes.
+    broadcast; in memory it is about a hundred times as large. A larger benchmark takes several passes over
+    the documents, which store only what they have found and never a text.
 
     A null or empty text has no words, and such an item matches nothing. An item without an id hits words
     but isn't listed. Repeated items count once. Every document row, repeated or not, gives one row.
     """
-    rows = documents.withColumns(
-        {
-            "hit_spans": F.array().cast(SPANS),
-            "item_ids": F.array().cast("array<string>"),
-            "longest_match": F.lit(0).cast("long"),
-        }
-    )
-    for number, items in enumerate(_portions(benchmark, automaton_bytes)):
-        rows = _add_matches(stage(rows.drop("clean_text")) if number else rows, items, limits, text)
+    portions = _portions(benchmark, automaton_bytes)
+    items, texts = next(portions), documents.select(F.col(text).alias("text"))
+    others = [stage(_matched_texts(texts, portion, limits)) for portion in portions]
+    if others:
+        digest, matches = spare_name(documents, "digest"), spare_name(documents, "matches")
+        found = stage(_combined(union_all(others))).toDF(digest, matches)
+        rows = documents.join(found, _digest(text) == F.col(digest), "left")
+        rows = _add_matches(rows, items, limits, text, F.col(matches)).drop(digest, matches)
+    else:
+        rows = _add_matches(documents, items, limits, text)
     return rows.withColumn("clean_text", F.coalesce("clean_text", text))
 
 
@@ -105,8 +109,27 @@ def _portions(benchmark: DataFrame, max_bytes: int) -> Iterator[list[Row]]:
     yield portion
 
 
-def _add_matches(rows: DataFrame, benchmark: list[Row], limits: MatchLimits, text: str) -> DataFrame:
-    """Extend the matches that ``rows`` hold already by those with one portion of the benchmark."""
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(text_of(text), 256))
+
+
+def _matched_texts(texts: DataFrame, benchmark: list[Row], limits: MatchLimits) -> DataFrame:
+    """The digest and the matches of each distinct text that one portion of the benchmark hits."""
+    hit = _add_matches(texts, benchmark, limits, "text").where(F.col("n_hit") > 0)
+    return hit.select(_digest("text").alias("digest"), "hit_spans", "item_ids", "longest_match").distinct()
+
+
+def _combined(matched: DataFrame) -> DataFrame:
+    """All matches of each digest, which has at most one row per portion."""
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "item_ids"))
+    matches = F.struct(*lists, F.max("longest_match").alias("longest_match"))
+    return matched.groupBy("digest").agg(matches.alias("matches"))
+
+
+def _add_matches(
+    rows: DataFrame, benchmark: list[Row], limits: MatchLimits, text: str, known: Column | None = None
+) -> DataFrame:
+    """Add the matches with one portion of the benchmark, united with those ``known`` from the others."""
     item_words = split_words(pa.array([row.text for row in benchmark], pa.binary()), ALPHANUMERIC_LOWERED)
     encoded = item_words.values.dictionary_encode()
     items = [
@@ -133,7 +156,8 @@ def _add_matches(rows: DataFrame, benchmark: list[Row], limits: MatchLimits, tex
         n_words long, n_hit long, hit_spans {SPANS}, clean_text string, item_ids array<string>,
         longest_match long
     """
-    so_far = map(F.col, ("hit_spans", "item_ids", "longest_match"))
+    nothing = {"hit_spans": F.array(), "item_ids": F.array(), "longest_match": F.lit(0)}
+    so_far = (F.coalesce(F.lit(known).cast(_MATCHES)[name], empty) for name, empty in nothing.items())
     return with_computed(rows, match, schema, text_of(text), *so_far)
 
 

@@ -84,3 +84,15 @@ def test_empty_tables_and_extra_columns(spark):
     assert decontaminate(documents(spark, []), benchmark).count() == 0
     assert_clashing_columns_survive(find_overlaps(rows, benchmark))
     assert_clashing_columns_survive(decontaminate(rows, benchmark))
+
+
+def test_a_benchmark_in_portions_stores_no_texts(spark, as_if_large):
+    items = frame(spark, "item_id string, text string", [("x", "a b c"), ("y", "c d e"), ("z", "g h")])
+    rows = with_clashing_columns(documents(spark, ["a b c d e f g h"] * 2 + ["f", None]))
+    found = find_overlaps(rows.withColumn("digest", rows.doc_id), items, automaton_bytes=5)
+    outcomes = [(row.digest, row.n_hit, row.item_ids, row.clean_text) for row in by_id(found)]
+    hit = (7, ["x", "y", "z"], "f ")
+    assert outcomes == [(0, *hit), (1, *hit), (2, 0, [], "f"), (3, 0, [], None)]
+    assert_clashing_columns_survive(found)
+    stored = spark.read.parquet(*found.inputFiles())
+    assert stored.columns == ["digest", "matches"] and stored.count() == 1
