@@ -2,6 +2,9 @@
 
 The network is trained on a bounded sample of labelled text. To predict, each whole text is cut into windows
 of equal length, and their probabilities are averaged, weighted by the letters in them. No text is shuffled.
+
+A softmax always prefers some language. So letters of a script that no learned language is written in lower
+the score, and a Greek text doesn't pass for English.
 """
 
 from bisect import bisect_left
@@ -30,10 +33,29 @@ _EXCERPT_BYTES = 2048
 _BATCH_SIZE = 64
 _SHORTEST_TRAINING_TEXT = 8
 
+# The bytes that lower-cased letters begin with in UTF-8, by script or group of scripts.
+_SCRIPTS = {
+    "Latin": [*range(ord("a"), ord("z") + 1), *range(0xC3, 0xCA)],
+    "Greek": range(0xCE, 0xD0),
+    "Cyrillic": range(0xD0, 0xD4),
+    "Armenian and Hebrew": range(0xD4, 0xD8),
+    "Arabic": range(0xD8, 0xDC),
+    "Indic and Thai": [0xE0],
+    "Georgian, Ethiopic and Khmer": [0xE1],
+    "Chinese and Japanese": range(0xE3, 0xEA),
+    "Korean": range(0xEA, 0xEE),
+}
+# A language counts as written in a script that has this share of its letters.
+_SCRIPT_SHARE = 0.02
+_FAMILIAR, _FOREIGN = 1, 2
+
 
 class LanguageModel(NamedTuple):
+    """``letter_kinds`` tells for every byte whether it begins a familiar letter, a foreign one or none."""
+
     languages: Sequence[str]
     network: ByteNetwork
+    letter_kinds: bytes
 
 
 def fit_language_model(
@@ -55,14 +77,14 @@ def fit_language_model(
     languages = sorted({row.label for row in sample})
     random = np.random.default_rng(seed)
     network = ByteNetwork.untrained(len(languages), filters_per_width, random)
+    corpora = [b" ".join(row.excerpt for row in sample if row.label == name) for name in languages]
     if len(languages) > 1:
-        corpora = [b" ".join(row.excerpt for row in sample if row.label == name) for name in languages]
         network.train(_training_batches(corpora, random), steps)
-    return LanguageModel(languages, network)
+    return LanguageModel(languages, network, _letter_kinds(corpora))
 
 
 def predict_language(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and its probability ``score``, from the text alone.
+    """Add ``lang_pred`` and ``score``, its probability times the share of the letters in learned scripts.
 
     A text that is null or has no letter is ``und`` with a score of 0, and so is every text if the model has
     learned no language. A tie goes to the first language by name. Every row, repeated or not, gives one row.
@@ -77,8 +99,9 @@ def predict_language(documents: DataFrame, model: LanguageModel, text: str = "te
         totals = np.add.reduceat(model.network.probabilities(windows) * letters[:, None], bounds[:-1])
         known = has_letter.to_numpy(zero_copy_only=False)
         scores = np.divide(totals.max(axis=1), totals.sum(axis=1), out=np.zeros(len(texts)), where=known)
+        foreign = _foreign_share(body, bounds, model.letter_kinds)
         names = pa.array([UNDETERMINED, *model.languages])
-        return names.take(np.where(known, 1 + totals.argmax(axis=1), 0)), scores
+        return names.take(np.where(known, 1 + totals.argmax(axis=1), 0)), scores * (1 - foreign)
 
     schema = "lang_pred string, score double"
     return with_computed(documents, predict, schema, text_of(text), _has_letter(text))
@@ -102,6 +125,25 @@ def _has_letter(text: str) -> Column:
     return text_of(text).rlike(r"\p{L}")
 
 
+def _letter_kinds(corpora: Sequence[bytes]) -> bytes:
+    kinds = np.zeros(256, np.uint8)
+    kinds[np.concatenate(list(_SCRIPTS.values()))] = _FOREIGN
+    for corpus in corpora:
+        counts = np.bincount(np.frombuffer(corpus.lower(), np.uint8), minlength=len(kinds))
+        for first_bytes in _SCRIPTS.values():
+            if counts[first_bytes].sum() > _SCRIPT_SHARE * counts[kinds > 0].sum():
+                kinds[first_bytes] = _FAMILIAR
+    return kinds.tobytes()
+
+
+def _foreign_share(windows: np.ndarray, bounds: np.ndarray, letter_kinds: bytes) -> np.ndarray:
+    kinds = np.frombuffer(windows.tobytes().translate(letter_kinds), np.uint8).reshape(windows.shape)
+    foreign, letters = (
+        np.add.reduceat(np.count_nonzero(mask, axis=1), bounds[:-1]) for mask in (kinds == _FOREIGN, kinds)
+    )
+    return foreign / np.maximum(letters, 1)
+
+
 def _sample(labelled: DataFrame, max_documents: int, seed: int) -> list[Row]:
     """A text's place is its expected rank within its language, so the first places balance the languages."""
     hashed = labelled.withColumn("hash", F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 1))

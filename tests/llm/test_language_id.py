@@ -69,6 +69,15 @@ def test_the_whole_text_counts_and_texts_without_letters_are_undetermined(spark,
     assert rows_of(filter_by_language(rows, model, ["komu"]).select("doc_id")) == [(0,)]
 
 
+def test_a_text_in_a_script_that_was_not_learned_is_rejected(spark, model):
+    mostly_learned = sentence("kato", 0, 15) + " καλημερίζω"
+    rows = documents(spark, ["η βάρκα έφυγε", "渡し船は朝に出た", mostly_learned, sentence("дома", 9)])
+    found = by_id(predict_language(rows, model))
+    assert all(row.lang_pred in SYLLABLES for row in found)
+    assert [row.score for row in found] == pytest.approx([0, 0, 0.9, 1], abs=0.03)
+    assert rows_of(filter_by_language(rows, model).select("doc_id")) == [(2,), (3,)]
+
+
 def test_empty_tables_one_language_and_extra_columns(spark, model):
     rows = with_clashing_columns(documents(spark, [sentence("kato", 0)] * 2)).withColumn("score", F.lit("?"))
     assert_clashing_columns_survive(predict_language(rows, model))
