@@ -105,18 +105,24 @@ def drop_near_duplicates(
 
     Documents without words or without an id all stay. Of rows that repeat an id and a text, one stays. An id
     with several texts goes as a whole if any of them is in the group of a smaller id.
+
+    Texts are sorted only if an id that stays is repeated, and otherwise shuffled only if the ids that go are
+    too many for Spark to broadcast.
     """
     loser, copy_no = spare_name(documents, "loser"), spare_name(documents, "copy_no")
-    found = find_near_duplicates(documents, similarity, id_column, text)
-    losers = stage(found.where(~F.col("kept")).select(F.col(id_column).alias(loser)))
-    copies = Window.partitionBy(id_column, F.xxhash64(text)).orderBy(id_column)
-    winners = (
-        documents.where(F.col(id_column).isNotNull())
-        .join(losers, F.col(id_column) == F.col(loser), "left_anti")
-        .withColumn(copy_no, F.row_number().over(copies))
-        .where(F.col(copy_no) == 1)
-        .drop(copy_no)
+    identified = documents.where(F.col(id_column).isNotNull())
+    surplus = stage(
+        find_near_duplicates(identified, similarity, id_column, text)
+        .groupBy(F.col(id_column).alias(loser))
+        .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+        .where(~F.col("kept") | (F.col("rows") > 1))
     )
+    losers = surplus.where(~F.col("kept")).select(loser)
+    winners = identified.join(losers, F.col(id_column) == F.col(loser), "left_anti")
+    if not surplus.where("kept").isEmpty():
+        copies = Window.partitionBy(id_column, F.xxhash64(text)).orderBy(id_column)
+        numbered = winners.withColumn(copy_no, F.row_number().over(copies))
+        winners = numbered.where(F.col(copy_no) == 1).drop(copy_no)
     return winners.union(documents.where(F.col(id_column).isNull()))
 
 

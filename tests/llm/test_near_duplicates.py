@@ -17,7 +17,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import failing_once, frame, rows_of
+from tests.support import executed_plan, failing_once, frame, rows_of
 
 ELEMENTS = np.random.default_rng(0).integers(0, 2**64, 3_000, dtype=np.uint64)
 
@@ -88,5 +88,11 @@ def test_one_row_of_each_group_stays(spark):
     assert_clashing_columns_survive(kept)
 
 
+def test_texts_with_distinct_ids_are_dropped_where_they_lie(spark):
+    kept = drop_near_duplicates(frame(spark, "doc_id long, text string", enumerate(["a", "b", "A"])))
+    assert rows_of(kept) == [(0, "a"), (1, "b")]
+    assert "hashpartitioning" not in executed_plan(kept)
+
+
 def test_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).count() == 0
