@@ -4,7 +4,7 @@ On data that Spark broadcasts by itself these are plain joins. Beyond that size,
 
 * A table that is far larger than the rows joined to it, such as a stored table against one delivery, is
   cut down to their ids while it is scanned. Spark cannot broadcast the outer side of a join, and would
-  shuffle the whole table.
+  shuffle the whole table. The scan is also told the range of the ids, to skip the row groups outside it.
 * The rows of each hot id are cut into slices, their partners are copied to every slice, and the join runs
   on id and slice. Adaptive execution has its own remedy for skew, but it doesn't apply next to an
   aggregate, within a chain of joins or on the right of a left join, which is where the joins of a star
@@ -114,12 +114,15 @@ def _narrow_all(tables: Sequence[DataFrame], key: str, to: DataFrame) -> Sequenc
     if not any(worthwhile):
         return tables
     keys = to.select(key).distinct()
-    if keys.count() * _ID_BYTES > broadcast_limit(keys):
+    count, lowest, highest = keys.agg(F.count("*"), F.min(key), F.max(key)).first()
+    if count * _ID_BYTES > broadcast_limit(keys):
         return tables
-    return [
-        table.join(F.broadcast(keys), key, "left_semi").select(*table.columns) if is_worthwhile else table
-        for table, is_worthwhile in zip(tables, worthwhile, strict=True)
-    ]
+
+    def cut_down(table: DataFrame) -> DataFrame:
+        in_range = table.where(F.col(key).between(lowest, highest))
+        return in_range.join(F.broadcast(keys), key, "left_semi").select(*table.columns)
+
+    return [cut_down(table) if pays else table for table, pays in zip(tables, worthwhile, strict=True)]
 
 
 def _with_slice(rows: DataFrame, key: str, hot: HotKeys, cut: HotKeys) -> DataFrame:

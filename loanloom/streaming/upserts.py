@@ -15,7 +15,8 @@ class KeyedTable:
     """A table with one current row per ``key``.
 
     A batch appends its changed rows, and reading keeps the newest row of each key. Every
-    ``compact_every`` batches, the superseded rows are rewritten away.
+    ``compact_every`` batches, the superseded rows are rewritten away. Every file is sorted by key, so a
+    lookup skips the pages outside the range of its keys.
     """
 
     def __init__(self, table: Table, key: str, compact_every: int = 50):
@@ -27,9 +28,10 @@ class KeyedTable:
         """Insert or replace ``changed``, which holds at most one row per key."""
         changed = changed.withColumn(_BATCH_NO, F.lit(batch.number).cast("long"))
         if (batch.number + 1) % self.compact_every == 0 and self.table.exists():
-            self.table.replace(self._newest(self.table.read().unionByName(changed)), batch)
+            current = self._newest(self.table.read().unionByName(changed))
+            self.table.replace(current.sortWithinPartitions(self.key), batch)
         else:
-            self.table.append(changed, batch)
+            self.table.append(changed.sortWithinPartitions(self.key), batch)
 
     def add(self, increments: DataFrame, batch: Batch) -> None:
         """Add any number of rows per key to a table whose other columns are all running totals."""
@@ -39,10 +41,12 @@ class KeyedTable:
             self.upsert(totals, batch)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key is in ``keys``."""
+        """The current rows, or only those whose key is in ``keys``, which are read twice."""
         rows = self.table.read()
         if keys is not None:
-            rows = rows.join(keys.select(self.key), self.key, "left_semi")
+            lowest, highest = keys.agg(F.min(self.key), F.max(self.key)).first()
+            in_range = rows.where(F.col(self.key).between(lowest, highest))
+            rows = in_range.join(keys.select(self.key), self.key, "left_semi")
         return self._newest(rows).drop(_BATCH_NO)
 
     def _newest(self, rows: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from loanloom.streaming.loads import BorrowerRegistry, DividedDeliveryError, Pay
 from loanloom.streaming.marts import CreditProfile, FactEnrichment
 from loanloom.streaming.reports import BureauDeliveryQuality, DailyPayments, IncomingKpis, PaymentBehavior
 from loanloom.streaming.upserts import KeyedTable
-from tests.support import Crash, arrow_table, assert_same_rows, crashing_at, frame, rows_of
+from tests.support import Crash, arrow_table, assert_same_rows, crashing_at, executed_plan, frame, rows_of
 
 
 @pytest.fixture
@@ -231,3 +231,14 @@ def test_superseded_rows_are_rewritten_away(spark, warehouse):
         keyed.upsert(changed, Batch("job", number))
     assert rows_of(keyed.read()) == [(-1, 3), (0, 0), (1, 1), (2, 2), (3, 3)]
     assert keyed.table.read().count() == 6
+
+
+def test_a_lookup_reads_only_the_range_of_its_keys_from_sorted_files(spark, warehouse):
+    keyed = KeyedTable(warehouse.table("latest"), "id")
+    keyed.upsert(spark.range(99, -1, -1, 1), Batch("job"))
+    (file,) = Path(warehouse.location).glob("latest/data/*/*.parquet")
+    assert pq.read_table(file)["id"].to_pylist() == list(range(100))
+    found = keyed.read(keys=spark.range(40, 43, 2))
+    assert rows_of(found) == [(40,), (42,)]
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,42)" in executed_plan(found)
+    assert keyed.read(keys=spark.range(0)).count() == 0
