@@ -23,11 +23,16 @@ SIZE_LIMITS = {Kind.AMOUNT: 1e13, Kind.DAY: 2.0**31}
 
 
 def is_missing(text: Column) -> Column:
-    return text.isNull() | text.isin(*MISSING_TOKENS)
+    return text.isNull() | _is_placeholder(text)
 
 
 def null_if_missing(text: Column) -> Column:
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~_is_placeholder(text), text)
+
+
+def _is_placeholder(text: Column) -> Column:
+    """The tokens reach the JVM as one constant. ``isin`` takes several calls for each, in every column."""
+    return F.array_contains(F.split(F.lit(",".join(MISSING_TOKENS)), ","), text)
 
 
 def parse_number(text: Column) -> Column:
