@@ -5,12 +5,13 @@ text: running prose is good, and link lists and notices are bad. Short blocks sh
 second pass they inherit their label from the nearest decided blocks before and after them.
 
 The markup narrows the field first; see ``page_layout``. If it marks the article or boxes it in with the
-headline, that article's two ends count as good neighbours.
+headline, that article's two ends count as good neighbours. What lies outside a mark is left out only if the
+mark holds the story. Otherwise the two passes decide over the whole page.
 """
 
 import re
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from enum import Enum
 from itertools import accumulate
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loanloom.llm.batches import text_of, with_computed
 from loanloom.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, Box, Mark, split_blocks
-from loanloom.llm.page_layout import MANY_LINKS, SHORT_LENGTH, article_candidates
+from loanloom.llm.page_layout import MANY_LINKS, SHORT_LENGTH, article_candidates, headline_position
 
 # The most frequent function words of English, German, French and Spanish, one language per paragraph.
 STOP_WORDS = frozenset(
@@ -90,9 +91,13 @@ def main_text(html: str, stop_words: Collection[str] = STOP_WORDS) -> str:
     blocks = article_candidates(split_blocks(html))
     labels = [classify(block, stop_words) for block in blocks]
     labels = _without_inserts(blocks, _without_comments(blocks, labels))
-    mark = _trusted_mark(blocks, labels)
-    field = [(block, label) for block, label in zip(blocks, labels) if block.mark >= mark]
-    return "\n".join(block.text for block in _good_in_context(field, is_marked=mark is not Mark.NONE))
+    field = list(zip(blocks, labels))
+    mark, holds_story = _trusted_mark(field)
+    if holds_story:
+        field = [(block, label) for block, label in field if block.mark >= mark]
+    elif Label.GOOD not in labels:
+        field = _with_best_guess(field)
+    return "\n".join(block.text for block in _good_in_context(field, mark))
 
 
 def classify(block: Block, stop_words: Collection[str]) -> Label:
@@ -141,27 +146,72 @@ def _without_comments(blocks: Sequence[Block], labels: list[Label]) -> list[Labe
     return labels
 
 
-def _trusted_mark(blocks: Sequence[Block], labels: Sequence[Label]) -> Mark:
-    """The plainest mark that holds any text. A mere name counts only if it holds half of the good text."""
-    marks = (block.mark for block, label in zip(blocks, labels) if label is not Label.BAD)
-    mark = max(marks, default=Mark.NONE)
-    good = [block for block, label in zip(blocks, labels) if label is Label.GOOD]
-    surplus = sum(len(block.text) if block.mark is mark else -len(block.text) for block in good)
-    return Mark.NONE if mark is Mark.BY_NAME and surplus < 0 else mark
-
+def _trusted_mark(page: Sequence[tuple[Block, Label]]) -> tuple[Mark, bool]:
+    """The plainest mark on the story, and whether it holds all of it. Cards and comments have marks too.
 
-def _good_in_context(field: Sequence[tuple[Block, Label]], is_marked: bool) -> list[Block]:
+    A mark holds the story if it has a headline, that headline's opening and as much prose as any other box.
+    Without a headline it needs half of the prose and of the good text, and no story may open elsewhere.
+    """
+    texts = [block for block, label in page if label is not Label.BAD]
+    good = [block for block, label in page if label is Label.GOOD]
+    prose = [block for block in texts if len(block.text) >= SHORT_LENGTH] or texts
+    openings = _openings(texts)
+
+    def holds_all(mark: Mark) -> bool:
+        if (mark, mark) in openings:
+            return _outweighs(mark, prose, max)
+        opens_elsewhere = any(opening is not mark for _, opening in openings)
+        return not opens_elsewhere and _outweighs(mark, prose, sum) and _outweighs(mark, good, sum)
+
+    def holds_part(mark: Mark) -> bool:
+        return any(headline is mark for headline, _ in openings) or _outweighs(mark, texts, sum)
+
+    marks = {block.mark for block in texts} - {Mark.NONE}
+    if whole := max(filter(holds_all, marks), default=Mark.NONE):
+        return whole, True
+    return max(filter(holds_part, marks), default=Mark.NONE), False
+
+
+def _openings(blocks: Sequence[Block]) -> set[tuple[Mark, Mark]]:
+    """Each headline's mark, with the mark on most of the first paragraph's worth of text after it."""
+    first = headline_position(blocks)
+    stories: list[tuple[Mark, Counter[Mark]]] = []
+    for n, block in enumerate(blocks):
+        if n == first or block.tag == "h1":
+            stories.append((block.mark, Counter()))
+        elif stories and block.tag not in HEADINGS:
+            lengths = stories[-1][1]
+            lengths[block.mark] += min(len(block.text), _LONG_LENGTH - lengths.total())
+    return {(mark, max(lengths, key=lengths.get)) for mark, lengths in stories if lengths}
+
+
+def _outweighs(mark: Mark, blocks: Sequence[Block], combine: Callable[[list[int]], int]) -> bool:
+    """Whether ``mark`` has as much text as the other boxes, combined. Several articles don't add up."""
+    inside: Counter[Box | None] = Counter()
+    outside: Counter[Box] = Counter()
+    for block in blocks:
+        if block.mark is mark:
+            inside[block.article] += len(block.text)
+        else:
+            outside[block.home] += len(block.text)
+    return max(inside.values(), default=0) >= combine([0, *outside.values()])
+
+
+def _good_in_context(field: Sequence[tuple[Block, Label]], mark: Mark) -> list[Block]:
     """The second pass: undecided blocks follow their nearest decided neighbours."""
-    if not is_marked and all(label is not Label.GOOD for _, label in field):
-        field = _with_best_guess(field)
 
     def nearest(earlier: tuple, entry: tuple[Block, Label]) -> tuple:
         return entry if entry[1] in (Label.GOOD, Label.BAD) else earlier
 
-    edge = (None, Label.GOOD if is_marked else Label.BAD)
+    def inherits_good(block: Block, label: Label, *neighbours: tuple) -> bool:
+        if mark is Mark.NONE or block.mark is not mark:
+            return _inherits_on_open_page(block, label, *neighbours)
+        with_good_ends = ((None, Label.GOOD) if entry is edge else entry for entry in neighbours)
+        return _inherits_in_article(block, label, *with_good_ends)
+
+    edge = (None, Label.BAD)
     before = accumulate(field, nearest, initial=edge)
     after = reversed(list(accumulate(reversed(field), nearest, initial=edge))[:-1])
-    inherits_good = _inherits_in_article if is_marked else _inherits_on_open_page
     return [
         block
         for (block, label), *neighbours in zip(field, before, after)

@@ -81,7 +81,7 @@ def _top_heading(blocks: Sequence[Block]) -> str:
     return min(HEADINGS.intersection(own), default=_NO_HEADING)
 
 
-def _headline(blocks: Sequence[Block]) -> int | None:
+def headline_position(blocks: Sequence[Block]) -> int | None:
     """The position of the first ``h1``, or else of the only ``h2`` if no running text comes before it."""
     prose = {n: block for n, block in enumerate(blocks) if _prose_length(block)}
     first, second = ([n for n, block in prose.items() if block.tag == tag] for tag in ("h1", "h2"))
@@ -93,7 +93,7 @@ def _headline(blocks: Sequence[Block]) -> int | None:
 
 def _with_headline_box(blocks: list[Block]) -> list[Block]:
     """Mark the box that begins with the headline, unless the bulk of the text lies in another box."""
-    start = _headline(blocks)
+    start = headline_position(blocks)
     if start is None or blocks[start].home.start != start:
         return blocks
     end = blocks[start].home.end or len(blocks)

@@ -30,6 +30,7 @@ ARTICLE = "<h1>A crossing</h1>" + BODY
 MENU = '<ul><li><a href="/">Home</a><li><a href="/sea">Stories of the sea</a></ul>'
 STORY = ARTICLE.format("")
 TEASER = f'<article><h3><a href="/2">Another crossing</a></h3><p>{REMARK}</article>'
+CARD = "<article><h3>Also read</h3><p>Short teaser.</p></article>"
 PIECES = "<p> </p> <li> <td> <tr> <div> </div> <b> <br> <![x <!-- < & &#x0; <svg/> a".split()
 
 LAYOUTS = {
@@ -82,6 +83,14 @@ LAYOUTS = {
     "columns of a table": f"<table><tr><td>{MENU}<td>{STORY}<td><p>Buy it now</table>",
     "a lesser headline": f"""
         {MENU}<div><h2>A crossing</h2>{BODY.format("")}</div><div><b>Ann</b><p>{REMARK}</div>""",
+    "a card after an unmarked story": f"<div>{STORY}</div>{CARD}",
+    "a card without a heading": f"<article><p>Short teaser.</article><div>{STORY}</div>",
+    "a card beside the main element": f"<main>{STORY}</main>{CARD}",
+    "a card inside the main element": f"<main>{STORY}{CARD}</main>",
+    "a card beside a story without a box": f"{MENU}{STORY}{CARD}",
+    "a main element without the story": f"{MENU}{STORY}<main><p>Short teaser.</main>",
+    "only the headline in the article": f"<article><h1>A crossing</h1></article><div>{BODY.format('')}</div>",
+    "more comments than article": f"<article>{STORY}</article>" + f"<div><p>{REMARK}</div>" * 5,
 }
 
 
@@ -90,6 +99,26 @@ def test_only_the_article_is_kept(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == LINES
 
 
+@pytest.mark.parametrize(
+    "comments",
+    [f"<article><p>{REMARK}</article>" * 5, f"<article><p>{REMARK * 5}</article>"],
+    ids=["many", "long"],
+)
+def test_a_story_survives_comments_that_outweigh_it(comments):
+    assert main_text(f"<div>{STORY}</div>{comments}").split("\n")[: len(LINES)] == LINES
+
+
+@pytest.mark.parametrize("paragraphs", [[FIRST, SECOND], ["渡し船" * 60, "島" * 90]], ids=["prose", "other"])
+def test_a_story_without_a_headline_survives_a_card(paragraphs):
+    assert main_text(f"<div><p>{'<p>'.join(paragraphs)}</div>{CARD}").split("\n") == paragraphs
+
+
+@pytest.mark.parametrize("lead", ["It was cold.", REMARK], ids=["short", "long"])
+def test_a_story_may_go_on_outside_the_article(lead):
+    page = f"<article><h1>A crossing</h1><p>{lead}</article><div><p>{FIRST}<p>{SECOND}</div>"
+    assert main_text(page).split("\n") == ["A crossing", lead, FIRST, SECOND]
+
+
 def test_a_page_of_furniture_has_no_article():
     assert main_text(f"<header><h1>Site</h1><p>{REMARK}</header><aside><p>{FIRST}</aside>{MENU}") == ""
 
