@@ -90,22 +90,23 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank``, ``vec_id`` and the cosine ``score``.
 
-    Both tables have an integer id and a vector. A query never finds the vector with its own id. It gets
-    fewer than ``k`` rows only if there are no more vectors, and ties go to the smaller id.
+    Both tables have an integer id and a vector. A query never finds a vector with its own id. It gets
+    fewer than ``k`` rows only if there are no more ids, and ties go to the smaller id.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or hold a null or non-finite
-    number. A shorter vector counts as padded with zeros. Of rows that share an id, the least vector counts.
+    number. A shorter vector counts as padded with zeros. Rows that share an id all take part, in either
+    table, and a pair of ids is ranked once, by the best cosine found between their vectors.
     """
     if k < 1:
         raise ValueError("At least one neighbour must be asked for.")
     vectors, queries = (_usable(rows, id_column, vector) for rows in (vectors, queries))
-    queries = stage(_one_per_id(queries))
+    queries = stage(queries.distinct())
     (count, width), (asking, query_width) = (
         rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (vectors, queries)
     )
     dimension = max(width or 1, query_width or 1)
     hashes = CrossPolytopes.draw(dimension, plan.tables, (count // plan.bucket_size).bit_length(), plan.seed)
-    index = stage(_hashed(_one_per_id(vectors), hashes, dimension))
+    index = stage(_hashed(vectors.distinct(), hashes, dimension))
     probes, answers = _probes_needed(index, queries, hashes, dimension, k, plan), []
     while True:
         probing = stage(_hashed(queries, hashes, dimension, probes))
@@ -135,10 +136,6 @@ def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     return renamed.where(F.col("id").isNotNull() & has_direction)
 
 
-def _one_per_id(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("id").agg(F.min("vector").alias("vector"))
-
-
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch.slice(start, _ROWS_AT_ONCE) for start in range(0, len(batch), _ROWS_AT_ONCE))
@@ -159,8 +156,12 @@ def _hashed(rows: DataFrame, hashes: CrossPolytopes, dimension: int, probes: int
 def _probes_needed(
     index: DataFrame, queries: DataFrame, hashes: CrossPolytopes, dimension: int, k: int, plan: SearchPlan
 ) -> int:
-    """The fewest probes per table with which the sampled queries find enough of their true neighbours."""
-    rows = queries.orderBy(F.xxhash64("id", F.lit(plan.seed))).limit(plan.sample_queries).collect()
+    """The fewest probes per table with which the sampled queries find enough of their true neighbours.
+
+    The sample draws one vector per id. A neighbour counts as found only by its vector nearest to that one.
+    """
+    drawn = top_k_per_group(queries, ["id"], [F.xxhash64("vector", F.lit(plan.seed))], 1)
+    rows = drawn.orderBy(F.xxhash64("id", F.lit(plan.seed))).limit(plan.sample_queries).collect()
     if not rows:
         return 1
     sample = _Vectors.of(pa.RecordBatch.from_pylist([row.asDict() for row in sorted(rows)]), dimension)
@@ -169,8 +170,16 @@ def _probes_needed(
         chunks = (_Vectors.of(chunk, dimension) for chunk in _chunks(batches))
         return _best_hits((hits for chunk in chunks for hits in _nearest(sample, chunk, k)), k)
 
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            askers = sample.units[np.searchsorted(sample.ids, chunk["query_id"].to_numpy())]
+            cosines = (askers * _Vectors.of(chunk, dimension).units).sum(axis=1)
+            yield chunk.select(["query_id", "id", "buckets"]).append_column("score", pa.array(cosines))
+
     exact = _ranked(index.select("id", "vector").mapInArrow(scan, _HITS), k).withColumnRenamed("vec_id", "id")
-    truth = index.join(F.broadcast(exact), "id").select("query_id", "buckets").collect()
+    pairs = index.join(F.broadcast(exact), "id")
+    scored = pairs.mapInArrow(score, "query_id long, id long, buckets array<long>, score double")
+    truth = top_k_per_group(scored, ["query_id", "id"], [F.desc("score"), F.asc("buckets")], 1).collect()
     if not truth:
         return 1
     asker = np.searchsorted(sample.ids, [row.query_id for row in truth])
@@ -211,7 +220,7 @@ def _search(
         """A row goes to one slice of its own side, and meets every slice of the other."""
         count = F.coalesce(f"{side}_slices", F.lit(1))
         every = F.when(count > 0, F.sequence(F.lit(0), count - 1))
-        return F.explode(F.when(is_own, F.array(F.pmod(F.xxhash64("id"), count))).otherwise(every))
+        return F.explode(F.when(is_own, F.array(F.pmod(F.xxhash64("id", "vector"), count))).otherwise(every))
 
     def rerank(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def hits_in(tile: pa.RecordBatch) -> Iterable[list[np.ndarray]]:
@@ -239,13 +248,18 @@ def _nearest(queries: _Vectors, candidates: _Vectors, k: int) -> Iterator[list[n
     """Each query's best candidates, as columns of hits.
 
     The rounding of a matrix product depends on a row's place in it. So the product only draws up a shortlist,
-    and the reported cosines are summed pair by pair, which makes equal vectors tie exactly.
+    and the reported cosines are summed pair by pair, which makes equal vectors tie exactly. An id takes one
+    place on the shortlist, however many vectors it has.
     """
-    units, last = candidates.units.T, min(k, len(candidates.ids))
+    candidates = candidates.part(np.argsort(candidates.ids))
+    id_starts = run_bounds(candidates.ids)[:-1]
+    has_repeats = len(id_starts) < len(candidates.ids)
+    units, last = candidates.units.T, min(k, len(id_starts))
     for start in range(0, len(queries.ids), _QUERIES_AT_ONCE):
         block = queries.part(slice(start, start + _QUERIES_AT_ONCE))
         rough = np.where(block.ids[:, None] == candidates.ids, -np.inf, block.units @ units)
-        floor = np.partition(rough, -last, axis=1)[:, [-last]]
+        best = np.maximum.reduceat(rough, id_starts, axis=1) if has_repeats else rough
+        floor = np.partition(best, -last, axis=1)[:, [-last]]
         asker, found = np.nonzero(rough > floor - _ROUNDING)
         products = (block.values[asker] * candidates.values[found]).sum(axis=1)
         cosines = products / (block.norms[asker] * candidates.norms[found])
@@ -253,15 +267,17 @@ def _nearest(queries: _Vectors, candidates: _Vectors, k: int) -> Iterator[list[n
 
 
 def _best_hits(parts: Iterable[list[np.ndarray]], k: int) -> Iterator[pa.RecordBatch]:
-    """Thin out a task's hits to each query's ``k`` best different ones."""
+    """Thin out a task's hits to each query's ``k`` best ids, each with its best score."""
     for query_ids, vec_ids, scores in gathered(parts, _HITS_AT_ONCE):
-        order = np.lexsort((vec_ids, -scores, query_ids))
+        order = np.lexsort((-scores, vec_ids, query_ids))
         order = order[run_bounds(query_ids[order], vec_ids[order])[:-1]]
+        order = order[np.lexsort((vec_ids[order], -scores[order], query_ids[order]))]
         bounds = run_bounds(query_ids[order])
         best = order[ranges(bounds[:-1], np.minimum(np.diff(bounds), k))]
         yield pa.record_batch({"query_id": query_ids[best], "vec_id": vec_ids[best], "score": scores[best]})
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
-    ranked = top_k_per_group(hits.distinct(), ["query_id"], [F.desc("score"), F.asc("vec_id")], k, "rank")
+    best = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    ranked = top_k_per_group(best, ["query_id"], [F.desc("score"), F.asc("vec_id")], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")

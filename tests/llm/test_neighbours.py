@@ -66,6 +66,28 @@ def test_unusable_vectors_take_no_part(spark):
     assert rows_of(found) == [(0, 1, 1, pytest.approx(0.6)), (0, 2, 2, -1)]
 
 
+def test_every_vector_of_a_repeated_id_counts_and_the_id_takes_one_place(spark):
+    crowd = [(1, [1.0, n / 100]) for n in range(9)]
+    vectors = frame(spark, VECTORS, [(1, [-1.0, 0.0]), *crowd, (2, [3.0, 4.0]), (3, [0.0, 1.0])])
+    queries = frame(spark, VECTORS, [(8, [1.0, 0.0]), (9, [0.0, 1.0]), (9, [1.0, 0.0])])
+    found = nearest_neighbours(vectors, queries, 2, SearchPlan(tables=2))
+    assert rows_of(found) == [(8, 1, 1, 1), (8, 2, 2, pytest.approx(0.6)), (9, 1, 1, 1), (9, 2, 3, 1)]
+
+
+def test_recall_holds_when_ids_repeat(spark):
+    values = np.random.default_rng(2).normal(size=(1_500, 16))
+    vectors = frame(spark, VECTORS, [(n // 3, vector) for n, vector in enumerate(values.tolist())])
+    plan = SearchPlan(tables=4, bucket_size=32, tile_size=16)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), 5, plan).collect()
+
+    units = values / np.linalg.norm(values, axis=1, keepdims=True)
+    cosines = (units @ units.T).reshape(500, 3, 500, 3).max(axis=(1, 3)) - 9 * np.eye(500)
+    exact = np.argsort(-cosines, axis=1)[:, :5]
+    right = [row for row in found if math.isclose(row.score, cosines[row.query_id, row.vec_id])]
+    assert len({(row.query_id, row.vec_id) for row in found}) == len(found) == 50 * 5
+    assert sum(row.vec_id in exact[row.query_id] for row in right) >= 0.9 * len(found)
+
+
 def test_empty_tables(spark):
     nothing, one = frame(spark, VECTORS, []), frame(spark, VECTORS, [(0, [1.0])])
     assert nearest_neighbours(nothing, one, 5).count() == nearest_neighbours(one, nothing, 5).count() == 0
