@@ -24,10 +24,10 @@ from loanloom.sources.csv_records import RECORD, MalformedCsvError, parse_record
 from loanloom.sources.filesystem import FileSystem
 
 # Quotes are doubled inside quoted fields, backslashes are ordinary and blanks belong to the value.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # Spark's parser of single records takes this non-character for the end of the record.
-_RECORD_END = "\uffff"
+RECORD_END = "\uffff"
 
 _HEADER = re.compile(rf"[\r\n]*+(?P<header>{RECORD})(?P<line_end>\r\n|\n|\r(?=[^\n]))".encode())
 _HEADER_BYTES = (4 * 1024, 1024**2)
@@ -79,7 +79,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files with upper-case headers, such that ``read_csv`` loses nothing."""
-    rows.toDF(*(name.upper() for name in rows.columns)).write.options(header=True, **_DIALECT).csv(path)
+    rows.toDF(*(name.upper() for name in rows.columns)).write.options(header=True, **DIALECT).csv(path)
 
 
 def _read_layout(files: FileSystem, file: str) -> _Layout:
@@ -101,8 +101,8 @@ def _scan(spark: SparkSession, files: list[str], layout: _Layout, names: Sequenc
 
     def fields_of(record: Column) -> Column:
         complaint = F.raise_error("A CSV record holds the non-character U+FFFF.")
-        checked = F.when(record.contains(_RECORD_END), complaint).otherwise(record)
-        return F.from_csv(checked, all_fields, _DIALECT)
+        checked = F.when(record.contains(RECORD_END), complaint).otherwise(record)
+        return F.from_csv(checked, all_fields, DIALECT)
 
     def parse(records: Column) -> Column:
         rows = F.transform(F.filter(records, holds_data), fields_of)

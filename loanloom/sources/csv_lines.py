@@ -7,20 +7,33 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.parsing import null_if_missing
 from loanloom.operators.joins import lookup_join
+from loanloom.sources.csv_files import DIALECT, RECORD_END
 
-# A comma and the field after it, which is either quoted or runs to the next comma.
-_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# Spark's parser stops at or drops some characters, so they pass through it as stand-ins. These begin with
+# U+FFFE, which is therefore replaced first.
+_STAND_INS = {"\ufffe": "\ufffe0", RECORD_END: "\ufffe1", "\n": "\ufffe2", "\0": "\ufffe3"}
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of one CSV record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+def _most_fields(lines: DataFrame) -> int:
+    """A number of fields that none of the lines exceeds."""
+    commas = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(",")))
+    return (lines.agg(F.max(commas)).first()[0] or 0) + 1
 
 
-def unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _split_fields(record: Column, count: int, most_fields: int) -> Column:
+    """The first ``count`` fields of one CSV record, unquoted but still with their stand-ins."""
+    for character, stand_in in _STAND_INS.items():
+        record = F.replace(record, F.lit(character), F.lit(stand_in))
+    # An empty field in front keeps the parser from dropping a U+FEFF at the start of the first value.
+    schema = ", ".join(f"field_{n} string" for n in range(count + 1))
+    row = F.from_csv(F.concat(F.lit(","), record), schema, {**DIALECT, "maxColumns": str(most_fields + 1)})
+    return F.transform(F.array(row), lambda once: F.array(*(once[f"field_{n + 1}"] for n in range(count))))[0]
+
+
+def _restored(field: Column) -> Column:
+    for character, stand_in in reversed(_STAND_INS.items()):
+        field = F.replace(field, F.lit(stand_in), F.lit(character))
+    return field
 
 
 def read_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -29,12 +42,14 @@ def read_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     Gives per file the ``positions`` of the columns, counted from 1, and its ``missing_columns``. A file
     without a header misses them all. Of a name that occurs twice, the first counts.
     """
-    names = F.transform(split_fields(F.coalesce("line_text", F.lit(""))), unquote)
+    first_lines = lines.where(F.col("line_no") == 1)
+    width = _most_fields(first_lines)
+    names = F.transform(_split_fields(F.coalesce("line_text", F.lit("")), width, width), _restored)
     wanted = F.lit([name.upper() for name in columns])
     return (
         lines.select("file_id")
         .distinct()
-        .join(lines.where(F.col("line_no") == 1), "file_id", "left")
+        .join(first_lines, "file_id", "left")
         .withColumn("names", names)
         .select(
             "file_id",
@@ -57,9 +72,10 @@ def read_records(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -
     """
     accepted = headers.where(F.size("missing_columns") == 0).select("file_id", "positions")
     data = lines.where((F.col("line_no") > 1) & (F.trim("line_text") != ""))
+    last = accepted.agg(F.max(F.array_max("positions"))).first()[0] or 1
     split = lookup_join(data, "file_id", accepted, how="inner", keys_from=lines).select(
-        "file_id", "positions", split_fields(F.col("line_text")).alias("fields")
+        "file_id", "positions", _split_fields(F.col("line_text"), last, _most_fields(data)).alias("fields")
     )
     fields = (F.try_element_at("fields", F.col("positions")[n]) for n in range(len(columns)))
-    texts = split.select("file_id", *map(unquote, fields)).toDF("file_id", *columns)
+    texts = split.select("file_id", *map(_restored, fields)).toDF("file_id", *columns)
     return texts.withColumns({name: null_if_missing(F.col(name)) for name in columns})

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+from itertools import product
 
 import pytest
 from hypothesis import example, given
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from loanloom.schemas import ID, TEXT, struct
-from loanloom.sources import queries
+from loanloom.sources import csv_lines, queries
 from loanloom.sources.csv_files import MissingColumnsError, read_csv, write_csv
 from loanloom.sources.csv_records import MalformedCsvError
 from tests.support import frame, largest_partition_share, rows_of, settings
@@ -33,6 +34,13 @@ def read(spark, path):
     return rows_of(read_csv(spark, str(path), SCHEMA))
 
 
+def read_landed(spark, lines):
+    numbered = [(1, n, line) for n, line in enumerate(lines, 1)]
+    landed = frame(spark, "file_id long, line_no long, line_text string", numbered)
+    headers = csv_lines.read_headers(landed, SCHEMA.names)
+    return dict(csv_lines.read_records(landed, headers, SCHEMA.names).drop("file_id").collect())
+
+
 @either_size
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("ID,LABEL\n1,one\n\n2\n")
@@ -134,6 +142,19 @@ def test_an_id_that_is_no_integer_fails_the_job(spark, tmp_path, text):
         read(spark, tmp_path)
 
 
+def test_landed_lines_keep_text_after_a_closing_quote(spark):
+    assert read_landed(spark, ["LABEL,ID", '"10"5,1']) == {"1": '"10"5'}
+
+
+def test_landed_lines_may_hold_any_characters_and_any_number_of_fields(spark):
+    labels = ["".join(letters) for letters in product('1," \\#\0\r\n\ufeff\ufffe\uffff', repeat=3)]
+    plain = [label for label in labels if "," not in label and '"' not in label]
+    fields = ['"' + label.replace('"', '""') + '"' for label in labels] + plain
+    lines = [f"{field},{n}" for n, field in enumerate(fields)]
+    lines[0] += ",surplus" * 30_000
+    assert read_landed(spark, ["LABEL,ID", *lines]) == {str(n): text for n, text in enumerate(labels + plain)}
+
+
 def test_landed_files_with_a_faulty_header_are_reported(spark, awkward_dir, warehouse):
     records = queries.csv_scan(spark, awkward_dir, warehouse)
     rejected = dict(warehouse["rejected_files"].collect())
