@@ -33,6 +33,9 @@ _log = logging.getLogger(__name__)
 # The folder of the tables that hold rejected rows.
 QUARANTINE = "quarantine"
 
+# The version of the table that appended a row. Compacted files store it beside the row's own columns.
+_LOAD_NO = "_load_no"
+
 
 class TableNotFoundError(LookupError):
     """The table has no published version."""
@@ -76,8 +79,10 @@ class _Manifest:
     # Source -> the number of its last applied batch.
     applied: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
-    # The last version that only rearranged the rows, unless they have been replaced since.
-    compacted_at: int = 0
+    # The last version that replaced the rows. All rows added since have a load number.
+    replaced_at: int = 0
+    # Appended data folder -> the load number of all its rows.
+    loads: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -146,24 +151,23 @@ class Table:
     def appended_between(self, earlier: int, later: int) -> DataFrame:
         """The rows that the ``later`` version has gained over the ``earlier`` one.
 
-        Rows that were compacted since are read from their old folders, as long as those aren't cleared.
+        They are told by their load number, which stays with them through compactions.
         """
         before, after = self._manifest(earlier), self._manifest(later)
-        if after.compacted_at > earlier:
-            until_then = self.appended_between(earlier, after.compacted_at - 1)
-            return until_then.union(self.appended_between(after.compacted_at, later))
         gained = [name for name in after.folders if name not in before.folders]
-        is_cleared = not all(self._files.exists(self._folder_path(name)) for name in gained)
-        if is_cleared or not before.folders.keys() <= after.folders.keys():
+        if not before.folders:
+            return self._scan(after, gained)
+        if after.replaced_at > earlier:
             raise TableRewrittenError(f"{self.location} was rewritten after version {earlier}.")
-        return self._scan(after, gained)
+        return self._numbered(after, gained).where(F.col(_LOAD_NO) > earlier).drop(_LOAD_NO)
 
     def create(self, schema: StructType, initial_data: str | None = None) -> None:
         """Drop whatever the table holds and start again: empty, or from Parquet data left where it is."""
         folders = {}
         if initial_data:
             folders[FileSystem(self.spark, initial_data).absolute(initial_data)] = None
-        self._publish(_Manifest(self.version + 1, schema.jsonValue(), folders))
+        version = self.version + 1
+        self._publish(_Manifest(version, schema.jsonValue(), folders, replaced_at=version))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` by column name, unless ``batch`` was applied before."""
@@ -180,23 +184,26 @@ class Table:
     ) -> PendingWrite:
         """The first half of an append or replacement, for jobs that publish several tables in order."""
         current = self._manifest()
-        if replace or current.schema is None:
-            schema, kept, compacted_at = rows.schema.toNullable().jsonValue(), {}, 0
+        version, starts_anew = current.version + 1, replace or current.schema is None
+        if starts_anew:
+            schema, kept, replaced_at = rows.schema.toNullable().jsonValue(), {}, version
         else:
-            schema, kept, compacted_at = current.schema, current.folders, current.compacted_at
+            schema, kept, replaced_at = current.schema, current.folders, current.replaced_at
             rows = conform(rows, StructType.fromJson(schema))
-        folders = {**kept, self._write_folder(rows): str(batch) if batch else None}
+        folder = self._write_folder(rows)
+        folders = {**kept, folder: str(batch) if batch else None}
+        loads = {} if starts_anew else {**current.loads, folder: version}
         applied = {**current.applied, batch.source: batch.number} if batch else current.applied
-        manifest = _Manifest(current.version + 1, schema, folders, applied, notes or {}, compacted_at)
+        manifest = _Manifest(version, schema, folders, applied, notes or {}, replaced_at, loads)
         return PendingWrite(self, manifest)
 
     def compact(self, keep: int = 0) -> None:
         """Rewrite the small files of many appends as one folder of large ones, after the ``keep`` oldest."""
         current = self._manifest()
-        rows = self._scan(current, list(current.folders)[keep:])
+        rows = self._numbered(current, list(current.folders)[keep:])
         folders = {**dict(list(current.folders.items())[:keep]), self._write_folder(rows): None}
-        version = current.version + 1
-        self._publish(replace(current, version=version, folders=folders, compacted_at=version))
+        loads = {name: number for name, number in current.loads.items() if name in folders}
+        self._publish(replace(current, version=current.version + 1, folders=folders, loads=loads))
 
     def unused_folders(self) -> list[str]:
         """The data of earlier versions and unfinished writes, for a retention job to clear."""
@@ -211,6 +218,17 @@ class Table:
         paths = [self._folder_path(folder) for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
+    def _numbered(self, manifest: _Manifest, folders: list[str]) -> DataFrame:
+        """The rows of ``folders`` with their load number, which is null for rows that weren't appended."""
+        schema = self._scan(manifest, ()).schema.add(_LOAD_NO, "long")
+        rows = self._scan(replace(manifest, schema=schema.jsonValue()), folders)
+        loads = {name: manifest.loads[name] for name in folders if name in manifest.loads}
+        if not loads:
+            return rows
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        of_folder = F.try_element_at(F.from_json(F.lit(json.dumps(loads)), "map<string, long>"), folder)
+        return rows.withColumn(_LOAD_NO, F.coalesce(_LOAD_NO, of_folder))
+
     def _write_folder(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
         rows.write.parquet(self._folder_path(folder))
@@ -226,7 +244,10 @@ class Table:
         version = self.version if version is None else version
         if version == 0:
             return _Manifest()
-        return _Manifest(**json.loads(self._files.read_text(self._manifest_path(version))))
+        stored = json.loads(self._files.read_text(self._manifest_path(version)))
+        # A version written without load numbers cannot tell its new rows, so it counts as a replacement.
+        stored.pop("compacted_at", None)
+        return _Manifest(**{"replaced_at": version, **stored})
 
     def _publish(self, manifest: _Manifest) -> None:
         try:

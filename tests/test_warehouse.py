@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -123,6 +124,27 @@ def test_appended_rows_are_known_across_compactions(spark, table):
     assert ids(table.appended_between(3, 6)) == [3, 4]
 
 
+def test_appended_rows_are_found_without_the_folders_that_a_compaction_left_behind(spark, table):
+    for n in range(2, 5):
+        table.append(spark.range(n, n + 1, 1, 1))
+    table.compact()
+    gained = table.appended_between(2, table.version)
+    assert ids(gained) == [3, 4]
+    assert set(gained.inputFiles()) <= set(table.read().inputFiles())
+
+
+def test_a_version_without_load_numbers_counts_as_a_rewrite(spark, table):
+    table.append(spark.range(2, 3))
+    path = Path(table.location, "versions", "0000000002.json")
+    manifest = json.loads(path.read_text()) | {"version": 3, "compacted_at": 0}
+    del manifest["replaced_at"]
+    path.with_stem("0000000003").write_text(json.dumps(manifest))
+    table.append(spark.range(3, 4))
+    assert ids(table.appended_between(3, 4)) == [3]
+    with pytest.raises(TableRewrittenError):
+        table.appended_between(1, 4)
+
+
 def test_a_snapshot_ignores_later_loads(spark, warehouse):
     snapshot = warehouse.snapshot()
     warehouse.table("borrowers").append(frame(spark, "borrowers", [(1,)]))
