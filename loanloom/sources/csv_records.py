@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from loanloom.operators.joins import weighed
 from loanloom.scratch import spool, spool_and_measure
 
 # Only a field's first quote opens it. Outside quotes, CR, LF and CRLF all end a record.
@@ -57,7 +58,7 @@ def parse_records(
     if not open_lines:
         return lines.select(F.inline("rows"))
 
-    spanning = _spanning_lines(lines.drop("value", "rows"))
+    spanning = weighed(_spanning_lines(lines.drop("value", "rows")))
     pieces = F.sort_array(F.collect_list(F.struct("split", "line_no", "value")))
     joined_up = (
         lines.join(spanning, "line_no")

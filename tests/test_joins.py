@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.joins import lookup_join, narrowed, star_join
 from loanloom.operators.skew import hot_keys
+from loanloom.scratch import spool
 from tests.support import executed_plan, largest_partition_share, rows_of, settings
 
 HOT = 7
@@ -98,3 +99,15 @@ def test_a_key_that_is_hot_only_in_the_product_is_spread(spark, as_if_large):
     joined = star_join(rows, "key", [], details)
     assert joined.count() == 2_000 * 4_000 + 198_000
     assert largest_partition_share(joined) < 0.5
+
+
+@pytest.mark.parametrize(
+    ("keys", "letters", "broadcast"), [(2_000, 1, True), (20_000, 1, False), (2_000, 500, False)]
+)
+def test_a_lookup_is_broadcast_only_if_it_fits_uncompressed(spark, keys, letters, broadcast):
+    rows, lookup = skewed(spark), spool(one_per_key(spark, keys).withColumn("value", F.lit("x" * letters)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        plain, joined = rows.join(lookup, "key", "left"), lookup_join(rows, "key", lookup)
+        assert "BroadcastExchange" in executed_plan(plain)
+        assert ("BroadcastExchange" in executed_plan(joined)) == broadcast
+        assert rows_of(joined) == rows_of(plain)

@@ -1,10 +1,11 @@
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 
-from loanloom.ingest import queries, sql, strict, subset, upsert
+from loanloom.ingest import loader, queries, sql, strict, subset, upsert
 from loanloom.ingest.adoption import WarehouseNotEmptyError
 from loanloom.ingest.cleaning import clean
 from loanloom.ingest.constraints import ConstraintError, enforce_constraints, guard
@@ -16,7 +17,17 @@ from loanloom.schemas import BORROWERS, LOAN_APPLICATIONS, RAW_LAYOUTS, RAW_PAYM
 from loanloom.sources.csv_files import MissingColumnsError, write_csv
 from loanloom.sources.folder import TableFolder
 from loanloom.sources.warehouse import Batch, Warehouse
-from tests.support import Crash, assert_matches_sql, crashing_at, frame, rows_of, sql_rows, write_tables
+from tests.support import (
+    Crash,
+    assert_matches_sql,
+    crashing_at,
+    executed_plan,
+    frame,
+    rows_of,
+    settings,
+    sql_rows,
+    write_tables,
+)
 from tests.worked_example import write_raw_files
 
 
@@ -246,3 +257,24 @@ def test_a_rejected_borrower_takes_their_loans_and_payments_along(spark, warehou
     ]
     with pytest.raises(WarehouseNotEmptyError):
         queries.adopt_warehouse(spark, write_tables(tmp_path / "other"), warehouse)
+
+
+def test_a_load_broadcasts_no_stored_table_that_only_looks_small(spark, warehouse):
+    ids = spark.range(20_000).selectExpr("id AS previous_loan_id", "id AS borrower_id")
+    warehouse.table("borrowers").append(ids.select("borrower_id"))
+    warehouse.table("previous_loans").append(ids)
+    delivered = {
+        "raw_applications": [(1, "F"), (20_000, "M")],
+        "raw_bureau": [(1,), (20_000,), (20_001,)],
+        "raw_previous": [(1, 1), (20_000, 20_000), (20_001, 20_001)],
+        "raw_payments": [(1,), (20_000,), (20_001,)],
+    }
+    raw = {name: frame(spark, name, rows) for name, rows in delivered.items()}
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}),
+        patch.object(loader, "checkpoint", wraps=loader.checkpoint) as kept,
+    ):
+        load = Load(warehouse, raw).run()
+        steps = [load.offered["borrowers"], *(call.args[0] for call in kept.call_args_list)]
+        assert not any("BroadcastExchange" in executed_plan(step) for step in steps)
+    assert [load.added(name).count() for name in TABLES] == [1, 2, 2, 2, 1, 2]
