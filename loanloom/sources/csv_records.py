@@ -58,15 +58,15 @@ def parse_records(
     if not open_lines:
         return lines.select(F.inline("rows"))
 
-    spanning = weighed(_spanning_lines(lines.drop("value", "rows")))
+    spanning = _spanning_lines(lines.drop("value", "rows"))
     pieces = F.sort_array(F.collect_list(F.struct("split", "line_no", "value")))
     joined_up = (
-        lines.join(spanning, "line_no")
+        lines.join(weighed(spanning), "line_no")
         .groupBy("file", "record_no")
         .agg(F.array_join(pieces["value"], line_end).alias("value"))
         .select(rows_in(line))
     )
-    whole = lines.join(spanning, "line_no", "left_anti").select("rows")
+    whole = lines.join(weighed(spanning.select("line_no")), "line_no", "left_anti").select("rows")
     return spool(whole.union(joined_up).select(F.inline("rows")))
 
 

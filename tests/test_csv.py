@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 from itertools import product
+from unittest.mock import patch
 
 import pytest
 from hypothesis import example, given
@@ -11,10 +12,10 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from loanloom.schemas import ID, TEXT, struct
-from loanloom.sources import csv_lines, queries
+from loanloom.sources import csv_lines, csv_records, queries
 from loanloom.sources.csv_files import MissingColumnsError, read_csv, write_csv
 from loanloom.sources.csv_records import MalformedCsvError
-from tests.support import frame, largest_partition_share, rows_of, settings
+from tests.support import executed_plan, frame, largest_partition_share, rows_of, settings
 
 SCHEMA = struct(id=ID, label=TEXT)
 LINE_ENDS = ["\n", "\r\n", "\r"]
@@ -167,3 +168,14 @@ def test_landed_files_with_a_faulty_header_are_reported(spark, awkward_dir, ware
         (None, "M", None, None, None, None, None, None),
         (None, None, None, None, None, None, None, None),
     ]
+
+
+@pytest.mark.parametrize("limit", ["128k", "160k", "256k"])
+def test_the_lines_of_many_multiline_records_are_not_broadcast(spark, tmp_path, limit):
+    (tmp_path / "a.csv").write_text("id,label\n" + "".join(f'{n},"a\nb"\n' for n in range(20_000)))
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}),
+        patch.object(csv_records, "spool", wraps=csv_records.spool) as kept,
+    ):
+        assert read(spark, tmp_path) == [(n, "a\nb") for n in range(20_000)]
+        assert "BroadcastExchange" not in executed_plan(kept.call_args.args[0])
