@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators import checks
-from loanloom.operators.joins import narrowed
+from loanloom.operators.joins import narrowed, weighed
 from loanloom.schemas import TableSpec
 from loanloom.sources.folder import Tables
 
@@ -58,7 +58,8 @@ def enforce_constraints(batch: DataFrame, spec: TableSpec, stored: Tables) -> No
     found = offences(batch, spec, stored)
     if spec.key in batch.columns:
         stored_keys = narrowed(stored[spec.name].select(spec.key), spec.key, to=batch).toDF("key_value")
-        found[f"{spec.key}_not_stored"] = checks.key_counts(batch, spec.key).join(stored_keys, "key_value")
+        offered_keys = checks.key_counts(batch, spec.key)
+        found[f"{spec.key}_not_stored"] = offered_keys.join(weighed(stored_keys), "key_value")
     failures = dict(checks.count_failures(found).where(F.col("failures") > 0).collect())
     if failures:
         raise ConstraintError(spec.name, failures)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanloom.ingest import screening
 from loanloom.ingest.cleaning import clean_values
 from loanloom.ingest.loader import quarantine_name, quarantine_rows
-from loanloom.operators.joins import narrowed
+from loanloom.operators.joins import narrowed, weighed
 from loanloom.operators.merge import CHANGE_TYPE, replace_keys, with_change_type
 from loanloom.operators.ranking import first_per_key
 from loanloom.schemas import BORROWERS, RAW_APPLICATIONS
@@ -22,7 +22,7 @@ def borrower_changes(applications: DataFrame, stored: DataFrame) -> DataFrame:
     key, *attributes = BORROWERS.schema.names
     candidates = applications.select(key, *attributes, *_RECENCY)
     latest = first_per_key(candidates, [key], [F.desc_nulls_last(name) for name in _RECENCY])
-    known = narrowed(stored, key, to=candidates).select(key, F.struct(*attributes).alias("before"))
+    known = weighed(narrowed(stored, key, to=candidates)).select(key, F.struct(*attributes).alias("before"))
     before = F.col("before")
     change = F.when(before.isNull(), "inserted").when(before != F.struct(*attributes), "updated")
     return (

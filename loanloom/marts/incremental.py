@@ -21,7 +21,7 @@ from loanloom.marts.star import (
     StarSchema,
 )
 from loanloom.operators.frames import union_all
-from loanloom.operators.joins import lookup_join, narrowed
+from loanloom.operators.joins import lookup_join, narrowed, weighed
 from loanloom.operators.merge import CHANGE_TYPE, replace_keys, with_change_type
 from loanloom.scratch import spool
 from loanloom.session import by_name
@@ -76,7 +76,7 @@ def _credit_profile_changes(stored: DataFrame, new_records: DataFrame) -> DataFr
         before, extra = F.col("before")[name], F.col(name)
         return F.coalesce(before + extra, before, extra).cast(stored.schema[name].dataType).alias(name)
 
-    affected = narrowed(stored, BORROWER, to=new_records)
+    affected = weighed(narrowed(stored, BORROWER, to=new_records))
     before = affected.select(BORROWER, F.struct(*CREDIT_MEASURES).alias("before"))
     change = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
     joined = credit_profile(new_records).join(before, BORROWER, "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.copies import collapse, weight_of
 from loanloom.operators.frames import literal_rows, stack
-from loanloom.operators.joins import narrowed
+from loanloom.operators.joins import narrowed, weighed
 from loanloom.schemas import ID, TEXT, Check, struct
 
 
@@ -31,7 +31,7 @@ def orphan_keys(children: DataFrame, column: str, parent_keys: DataFrame) -> Dat
     Both sides shrink to one row per key before they meet, so no key can overload the join.
     """
     parents = narrowed(parent_keys.toDF(column), column, to=children).toDF("key_value").distinct()
-    return key_counts(children, column).join(parents, "key_value", "left_anti")
+    return key_counts(children, column).join(weighed(parents), "key_value", "left_anti")
 
 
 def breaks(check: Check) -> Column:

@@ -56,6 +56,9 @@ def lookup_join(
 
     source = rows if keys_from is None else keys_from
     lookups, hot = _narrow_all(lookups, key, source), hot_keys(source, key)
+    if how == "inner":
+        # Spark may broadcast either side of an inner join.
+        rows = weighed(rows)
     if not hot:
         return _chain(rows, lookups, [key], how)
     copied = [_with_slice(lookup, key, hot, cut={}) for lookup in lookups]
@@ -73,8 +76,8 @@ def star_join(
 
     ``keys_from`` can name two cheaper frames with exactly the keys of ``rows`` and of ``details``.
     """
-    partners = [*lookups, details.where(F.col(key).isNotNull())]
-    if all(map(is_small, partners)):
+    partners, all_fit = _weigh_all([*lookups, details.where(F.col(key).isNotNull())])
+    if all_fit:
         return _chain(rows, partners, [key], "left")
 
     row_keys, detail_keys = keys_from or (rows, details)
@@ -105,7 +108,7 @@ def narrowed(table: DataFrame, key: str, to: DataFrame) -> DataFrame:
 
 
 def weighed(partner: DataFrame) -> DataFrame:
-    """``partner`` for the right side of a join, marked to be shuffled if it only looks small."""
+    """``partner`` as a side of a join, marked to be shuffled if it only looks small."""
     (partner,), _ = _weigh_all([partner])
     return partner
 

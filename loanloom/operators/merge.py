@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.joins import lookup_join
+from loanloom.operators.joins import lookup_join, weighed
 
 CHANGE_TYPE = "change_type"
 
@@ -19,5 +19,5 @@ def replace_keys(stored: DataFrame, key: str, keys: DataFrame, rows: DataFrame)
 
 def with_change_type(merged: DataFrame, key: str, changes: DataFrame) -> DataFrame:
     """Label each merged row with the ``change_type`` its key has in ``changes``, or as ``unchanged``."""
-    labelled = merged.join(changes.select(key, CHANGE_TYPE), key, "left")
+    labelled = merged.join(weighed(changes.select(key, CHANGE_TYPE)), key, "left")
     return labelled.withColumn(CHANGE_TYPE, F.coalesce(CHANGE_TYPE, F.lit("unchanged")))

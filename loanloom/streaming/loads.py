@@ -7,7 +7,7 @@ from loanloom.functions.aggregates import money_total
 from loanloom.ingest import screening
 from loanloom.ingest.cleaning import clean_values
 from loanloom.marts.dimensions import BORROWER, LOAN
-from loanloom.operators.joins import lookup_join, narrowed
+from loanloom.operators.joins import lookup_join, narrowed, weighed
 from loanloom.schemas import RAW_APPLICATIONS, RAW_PAYMENTS
 from loanloom.scratch import cached
 from loanloom.sources.warehouse import Batch, TableRewrittenError, Warehouse
@@ -140,4 +140,4 @@ class PaymentMatcher(StreamingJob):
             newly_stored = stored.read(version=stored_version).join(awaited, LOAN, "left_semi")
         loans = loans.union(newly_stored.select(LOAN, F.lit("stored")))
         states = loans.groupBy(LOAN).agg(F.max("loan_state").alias("loan_state"))
-        return states.join(narrowed(known.read(), LOAN, to=loans), LOAN, "left_anti")
+        return states.join(weighed(narrowed(known.read(), LOAN, to=loans)), LOAN, "left_anti")

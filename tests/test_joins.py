@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from loanloom.operators.checks import orphan_keys
 from loanloom.operators.joins import lookup_join, narrowed, star_join
 from loanloom.operators.skew import hot_keys
 from loanloom.scratch import spool
@@ -111,3 +112,31 @@ def test_a_lookup_is_broadcast_only_if_it_fits_uncompressed(spark, keys, letters
         assert "BroadcastExchange" in executed_plan(plain)
         assert ("BroadcastExchange" in executed_plan(joined)) == broadcast
         assert rows_of(joined) == rows_of(plain)
+
+
+def test_a_star_join_broadcasts_only_the_partners_that_fit_uncompressed(spark):
+    rows, few = skewed(spark), spool(one_per_key(spark, 100, "few"))
+    many, details = (spool(one_per_key(spark, 10_000, name)) for name in ("many", "detail"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        plain = rows.join(few, "key", "left").join(many, "key", "left").join(details, "key", "left")
+        joined = star_join(rows, "key", [few, many], details)
+        assert executed_plan(plain).count("BroadcastHashJoin") == 3
+        assert executed_plan(joined).count("BroadcastHashJoin") == 1
+        assert rows_of(joined) == rows_of(plain)
+
+
+def test_an_inner_join_does_not_broadcast_rows_that_only_look_small(spark):
+    rows, lookup = spool(one_per_key(spark, 20_000, "row")), one_per_key(spark, 100_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        plain, joined = rows.join(lookup, "key"), lookup_join(rows, "key", lookup, how="inner")
+        assert "BroadcastExchange" in executed_plan(plain)
+        assert "BroadcastExchange" not in executed_plan(joined)
+        assert rows_of(joined) == rows_of(plain)
+
+
+def test_orphans_are_found_without_broadcasting_parents_that_only_look_small(spark):
+    parents = spool(one_per_key(spark, 20_000).select("key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}):
+        orphans = orphan_keys(one_per_key(spark, 20_001), "key", parents)
+        assert "BroadcastExchange" not in executed_plan(orphans)
+        assert rows_of(orphans) == [(20_000, 1)]

@@ -22,6 +22,7 @@ from tests.support import (
     executed_plan,
     frame,
     rows_of,
+    settings,
     star_of,
     write_tables,
 )
@@ -96,6 +97,31 @@ def test_only_touched_borrowers_are_recomputed_without_broadcasts(spark, built,
     assert_same_rows(built[FACT].collect(), StarSchema(built)[FACT].collect())
 
 
+def test_a_merge_broadcasts_no_table_that_only_looks_small(spark, warehouse):
+    def add_a_row_per_borrower(table: str, first_key: int) -> None:
+        ids = {"borrower_id": "id", TABLES[table].key: f"id + {first_key}"}
+        warehouse.table(table).append(spark.range(0, 10_000, 1, 1).selectExpr(*ids.values()).toDF(*ids))
+
+    for table in FACT_SOURCES:
+        add_a_row_per_borrower(table, 0)
+    build_marts(warehouse)
+    add_a_row_per_borrower("bureau_records", 10_000)
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256k"}),
+        patch.object(incremental, "spool", wraps=incremental.spool) as kept,
+        patch.object(incremental, "publish_mart", wraps=incremental.publish_mart) as published,
+    ):
+        steps = [
+            incremental.merge_credit_profile(warehouse),
+            incremental.merge_touched_borrowers(warehouse, FACT),
+            *(call.args[0] for call in kept.call_args_list),
+            *(call.args[1] for call in published.call_args_list),
+        ]
+        assert not any("BroadcastExchange" in executed_plan(step) for step in steps)
+    for mart in (DIM_CREDIT_PROFILE, FACT):
+        assert_same_rows(warehouse[mart].collect(), StarSchema(warehouse)[mart].collect())
+
+
 def test_each_delivery_is_a_load_of_its_own(spark, tmp_path):
     def application(delivery: int, borrower: int, income: str) -> dict:
         return {"delivery_no": delivery, "sk_id_curr": borrower, "amt_income_total": income}
