ingest_restart: don't read again what a load has finished

Symptom: Every start of a load parsed all four CSV files, even with nothing left to do, and the report counted each whole table four times.
Evidence: On 0.12 GB it read 52,512,916 rows in 145 stages; the payments file was parsed three times, and the report alone read 24,573,671 rows.
Fix: A resumed load parses only the files of its unfinished tables, still before it writes anything, and the report counts each start's appended rows and the final table once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1856 -> 1173 s, shuffle 2.00 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 5.35 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 193 -> 193 MB; at 6 GB of input CPU 7573 -> 3813 s, shuffle 11.65 -> 11.36 GB, spill 0.00 -> 0.00 GB, read 44.59 -> 32.41 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 2042 -> 1236 s, shuffle 1.98 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 7.30 -> 5.30 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -1,5 +1,8 @@
 """Loading a folder of raw CSV files."""
 
+from collections.abc import Collection
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.ingest.loader import SOURCES, Load
@@ -12,8 +15,10 @@ from loanloom.sources.folder import Tables
 from loanloom.sources.warehouse import Warehouse
 
 
-def read_raw_files(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
-    """Parse the four inputs, each a CSV file or a folder of them named like its layout's ``file_name``.
+def read_raw_files(
+    spark: SparkSession, input_dir: str, names: Collection[str] = RAW_LAYOUTS
+) -> dict[str, DataFrame]:
+    """Parse the named inputs, each a CSV file or a folder of them named like its layout's ``file_name``.
 
     This is the only pass over the files, and one that cannot be read stops a load before anything is written.
     """
@@ -22,7 +27,31 @@ def read_raw_files(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
         layout = RAW_LAYOUTS[name]
         return read_csv(spark, f"{input_dir}/{layout.file_name}", layout.loaded_schema)
 
-    return by_name(spark, read, RAW_LAYOUTS)
+    return by_name(spark, read, names)
+
+
+@dataclass(frozen=True)
+class _SampledFiles:
+    """The inputs of one run of a load. Each is parsed and sampled once, and only if it is asked for."""
+
+    spark: SparkSession
+    input_dir: str
+    fraction: float
+    seed: int
+    samples: dict[str, DataFrame] = field(default_factory=dict)
+
+    def read(self, names: Collection[str]) -> None:
+        files = read_raw_files(self.spark, self.input_dir, names)
+
+        def sample(name: str) -> DataFrame:
+            return sample_fraction(files[name], self.fraction, self.seed)
+
+        self.samples.update(by_name(self.spark, sample, names))
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.samples:
+            self.read([name])
+        return self.samples[name]
 
 
 def ingest_folder(
@@ -41,12 +70,14 @@ def ingest_folder(
     With a ``fraction`` below 1, each file is sampled on its own before it is cleaned. Children whose
     parents weren't drawn are then dropped, so per-borrower totals come out too low; for a small warehouse
     with true totals, load everything and use ``subset.sample_borrowers``. See ``Load`` for the other options.
+
+    A load that is run again parses only the files of its unfinished tables, and a finished one parses none.
     """
-    spark = warehouse.spark
-    files = read_raw_files(spark, input_dir)
-    raw = by_name(spark, lambda name: sample_fraction(files[name], fraction, seed), files)
+    raw = _SampledFiles(warehouse.spark, input_dir, fraction, seed)
+    load = Load(warehouse, raw, load_id, skip_stored_rows, exact_cents)
+    raw.read(RAW_LAYOUTS if reset else load.pending_inputs())
     warehouse.create_tables(drop_existing=reset)
-    return Load(warehouse, raw, load_id, skip_stored_rows, exact_cents).run()
+    return load.run()
 
 
 def sampling_report(files: Tables, load: Load) -> DataFrame:

@@ -104,6 +104,10 @@ class Load:
                 pending.publish()
         return self
 
+    def pending_inputs(self) -> list[str]:
+        """The names of the inputs that feed a table which this load hasn't finished."""
+        return list(dict.fromkeys(SOURCES[table].name for table in TABLES if self._is_due(table)))
+
     def added(self, table: str) -> DataFrame:
         """The rows that this load appended to a table, as written."""
         return self.warehouse.table(table).read(self.batch)

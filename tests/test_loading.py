@@ -5,7 +5,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import PySparkException
 
-from loanloom.ingest import loader, queries, sql, strict, subset, upsert
+from loanloom.ingest import files, loader, queries, sql, strict, subset, upsert
 from loanloom.ingest.adoption import WarehouseNotEmptyError
 from loanloom.ingest.cleaning import clean
 from loanloom.ingest.constraints import ConstraintError, enforce_constraints, guard
@@ -113,6 +113,34 @@ def test_a_load_that_stops_at_every_table_still_ends_like_an_unbroken_one(awkwar
     assert restarted.snapshot() == finished
 
 
+def test_a_resumed_load_parses_only_the_files_of_unfinished_tables(tmp_path, awkward):
+    for name, layout in RAW_LAYOUTS.items():
+        write_csv(awkward[name], f"{tmp_path}/{layout.file_name}")
+    warehouse = Warehouse.working_copy(awkward)
+    with crashing_at("previous_loans"), pytest.raises(Crash):
+        ingest_folder(str(tmp_path), warehouse, load_id="march")
+
+    for unfinished in (["installments_payments.csv", "previous_application.csv"], []):
+        with patch.object(files, "read_csv", wraps=files.read_csv) as parsed:
+            load = ingest_folder(str(tmp_path), warehouse, load_id="march")
+        assert sorted(Path(call.args[1]).name for call in parsed.call_args_list) == unfinished
+    for name, spec in TABLES.items():
+        added = load.added(name).select(*spec.content_columns)
+        assert_matches_sql(added, sql.OFFERED_ROWS[name], awkward.location)
+    assert load.raw["raw_bureau"].count() == awkward["raw_bureau"].count()
+
+
+def test_a_reset_reads_every_file_first_even_if_the_load_was_finished(tmp_path, warehouse):
+    input_dir = write_raw_files(tmp_path / "input")
+    ingest_folder(input_dir, warehouse, load_id="march")
+    finished = warehouse.snapshot()
+    # The faulty file is made up for the test.
+    Path(input_dir, RAW_PAYMENTS.file_name).write_text("SK_ID_PREV,AMT_PAYMENT\n1,2\n")
+    with pytest.raises(MissingColumnsError):
+        ingest_folder(input_dir, warehouse, load_id="march", reset=True)
+    assert warehouse.snapshot() == finished
+
+
 def test_serial_ids_continue_from_load_to_load(awkward, warehouse):
     for _ in range(2):
         Load(warehouse, awkward).run()
