merge_marts: scan whole tables once, not per delivery and mart

Symptom: Every delivery scanned all raw rows and all stored borrower and loan ids again, and every mart cut the same sources down to the touched borrowers again.
Evidence: On 0.1 GB with eight deliveries it read 52,083,783 rows in 518 stages; the stored borrowers were joined 24 times, and the merge sampled four marts for results it threw away.
Fix: Do that work once and share it: split the input by delivery, look up the stored ids it mentions, take later appends straight from their folders, and merge the marts from one cut of each source.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1970 -> 1306 s, shuffle 4.71 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.64 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 336 -> 352 MB; at 6 GB of input CPU 5363 -> 2849 s, shuffle 29.72 -> 23.12 GB, spill 0.00 -> 0.00 GB, read 21.27 -> 15.34 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1753 -> 1537 s, shuffle 4.62 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.57 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -10,6 +10,7 @@ from loanloom.functions.aggregates import money_total
 from loanloom.ingest import screening
 from loanloom.ingest.cleaning import clean
 from loanloom.ingest.constraints import guard
+from loanloom.ingest.known_ids import KnownIds
 from loanloom.ingest.serial_ids import with_serial_ids
 from loanloom.operators.copies import subtract
 from loanloom.operators.frames import stack, union_all
@@ -24,14 +25,15 @@ from loanloom.schemas import (
     PREVIOUS_LOANS,
     RAW_APPLICATIONS,
     RAW_BUREAU,
+    RAW_LAYOUTS,
     RAW_PAYMENTS,
     RAW_PREVIOUS,
     TABLES,
     RawLayout,
     TableSpec,
 )
-from loanloom.scratch import checkpoint
-from loanloom.session import side_by_side
+from loanloom.scratch import checkpoint, spool_by
+from loanloom.session import by_name, side_by_side
 from loanloom.sources.folder import Tables
 from loanloom.sources.warehouse import QUARANTINE, Batch, PendingWrite, Warehouse
 
@@ -65,6 +67,7 @@ class Load:
     Under a new id, the same input is stored again, except in ``borrowers`` and ``previous_loans``, which
     know their keys. With ``skip_stored_rows``, the other four tables also take only the rows they don't
     hold yet. ``exact_cents`` stores amounts without the loss described at ``parsing.to_money``.
+    Borrower and loan ids are looked up in ``known_ids``, by default in the warehouse itself.
     """
 
     def __init__(
@@ -74,12 +77,14 @@ class Load:
         load_id: str | None = None,
         skip_stored_rows: bool = False,
         exact_cents: bool = False,
+        known_ids: Tables | None = None,
     ):
         self.warehouse = warehouse
         self.raw = raw
         self.batch = Batch(load_id) if load_id else Batch.new()
         self.skip_stored_rows = skip_stored_rows
         self.exact_cents = exact_cents
+        self.known_ids = known_ids or warehouse
         # Table name -> the rows that this run offered to it, before stored ones were skipped.
         self.offered: dict[str, DataFrame] = {}
         self._screened: dict[RawLayout, DataFrame] = {}
@@ -104,9 +109,9 @@ class Load:
                 pending.publish()
         return self
 
-    def pending_inputs(self) -> list[str]:
-        """The names of the inputs that feed a table which this load hasn't finished."""
-        return list(dict.fromkeys(SOURCES[table].name for table in TABLES if self._is_due(table)))
+    def pending_inputs(self, tables: Collection[str] = TABLES) -> list[str]:
+        """The names of the inputs that feed those of ``tables`` which this load hasn't finished."""
+        return list(dict.fromkeys(SOURCES[table].name for table in tables if self._is_due(table)))
 
     def added(self, table: str) -> DataFrame:
         """The rows that this load appended to a table, as written."""
@@ -141,7 +146,7 @@ class Load:
 
     def _screen(self, layout: RawLayout) -> DataFrame:
         """Clean and screen one input once. Its tables and its quarantine all read the checkpoint."""
-        raw, stored = self.raw[layout.name], self.warehouse
+        raw, stored = self.raw[layout.name], self.known_ids
         cleaned = clean(raw, layout, exact_cents=self.exact_cents)
         if layout is RAW_APPLICATIONS:
             screened = screening.screen_applications(cleaned)
@@ -178,7 +183,7 @@ class Load:
         """What the input offers to a table. Rows that will get serial ids come straight from a checkpoint."""
         rows = screening.accepted(self._screened[SOURCES[spec.name]])
         if spec is BORROWERS:
-            return screening.new_borrowers(rows, self.warehouse[spec.name])
+            return screening.new_borrowers(rows, self.known_ids[spec.name])
         if spec is EMPLOYMENT:
             return checkpoint(screening.employment_rows(rows))
         return screening.application_rows(rows) if spec is LOAN_APPLICATIONS else rows
@@ -197,12 +202,24 @@ def load_each_delivery(warehouse: Warehouse, raw: Tables, tables: Collection[str
     """Run one load per ``delivery_no``, in ascending order. A delivery that was loaded before is skipped.
 
     Repeats collapse only within a delivery, and a child that comes before its parent stays dropped.
+    The inputs are split and the stored ids looked up beforehand, so that no load scans a whole table.
     """
     inputs = {SOURCES[table].name: raw[SOURCES[table].name] for table in tables}
     deliveries = union_all(rows.select("delivery_no") for rows in inputs.values()).distinct()
-    for (number,) in deliveries.orderBy("delivery_no").collect():
-        delivered = {name: rows.where(F.col("delivery_no") == number) for name, rows in inputs.items()}
-        Load(warehouse, delivered, load_id=f"delivery-{number}").run(tables)
+    load_ids = {number: f"delivery-{number}" for (number,) in deliveries.orderBy("delivery_no").collect()}
+    due = [number for number in load_ids if Load(warehouse, raw, load_ids[number]).pending_inputs(tables)]
+    if not due:
+        return
+
+    def split(name: str) -> DataFrame:
+        rows = inputs[name].select(*RAW_LAYOUTS[name].loaded_schema.names, "delivery_no")
+        return spool_by(rows.where(F.col("delivery_no").isin(due)), "delivery_no")
+
+    by_delivery = by_name(warehouse.spark, split, inputs)
+    known_ids = KnownIds(warehouse, by_delivery)
+    for number in due:
+        delivered = {name: rows.where(F.col("delivery_no") == number) for name, rows in by_delivery.items()}
+        Load(warehouse, delivered, load_ids[number], known_ids=known_ids).run(tables)
 
 
 def quarantine_name(layout: RawLayout) -> str:

@@ -6,6 +6,8 @@ may follow a compaction. If a table was rewritten instead, as by a repair, the m
 ``TableRewrittenError`` and the mart must be rebuilt.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +30,42 @@ from loanloom.session import by_name
 from loanloom.sources.warehouse import Snapshot, Warehouse
 
 
+class Touched:
+    """The ``borrowers`` with rows that any of ``marts`` doesn't reflect yet, and their ``histories``.
+
+    Every source is cut down to those borrowers once, however many they are and however many marts use it.
+    Only the ``outdated`` marts, which have new rows in their own sources, are provided for.
+    """
+
+    def __init__(self, tables: Snapshot, marts: Sequence[str]):
+        def is_outdated(mart: str) -> bool:
+            return not all(_new_rows(tables, name, mart).isEmpty() for name in _sources(mart))
+
+        def new_ids(name: str) -> DataFrame:
+            users = (mart for mart in marts if name in _sources(mart))
+            return _new_rows(tables, name, *users).select(BORROWER)
+
+        def history(name: str) -> DataFrame:
+            # Once stored, the touched histories are joined by a plan that suits their own size.
+            return spool(self.rows_in(tables[name]))
+
+        self.tables = tables
+        self.borrowers = spool(union_all(map(new_ids, _sources(*marts))).distinct())
+        self.outdated = list(filter(is_outdated, marts))
+        self.histories = by_name(tables.warehouse.spark, history, _sources(*self.outdated))
+
+    def rows_in(self, table: DataFrame) -> DataFrame:
+        return lookup_join(table, BORROWER, self.borrowers, how="left_semi").select(*table.columns)
+
+
 def merge_marts(warehouse: Warehouse) -> StarSchema:
     """Merge what has been loaded into all five marts."""
+    touched = Touched(warehouse.snapshot(), [mart for mart in MARTS if mart != DIM_CREDIT_PROFILE])
 
     def merge(mart: str) -> DataFrame:
         if mart == DIM_CREDIT_PROFILE:
             return merge_credit_profile(warehouse)
-        return merge_touched_borrowers(warehouse, mart)
+        return merge_touched_borrowers(warehouse, mart, touched, return_all=True)
 
     by_name(warehouse.spark, merge, MARTS)
     return StarSchema.published(warehouse)
@@ -49,24 +80,20 @@ def merge_credit_profile(warehouse: Warehouse) -> DataFrame:
     return with_change_type(profile, BORROWER, changes)
 
 
-def merge_touched_borrowers(warehouse: Warehouse, mart: str) -> DataFrame:
+def merge_touched_borrowers(
+    warehouse: Warehouse, mart: str, touched: Touched | None = None, return_all: bool = False
+) -> DataFrame:
     """Recompute a mart's rows of the borrowers who have new rows in its sources, and return them as merged.
 
     Every source is cut down to those borrowers before anything is summed up or joined, however many they
-    are. The other borrowers' rows are carried over as they are.
+    are. The other borrowers' rows are carried over as they are. Several marts can share one ``touched`` that
+    was made for them all. ``return_all`` gives the whole mart, which saves picking the merged rows out of it.
     """
-    tables, rows = warehouse.snapshot(), warehouse[mart]
-    names = FACT_SOURCES if mart == FACT else [DIMENSIONS[mart].source]
-    touched = spool(union_all(_new_rows(tables, name, mart).select(BORROWER) for name in names).distinct())
-
-    def of_touched(table: DataFrame) -> DataFrame:
-        return lookup_join(table, BORROWER, touched, how="left_semi").select(*table.columns)
-
-    if not touched.isEmpty():
-        # Once stored, the touched histories are joined by a plan that suits their own size.
-        sources = by_name(warehouse.spark, lambda name: spool(of_touched(tables[name])), names)
-        rows = publish_mart(mart, replace_keys(rows, BORROWER, touched, StarSchema(sources)[mart]), tables)
-    return of_touched(rows)
+    touched, rows = touched or Touched(warehouse.snapshot(), [mart]), warehouse[mart]
+    if mart in touched.outdated:
+        recomputed = StarSchema(touched.histories)[mart]
+        rows = publish_mart(mart, replace_keys(rows, BORROWER, touched.borrowers, recomputed), touched.tables)
+    return rows if return_all else touched.rows_in(rows)
 
 
 def _credit_profile_changes(stored: DataFrame, new_records: DataFrame) -> DataFrame:
@@ -83,7 +110,12 @@ def _credit_profile_changes(stored: DataFrame, new_records: DataFrame) -> DataFr
     return joined.select(BORROWER, *map(added_up, CREDIT_MEASURES), change.alias(CHANGE_TYPE))
 
 
-def _new_rows(tables: Snapshot, name: str, mart: str) -> DataFrame:
-    """The rows of a stored table that ``mart`` doesn't reflect yet."""
-    reflected = tables.warehouse.table(mart).notes[BUILT_FROM][name]
+def _sources(*marts: str) -> Sequence[str]:
+    """The stored tables that any of ``marts`` is made from."""
+    return FACT_SOURCES if FACT in marts else [DIMENSIONS[mart].source for mart in marts]
+
+
+def _new_rows(tables: Snapshot, name: str, *marts: str) -> DataFrame:
+    """The rows of a stored table that any of ``marts`` doesn't reflect yet."""
+    reflected = min(tables.warehouse.table(mart).notes[BUILT_FROM][name] for mart in marts)
     return tables.warehouse.table(name).appended_between(reflected, tables.versions[name])

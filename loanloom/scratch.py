@@ -52,6 +52,14 @@ def spool_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, An
     return spool(rows.observe(observation, aggregate.alias("value"))), observation.get["value"]
 
 
+def spool_by(rows: DataFrame, column: str) -> DataFrame:
+    """Spool ``rows`` with a folder for each value of ``column``, so that a filter on it reads no others."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "spool")
+    rows.write.partitionBy(column).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` now and keep them for the block, leaving no files behind.

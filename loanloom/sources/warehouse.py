@@ -159,6 +159,8 @@ class Table:
             return self._scan(after, gained)
         if after.replaced_at > earlier:
             raise TableRewrittenError(f"{self.location} was rewritten after version {earlier}.")
+        if all(after.loads.get(name, 0) > earlier for name in gained):
+            return self._scan(after, gained)
         return self._numbered(after, gained).where(F.col(_LOAD_NO) > earlier).drop(_LOAD_NO)
 
     def create(self, schema: StructType, initial_data: str | None = None) -> None:

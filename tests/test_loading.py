@@ -141,6 +141,36 @@ def test_a_reset_reads_every_file_first_even_if_the_load_was_finished(tmp_path,
     assert warehouse.snapshot() == finished
 
 
+def test_deliveries_load_as_they_would_alone_but_without_scanning_whole_tables(spark, tmp_path):
+    def delivered(name: str, *deliveries: list[tuple]) -> list[dict]:
+        columns = RAW_LAYOUTS[name].schema.names
+        return [dict(zip(columns, row), delivery_no=n) for n, rows in enumerate(deliveries) for row in rows]
+
+    # The null and repeated ids are made up for the test.
+    inputs = {
+        "raw_applications": ([(1, "F"), (3, "M"), (3, "M"), (None, "F")], [(3, "F"), (4, "F")]),
+        "raw_bureau": ([(2,), (3,), (4,), (None,)], []),
+        "raw_previous": ([(10, 1), (12, 3), (None, 1)], [(12, 3, "9"), (13, 4), (14, None)]),
+        "raw_payments": ([], [(11,), (12,), (13,), (14,), (None,)]),
+    }
+    stored = {"borrowers": [(1,), (2,), (2,), (5,), (None,)], "previous_loans": [(10, 1), (11, 5), (15, 5)]}
+    raw = {name: delivered(name, *rows) for name, rows in inputs.items()}
+    folder = TableFolder(spark, write_tables(tmp_path, **stored, **raw))
+    together, alone = Warehouse.working_copy(folder), Warehouse.working_copy(folder)
+    for number in range(2):
+        Load(alone, {name: folder[name].where(f"delivery_no = {number}") for name in inputs}).run()
+
+    with patch.object(loader, "checkpoint", wraps=loader.checkpoint) as kept:
+        loader.load_each_delivery(together, folder)
+    assert content(together) == content(alone)
+    scanned = [file for call in kept.call_args_list for file in call.args[0].inputFiles()]
+    assert scanned and not any(folder.location in file for file in scanned)
+
+    finished = together.snapshot()
+    loader.load_each_delivery(together, folder)
+    assert together.snapshot() == finished
+
+
 def test_serial_ids_continue_from_load_to_load(awkward, warehouse):
     for _ in range(2):
         Load(warehouse, awkward).run()

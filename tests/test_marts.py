@@ -72,6 +72,20 @@ def test_merging_several_loads_equals_a_rebuild(awkward, built):
     assert [built.table(mart).version for mart in MARTS] == versions
 
 
+def test_all_marts_are_merged_from_one_cut_of_each_source(spark, built):
+    built.table("employment").append(frame(spark, "employment", [(9001, 2, 3, "Baker")]))
+    # The fact is now ahead of the jobs' dimension, which must still catch up.
+    incremental.merge_touched_borrowers(built, FACT)
+    built.table("previous_loans").append(frame(spark, "previous_loans", [(9001, 3, 5)]))
+    with patch.object(incremental, "lookup_join", wraps=incremental.lookup_join) as cuts:
+        merged = incremental.merge_marts(built)
+    scanned = sorted(sorted(call.args[0].inputFiles()) for call in cuts.call_args_list)
+    assert scanned == sorted(sorted(built[name].inputFiles()) for name in FACT_SOURCES)
+    assert [built.table(mart).version for mart in MARTS] == [1, 2, 1, 2, 3]
+    for mart in MARTS:
+        assert_same_rows(merged[mart].collect(), StarSchema(built)[mart].collect())
+
+
 def test_the_credit_profile_is_merged_without_reading_old_records(spark, warehouse):
     records = warehouse.table("bureau_records")
     records.append(frame(spark, "bureau_records", [(1, 1, "Active", "Card", 10), (2, 2)]))
