@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.aggregates import money_total
+from loanloom.functions.aggregates import money_total, or_zero
 from loanloom.ingest import screening
 from loanloom.ingest.cleaning import clean
 from loanloom.ingest.constraints import guard
 from loanloom.ingest.known_ids import KnownIds
-from loanloom.ingest.serial_ids import with_serial_ids
+from loanloom.ingest.serial_ids import Extent, with_serial_ids
 from loanloom.operators.copies import subtract
-from loanloom.operators.frames import stack, union_all
+from loanloom.operators.frames import literal_rows, stack, union_all
 from loanloom.operators.joins import narrowed
 from loanloom.schemas import (
     BORROWERS,
@@ -88,6 +88,7 @@ class Load:
         # Table name -> the rows that this run offered to it, before stored ones were skipped.
         self.offered: dict[str, DataFrame] = {}
         self._screened: dict[RawLayout, DataFrame] = {}
+        self._stored: dict[str, Extent | None] = {}
 
     def run(self, tables: Collection[str] = TABLES) -> "Load":
         """Load the named tables, by default all six. Leaving out a parent table is for trial runs only.
@@ -127,15 +128,26 @@ class Load:
         return stack({table: describe(table) for table in TABLES}, "table_name")
 
     def growth(self) -> DataFrame:
-        """Per ``table_name``: ``rows_before``, ``rows_added``, ``rows_after`` and the greatest key."""
+        """Per ``table_name``: ``rows_before``, ``rows_added``, ``rows_after`` and the greatest key.
+
+        The added rows are counted as written. The others are scanned only if this run hasn't counted them.
+        """
 
         def describe(spec: TableSpec) -> DataFrame:
-            parts = {"added": self.added(spec.name), "after": self.warehouse[spec.name]}
-            added, after = (F.count_if(F.col("part") == part) for part in parts)
+            table, stored = self.warehouse.table(spec.name), self._stored.get(spec.name)
+            one_each = F.lit(1).cast("long").alias("rows"), spec.key
+            new = self.added(spec.name).select(*one_each)
+            # The count holds as long as this load's append is the only write since.
+            if stored and table.version == stored.version + 1 and table.has(self.batch):
+                old = literal_rows(table.spark, [(stored.rows, stored.max_id)], new.schema)
+            else:
+                old = table.read_without(self.batch).select(*one_each)
+            parts = {"before": old, "added": new}
+            before, added = (or_zero(F.sum(F.when(F.col("part") == part, F.col("rows")))) for part in parts)
             return stack(parts, "part").agg(
-                (after - added).alias("rows_before"),
+                before.alias("rows_before"),
                 added.alias("rows_added"),
-                after.alias("rows_after"),
+                (before + added).alias("rows_after"),
                 F.max(spec.key).alias("max_id"),
             )
 
@@ -176,7 +188,7 @@ class Load:
                 rows = self._not_yet_stored(rows, spec)
             # Only application ids reach a report, where they break ties, so only they are worth sorting for.
             order = rows.columns if spec is LOAN_APPLICATIONS else ()
-            rows, notes = with_serial_ids(rows, spec.key, table, order)
+            rows, notes, self._stored[spec.name] = with_serial_ids(rows, spec.key, table, order)
         return table.write(guard(rows, spec), self.batch, notes=notes)
 
     def _rows_for(self, spec: TableSpec) -> DataFrame:

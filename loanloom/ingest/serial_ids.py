@@ -13,20 +13,34 @@ from loanloom.sources.warehouse import Table
 _LAST_ID = "last_id"
 
 
+class Extent(NamedTuple):
+    """The number of rows and the greatest key of one version of a table."""
+
+    version: int
+    rows: int
+    max_id: int | None
+
+
 class Keyed(NamedTuple):
-    """Rows with their keys, and the notes to write with them, which spare the next load a scan."""
+    """Rows with their keys, and the notes to write with them, which spare the next load a scan.
+
+    If the table had to be scanned for its greatest key, ``stored`` holds what that scan found.
+    """
 
     rows: DataFrame
     notes: dict
+    stored: Extent | None
 
 
 def with_serial_ids(rows: DataFrame, key: str, table: Table, order: Sequence[str] = ()) -> Keyed:
     """Number ``rows`` in ``order``. Without one they must be checkpointed, and are numbered as they lie."""
-    last = table.notes.get(_LAST_ID)
+    last, stored = table.notes.get(_LAST_ID), None
     if last is None:
-        last = table.read().agg(F.max(key)).first()[0] or 0
+        version = table.version
+        stored = Extent(version, *table.read(version=version).agg(F.count("*"), F.max(key)).first())
+        last = stored.max_id or 0
     if order:
         numbered = number_rows(rows, key, ascending(*order), last + 1)
     else:
         numbered = number_checkpointed_rows(rows, key, last + 1)
-    return Keyed(numbered.rows, {_LAST_ID: numbered.last})
+    return Keyed(numbered.rows, {_LAST_ID: numbered.last}, stored)

@@ -53,9 +53,9 @@ def load_whole_deliveries(warehouse: Warehouse, raw_applications: DataFrame, bat
             rows, notes = checkpoint(screening.new_borrowers(valid, table.read(), [_DELIVERY])), None
         elif spec is EMPLOYMENT:
             jobs = checkpoint(screening.employment_rows(valid, per=[_DELIVERY]))
-            rows, notes = with_serial_ids(jobs, spec.key, table)
+            rows, notes, _ = with_serial_ids(jobs, spec.key, table)
         else:
-            rows, notes = with_serial_ids(valid.select(*id_order), spec.key, table, id_order)
+            rows, notes, _ = with_serial_ids(valid.select(*id_order), spec.key, table, id_order)
         enforce_constraints(rows, spec, warehouse)
         table.write(rows.drop(_DELIVERY), batch, notes=notes).publish()
 

@@ -148,6 +148,12 @@ class Table:
         wanted = (name for name, writer in manifest.folders.items() if batch is None or writer == str(batch))
         return self._scan(manifest, wanted)
 
+    def read_without(self, batch: Batch) -> DataFrame:
+        """The current rows, apart from those that ``read(batch)`` gives."""
+        manifest = self._manifest()
+        others = (name for name, writer in manifest.folders.items() if writer != str(batch))
+        return self._scan(manifest, others)
+
     def appended_between(self, earlier: int, later: int) -> DataFrame:
         """The rows that the ``later`` version has gained over the ``earlier`` one.
 

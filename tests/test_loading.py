@@ -171,6 +171,32 @@ def test_deliveries_load_as_they_would_alone_but_without_scanning_whole_tables(s
     assert together.snapshot() == finished
 
 
+def test_growth_is_reported_without_scanning_the_numbered_tables_again(spark, tmp_path):
+    # The null and repeated keys are made up for the test.
+    location = write_tables(
+        tmp_path,
+        borrowers=[(1,), (1,), (None,)],
+        employment=[(2**60 + 1, 1), (2**60 + 1, 1), (None, 1)],
+        bureau_records=[(None, 1)],
+        raw_applications=[(1, "F"), (2, "M"), (2, "M"), (None, "M")],
+    )
+    folder = TableFolder(spark, location)
+    load = Load(Warehouse.working_copy(folder), folder).run()
+    assert rows_of(load.growth()) == [
+        ("borrowers", 3, 1, 4, 2),
+        ("bureau_records", 1, 0, 1, None),
+        ("employment", 3, 2, 5, 2**60 + 3),
+        ("installments", 0, 0, 0, None),
+        ("loan_applications", 0, 2, 2, 2),
+        ("previous_loans", 0, 0, 0, None),
+    ]
+    scanned = {Path(file).stem for file in load.growth().inputFiles() if location in file}
+    assert scanned == {"borrowers", "previous_loans"}
+
+    load.warehouse.table("bureau_records").append(frame(spark, "bureau_records", [(7, 1)]))
+    assert ("bureau_records", 2, 0, 2, 7) in rows_of(load.growth())
+
+
 def test_serial_ids_continue_from_load_to_load(awkward, warehouse):
     for _ in range(2):
         Load(warehouse, awkward).run()
